@@ -1,0 +1,279 @@
+"""Lags, rolling statistics and exponentially weighted statistics of many series at once.
+
+A series is the rows that share a :class:`Grid`'s keys, one per ``step`` at most. A step without a
+row counts as 0 in every measure, so the same statistics come out of the few hours in which a page
+was edited as out of its zero-filled panel. A series is never longer than its grid, however busy the
+page, and all windows here share one partitioning and one sort.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from burstlens.functions.stats import double
+
+type Pairs = Mapping[str, tuple[str, str]]
+
+# Below this, an exponentially weighted variance is the faded echo of long-gone edits.
+MIN_EWM_VARIANCE = 1e-6
+
+# How far inverse decay weights may grow before they are rebased; doubles end near 1e308.
+_MAX_WEIGHT = 1e200
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Series identified by ``keys``, with steps from 0 to ``length - 1``.
+
+    ``dense`` promises that every step has a row, which makes lags cheaper.
+    """
+
+    keys: tuple[str, ...]
+    length: int
+    dense: bool = False
+
+    def over(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY step {frame})"
+
+    def earlier(self, measure: str, steps: int) -> str:
+        """SQL for a measure's value some steps ago; null if that is before the grid."""
+        if steps == 0:
+            return measure
+        if self.dense:
+            return f"lag({measure}, {steps}) {self.over()}"
+        frame = self.over(f"RANGE BETWEEN {steps} PRECEDING AND {steps} PRECEDING")
+        return f"if(step < {steps}, NULL, coalesce(max({measure}) {frame}, 0))"
+
+
+def fill_gaps(series: DataFrame, grid: Grid, measures: Sequence[str]) -> DataFrame:
+    """Give every series a row for each step of the grid, with zeros where it had none.
+
+    Each row generates the quiet steps that follow it, so only the sparse rows are shuffled. The
+    partition count is fixed because Spark would size it by the few rows in, not the many out.
+    """
+    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        series.repartition(partitions, *grid.keys)
+        .selectExpr(
+            *grid.keys,
+            *measures,
+            "step AS active_step",
+            f"if(lag(step) {grid.over()} IS NULL, 0, step) AS first_step",
+            f"lead(step, 1, {grid.length}) {grid.over()} - 1 AS last_step",
+        )
+        .selectExpr("*", "explode(sequence(first_step, last_step)) AS step")
+        .selectExpr(
+            *grid.keys,
+            "step",
+            *(f"if(step = active_step, {name}, 0) AS {name}" for name in measures),
+        )
+    )
+
+
+def with_lags(series: DataFrame, grid: Grid, measures: Sequence[str], count: int) -> DataFrame:
+    """Add ``lag<k>_<measure>`` and ``slope<k>_<measure>``, the mean change per step since then."""
+    lags = [(steps, name) for steps in range(1, count + 1) for name in measures]
+    lagged = _add(series, {f"lag{k}_{name}": grid.earlier(name, k) for k, name in lags})
+    return _add(lagged, {f"slope{k}_{name}": f"({name} - lag{k}_{name}) / {k}" for k, name in lags})
+
+
+def with_rolling_sums(
+    series: DataFrame, grid: Grid, measures: Sequence[str], window: int
+) -> DataFrame:
+    """Add ``<measure>_sum`` and ``_mean`` over the last ``window`` steps; null until it is full."""
+    frame = grid.over(f"RANGE BETWEEN {window - 1} PRECEDING AND CURRENT ROW")
+    sums = {f"{name}_sum": f"sum({name}) {frame}" for name in measures}
+    summed = _add(series, _after_warm_up(sums, window))
+    return _add(summed, {f"{name}_mean": f"{name}_sum / {window}" for name in measures})
+
+
+def with_rolling_moments(
+    series: DataFrame, grid: Grid, measures: Sequence[str], window: int
+) -> DataFrame:
+    """Add the sample variance and bias-corrected skewness and excess kurtosis of each window.
+
+    They are ``<measure>_var``, ``_skew`` and ``_kurt``. A constant window gives 0, 0 and -3.
+    """
+    if window < 4:
+        raise ValueError("kurtosis needs a window of at least 4 steps")
+    n = window
+    power_sums = {
+        f"{name}_power{power}": _sum_of_products([name] * power, n)
+        for name in measures
+        for power in (2, 3, 4)
+    }
+    skew_factor = double(n * math.sqrt(n - 1) / (n - 2))
+    moments = {}
+    for name in measures:
+        squares, cubes, fourths = (f"{name}_power{power}" for power in (2, 3, 4))
+        skew = f"{skew_factor} * {cubes} / ({squares} * sqrt({squares}))"
+        tails = f"{n * (n + 1)} * {fourths} / ({squares} * {squares}) - {3 * (n - 1)}"
+        moments[f"{name}_var"] = f"{squares} / {n * n * (n - 1)}"
+        moments[f"{name}_skew"] = f"if({squares} = 0, 0D, {skew})"
+        moments[f"{name}_kurt"] = f"if({squares} = 0, -3D, ({tails}) * {n - 1} / {(n - 2) * (n - 3)})"
+    summed = _add(_with_deviations(series, grid, measures, n), power_sums)
+    return _add(summed, _after_warm_up(moments, n), keep=series.columns)
+
+
+def with_rolling_covariances(series: DataFrame, grid: Grid, pairs: Pairs, window: int) -> DataFrame:
+    """Add each named pair's sample covariance, ``<name>_cov``, and correlation, ``<name>_corr``.
+
+    The correlation is null where either measure is constant over the window.
+    """
+    if window < 2:
+        raise ValueError("a covariance needs a window of at least 2 steps")
+    results = {}
+    for name, (x, y) in pairs.items():
+        results[f"{name}_cov"] = f"{_product(x, y)} / {window * window * (window - 1)}"
+        results[f"{name}_corr"] = _correlation(x, y, "> 0")
+    products = {_product(*pair): _sum_of_products(pair, window) for pair in _with_variances(pairs)}
+    summed = _add(_with_deviations(series, grid, _members(pairs.values()), window), products)
+    return _add(summed, _after_warm_up(results, window), keep=series.columns)
+
+
+def with_ewm_stats(series: DataFrame, grid: Grid, measures: Sequence[str], span: int) -> DataFrame:
+    """Add ``<measure>_ewm_mean``, the unbiased ``_ewm_var`` and its root ``_ewm_std``.
+
+    Every value back to step 0 is weighted by ``((span - 1) / (span + 1)) ** age``. Results are
+    null until ``span`` steps have passed.
+    """
+    results = {}
+    for name in measures:
+        results[f"{name}_ewm_mean"] = f"({name}_past + {name}) / (past_weight + 1)"
+        results[f"{name}_ewm_var"] = _product(name, name)
+        results[f"{name}_ewm_std"] = f"sqrt({_product(name, name)})"
+    weighted = _with_ewm_products(series, grid, [(name, name) for name in measures], span)
+    return _add(weighted, _after_warm_up(results, span), keep=series.columns)
+
+
+def with_ewm_covariances(series: DataFrame, grid: Grid, pairs: Pairs, span: int) -> DataFrame:
+    """Add ``<name>_cov`` and ``<name>_corr`` per pair, weighted as in :func:`with_ewm_stats`."""
+    results = {}
+    for name, (x, y) in pairs.items():
+        results[f"{name}_cov"] = _product(x, y)
+        results[f"{name}_corr"] = _correlation(x, y, f">= {double(MIN_EWM_VARIANCE)}")
+    weighted = _with_ewm_products(series, grid, _with_variances(pairs), span)
+    return _add(weighted, _after_warm_up(results, span), keep=series.columns)
+
+
+def _with_deviations(
+    series: DataFrame, grid: Grid, measures: Sequence[str], window: int
+) -> DataFrame:
+    """Add ``<measure>_dev<k>``: how far the value k steps ago is from the window's mean.
+
+    Deviations are scaled by the window length, which keeps them whole numbers for counts, and are
+    taken from differences to the current value, which makes a constant window exactly zero.
+    """
+    cells = [(name, steps) for name in measures for steps in range(window)]
+    gaps = {f"{name}_gap{k}": f"double({grid.earlier(name, k)} - {name})" for name, k in cells}
+    totals = {
+        f"{name}_gaps": " + ".join(f"{name}_gap{k}" for k in range(window)) for name in measures
+    }
+    deviations = {f"{name}_dev{k}": f"{window} * {name}_gap{k} - {name}_gaps" for name, k in cells}
+    return _add(_add(_add(series, gaps), totals), deviations, keep=series.columns)
+
+
+def _with_ewm_products(
+    series: DataFrame, grid: Grid, pairs: Sequence[tuple[str, str]], span: int
+) -> DataFrame:
+    """Add each pair's weighted covariance, each measure's decayed ``_past`` and ``past_weight``.
+
+    Sums of squares would cancel on a busy but steady page. Instead each row contributes what it,
+    and the quiet steps just before it, add to the co-moment in the incremental update of West
+    (1979). The co-moment is the decayed sum of these contributions.
+    """
+    if span < 2:
+        raise ValueError("an exponential window needs a span of at least 2 steps")
+    decay = (span - 1) / (span + 1)
+
+    def weight_of(steps: str, rate: float = decay) -> str:
+        return f"((1 - pow({double(rate)}, {steps})) / {double(1 - rate)})"
+
+    quiet = "0" if grid.dense else f"coalesce(step - 1 - lag(step) {grid.over()}, 0)"
+    rows = _with_past(series, grid, _members(pairs), decay, also={"quiet_steps": quiet})
+    older = f"pow({double(decay)}, quiet_steps) * {weight_of('step - quiet_steps')}"
+    rows = _add(
+        rows,
+        {
+            "past_weight": f"{double(decay)} * {weight_of('step')}",
+            "quiet_odds": f"{weight_of('quiet_steps')} / greatest({older}, {double(1e-300)})",
+        },
+    )
+    means = {name: f"if(step = 0, 0D, {name}_past / past_weight)" for name in _members(pairs)}
+    gains = {
+        f"{_product(x, y)}_gain": f"""past_weight * (
+            ({x} - {means[x]}) * ({y} - {means[y]}) / (past_weight + 1)
+            + {means[x]} * quiet_odds * {means[y]})"""
+        for x, y in pairs
+    }
+    divisor = f"past_weight + 1 - {weight_of('step + 1', decay**2)} / (past_weight + 1)"
+    rows = _with_past(_add(rows, gains), grid, list(gains), decay, also={"divisor": divisor})
+    products = [_product(*pair) for pair in pairs]
+    return _add(
+        rows, {name: f"try_divide({name}_gain_past + {name}_gain, divisor)" for name in products}
+    )
+
+
+def _with_past(
+    series: DataFrame, grid: Grid, values: Sequence[str], decay: float, also: Mapping[str, str]
+) -> DataFrame:
+    """Add ``<value>_past``: the sum over earlier rows of ``value * decay ** age``.
+
+    That is a running sum of ``value / decay ** step``, times ``decay ** step``: linear work with no
+    cut-off. On a grid so long that the powers would overflow, the sum restarts in blocks, each of
+    which takes over the total of the one before; anything older weighs less than 1e-200.
+    """
+    block = int(math.log(_MAX_WEIGHT) / -math.log(decay))
+    rows = _add(
+        series,
+        {"block": f"step div {block}", "fade": f"pow({double(decay)}, step % {block})"},
+    )
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    keys = ", ".join(grid.keys)
+
+    def past(value: str) -> str:
+        total = f"sum({value} / fade)"
+        if grid.length <= block:
+            return f"fade * coalesce({total} {grid.over(before)}, 0)"
+        own = f"OVER (PARTITION BY {keys}, block ORDER BY step {before})"
+        last = f"OVER (PARTITION BY {keys} ORDER BY block RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+        carried = f"{double(decay**block)} * coalesce({total} {last}, 0)"
+        return f"fade * ({carried} + coalesce({total} {own}, 0))"
+
+    sums = {f"{value}_past": past(value) for value in values}
+    return _add(rows, {**sums, **also}, keep=series.columns)
+
+
+def _add(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ("*",)) -> DataFrame:
+    return rows.selectExpr(*keep, *(f"{value} AS {name}" for name, value in columns.items()))
+
+
+def _after_warm_up(columns: Mapping[str, str], window: int) -> dict[str, str]:
+    return {name: f"if(step < {window - 1}, NULL, {value})" for name, value in columns.items()}
+
+
+def _sum_of_products(measures: Sequence[str], window: int) -> str:
+    return " + ".join(" * ".join(f"{name}_dev{k}" for name in measures) for k in range(window))
+
+
+def _product(x: str, y: str) -> str:
+    return f"{x}_by_{y}"
+
+
+def _correlation(x: str, y: str, varies: str) -> str:
+    xx, yy = _product(x, x), _product(y, y)
+    bounded = f"greatest(-1D, least(1D, {_product(x, y)} / sqrt({xx} * {yy})))"
+    return f"if({xx} {varies} AND {yy} {varies}, {bounded}, NULL)"
+
+
+def _members(pairs: Iterable[tuple[str, str]]) -> list[str]:
+    return list(dict.fromkeys(name for pair in pairs for name in pair))
+
+
+def _with_variances(pairs: Pairs) -> list[tuple[str, str]]:
+    own = [(name, name) for name in _members(pairs.values())]
+    return list(dict.fromkeys([*pairs.values(), *own]))
