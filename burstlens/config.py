@@ -1,4 +1,4 @@
-"""Settings shared by the history jobs and the live jobs."""
+"""Periods, thresholds and window lengths, as the operators take them."""
 
 from __future__ import annotations
 

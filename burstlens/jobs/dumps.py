@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,8 +72,14 @@ class DumpStore:
         logger.info("loaded dump %s: %s", dump_date, report)
         return report
 
-    def revisions(self) -> DataFrame:
-        kept = [name for name in self._table.partitions if name.startswith("kept-")]
+    @property
+    def dump_dates(self) -> list[str]:
+        """The dumps loaded so far, oldest first."""
+        return sorted({name.partition("-")[2] for name in self._table.partitions})
+
+    def revisions(self, dump_dates: Sequence[str] | None = None) -> DataFrame:
+        """The revisions of some dumps, or of all; a newer dump repeats those of an older one."""
+        kept = [f"kept-{date}" for date in (self.dump_dates if dump_dates is None else dump_dates)]
         return self._table.read(kept).drop("outcome", "line_text")
 
     def damaged_lines(self) -> DataFrame:
@@ -167,7 +174,10 @@ class CountStore:
 
     def _recount(self, loads: int) -> None:
         touched = self._tallies.read().where(f"load > {self._counted_loads}").selectExpr(*PAGE_HOUR)
-        partitions = self._counts.partitions_of(touched)
+        partitions = self._tallies.partitions
+        if self._counted_loads:
+            touched = materialize(touched.distinct())
+            partitions = self._counts.partitions_of(touched)
         current = (
             self._tallies.read(partitions)
             .groupBy(*PAGE_HOUR)

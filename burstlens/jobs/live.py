@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstlens.config import DOMAIN, LOOKBACK, BurstRule, FeatureSettings
+from burstlens.config import LOOKBACK
 from burstlens.functions.time import as_utc, instant
 from burstlens.models import forest
 from burstlens.operators import live
 from burstlens.operators.keyed import union_all
 from burstlens.session import concurrently, materialize
+from burstlens.settings import Settings
 from burstlens.sources.feeds import FEEDS, Feed
 from burstlens.sources.items import publish_items
 from burstlens.sources.landing import LandingZone
@@ -45,17 +46,16 @@ def classify_and_publish(
     summaries: DataFrame,
     as_of: datetime,
     items_path: str,
-    lookback: timedelta = LOOKBACK,
-    rule: BurstRule = BurstRule(),
-    settings: FeatureSettings = FeatureSettings(),
-    domain: str = DOMAIN,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Purge, classify each page's first hot hour with the latest forest, and publish the items.
 
     Both classes are published, and the items are returned with their ``page_title``.
     """
-    purge(zone, as_of, lookback)
-    features = live.hot_page_features(zone.read(), live.Runs((as_of,), lookback), rule, settings)
-    items = materialize(live.prediction_items(forest.classify(features, trees), summaries, domain))
+    purge(zone, as_of, settings.lookback)
+    run = live.Runs((as_of,), settings.lookback)
+    pages = live.hot_page_features(zone.read(), run, settings.rule, settings.features)
+    scored = forest.classify(pages, trees)
+    items = materialize(live.prediction_items(scored, summaries, settings.domain))
     publish_items(items, items_path)
     return items

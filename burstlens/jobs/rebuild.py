@@ -4,58 +4,41 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.config import DOMAIN, BurstRule, FeatureSettings, Period
-from burstlens.functions.time import HOUR
+from burstlens.config import Period
 from burstlens.jobs import training
 from burstlens.jobs.features import write_feature_table
 from burstlens.jobs.labeling import write_worklist
 from burstlens.models import metrics
-from burstlens.models.linear import LinearSvc
 from burstlens.models.network import NeuralNet
 from burstlens.models.search import Family
-from burstlens.models.trees import BoostedTrees, RandomForest
 from burstlens.operators.revisions import REVISION_COLUMNS
 from burstlens.session import concurrently, small_frame
+from burstlens.settings import Settings
 from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
-FAMILIES = (RandomForest(), BoostedTrees(), LinearSvc(), NeuralNet())
-
 _OUTCOME = {
     "model_family": "string",
     **dict.fromkeys(("train_rows", "test_rows", "test_events", *metrics.CELLS), "bigint"),
 }
 
 
-@dataclass(frozen=True)
-class RebuildSettings:
-    """The parameters of all stages."""
-
-    period: Period
-    width: timedelta = HOUR
-    rule: BurstRule = BurstRule()
-    domain: str = DOMAIN
-    features: FeatureSettings = FeatureSettings()
-    families: Sequence[Family | NeuralNet] = FAMILIES
-
-
 def rebuild(
     revisions: DataFrame,
     previous_sheet: DataFrame,
     sheet: DataFrame,
+    period: Period,
     folder: str,
-    settings: RebuildSettings,
+    settings: Settings = Settings(),
     revisions_version: str | None = None,
 ) -> DataFrame:
     """Write the counts, the next sheet, the feature table and the models; compare the models.
@@ -65,7 +48,7 @@ def rebuild(
     dump's date, stands in for that of the revisions and saves a scan. The result has a row of test
     counts for each family that had enough labels to train on.
     """
-    spark, period = revisions.sparkSession, settings.period
+    spark = revisions.sparkSession
     stage = partial(_run_once, Files(spark), f"{folder}/stages")
     history = revisions_version or _digest(revisions.selectExpr(*REVISION_COLUMNS))
     counting = (settings.width, settings.rule, settings.domain)

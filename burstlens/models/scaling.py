@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.functions.stats import double
+from burstlens.operators.keyed import union_all
 from burstlens.operators.ordering import exact_quantiles
 
 SCALINGS = ("standard", "robust")
@@ -105,6 +106,26 @@ def with_inputs(rows: DataFrame, features: Sequence[str], scaling: Scaling) -> D
     return scaled.selectExpr("original.*", f"array({', '.join(features)}) AS inputs")
 
 
+def drift(trained: DataFrame, served: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per compressed feature: its mean on both sides and the ``shift`` in training deviations."""
+    cells = ", ".join(f"'{name}', {name}" for name in features)
+    sides = (
+        compress(rows, features).selectExpr(f"stack({len(features)}, {cells}) AS (feature, {side})")
+        for side, rows in {"trained": trained, "served": served}.items()
+    )
+    shift = f"if(train_std < {double(_NEGLIGIBLE)}, NULL, (live_mean - train_mean) / train_std)"
+    return (
+        union_all(sides)
+        .groupBy("feature")
+        .agg(
+            F.expr("avg(trained) AS train_mean"),
+            F.expr("stddev_pop(trained) AS train_std"),
+            F.expr("avg(served) AS live_mean"),
+        )
+        .selectExpr("*", f"{shift} AS shift")
+    )
+
+
 def _replace(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     if missing := sorted(set(values) - set(rows.columns)):
         raise ValueError(f"the rows lack the features {missing}")

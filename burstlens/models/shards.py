@@ -59,18 +59,21 @@ def shard_count(size: int) -> int:
     return max(2, math.ceil(math.sqrt(size / 1000)), math.ceil(size / MAX_SHARD_ROWS))
 
 
-@contextmanager
-def sharded(rows: DataFrame, size: int, columns: Sequence[str]) -> Iterator[Shards]:
-    """Cache ``columns`` of ``size`` numbered rows for as long as the block runs.
+def arrange(rows: DataFrame, size: int) -> DataFrame:
+    """Deal ``size`` numbered rows into their shards.
 
     Which row lies where depends on ``row_pos`` and ``size`` alone, not on the cluster or the input
     files. Seeded fits are therefore repeatable, and a lost shard is rebuilt exactly as it was.
     """
-    count = shard_count(size)
-    arranged = rows.repartition(count, "row_pos").sortWithinPartitions("row_pos")
-    cached = arranged.selectExpr(*columns).persist()
+    return rows.repartition(shard_count(size), "row_pos").sortWithinPartitions("row_pos")
+
+
+@contextmanager
+def sharded(rows: DataFrame, size: int, columns: Sequence[str]) -> Iterator[Shards]:
+    """Cache ``columns`` of the arranged rows for as long as the block runs."""
+    cached = arrange(rows, size).selectExpr(*columns).persist()
     try:
-        yield Shards(cached, count)
+        yield Shards(cached, shard_count(size))
     finally:
         cached.unpersist()
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, product
 from typing import ClassVar
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 
 from burstlens.models import forest, metrics
 from burstlens.models.search import FoldCounts, Search, Setting
-from burstlens.models.shards import sharded
+from burstlens.models.shards import arrange
 from burstlens.models.splits import Folds
 from burstlens.operators.ordering import Numbered
-from burstlens.session import concurrently, work_folder
+from burstlens.session import checkpoint, concurrently, work_folder
 
 # Declaring both classes saves MLlib a pass, and keeps two-class output if a fold has only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -85,6 +84,7 @@ class RandomForest:
     def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]:
         spark = folds.rows.sparkSession
         depths, sizes = sorted(set(self.max_depths)), sorted(set(self.num_trees))
+        examples = _examples(folds.rows, folds.size, features, "fold")
         subforests = [F.expr(f"tree_id < {size:d}") for size in sizes]
 
         def score_fold(fold: int) -> list[FoldCounts]:
@@ -96,13 +96,11 @@ class RandomForest:
             )
             return metrics.confusion(forest.with_decision(scored), ["config_id", "fold"]).collect()
 
-        with _examples(folds.rows, folds.size, features, "fold") as examples:
-            counts = concurrently(spark, score_fold, range(folds.count), self.search.parallel_fits)
+        counts = concurrently(spark, score_fold, range(folds.count), self.search.parallel_fits)
         return list(chain.from_iterable(counts))
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> ForestModel:
-        with _examples(train.rows, train.count, features) as examples:
-            grown = self._grow(examples, **setting)
+        grown = self._grow(_examples(train.rows, train.count, features), **setting)
         trees = _tree_table(train.rows.sparkSession, grown, features)
         importances = grown.featureImportances.toArray().tolist()
         return ForestModel(features, importances, setting["max_depth"], trees)
@@ -115,6 +113,7 @@ class RandomForest:
             maxDepth=max_depth,
             numTrees=num_trees,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=self.search.seed,
         ).fit(examples)
 
@@ -135,6 +134,7 @@ class BoostedTrees:
 
     def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]:
         spark, settings = folds.rows.sparkSession, self.settings
+        examples = _examples(folds.rows, folds.size, features, "fold")
 
         def score_fit(fit: tuple[int, int]) -> FoldCounts:
             config_id, fold = fit
@@ -144,12 +144,10 @@ class BoostedTrees:
             return (config_id, *counts)
 
         deepest_first = product(reversed(range(len(settings))), range(folds.count))
-        with _examples(folds.rows, folds.size, features, "fold") as examples:
-            return concurrently(spark, score_fit, deepest_first, self.search.parallel_fits)
+        return concurrently(spark, score_fit, deepest_first, self.search.parallel_fits)
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> BoostedModel:
-        with _examples(train.rows, train.count, features) as examples:
-            booster = self._grow(examples, **setting)
+        booster = self._grow(_examples(train.rows, train.count, features), **setting)
         return BoostedModel(features, booster.featureImportances.toArray().tolist(), booster)
 
     def _grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
@@ -162,12 +160,10 @@ class BoostedTrees:
         ).fit(examples)
 
 
-@contextmanager
-def _examples(
-    rows: DataFrame, size: int, features: Sequence[str], *extra: str
-) -> Iterator[DataFrame]:
-    with sharded(_with_vector(rows, features), size, ["features", "target", *extra]) as shards:
-        yield shards.rows.withMetadata("target", _TWO_CLASSES)
+def _examples(rows: DataFrame, size: int, features: Sequence[str], *extra: str) -> DataFrame:
+    """Rows as MLlib takes them, without the lineage that it would ship with each of its jobs."""
+    vectors = _with_vector(arrange(rows, size), features).select("features", "target", *extra)
+    return checkpoint(vectors).withMetadata("target", _TWO_CLASSES)
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -36,6 +36,11 @@ def hourly(revisions: DataFrame) -> DataFrame:
     return revisions.withColumn("event_timestamp", bin_start("event_timestamp"))
 
 
+def page_hour_key(by: Sequence[str] = ()) -> list[str]:
+    """The columns of a page-hour in the order that sorts fastest: the most varied one first."""
+    return ["page_title", "event_timestamp", *by]
+
+
 def page_volumes(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``rev_cnt`` per page-hour, counting revisions by unknown editors too."""
     return hourly(revisions).groupBy(*by, *PAGE_HOUR).agg(F.expr("count(*) AS rev_cnt"))
@@ -113,7 +118,7 @@ def slot_counts(revisions: DataFrame, slot_minutes: int = 1, by: Sequence[str] =
 
 def with_trailing_count(slots: DataFrame, length: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``trailing_cnt``: the revisions in the last ``length`` slots, within the same hour."""
-    frame = Window.partitionBy(*by, *PAGE_HOUR).orderBy("slot").rangeBetween(1 - length, 0)
+    frame = Window.partitionBy(page_hour_key(by)).orderBy("slot").rangeBetween(1 - length, 0)
     return slots.withColumn("trailing_cnt", F.sum("slot_cnt").over(frame))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from burstlens.functions.time import HOUR, bin_number, utc_date
 from burstlens.operators import activity, series
 from burstlens.operators.keyed import lookup
 from burstlens.operators.revisions import PAGE_HOUR
+from burstlens.session import materialize
 
 # Each feature, and how it follows from the hour's site figures and page measures.
 _PROFILE = {
@@ -86,14 +88,9 @@ def describe(
     """All features of distinct ``page_hours``, with site figures taken over all ``revisions``.
 
     A page-hour without a known editor, or without a full window of hours behind it, gives no row.
-    The semi-joins stand above the aggregations, where no key is hot; Spark moves them down to the
-    scan when the wanted keys are few enough to broadcast.
     """
-    page = [*timeline.by, "page_title"]
-    pages = page_hours.selectExpr(*page).distinct()
-    stats = activity.page_stats(revisions, timeline.by).join(pages, page, "left_semi")
-    trends = _with_trend(stats, timeline, settings)
-    described = _with_profile(trends, revisions, page_hours, timeline, settings)
+    rows = _page_figures(revisions, page_hours, timeline, settings)
+    described = _with_profile(_with_site(rows, revisions, timeline), settings)
     return described.selectExpr(*timeline.by, *PAGE_HOUR, *FEATURES)
 
 
@@ -104,8 +101,10 @@ def describe_bursts(
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """All features of every burst that has a full window of hours behind it."""
-    described = describe(revisions, _busy_hours(revisions, rule), Timeline.of(period), settings)
-    return described.where(rule.holds("rev_cnt_cur", "user_count_cur"))
+    busy = _busy_hours(revisions, period, rule)
+    bursts = _page_figures(revisions, busy, Timeline.of(period), settings).where(rule.holds())
+    described = _with_profile(bursts.join(busy, list(PAGE_HOUR)), settings)
+    return described.selectExpr(*PAGE_HOUR, *FEATURES)
 
 
 def burst_profiles(
@@ -115,10 +114,10 @@ def burst_profiles(
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """The :data:`PROFILE_FEATURES` of every burst."""
-    bursts = activity.page_stats(revisions).where(rule.holds())
-    busy = _busy_hours(revisions, rule)
-    profiles = _with_profile(bursts, revisions, busy, Timeline.of(period), settings)
-    return profiles.selectExpr(*PAGE_HOUR, *PROFILE_FEATURES)
+    busy, key = _busy_hours(revisions, period, rule), list(PAGE_HOUR)
+    bursts = activity.page_stats(revisions).join(busy, key, "left_semi").where(rule.holds())
+    rows = bursts.join(_peaks(revisions, busy, settings), key).join(busy, key)
+    return _with_profile(rows, settings).selectExpr(*key, *PROFILE_FEATURES)
 
 
 def burst_trends(
@@ -134,9 +133,42 @@ def burst_trends(
     return trends.where(rule.holds()).selectExpr(*PAGE_HOUR, *TREND_FEATURES)
 
 
-def _busy_hours(revisions: DataFrame, rule: BurstRule) -> DataFrame:
-    """Page-hours with enough revisions to be bursts, from counts that the site figures need too."""
-    return activity.page_volumes(revisions).where(f"rev_cnt >= {rule.min_revs:d}")
+def _busy_hours(revisions: DataFrame, period: Period, rule: BurstRule) -> DataFrame:
+    """The page-hours with enough revisions to be bursts, each with its hour's site figures.
+
+    One narrow count gives both. They are stored, so that Spark knows how few they are.
+    """
+    busy = activity.page_volumes(revisions).where(f"rev_cnt >= {rule.min_revs:d}").drop("rev_cnt")
+    return materialize(_with_site(busy, revisions, Timeline.of(period)))
+
+
+def _with_site(rows: DataFrame, revisions: DataFrame, timeline: Timeline) -> DataFrame:
+    site, hour = activity.site_stats(revisions, timeline.by), [*timeline.by, "event_timestamp"]
+    return lookup(rows, site, hour, max_rows=timeline.hours * timeline.runs)
+
+
+def _page_figures(
+    revisions: DataFrame, page_hours: DataFrame, timeline: Timeline, settings: FeatureSettings
+) -> DataFrame:
+    """The measures, trend features and peak of the wanted page-hours.
+
+    The semi-joins stand above the aggregations, where no key is hot; Spark moves them down to the
+    scan when the wanted keys are few enough to broadcast.
+    """
+    page = ["page_title", *timeline.by]
+    pages = page_hours.selectExpr(*page)
+    stats = activity.page_stats(revisions, timeline.by).join(pages, page, "left_semi")
+    peaks = _peaks(revisions, page_hours, settings, timeline.by)
+    return _with_trend(stats, timeline, settings).join(peaks, [*page, "event_timestamp"])
+
+
+def _peaks(
+    revisions: DataFrame, page_hours: DataFrame, settings: FeatureSettings, by: Sequence[str] = ()
+) -> DataFrame:
+    key = activity.page_hour_key(by)
+    slots = activity.slot_counts(revisions, settings.slot_minutes, by)
+    wanted = slots.join(page_hours, key, "left_semi")
+    return activity.peaks(wanted, settings.peak_slots, by).selectExpr(*key, "max_burst")
 
 
 def _with_trend(stats: DataFrame, timeline: Timeline, settings: FeatureSettings) -> DataFrame:
@@ -144,27 +176,14 @@ def _with_trend(stats: DataFrame, timeline: Timeline, settings: FeatureSettings)
     averaged = ["rev_cnt", "user_ent", "user_cnt", "revert_cnt"]
     rows = stats.withColumn("step", timeline.step)
     rows = series.with_ewm_stats(rows, grid, ["rev_cnt"], window)
-    rows = series.with_rolling_moments(rows, grid, ["rev_cnt"], window)
-    rows = series.with_rolling_sums(rows, grid, averaged, window)
     rows = series.with_lags(rows, grid, ["rev_cnt"], 3)
+    rows = series.with_rolling_sums(rows, grid, averaged, window)
+    rows = series.with_rolling_moments(rows, grid, ["rev_cnt"], window)
     features = (f"{value} AS {name}" for name, value in _TREND.items())
     return rows.where(f"step >= {window - 1}").selectExpr(*stats.columns, *features)
 
 
-def _with_profile(
-    stats: DataFrame,
-    revisions: DataFrame,
-    page_hours: DataFrame,
-    timeline: Timeline,
-    settings: FeatureSettings,
-) -> DataFrame:
-    by = timeline.by
-    key, hour = [*by, *PAGE_HOUR], [*by, "event_timestamp"]
-    slots = activity.slot_counts(revisions, settings.slot_minutes, by)
-    peaks = activity.peaks(slots.join(page_hours, key, "left_semi"), settings.peak_slots, by)
-    rows = stats.join(peaks.selectExpr(*key, "max_burst"), key)
-    site = activity.site_stats(revisions, by)
-    rows = lookup(rows, site, hour, max_rows=timeline.hours * timeline.runs)
+def _with_profile(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
     fixed_year = settings.title_year
     year = F.year(utc_date("event_timestamp")) if fixed_year is None else F.lit(fixed_year)
     features = (f"{value} AS {name}" for name, value in (_PROFILE | _PEAK).items())

@@ -18,12 +18,12 @@ from burstlens.sources.tables import read_table
 
 def load_history_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore each archived dump as text files and load its article revisions into a table."""
-    lines, folder = read_table(spark, data_dir, "dump_lines"), work_folder(spark, "dumps")
-    store = DumpStore(spark, f"{folder}/store")
-    for number, dump_date in enumerate(snapshots.dump_dates(lines)):
-        write_dump(_lines_of(lines, [dump_date]), f"{folder}/files/{number}")
-        store.load(read_dump(spark, f"{folder}/files/{number}"), dump_date)
-    return store.revisions()
+    return _loaded_dumps(spark, data_dir).revisions()
+
+
+def damaged_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ragged lines and those without a valid time that loading the dumps sets aside."""
+    return _loaded_dumps(spark, data_dir).damaged_lines()
 
 
 def audit_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,15 @@ def worklist_from_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_worklist(revisions, previous, f"{folder}/sheet", f"{folder}/counts")
 
 
+def _loaded_dumps(spark: SparkSession, data_dir: str) -> DumpStore:
+    lines, folder = read_table(spark, data_dir, "dump_lines"), work_folder(spark, "dumps")
+    store = DumpStore(spark, f"{folder}/store")
+    for number, dump_date in enumerate(snapshots.dump_dates(lines)):
+        write_dump(_lines_of(lines, [dump_date]), f"{folder}/files/{number}")
+        store.load(read_dump(spark, f"{folder}/files/{number}"), dump_date)
+    return store
+
+
 def _lines_of(lines: DataFrame, dump_dates: list[str]) -> DataFrame:
     return lines.where(F.col("dump_date").isin(dump_dates))
 

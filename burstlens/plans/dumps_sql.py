@@ -49,6 +49,11 @@ SELECT dump_date, event_timestamp, revision_id, page_id, page_title, page_is_del
 FROM ({KEPT_LINES})
 """
 
+DAMAGED_DUMP_LINES = f"""
+SELECT dump_date, replace(outcome, 'blank', 'bad_timestamp') AS outcome, ragged, line_text
+FROM ({PARSED_LINES}) WHERE ragged OR event_timestamp IS NULL
+"""
+
 AUDIT_DUMP_LINES = f"""
 SELECT file_name, outcome, count(*) AS line_count, count(*) FILTER (fields < 74) AS short_lines,
        count(*) FILTER (fields > 74) AS long_lines, min(line_id) AS first_line_id

@@ -96,7 +96,7 @@ def _scaled(centre: str, spread: str) -> str:
     )
     return f"""
     WITH compressed AS MATERIALIZED (
-        SELECT label_id, split, target, {_COMPRESSED} FROM ({HELD_OUT_ROWS}))
+        SELECT label_id, split, target, {COMPRESSED} FROM ({HELD_OUT_ROWS}))
     SELECT label_id, split, target, {scaled}
     FROM compressed, (SELECT {learned} FROM compressed WHERE split = 'train' HAVING count(*) > 0)
     """
@@ -151,7 +151,7 @@ def time_series_folds_of(rows: str) -> str:
 
 TIME_SERIES_FOLDS = time_series_folds_of(HELD_OUT_ROWS)
 
-_COMPRESSED = ", ".join(f"{_compressed(name)} AS {name}" for name in FEATURES)
-COMPRESS_FEATURES = f"SELECT label_id, target, {_COMPRESSED} FROM ({TRAINING_FEATURES})"
+COMPRESSED = ", ".join(f"{_compressed(name)} AS {name}" for name in FEATURES)
+COMPRESS_FEATURES = f"SELECT label_id, target, {COMPRESSED} FROM ({TRAINING_FEATURES})"
 STANDARD_SCALE_FEATURES = _scaled("avg({0})", "stddev_pop({0})")
 ROBUST_SCALE_FEATURES = _scaled("median({0})", "quantile_cont({0}, 0.75) - quantile_cont({0}, 0.25)")

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from burstlens.jobs import live as live_job
-from burstlens.models import forest
+from burstlens.models import forest, scaling
 from burstlens.operators import live
+from burstlens.operators.features import FEATURES
 from burstlens.plans import inputs
 from burstlens.session import work_folder
 from burstlens.sources.feeds import REVISION_CREATE
@@ -35,6 +36,21 @@ def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.hot_page_features(read_feeds(spark, data_dir), _RUN).drop("as_of")
 
 
+def live_features_after_warm_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``live_features``, but a page hot too early is described at a later hot hour, not lost."""
+    feeds = read_feeds(spark, data_dir)
+    return live.hot_page_features(feeds, _RUN, first_after_warm_up=True).drop("as_of")
+
+
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the live hot pages lies from what the models were trained on.
+
+    The feeds leave out bots, mark reverts by tags and reach back only 16 hours, unlike the history.
+    """
+    pages = live.hot_page_features(read_feeds(spark, data_dir), _RUN)
+    return scaling.drift(inputs.training_rows(spark, data_dir), pages, FEATURES)
+
+
 def classify_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the scheduled run on copies of the landing tables, and return the published items."""
     return _publish(inputs.copied_zone(spark, data_dir), data_dir, inputs.LIVE_RUN)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from burstlens.plans.activity_sql import IS_BURST, page_stats_of
 from burstlens.plans.evaluation_sql import scores_of
-from burstlens.plans.features_sql import features_of
+from burstlens.plans.features_sql import COMPRESSED, FEATURE_LIST, TRAINING_FEATURES, features_of
 from burstlens.plans.feeds_sql import has_tag, landed, merged, tag_set
 
 _LIVE_RUN = "TIMESTAMP '2025-10-06 22:30:00'"
@@ -45,14 +45,16 @@ def revisions_at(as_of: str, table: Callable[[str], str] = landed) -> str:
     """
 
 
-def features_at(as_of: str, table: Callable[[str], str] = landed) -> str:
-    start = "(SELECT min(event_timestamp) FROM recent_stats SEMI JOIN first_hot USING (page_title))"
+def features_at(as_of: str, table: Callable[[str], str] = landed, skip_hours: int = 0) -> str:
+    """Features of each page's first hot hour that is ``skip_hours`` or more into the series."""
+    start = "(SELECT min(event_timestamp) FROM recent_stats SEMI JOIN hot USING (page_title))"
     return f"""
     WITH recent AS MATERIALIZED ({revisions_at(as_of, table)}),
     recent_stats AS MATERIALIZED ({page_stats_of("FROM recent")}),
+    hot AS (SELECT * FROM recent_stats WHERE {IS_BURST}),
     first_hot AS MATERIALIZED (
-        SELECT page_title, min(event_timestamp) AS event_timestamp
-        FROM recent_stats WHERE {IS_BURST} GROUP BY page_title)
+        SELECT page_title, min(event_timestamp) AS event_timestamp FROM hot
+        WHERE event_timestamp >= {start} + INTERVAL {skip_hours} HOUR GROUP BY page_title)
     SELECT {as_of} AS as_of, * FROM ({features_of("FROM recent", "FROM first_hot", start, 17)})
     """
 
@@ -73,9 +75,22 @@ def _past_run(hour: int) -> str:
 
 LIVE_REVISIONS = revisions_at(_LIVE_RUN)
 LIVE_FEATURES = f"SELECT * EXCLUDE (as_of) FROM ({features_at(_LIVE_RUN)})"
+LIVE_FEATURES_AFTER_WARM_UP = f"""
+SELECT * EXCLUDE (as_of) FROM ({features_at(_LIVE_RUN, skip_hours=5)})
+"""
 CLASSIFY_AND_PUBLISH = _items(LIVE_FEATURES)
 FEEDS_TO_PUBLISHED_ITEMS = _items(features_at(_NEXT_LIVE_RUN, merged))
 
+LIVE_FEATURE_DRIFT = f"""
+SELECT feature, avg(x) FILTER (trained) AS train_mean, stddev_pop(x) FILTER (trained) AS train_std,
+       avg(x) FILTER (NOT trained) AS live_mean,
+       if(train_std < 1e-9, NULL, (live_mean - train_mean) / train_std) AS shift
+FROM (SELECT true AS trained, {COMPRESSED} FROM ({TRAINING_FEATURES})
+      UNION ALL SELECT false, {COMPRESSED} FROM ({LIVE_FEATURES}))
+UNPIVOT (x FOR feature IN ({FEATURE_LIST}))
+GROUP BY feature
+"""
+
 LIVE_HOT_PAGES = f"""
 WITH hot AS (
     SELECT date_trunc('hour', edited) AS event_timestamp, page_title,

@@ -15,6 +15,7 @@ from burstlens.streaming import monitor
 from burstlens.streaming.matching import FeedMatcher
 from burstlens.streaming.replay import replay
 from burstlens.streaming.scoring import LookbackScorer
+from burstlens.streaming.settled import SettledHotPages
 
 
 def stream_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,13 @@ def stream_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(spark, data_dir, monitor.hot_pages())
 
 
+def stream_settled_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each hot page-hour once, for good, half an hour after the hour has ended."""
+    job = SettledHotPages(spark, work_folder(spark, "settled"))
+    replay([_archive(spark, data_dir, REVISION_CREATE)], job.start, work_folder(spark, "inbox"))
+    return job.read()
+
+
 def stream_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when a page turns hot, and no other for it within the next 16 hours."""
     alerts = _follow(spark, data_dir, monitor.alerts())

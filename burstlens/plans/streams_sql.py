@@ -23,6 +23,17 @@ FROM ({first_creations(f"FROM ({landed('revisioncreate')}) WHERE {_IN_TIME}")})
 STREAM_HOT_PAGES = f"SELECT * FROM ({traffic_of(COUNTED_REVISIONS)}) WHERE {IS_BURST}"
 STREAM_SITE_STATS = site_stats_of(COUNTED_REVISIONS)
 
+STREAM_SETTLED_HOT_PAGES = f"""
+WITH prompt AS MATERIALIZED (
+    SELECT DISTINCT rev_id, rev_timestamp AS event_timestamp, page_title,
+           performer_user_text AS event_user_text_historical
+    FROM ({landed("revisioncreate")})
+    WHERE meta_dt BETWEEN rev_timestamp AND rev_timestamp + INTERVAL 30 MINUTE)
+SELECT * FROM ({traffic_of("FROM prompt")})
+WHERE {IS_BURST}
+  AND event_timestamp + INTERVAL '90 minutes 1 second' <= (SELECT max(event_timestamp) FROM prompt)
+"""
+
 STREAM_FIRST_ALERT = f"""
 WITH RECURSIVE hot AS MATERIALIZED ({STREAM_HOT_PAGES}),
 alerts AS (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.jobs import training
-from burstlens.jobs.rebuild import RebuildSettings, rebuild
+from burstlens.jobs.rebuild import rebuild
 from burstlens.models import forest, splits
 from burstlens.models.linear import LinearSvc, minimize_squared_hinge
 from burstlens.models.network import NeuralNet
@@ -24,6 +24,7 @@ from burstlens.operators import live
 from burstlens.operators.features import FEATURES
 from burstlens.plans import inputs
 from burstlens.session import concurrently, small_frame, work_folder
+from burstlens.settings import Settings
 from burstlens.sources.tables import read_feeds, read_table
 
 type Query = Callable[[SparkSession, str], DataFrame]
@@ -34,6 +35,7 @@ REFRESHED_FOREST = {"max_depth": 5, "num_trees": 100}
 
 _LABEL = "label_id bigint, event_timestamp timestamp, page_title string, target int"
 _DECISION = "probability double, prediction int"
+_SEARCH_FIGURES = "metric string, cv_mean double, cv_std double, is_best boolean"
 
 
 def _returns(*schema: str) -> Callable[[Query], Query]:
@@ -93,8 +95,9 @@ def rebuild_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.all_revisions(spark, data_dir),
         inputs.sheet(spark, data_dir, inputs.PREVIOUS_SHEET),
         inputs.sheet(spark, data_dir),
+        inputs.MONTH,
         work_folder(spark, "rebuild"),
-        RebuildSettings(inputs.MONTH, families=families),
+        Settings(families=families),
     )
 
 
@@ -115,19 +118,12 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, columns, rows).selectExpr("*", f"{rank} AS importance_rank")
 
 
-@_returns("config_id int, c double, metric string, cv_mean double, cv_std double, is_best boolean")
+@_returns("config_id int, c double", _SEARCH_FIGURES)
 def time_series_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole search table of the linear classifier on expanding folds with robust scaling."""
     search = replace(LinearSvc().search, fold_type="time_series")
     family = LinearSvc(value_range(0.001, 100, 6, "geometric"), scaling="robust", search=search)
-    split = splits.holdout(inputs.numbered_training_rows(spark, data_dir))
-    result = training.tune(split, FEATURES, family, work_folder(spark, "training")).search
-    penalties = F.lit([setting["c"] for setting in family.settings])
-    return (
-        result.summary.withColumnsRenamed({"fold_mean": "cv_mean", "fold_std": "cv_std"})
-        .withColumn("c", F.get(penalties, "config_id"))
-        .withColumn("is_best", F.col("config_id") == result.best_id)
-    )
+    return _search_table(spark, data_dir, family)
 
 
 @_returns("term string, coefficient double, objective double, train_rows bigint")
@@ -170,3 +166,18 @@ def _test_predictions(spark: SparkSession, data_dir: str, family: Family) -> Dat
     run = _train(spark, data_dir, family)
     winner = {**run.search.best_setting, f"cv_{family.search.metric}": run.search.best_score}
     return run.predictions.withColumns({name: F.lit(value) for name, value in winner.items()})
+
+
+def _search_table(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
+    """Every setting of a family with its metrics across the folds; the best one is saved."""
+    split = splits.holdout(inputs.numbered_training_rows(spark, data_dir))
+    result = training.tune(split, FEATURES, family, work_folder(spark, "training")).search
+    settings = {
+        name: F.get(F.lit([setting[name] for setting in family.settings]), "config_id")
+        for name in result.best_setting
+    }
+    return (
+        result.summary.withColumnsRenamed({"fold_mean": "cv_mean", "fold_std": "cv_std"})
+        .withColumns(settings)
+        .withColumn("is_best", F.col("config_id") == result.best_id)
+    )

@@ -49,7 +49,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor.
+
+    As Parquet they can be read column by column, and Spark plans joins by their true size.
+    """
+    folder = work_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but every row keeps its partition and its place in it."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

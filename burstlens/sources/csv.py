@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from burstlens.sources.files import Files
 from burstlens.sources.schemas import Columns, ddl
 
+logger = logging.getLogger(__name__)
+
 UNNAMED = "_c0"
 
+_CURRENT = "_current.json"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
 _WRITING = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -22,15 +28,23 @@ _WRITING = {
 _READING = {"multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a folder of CSV parts, replacing the parts of an earlier run.
+def write_csv(rows: DataFrame, folder: str) -> str:
+    """Replace the CSV output in ``folder`` and return the subfolder that holds the new parts.
 
-    A folder that holds anything else, such as a hand-edited sheet, is refused and left alone.
+    Each run writes an edition of its own, which ``_current.json`` names once it is whole. Readers
+    thus never see half an output, and a rerun cannot wipe out a sheet that was filled in in place.
     """
-    names = Files(rows.sparkSession).children(folder)
-    if foreign := [name for name in names if not name.startswith("part-")]:
-        raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is no earlier output")
-    rows.write.options(**_DIALECT, **_WRITING).csv(folder, mode="overwrite")
+    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows.write.options(**_DIALECT, **_WRITING).csv(f"{folder}/{edition}")
+    Files(rows.sparkSession).write_json(f"{folder}/{_CURRENT}", edition)
+    logger.info("wrote %s/%s", folder, edition)
+    return f"{folder}/{edition}"
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """Where the latest output of :func:`write_csv` in ``path`` is; any other path as it is."""
+    files, pointer = Files(spark), f"{path}/{_CURRENT}"
+    return f"{path}/{files.read_json(pointer)}" if files.exists(pointer) else path
 
 
 def read_csv(spark: SparkSession, path: str, types: Columns, required: Iterable[str]) -> DataFrame:
@@ -39,8 +53,9 @@ def read_csv(spark: SparkSession, path: str, types: Columns, required: Iterable[
     Columns without an entry in ``types`` are text, and a nameless first one is :data:`UNNAMED`.
     Empty fields are null. All files of a folder must share one header.
     """
-    header = spark.read.options(**_DIALECT, **_READING).csv(path).columns
+    source = current_edition(spark, path)
+    header = spark.read.options(**_DIALECT, **_READING).csv(source).columns
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"{path} lacks the columns {missing}")
     schema = ddl({"" if name == UNNAMED else name: types.get(name, "string") for name in header})
-    return spark.read.options(**_DIALECT, **_READING).csv(path, schema=schema).toDF(*header)
+    return spark.read.options(**_DIALECT, **_READING).csv(source, schema=schema).toDF(*header)

@@ -105,6 +105,14 @@ def decode(
     return events.withColumns(fields).withColumn("outcome", outcome.otherwise(KEPT)).drop("event")
 
 
+def kept_events(messages: DataFrame, domain: str = DOMAIN) -> FeedRows:
+    """Each feed's kept messages as flat rows. Streams stay streams, for jobs that skip landing."""
+    return {
+        feed: decode(messages, feed, domain).where(f"outcome = '{KEPT}'").drop("outcome")
+        for feed in FEEDS
+    }
+
+
 def _parse_object(payload: str, event: NestedColumns) -> str:
     """SQL for the payload as a struct, or null unless it is one complete JSON object.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from burstlens.operators.events import REVISION_INPUTS
 from burstlens.operators.keyed import union_all
@@ -34,19 +34,23 @@ class Batch:
 def start(
     stream: DataFrame, progress: str, handle: Callable[[Batch], None], every: str | None = None
 ) -> StreamingQuery:
-    """Hand the stream's batches to ``handle``, going on from what the ``progress`` folder records.
-
-    With an interval such as ``"1 minute"`` the query runs until it is stopped. Without one it takes
-    in all that has arrived, down to the last partial batch, and ends.
-    """
+    """Hand the stream's batches to ``handle``, in a query started by :func:`launch`."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, query_id, number))
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
+    return launch(stream.writeStream.foreachBatch(on_batch), progress, every)
+
+
+def launch(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
+    """Start a query, going on from what the ``progress`` folder records.
+
+    With an interval such as ``"1 minute"`` it runs until it is stopped. Without one it takes in all
+    that has arrived, down to the last partial batch, and ends.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def multiplex(feeds: FeedRows) -> DataFrame:

@@ -30,7 +30,7 @@ from burstlens.streaming.batches import Batch
 
 _HOUR: Columns = {"event_timestamp": "timestamp"}
 _PAGE_HOUR: Columns = {**_HOUR, "page_title": "string"}
-_TRAFFIC: Columns = {**_PAGE_HOUR, "rev_cnt": "bigint", "user_cnt": "bigint"}
+TRAFFIC: Columns = {**_PAGE_HOUR, "rev_cnt": "bigint", "user_cnt": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -166,11 +166,11 @@ def hot_pages(rule: BurstRule = BurstRule()) -> Summary:
     def summarize(revisions: DataFrame) -> DataFrame:
         return activity.page_traffic(revisions).where(rule.holds())
 
-    return Summary(f"hot_pages_{rule.min_revs}_{rule.min_editors}", _TRAFFIC, summarize)
+    return Summary(f"hot_pages_{rule.min_revs}_{rule.min_editors}", TRAFFIC, summarize)
 
 
 def alerts(rule: BurstRule = BurstRule(), silence: timedelta = LOOKBACK) -> Alerts:
-    return Alerts("alerts", _TRAFFIC, hot_pages(rule), silence)
+    return Alerts("alerts", TRAFFIC, hot_pages(rule), silence)
 
 
 def arrivals() -> Arrivals:
@@ -195,7 +195,7 @@ def page_stats() -> Summary:
         return activity.page_stats(revisions.selectExpr("*", *unknown))
 
     totals = dict.fromkeys(("perm_cnt", "minor_cnt", "rev_bytes_total"), "bigint")
-    columns = {**_TRAFFIC, "max_cnt_user": "bigint", "user_ent": "double", **totals}
+    columns = {**TRAFFIC, "max_cnt_user": "bigint", "user_ent": "double", **totals}
     return Summary("page_stats", columns, summarize)
 
 

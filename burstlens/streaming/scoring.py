@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from burstlens.config import LOOKBACK, BurstRule, FeatureSettings
 from burstlens.functions.time import from_micros, instant
 from burstlens.models import forest
 from burstlens.operators import live
+from burstlens.settings import Settings
 from burstlens.sources.feeds import FeedRows
 from burstlens.sources.schemas import Columns
 from burstlens.sources.versioned import TimeTable, VersionedTable
@@ -34,7 +33,7 @@ _CLOCK = "clock"
 
 @dataclass(frozen=True)
 class LookbackScorer:
-    """Keeps the events of the last ``lookback`` and a table of predictions made from them.
+    """Keeps the events of the lookback and a table of predictions made from them.
 
     The clock is the latest emission time seen in any feed. ``load_trees`` is called for every
     batch, so a newly registered model takes over without a restart.
@@ -43,9 +42,7 @@ class LookbackScorer:
     spark: SparkSession
     folder: str
     load_trees: Callable[[], DataFrame]
-    lookback: timedelta = LOOKBACK
-    rule: BurstRule = BurstRule()
-    settings: FeatureSettings = FeatureSettings()
+    settings: Settings = Settings()
 
     def start(self, feeds: FeedRows, every: str | None = None) -> StreamingQuery:
         stream = batches.multiplex(feeds).where("meta_dt IS NOT NULL")
@@ -62,12 +59,12 @@ class LookbackScorer:
             if latest is None:
                 return
             clock = max(latest, recent.notes.get(_CLOCK, latest))
-            cutoff = from_micros(clock) - self.lookback
+            cutoff = from_micros(clock) - self.settings.lookback
             recent.expire(cutoff)
             current = batch.rows.where(F.col("event_time") >= instant(cutoff))
             recent.commit(current, notes={**batch.notes, _CLOCK: clock})
         if batch.is_pending_in(table := self.predictions()):
-            runs = live.Runs((from_micros(recent.notes[_CLOCK]),), self.lookback)
+            runs = live.Runs((from_micros(recent.notes[_CLOCK]),), self.settings.lookback)
             feeds = batches.demultiplex(recent.read())
-            pages = live.hot_page_features(feeds, runs, self.rule, self.settings)
+            pages = live.hot_page_features(feeds, runs, self.settings.rule, self.settings.features)
             table.commit(forest.classify(pages, self.load_trees()), table.partitions, batch.notes)

@@ -1,15 +1,14 @@
 """Running SQL over a data folder with DuckDB, and comparing results whatever their row order."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from burstlens.sources.tables import TABLES
 
-TOLERANCE = 1e-9
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -21,30 +20,38 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and the same rows, repeats included, with numbers equal to 1e-9."""
+    """The same columns and types and the same rows, repeats included; numbers to within 1e-9."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        if got != wanted:
-            for name, left, right in zip(actual.column_names, got, wanted, strict=True):
-                assert _close(left, right), f"{name} is {left!r}, not {right!r}, in {got}"
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [_values(column) for column in table.columns]
-    exact = [n for n, field in enumerate(table.schema) if "double" not in str(field.type)]
-    return sorted(zip(*columns), key=lambda row: repr([row[n] for n in exact]))
-
-
-def _values(column: pa.ChunkedArray) -> list:
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.timestamp("us"))
-    return column.to_pylist()
-
-
-def _close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-12, abs_tol=TOLERANCE)
-    if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(map(_close, left, right))
-    return left == right
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        _assert_same_values(name, actual[name], expected[name])
+
+
+def _assert_same_values(name: str, got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> None:
+    assert got.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+    if pa.types.is_list(got.type):
+        assert pc.list_value_length(got).equals(pc.list_value_length(wanted)), name
+        _assert_same_values(name, pc.list_flatten(got), pc.list_flatten(wanted))
+        return
+    if pa.types.is_timestamp(got.type):
+        got = got.cast(pa.timestamp("us"))
+    assert got.type == wanted.type, f"{name} is {got.type}, not {wanted.type}"
+    if pa.types.is_floating(got.type):
+        np.testing.assert_allclose(
+            got.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=1e-9, err_msg=name
+        )
+    elif not got.equals(wanted):
+        pairs = zip(got.to_pylist(), wanted.to_pylist())
+        raise AssertionError(f"{name}: {[pair for pair in pairs if pair[0] != pair[1]][:3]}")
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sort by every column that compares exactly."""
+    keys = {}
+    for name, column in zip(table.column_names, table.columns):
+        if pa.types.is_list(column.type) and pa.types.is_string(column.type.value_type):
+            keys[name] = pc.binary_join(column.cast(pa.list_(pa.string())), "\t")
+        elif not (pa.types.is_floating(column.type) or pa.types.is_nested(column.type)):
+            keys[name] = column
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
