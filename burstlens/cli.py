@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burstlens.config import Period
 from burstlens.jobs import live, training
@@ -27,6 +28,7 @@ from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.feeds import REVISION_CREATE, kept_events
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.sheets import read_sheet
+from burstlens.sources.versioned import VersionedTable
 from burstlens.streaming import monitor
 from burstlens.streaming.listener import Listener
 from burstlens.streaming.scoring import LookbackScorer
@@ -56,6 +58,7 @@ _OPTIONS = {
     "--fresh": {"action": "store_true", "help": "empty the tables and replay the lookback"},
     "--merge": {"action": "store_true", "help": "land each event once and quarantine bad ones"},
     "--every": {"help": "keep running at an interval such as '1 minute'; else catch up and end"},
+    "--table": {**_NEEDED, "help": "the folder of one versioned table"},
     "--data": {**_NEEDED, "help": "a folder of input tables"},
     "--out": {**_NEEDED, "help": "where to write"},
 }
@@ -138,6 +141,12 @@ def score(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     scorer.start(feeds, args.every).awaitTermination()
 
 
+def superseded(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """List a table's folders that purges and upserts have retired, for your clean-up to remove."""
+    for folder in VersionedTable(spark, args.table, {}, F.lit(None)).superseded():
+        print(folder)
+
+
 def query(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
     """Run a ready-made query over a data folder and write its result to a new Parquet folder."""
     all_queries()[args.name](spark, args.data).write.parquet(args.out)
@@ -154,6 +163,7 @@ _COMMANDS: dict[Command, str] = {
     classify: "--landing --registry --summaries --now --out",
     watch: "--messages --out --every",
     score: "--messages --registry --out --every",
+    superseded: "--table",
     query: "name --data --out",
 }
 

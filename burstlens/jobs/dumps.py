@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.functions.time import DAY
@@ -28,9 +28,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many lines a dump had: in all, kept, without a valid time, and not of 74 fields."""
+    """How many lines of a dump were kept, had no valid time, and did not have 74 fields."""
 
-    lines: int
     kept: int
     quarantined: int
     ragged: int
@@ -52,23 +51,17 @@ class DumpStore:
 
     def load(self, events: DataFrame, dump_date: str) -> LoadReport:
         """Store a parsed dump in place of any earlier load of it, reading the files only once."""
-        counters = Observation()
         damaged = "ragged OR outcome = 'bad_timestamp'"
         rows = (
             events.withColumns({"dump_date": F.lit(dump_date), "outcome": event_outcome()})
-            .selectExpr(*self._table.columns)
-            .observe(
-                counters,
-                F.expr("count(*) AS lines"),
-                F.expr("count_if(outcome = 'kept') AS kept"),
-                F.expr("count_if(outcome = 'bad_timestamp') AS quarantined"),
-                F.expr("count_if(ragged) AS ragged"),
-            )
-            .where(f"outcome = 'kept' OR {damaged}")
+            .where("ragged OR outcome IN ('kept', 'bad_timestamp')")
             .withColumn("line_text", F.expr(f"if({damaged}, line_text, NULL)"))
         )
-        self._table.commit(rows, replace=[f"kept-{dump_date}", f"rejected-{dump_date}"])
-        report = LoadReport(**counters.get)
+        partitions = [f"kept-{dump_date}", f"rejected-{dump_date}"]
+        self._table.commit(rows, replace=partitions)
+        conditions = ("outcome = 'kept'", "outcome = 'bad_timestamp'", "ragged")
+        counts = self._table.read(partitions).selectExpr(*(f"count_if({c})" for c in conditions))
+        report = LoadReport(*counts.first())
         logger.info("loaded dump %s: %s", dump_date, report)
         return report
 

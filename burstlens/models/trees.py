@@ -88,8 +88,8 @@ class RandomForest:
         subforests = [F.expr(f"tree_id < {size:d}") for size in sizes]
 
         def score_fold(fold: int) -> list[FoldCounts]:
-            grown = self._grow(examples.where(folds.trains(fold)), depths[-1], sizes[-1])
-            trees, rows = _tree_table(spark, grown, features), folds.rows.where(f"fold = {fold}")
+            grown = self.grow(examples.where(folds.trains(fold)), depths[-1], sizes[-1])
+            trees, rows = tree_table(spark, grown, features), folds.rows.where(f"fold = {fold}")
             scored = forest.with_probabilities(rows, trees, subforests, _nodes(depths[-1]), depths)
             scored = scored.selectExpr(
                 "fold", "target", "posexplode_outer(probabilities) AS (config_id, probability)"
@@ -100,12 +100,12 @@ class RandomForest:
         return list(chain.from_iterable(counts))
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> ForestModel:
-        grown = self._grow(_examples(train.rows, train.count, features), **setting)
-        trees = _tree_table(train.rows.sparkSession, grown, features)
+        grown = self.grow(_examples(train.rows, train.count, features), **setting)
+        trees = tree_table(train.rows.sparkSession, grown, features)
         importances = grown.featureImportances.toArray().tolist()
         return ForestModel(features, importances, setting["max_depth"], trees)
 
-    def _grow(
+    def grow(
         self, examples: DataFrame, max_depth: int, num_trees: int
     ) -> RandomForestClassificationModel:
         return RandomForestClassifier(
@@ -138,7 +138,7 @@ class BoostedTrees:
 
         def score_fit(fit: tuple[int, int]) -> FoldCounts:
             config_id, fold = fit
-            booster = self._grow(examples.where(folds.trains(fold)), **settings[config_id])
+            booster = self.grow(examples.where(folds.trains(fold)), **settings[config_id])
             scored = _boosted_scores(booster, examples.where(f"fold = {fold}"))
             (counts,) = metrics.confusion(scored, ["fold"]).collect()
             return (config_id, *counts)
@@ -147,10 +147,10 @@ class BoostedTrees:
         return concurrently(spark, score_fit, deepest_first, self.search.parallel_fits)
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> BoostedModel:
-        booster = self._grow(_examples(train.rows, train.count, features), **setting)
+        booster = self.grow(_examples(train.rows, train.count, features), **setting)
         return BoostedModel(features, booster.featureImportances.toArray().tolist(), booster)
 
-    def _grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
+    def grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
         return GBTClassifier(
             labelCol="target",
             maxDepth=max_depth,
@@ -179,7 +179,7 @@ def _nodes(depth: int) -> int:
     return 2 ** (depth + 1) - 1
 
 
-def _tree_table(
+def tree_table(
     spark: SparkSession, grown: RandomForestClassificationModel, features: Sequence[str]
 ) -> DataFrame:
     """A grown forest as one row of node lists per tree, read from the nodes that MLlib saves."""

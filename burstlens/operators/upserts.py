@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstlens.operators.keyed import first_per_key, matching
+from burstlens.operators.keyed import first_per_key, lookup
 from burstlens.session import materialize
 from burstlens.sources.versioned import VersionedTable
 
@@ -38,26 +38,27 @@ def keep_first(
     """
     winners, displaced = first_per_key(rows, [key], order), set()
     if table.partitions:
-        winners = materialize(winners)
         rank = f"struct({', '.join(order)})"
-        stored = materialize(stored_rows_of(table, winners, key))
-        held = stored.groupBy(key).agg(F.expr(f"min({rank}) AS held"))
-        winners = winners.join(held, key, "left").where(f"held IS NULL OR {rank} < held")
-        displaced = table.partitions_of(stored.join(winners, key, "left_semi"))
-        winners = winners.drop("held")
+        arrived = rows.groupBy(key).agg(F.expr(f"min({rank}) AS arrived"))
+        stored = in_key_range(table.read(), rows, key).withColumn("part", table.partition)
+        rivals = lookup(stored, arrived, [key]).selectExpr(key, "part", f"arrived < {rank} AS loses")
+        rivals = materialize(rivals)
+        beaten = rivals.where("loses")
+        displaced = {partition for (partition,) in beaten.select("part").distinct().collect()}
+        winners = winners.join(rivals.where("NOT loses"), key, "left_anti")
         if displaced:
-            winners = winners.unionByName(table.read(displaced).join(winners, key, "left_anti"))
+            winners = winners.unionByName(table.read(displaced).join(beaten, key, "left_anti"))
     table.commit(winners, displaced, {**(notes or {}), DISPLACED: sorted(displaced)})
 
 
-def stored_rows_of(table: VersionedTable, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows that share a key with ``rows``.
+def in_key_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key lies between the least and the greatest of ``rows``.
 
-    The keys' range is pushed down to the scan. Where keys rise with time, as revision ids do,
-    Parquet's statistics then skip all but the recent files.
+    The range is pushed down to the scan. Where keys rise with time, as revision ids do, Parquet's
+    statistics then skip all but the recent files.
     """
     lowest, highest = rows.agg(F.expr(f"min({key})"), F.expr(f"max({key})")).first()
-    return matching(table.read().where(F.col(key).between(lowest, highest)), rows, [key])
+    return stored.where(F.col(key).between(lowest, highest))
 
 
 def replace_groups(

@@ -10,7 +10,6 @@ from burstlens.config import Period
 from burstlens.models import splits
 from burstlens.operators import labels
 from burstlens.operators.features import FEATURES
-from burstlens.operators.keyed import first_per_key
 from burstlens.operators.ordering import Numbered
 from burstlens.operators.revisions import article_events, titled_within
 from burstlens.session import work_folder
@@ -67,10 +66,8 @@ def copied_zone(spark: SparkSession, data_dir: str) -> LandingZone:
 
 
 def caught_up_zone(spark: SparkSession, data_dir: str) -> LandingZone:
-    """A new landing zone with each landed event once, and the waiting messages merged into it."""
-    zone = LandingZone(spark, work_folder(spark, "landing"))
-    landed = read_feeds(spark, data_dir).items()
-    zone.import_rows({feed: first_per_key(rows, ["meta_id"], ["meta_dt"]) for feed, rows in landed})
+    """A copied zone after the waiting messages were merged into it, with a stop halfway."""
+    zone = copied_zone(spark, data_dir)
     messages, listener = read_table(spark, data_dir, "feed_messages"), Listener(zone, merge=True)
     replay([messages], listener.start, work_folder(spark, "inbox"), clock="message_id")
     return zone

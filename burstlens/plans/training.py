@@ -29,6 +29,7 @@ from burstlens.sources.tables import read_feeds, read_table
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
+FOREST, BOOSTED, LINEAR = RandomForest(), BoostedTrees(), LinearSvc()
 # A month's labels make few batches per epoch, which a higher learning rate makes up for.
 NETWORK = NeuralNet(learning_rate=0.005)
 REFRESHED_FOREST = {"max_depth": 5, "num_trees": 100}
@@ -58,19 +59,19 @@ def _returns(*schema: str) -> Callable[[Query], Query]:
 @_returns(_LABEL, _DECISION, "max_depth int, num_trees int, cv_accuracy double")
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search 50 forests by accuracy, refit and save the best, and predict the held-out labels."""
-    return _test_predictions(spark, data_dir, RandomForest())
+    return _test_predictions(spark, data_dir, FOREST)
 
 
 @_returns(_LABEL, _DECISION, "max_depth int, cv_f1 double")
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search ten depths of boosted trees by F1, save the best, and predict the held-out labels."""
-    return _test_predictions(spark, data_dir, BoostedTrees())
+    return _test_predictions(spark, data_dir, BOOSTED)
 
 
 @_returns(_LABEL, "margin double, prediction int, c double, cv_f1 double")
 def train_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search six penalties of the linear classifier by F1, and predict the held-out labels."""
-    return _test_predictions(spark, data_dir, LinearSvc())
+    return _test_predictions(spark, data_dir, LINEAR)
 
 
 @_returns("label_id bigint, split string, target int, logit double, prediction int")
@@ -90,14 +91,13 @@ def neural_net_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole offline flow and compare the four families on their test rows."""
-    families = (RandomForest(), BoostedTrees(), LinearSvc(), NETWORK)
     return rebuild(
         inputs.all_revisions(spark, data_dir),
         inputs.sheet(spark, data_dir, inputs.PREVIOUS_SHEET),
         inputs.sheet(spark, data_dir),
         inputs.MONTH,
         work_folder(spark, "rebuild"),
-        Settings(families=families),
+        Settings(families=(FOREST, BOOSTED, LINEAR, NETWORK)),
     )
 
 
@@ -106,7 +106,7 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features a forest and boosted trees of depth five rely on."""
     split = splits.holdout(inputs.numbered_training_rows(spark, data_dir))
     training.check_learnable(split)
-    settings = {RandomForest(): REFRESHED_FOREST, BoostedTrees(): {"max_depth": 5}}
+    settings = {FOREST: REFRESHED_FOREST, BOOSTED: {"max_depth": 5}}
 
     def shares(family: Family) -> list[tuple[str, str, float]]:
         model = family.fit(split.train, FEATURES, settings[family])
@@ -121,7 +121,7 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 @_returns("config_id int, c double", _SEARCH_FIGURES)
 def time_series_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole search table of the linear classifier on expanding folds with robust scaling."""
-    search = replace(LinearSvc().search, fold_type="time_series")
+    search = replace(LINEAR.search, fold_type="time_series")
     family = LinearSvc(value_range(0.001, 100, 6, "geometric"), scaling="robust", search=search)
     return _search_table(spark, data_dir, family)
 
@@ -148,7 +148,7 @@ def retrain_register_and_classify(spark: SparkSession, data_dir: str) -> DataFra
     """Fit a new forest, register it as the next version, and classify the live hot pages."""
     folder = work_folder(spark, "retraining")
     split = splits.holdout(inputs.numbered_training_rows(spark, data_dir))
-    run = training.fit_setting(split, FEATURES, RandomForest(), REFRESHED_FOREST, folder)
+    run = training.fit_setting(split, FEATURES, FOREST, REFRESHED_FOREST, folder)
     registry = Registry(spark, f"{folder}/registry")
     registry.import_trees(read_table(spark, data_dir, "model_trees"))
     registry.register(run.model)

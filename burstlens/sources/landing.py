@@ -11,6 +11,9 @@ from burstlens.sources.feeds import FEEDS, Feed, FeedRows
 from burstlens.sources.schemas import FEED_MESSAGES
 from burstlens.sources.versioned import TimeTable
 
+# The note that says whether rows were appended to a table without looking for repeats.
+HAS_REPEATS = "has_repeats"
+
 
 class LandingZone:
     """A folder with a table per feed and a quarantine for messages that cannot be landed.
@@ -36,6 +39,7 @@ class LandingZone:
         """Append flat rows that were landed elsewhere."""
 
         def append(feed: Feed) -> None:
-            self.table(feed).commit(rows[feed].withColumn("message_id", F.expr("bigint(NULL)")))
+            imported = rows[feed].withColumn("message_id", F.expr("bigint(NULL)"))
+            self.table(feed).commit(imported, notes={HAS_REPEATS: True})
 
         concurrently(self.spark, append, rows)

@@ -8,6 +8,7 @@ appears. Nothing is deleted, so a reader is never cut off; see :meth:`VersionedT
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from typing import Any
@@ -21,7 +22,10 @@ from burstlens.session import small_frame
 from burstlens.sources.files import Files
 from burstlens.sources.schemas import Columns, ddl
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "unknown"
+
+# How many appends a partition may consist of before compacting rewrites it.
+MAX_PIECES = 16
 
 # Short enough that a purge or a late row rewrites a fraction of the lookback, and long enough
 # that a task writes only a few files per batch.
@@ -35,13 +39,13 @@ class ConcurrentChange(RuntimeError):
 class VersionedTable:
     """A table as of its newest version when opened, or of the last change made through it.
 
-    ``partition`` gives each row's partition. ``notes`` are small values committed together with
+    ``partition`` names each row's partition. ``notes`` are small values committed together with
     the rows, such as the last stream batch applied, which makes repeating a change harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, partition: Column) -> None:
         self.spark, self.path, self.columns = spark, path, columns
-        self.partition = partition.cast("string")
+        self.partition = F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
         self.notes: dict[str, Any] = {}
         self._files = Files(spark)
         self._version = 0
@@ -54,8 +58,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` would fall into."""
-        found = rows.select(self.partition).distinct().collect()
-        return {partition or NULL_PARTITION for (partition,) in found}
+        return {partition for (partition,) in rows.select(self.partition).distinct().collect()}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         folders = self._folders if partitions is None else self._folders_of(partitions)
@@ -91,6 +94,12 @@ class VersionedTable:
                 self._adopt(self._version + 1, manifest)
                 return
 
+    def compact(self) -> None:
+        """Rewrite the partitions that many appends have left in many small pieces."""
+        pieces = Counter(map(_partition_of, self._folders))
+        if scattered := [partition for partition, count in pieces.items() if count > MAX_PIECES]:
+            self.commit(self.read(scattered), replace=scattered)
+
     def refresh(self) -> None:
         """Move on to the newest version, in strides that double so that nothing is listed."""
         version, stride = self._version, 1

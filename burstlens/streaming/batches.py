@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from burstlens.functions.time import from_micros, to_micros
 from burstlens.operators.events import REVISION_INPUTS
 from burstlens.operators.keyed import union_all
 from burstlens.sources.feeds import FeedRows
-from burstlens.sources.versioned import VersionedTable
+from burstlens.sources.versioned import NULL_PARTITION, TimeTable, VersionedTable
+
+# How far out of the order of their emission events may arrive and still be handled exactly.
+DISORDER = timedelta(days=2)
+
+FORGOTTEN = "forgotten_before"
 
 
 @dataclass(frozen=True)
@@ -43,6 +51,35 @@ def start(
     return launch(stream.writeStream.foreachBatch(on_batch), progress, every)
 
 
+def cached(handle: Callable[[Batch], None]) -> Callable[[Batch], None]:
+    """For a handler that reads its batch several times: fetch and decode the rows only once."""
+
+    def handle_cached(batch: Batch) -> None:
+        batch.rows.persist()
+        try:
+            handle(batch)
+        finally:
+            batch.rows.unpersist()
+
+    return handle_cached
+
+
+def tidy(memory: TimeTable, batch: Batch, retention: timedelta) -> None:
+    """Keep a job's table of past events from growing for as long as the stream runs.
+
+    Partitions that ended more than ``retention`` before all of the batch was emitted are dropped,
+    and the :data:`FORGOTTEN` note records up to when.
+    """
+    starts = [memory.start_of(name) for name in memory.partitions - {NULL_PARTITION}]
+    if starts and max(starts) - min(starts) > retention:
+        (earliest,) = batch.rows.agg(F.expr("unix_micros(min(meta_dt))")).first()
+        if earliest is not None:
+            cutoff = from_micros(earliest) - retention
+            if stale := memory.partitions - memory.partitions_since(cutoff):
+                memory.commit(replace=stale, notes={FORGOTTEN: to_micros(cutoff)})
+    memory.compact()
+
+
 def launch(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start a query, going on from what the ``progress`` folder records.
 

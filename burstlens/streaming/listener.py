@@ -14,18 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from burstlens.config import DOMAIN, LOOKBACK
 from burstlens.functions.time import as_utc, instant
-from burstlens.operators.keyed import union_all
+from burstlens.operators.keyed import first_per_key, union_all
 from burstlens.operators.upserts import keep_first
 from burstlens.session import concurrently, materialize
 from burstlens.sources.feeds import FEEDS, INVALID, KEPT, Feed, decode
 from burstlens.sources.files import Files
-from burstlens.sources.landing import LandingZone
+from burstlens.sources.landing import HAS_REPEATS, LandingZone
 from burstlens.sources.schemas import FEED_MESSAGES
 from burstlens.streaming import batches
 from burstlens.streaming.batches import Batch
 
 MISSING_KEY = "missing_key"
 
+_MESSAGE_ORDER = ("message_id",)
+
 
 @dataclass(frozen=True)
 class Listener:
@@ -33,7 +35,7 @@ class Listener:
 
     By default every kept message is appended, without a shuffle, and an event sent twice lands
     twice. With ``merge`` an event lands only once, from its lowest message id, and invalid payloads
-    and events without their keys go to the zone's quarantine.
+    and events without their keys go to the zone's quarantine. Repeats landed before collapse too.
     """
 
     zone: LandingZone
@@ -64,22 +66,32 @@ class Listener:
         wanted = F.col("outcome") == KEPT
         if state["since"]:
             wanted &= F.col("meta_dt") >= instant(datetime.fromisoformat(state["since"]))
+        if self.merge:
+            concurrently(self.zone.spark, self._collapse_repeats, self.feeds)
         land = partial(self._merge if self.merge else self._append, wanted)
         return batches.start(messages, f"{folder}/{state['progress']}", land, every)
 
     def _append(self, wanted: Column, batch: Batch) -> None:
         def append_feed(feed: Feed) -> None:
             if batch.is_pending_in(table := self.zone.table(feed)):
-                table.commit(decode(batch.rows, feed, self.domain).where(wanted), notes=batch.notes)
+                events = decode(batch.rows, feed, self.domain).where(wanted)
+                table.commit(events, notes={**batch.notes, HAS_REPEATS: True})
 
         concurrently(self.zone.spark, append_feed, self.feeds)
 
+    def _collapse_repeats(self, feed: Feed) -> None:
+        if (table := self.zone.table(feed)).notes.get(HAS_REPEATS):
+            identified = table.read().where("meta_id IS NOT NULL")
+            once = first_per_key(identified, ["meta_id"], _MESSAGE_ORDER)
+            rows = once.unionByName(table.read().where("meta_id IS NULL"))
+            table.commit(rows, table.partitions, {HAS_REPEATS: False})
+
     def _merge(self, wanted: Column, batch: Batch) -> None:
         def merge_feed(feed: Feed) -> DataFrame:
             events = materialize(self._with_reasons(batch.rows, feed, wanted))
             if batch.is_pending_in(table := self.zone.table(feed)):
                 sound = events.where("reason IS NULL").selectExpr(*table.columns)
-                keep_first(table, sound, "meta_id", ["message_id"], batch.notes)
+                keep_first(table, sound, "meta_id", _MESSAGE_ORDER, batch.notes)
             return events.where("reason IS NOT NULL").selectExpr(*FEED_MESSAGES, "reason")
 
         rejected = concurrently(self.zone.spark, merge_feed, self.feeds)

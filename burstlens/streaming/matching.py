@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from burstlens.config import LOOKBACK
 from burstlens.functions.time import at_most_after
 from burstlens.operators import events
-from burstlens.operators.keyed import lookup
+from burstlens.operators.keyed import lookup, matching
 from burstlens.operators.revisions import EDITOR
-from burstlens.operators.upserts import replace_groups, stored_rows_of
+from burstlens.operators.upserts import in_key_range, replace_groups
 from burstlens.session import materialize
 from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, FeedRows
 from burstlens.sources.schemas import Columns
@@ -38,16 +38,17 @@ class FeedMatcher:
 
     A revision is delivered as soon as it arrives, matched or not, and rewritten when more about it
     does, so nothing waits for a timeout or for the streams to end. Events count if they were
-    emitted within ``horizon`` of the edit.
+    emitted within ``horizon`` of the edit, and may arrive out of order by up to ``disorder``.
     """
 
     spark: SparkSession
     folder: str
     horizon: timedelta = LOOKBACK
+    disorder: timedelta = batches.DISORDER
 
     def start(self, feeds: FeedRows, every: str | None = None) -> StreamingQuery:
         stream = batches.multiplex(feeds).where("rev_id IS NOT NULL")
-        return batches.start(stream, f"{self.folder}/progress", self._apply, every)
+        return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 
     def revisions(self) -> TimeTable:
         return TimeTable(self.spark, f"{self.folder}/revisions", _MATCHED, "event_timestamp")
@@ -57,7 +58,8 @@ class FeedMatcher:
         seen = TimeTable(self.spark, f"{self.folder}/events", dict(arrivals.dtypes), "meta_dt")
         if batch.is_pending_in(table := self.revisions()):
             if seen.partitions:
-                known = materialize(arrivals.unionByName(stored_rows_of(seen, arrivals, "rev_id")))
+                nearby = in_key_range(seen.read(), arrivals, "rev_id")
+                known = materialize(arrivals.unionByName(matching(nearby, arrivals, ["rev_id"])))
             feeds = batches.demultiplex(known)
             created = feeds[REVISION_CREATE].where(self._soon_after("meta_dt", "rev_timestamp"))
             partitions = table.partitions_of(created.selectExpr("rev_timestamp AS event_timestamp"))
@@ -65,6 +67,7 @@ class FeedMatcher:
             replace_groups(table, matched, arrivals.select("rev_id"), partitions, batch.notes)
         if batch.is_pending_in(seen):
             seen.commit(arrivals, notes=batch.notes)
+        batches.tidy(seen, batch, 2 * self.horizon + self.disorder)
 
     def _match(self, created: DataFrame, tagged: DataFrame, changed: DataFrame) -> DataFrame:
         revisions = events.first_creations(created)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +35,17 @@ TRAFFIC: Columns = {**_PAGE_HOUR, "rev_cnt": "bigint", "user_cnt": "bigint"}
 
 @dataclass(frozen=True)
 class Monitor:
-    """A folder with the ledger and a table per view. Events later than ``horizon`` do not count."""
+    """A folder with the ledger and a table per view.
+
+    Events emitted more than ``horizon`` after their edit do not count. The ledger remembers hours
+    for another ``disorder``; should an event for a forgotten hour still turn up, it is discarded.
+    """
 
     spark: SparkSession
     folder: str
     views: Sequence[View]
     horizon: timedelta = LOOKBACK
+    disorder: timedelta = batches.DISORDER
 
     def start(self, created: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of flat new-revision events, resuming where the last run stopped."""
@@ -49,7 +54,7 @@ class Monitor:
         )
         in_time = at_most_after("meta_dt", "event_timestamp", self.horizon).eqNullSafe(True)
         stream = arrivals.withColumn("in_time", in_time)
-        return batches.start(stream, f"{self.folder}/progress", self._apply, every)
+        return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 
     def table(self, view: View) -> TimeTable:
         return self._table(view.name, view.columns)
@@ -58,14 +63,18 @@ class Monitor:
         return TimeTable(self.spark, f"{self.folder}/{name}", columns, "event_timestamp")
 
     def _apply(self, batch: Batch) -> None:
+        ledger = self._table("ledger", dict(batch.rows.drop("in_time").dtypes))
+        if forgotten := ledger.notes.get(batches.FORGOTTEN):
+            remembered = F.expr(f"in_time AND unix_micros(event_timestamp) >= {forgotten}")
+            batch = replace(batch, rows=batch.rows.withColumn("in_time", remembered))
         accepted = batch.rows.where("in_time").drop("in_time")
-        ledger = self._table("ledger", dict(accepted.dtypes))
         if batch.is_pending_in(ledger):
             keep_first(ledger, accepted, "rev_id", events.ARRIVAL_ORDER, batch.notes)
         displaced = set(ledger.notes[DISPLACED])
         change = Change(self, batch, ledger, ledger.partitions_of(accepted) | displaced, displaced)
         for view in self.views:
             change.bring_to(view)
+        batches.tidy(ledger, batch, self.horizon + self.disorder)
 
 
 @dataclass(frozen=True)
@@ -140,24 +149,23 @@ class Arrivals(View):
     """Each hour's events as counted (some after the hour), repeats, or discarded as too late."""
 
     def update(self, table: TimeTable, change: Change) -> None:
-        partitions = table.partitions_of(change.batch.rows) | change.displaced
-        late = "unix_seconds(meta_dt) - unix_seconds(event_timestamp) >= 3600"
+        arrived = activity.hourly(change.batch.rows)
+        partitions = table.partitions_of(arrived) | change.displaced
+        counted = activity.hourly(change.ledger.read(change.partitions))
+        late = "bigint(unix_seconds(meta_dt) - unix_seconds(event_timestamp) >= 3600)"
+        # Events add to the stored totals; which of them count is taken afresh where it may differ.
         tallies = [
             table.read(partitions).selectExpr(*_HOUR, "counted + repeats AS accepted", "discarded"),
-            activity.hourly(change.batch.rows).selectExpr(
-                *_HOUR, "bigint(in_time) AS accepted", "bigint(NOT in_time) AS discarded"
-            ),
-            activity.hourly(change.ledger.read(partitions)).selectExpr(*_HOUR, f"{late} AS late"),
+            arrived.selectExpr(*_HOUR, "int(in_time) AS accepted", "int(NOT in_time) AS discarded"),
+            table.read(partitions - change.partitions).select(*_HOUR, "counted", "counted_late"),
+            counted.selectExpr(*_HOUR, "1L AS counted", f"{late} AS counted_late"),
         ]
+        figures = ("accepted", "discarded", "counted", "counted_late")
         totals = (
             union_all(tallies)
             .groupBy(*_HOUR)
-            .agg(
-                F.expr("count(late) AS counted"),
-                F.expr("count_if(late) AS counted_late"),
-                F.expr("sum(accepted) - count(late) AS repeats"),
-                F.expr("sum(discarded) AS discarded"),
-            )
+            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+            .selectExpr("*", "accepted - counted AS repeats")
         )
         table.commit(totals, partitions, change.batch.notes)
 

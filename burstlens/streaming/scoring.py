@@ -46,7 +46,7 @@ class LookbackScorer:
 
     def start(self, feeds: FeedRows, every: str | None = None) -> StreamingQuery:
         stream = batches.multiplex(feeds).where("meta_dt IS NOT NULL")
-        return batches.start(stream, f"{self.folder}/progress", self._apply, every)
+        return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 
     def predictions(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/predictions", PREDICTIONS, F.lit("all"))

@@ -28,6 +28,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         _assert_same_values(name, actual[name], expected[name])
 
 
+def area_under_roc(scores, targets) -> float:
+    """How often an event scores higher than a non-event."""
+    scores, targets = np.asarray(scores), np.asarray(targets)
+    return (scores[targets == 1, None] > scores[targets == 0]).mean()
+
+
 def _assert_same_values(name: str, got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> None:
     assert got.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
     if pa.types.is_list(got.type):

@@ -15,7 +15,6 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off and with daylight saving, so that any reliance on a UTC session shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
