@@ -43,14 +43,14 @@ _NEGLIGIBLE = 1e-9
 
 
 def compress(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace the features by finite, compressed doubles; where that is undefined, by 0."""
+    """Replace the features by compressed doubles; missing and undefined values become 0."""
 
-    def tamed(name: str) -> str:
+    def compressed(name: str) -> str:
         if name in LOG_FEATURES:
-            return f"if(1 + {name} >= {double(_NEGLIGIBLE)}, log1p({name}), NULL)"
-        return f"tanh({name})" if name in TANH_FEATURES else f"double({name})"
+            return f"if({name} >= {double(_NEGLIGIBLE - 1)}, log1p({name}), 0D)"
+        return f"coalesce({'tanh' if name in TANH_FEATURES else 'double'}({name}), 0D)"
 
-    return _replace(rows, {name: f"coalesce(nanvl({tamed(name)}, 0D), 0D)" for name in features})
+    return _replace(rows, {name: compressed(name) for name in features})
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class Scaling:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         scaled = {
-            name: f"({name} - {double(centre)}) / {double(self.spreads[name])}"
+            name: f"({name} - {double(centre)}) * {double(1 / self.spreads[name])}"
             for name, centre in self.centres.items()
         }
         return _replace(rows, scaled)

@@ -166,15 +166,24 @@ def _with_deviations(
     """Add ``<measure>_dev<k>``: how far the value k steps ago is from the window's mean.
 
     Deviations are scaled by the window length, which keeps them whole numbers for counts, and are
-    taken from differences to the current value, which makes a constant window exactly zero.
+    taken from differences to the current value, which makes a constant window exactly zero. They
+    are never null: null checks would make the generated code too long for the JVM to compile.
     """
-    cells = [(name, steps) for name in measures for steps in range(window)]
-    gaps = {f"{name}_gap{k}": f"double({grid.earlier(name, k)} - {name})" for name, k in cells}
-    totals = {
-        f"{name}_gaps": " + ".join(f"{name}_gap{k}" for k in range(window)) for name in measures
+    ages = range(1, window)
+    gaps = {
+        f"{name}_gap{k}": f"coalesce(double({grid.earlier(name, k)}) - {name}, 0D)"
+        for name in measures
+        for k in ages
+    }
+    current = {
+        f"{name}_dev0": f"-({' + '.join(f'{name}_gap{k}' for k in ages)})" for name in measures
+    }
+    earlier = {
+        f"{name}_dev{k}": f"{name}_dev0 + {window} * {name}_gap{k}"
+        for name in measures
+        for k in ages
     }
-    deviations = {f"{name}_dev{k}": f"{window} * {name}_gap{k} - {name}_gaps" for name, k in cells}
-    return _add(_add(_add(series, gaps), totals), deviations, keep=series.columns)
+    return _add(_add(_add(series, gaps), current), earlier)
 
 
 def _with_ewm_products(

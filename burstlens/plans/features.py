@@ -14,7 +14,7 @@ from burstlens.operators.features import FEATURES
 from burstlens.operators.ordering import Numbered
 from burstlens.plans import inputs
 from burstlens.plans.inputs import MONTH, month_revisions
-from burstlens.session import work_folder
+from burstlens.session import materialize, work_folder
 from burstlens.sources.files import Files
 
 _LABEL_COLUMNS = ("label_id", "event_timestamp", "page_title", "target")
@@ -74,7 +74,7 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def compress_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with logarithms for counts and hyperbolic tangents for slopes."""
     rows = inputs.training_rows(spark, data_dir).selectExpr("label_id", "target", *FEATURES)
-    return scaling.compress(rows, FEATURES)
+    return scaling.compress(materialize(rows), FEATURES)
 
 
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from burstlens.operators import keyed
 from burstlens.operators.ordering import number_rows
+from burstlens.plans import inputs
 from burstlens.plans.catalog import all_queries
 from burstlens.session import materialize, shared_folder
 
-QUERIES = all_queries()
+QUERIES = {**all_queries(), "training_rows": inputs.training_rows}
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -37,7 +38,7 @@ def plan_of(rows):
         ("live_revisions", 3, 0),
         ("ewm_stats", 5, 0),
         ("rolling_moments", 5, 0),
-        ("compress_features", 13, 1),
+        ("training_rows", 13, 1),
     ],
 )
 def test_plans_stay_distributed_and_in_the_jvm(
@@ -50,6 +51,15 @@ def test_plans_stay_distributed_and_in_the_jvm(
     assert plan.count("BroadcastExchange") <= most_broadcasts
 
 
+@pytest.mark.parametrize("name", ["rolling_moments", "training_rows", "standard_scale_features"])
+def test_wide_formulas_stay_short_enough_for_the_jvm_to_compile(
+    spark, sample_dir, set_conf, capsys, name
+):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "5000"})
     plan = plan_of(QUERIES["site_hourly_stats"](spark, sample_dir))
