@@ -8,13 +8,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from burstlens.config import Period
 from burstlens.jobs import live, training
-from burstlens.jobs.dumps import DumpStore
+from burstlens.jobs.dumps import CountStore, DumpStore, RevisionTable
 from burstlens.jobs.features import write_feature_table
-from burstlens.jobs.labeling import write_worklist
+from burstlens.jobs.labeling import LabelTable, write_worklist
 from burstlens.jobs.rebuild import rebuild as rebuild_models
 from burstlens.models.store import Registry
 from burstlens.models.trees import RandomForest
@@ -25,7 +24,7 @@ from burstlens.settings import Settings, duration
 from burstlens.sources import schemas
 from burstlens.sources.dump import read_dump
 from burstlens.sources.feature_table import FeatureTable
-from burstlens.sources.feeds import REVISION_CREATE, kept_events
+from burstlens.sources.feeds import REVISION_CREATE, kept_events, stream_payload_lines
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.sheets import read_sheet
 from burstlens.sources.versioned import VersionedTable
@@ -43,7 +42,8 @@ _OPTIONS = {
     "--dump": {**_NEEDED, "nargs": "+", "help": "dump files, *.parquet tables or a loaded store"},
     "--dump-date": {"required": True, "help": "the dump's name, such as 2025-09"},
     "--previous": {"metavar": "PATH", "help": "the sheet whose verdicts are carried over"},
-    "--labels": {**_NEEDED, "help": "the filled-in sheet to train on"},
+    "--labels": {**_NEEDED, "help": "a filled-in sheet"},
+    "--version": {"required": True, "type": int, "help": "the sheet's number; higher is newer"},
     "--width": {"type": duration, "help": "the bin width, such as 15min or 7h"},
     "--start": {**_TIME, "required": True, "help": "the period's first instant, in UTC"},
     "--end": {**_TIME, "required": True, "help": "the first instant after the period"},
@@ -52,6 +52,7 @@ _OPTIONS = {
     "--register": {"metavar": "PATH", "help": "a registry to add the trained forest to"},
     "--registry": {**_NEEDED, "help": "the registry of forests"},
     "--messages": {**_NEEDED, "help": "a folder in which Parquet files of raw messages appear"},
+    "--lines": {"action": "store_true", "help": "they are JSON lines in a subfolder per feed"},
     "--landing": {**_NEEDED, "help": "the folder of the landing tables"},
     "--summaries": {**_NEEDED, "help": "the Parquet table of page summaries"},
     "--now": {**_TIME, "help": "the current time, if not the clock's"},
@@ -69,6 +70,22 @@ def load_dump(spark: SparkSession, _settings: Settings, args: Namespace) -> None
     print(DumpStore(spark, args.out).load(read_dump(spark, args.dump), args.dump_date))
 
 
+def merge_dump(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """Upsert dump files into a table with the newest statement of each revision."""
+    RevisionTable(spark, args.out).merge(read_dump(spark, args.dump), args.dump_date)
+
+
+def extend_counts(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """Add a new period's dump to the stored hourly counts."""
+    CountStore(spark, args.out).extend(_revisions(spark, args.dump), args.dump_date)
+
+
+def merge_labels(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """Upsert a filled-in sheet into a table of the latest valid verdicts."""
+    sheet = _sheet(spark, args.labels).selectExpr("*", f"{args.version} AS sheet_version")
+    LabelTable(spark, args.out).merge(sheet)
+
+
 def worklist(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Write the counts of all pages and the next sheet of bursts to label."""
     counting = (args.width or settings.width, settings.rule, settings.domain)
@@ -105,7 +122,7 @@ def listen(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     zone = LandingZone(spark, args.landing)
     listener = Listener(zone, merge=args.merge, domain=settings.domain, lookback=settings.lookback)
     fresh_at = _now(args) if args.fresh else None
-    listener.start(_messages(spark, args.messages), fresh_at, args.every).awaitTermination()
+    listener.start(_messages(spark, args), fresh_at, args.every).awaitTermination()
 
 
 def purge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -129,7 +146,7 @@ def watch(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         monitor.page_stats(),
         monitor.peaks(settings.features.peak_slots * settings.features.slot_minutes),
     ]
-    created = kept_events(_messages(spark, args.messages), settings.domain)[REVISION_CREATE]
+    created = kept_events(_messages(spark, args), settings.domain)[REVISION_CREATE]
     job = monitor.Monitor(spark, args.out, views, settings.lookback)
     job.start(created, args.every).awaitTermination()
 
@@ -137,13 +154,18 @@ def watch(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 def score(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Keep a table of predictions for the sliding lookback current as raw messages arrive."""
     scorer = LookbackScorer(spark, args.out, Registry(spark, args.registry).trees, settings)
-    feeds = kept_events(_messages(spark, args.messages), settings.domain)
+    feeds = kept_events(_messages(spark, args), settings.domain)
     scorer.start(feeds, args.every).awaitTermination()
 
 
+def export(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """Write a versioned table's current rows to a new Parquet folder, for other tools."""
+    VersionedTable.open(spark, args.table).read().write.parquet(args.out)
+
+
 def superseded(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
     """List a table's folders that purges and upserts have retired, for your clean-up to remove."""
-    for folder in VersionedTable(spark, args.table, {}, F.lit(None)).superseded():
+    for folder in VersionedTable.open(spark, args.table).superseded():
         print(folder)
 
 
@@ -154,15 +176,19 @@ def query(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
 
 _COMMANDS: dict[Command, str] = {
     load_dump: "--dump --dump-date --out",
+    merge_dump: "--dump --dump-date --out",
+    extend_counts: "--dump --dump-date --out",
+    merge_labels: "--labels --version --out",
     worklist: "--dump --width --previous --out --counts",
     features: "--dump --labels --start --end --out",
     train: "family --features --out --register",
     rebuild: "--dump --previous --labels --start --end --out",
-    listen: "--messages --landing --fresh --now --merge --every",
+    listen: "--messages --lines --landing --fresh --now --merge --every",
     purge: "--landing --now",
     classify: "--landing --registry --summaries --now --out",
-    watch: "--messages --out --every",
-    score: "--messages --registry --out --every",
+    watch: "--messages --lines --out --every",
+    score: "--messages --lines --registry --out --every",
+    export: "--table --out",
     superseded: "--table",
     query: "name --data --out",
 }
@@ -201,8 +227,10 @@ def _sheet(spark: SparkSession, path: str | None) -> DataFrame:
     return read_sheet(spark, path) if path else small_frame(spark, schemas.LABELS)
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(schemas.ddl(schemas.FEED_MESSAGES)).parquet(folder)
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.lines:
+        return stream_payload_lines(spark, args.messages)
+    return spark.readStream.schema(schemas.ddl(schemas.FEED_MESSAGES)).parquet(args.messages)
 
 
 def _now(args: Namespace) -> datetime:

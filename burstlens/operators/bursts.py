@@ -130,7 +130,7 @@ def sweep_rules(revisions: DataFrame, events: DataFrame, rules: Sequence[BurstRu
     """For each rule: the page-hours and pages it would select, and how many known ``events``."""
     limits = list(dict.fromkeys((rule.min_revs, rule.min_editors) for rule in rules))
     loosest = BurstRule(*map(min, zip(*limits)))
-    choices = ", ".join(f"({revs:d} AS min_revs, {users:d} AS min_editors)" for revs, users in limits)
+    choices = ", ".join(f"({revs} AS min_revs, {users} AS min_editors)" for revs, users in limits)
     known = events.selectExpr(*PAGE_HOUR, "true AS is_event").distinct()
     per_page = (
         find_bursts(revisions, loosest)

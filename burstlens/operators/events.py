@@ -140,7 +140,7 @@ def tags_as_text(tagged: DataFrame) -> DataFrame:
 
 
 def join_coverage(feeds: FeedRows) -> DataFrame:
-    """Per hour: the revisions created, those that each other feed knows, and each feed's orphans."""
+    """Per hour: revisions created, those that each other feed knows, and each feed's orphans."""
     seen = {REVISION_CREATE: "created_at", RECENT_TAGS: "tagged_at", RECENT_CHANGE: "changed_at"}
     sightings = union_all(
         feeds[feed].selectExpr(f"{feed.revision_column} AS id", f"{feed.time_column} AS {name}")

@@ -118,7 +118,7 @@ def key_overlap(rows: DataFrame, labels: DataFrame, versions: Sequence[int]) ->
         rows.selectExpr(f"{every_sheet} AS sheet_version", *PAGE_HOUR, "false AS on_sheet"),
         labels.selectExpr("sheet_version", *PAGE_HOUR, "true AS on_sheet"),
     ]
-    status = "CASE WHEN every(on_sheet) THEN 'stale' WHEN any(on_sheet) THEN 'carried' ELSE 'new' END"
+    status = "if(every(on_sheet), 'stale', if(any(on_sheet), 'carried', 'new'))"
     keyed = union_all(sides).where(_HAS_KEY)
     return keyed.groupBy("sheet_version", *PAGE_HOUR).agg(F.expr(f"{status} AS status"))
 

@@ -88,9 +88,10 @@ def hot_page_features(
     asks for its first hot hour that does have a full window.
     """
     revisions = materialize(recent_revisions(feeds, runs).where("page_title IS NOT NULL"))
+    page = ("as_of", "page_title")
     traffic = activity.page_traffic(by_known_editors(revisions), _RUN)
     pages = materialize(
-        traffic.groupBy("as_of", "page_title")
+        traffic.groupBy(*page)
         .agg(
             F.expr("min(event_timestamp) AS first_edited"),
             F.collect_list(F.when(rule.holds(), F.col("event_timestamp"))).alias("hot_hours"),
@@ -98,10 +99,10 @@ def hot_page_features(
         .where("size(hot_hours) > 0")
     )
     timeline = _timeline(pages, runs)
-    hot = pages.selectExpr("as_of", "page_title", "explode(hot_hours) AS event_timestamp")
+    hot = pages.selectExpr(*page, "explode(hot_hours) AS event_timestamp")
     if first_after_warm_up:
         hot = hot.where(timeline.step >= settings.window_hours - 1)
-    first = hot.groupBy("as_of", "page_title").agg(F.expr("min(event_timestamp) AS event_timestamp"))
+    first = hot.groupBy(*page).agg(F.expr("min(event_timestamp) AS event_timestamp"))
     return describe(revisions, first, timeline, settings)
 
 

@@ -45,7 +45,7 @@ class Grid:
             return measure
         if self.dense:
             return f"lag({measure}, {steps}) {self.over()}"
-        frame = self.over(f"RANGE BETWEEN {steps} PRECEDING AND {steps} PRECEDING")
+        frame = self.over(_exactly_back(steps))
         return f"if(step < {steps}, NULL, coalesce(max({measure}) {frame}, 0))"
 
 
@@ -112,9 +112,10 @@ def with_rolling_moments(
         squares, cubes, fourths = (f"{name}_power{power}" for power in (2, 3, 4))
         skew = f"{skew_factor} * {cubes} / ({squares} * sqrt({squares}))"
         tails = f"{n * (n + 1)} * {fourths} / ({squares} * {squares}) - {3 * (n - 1)}"
+        kurtosis = f"({tails}) * {n - 1} / {(n - 2) * (n - 3)}"
         moments[f"{name}_var"] = f"{squares} / {n * n * (n - 1)}"
         moments[f"{name}_skew"] = f"if({squares} = 0, 0D, {skew})"
-        moments[f"{name}_kurt"] = f"if({squares} = 0, -3D, ({tails}) * {n - 1} / {(n - 2) * (n - 3)})"
+        moments[f"{name}_kurt"] = f"if({squares} = 0, -3D, {kurtosis})"
     summed = _add(_with_deviations(series, grid, measures, n), power_sums)
     return _add(summed, _after_warm_up(moments, n), keep=series.columns)
 
@@ -249,7 +250,7 @@ def _with_past(
         if grid.length <= block:
             return f"fade * coalesce({total} {grid.over(before)}, 0)"
         own = f"OVER (PARTITION BY {keys}, block ORDER BY step {before})"
-        last = f"OVER (PARTITION BY {keys} ORDER BY block RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+        last = f"OVER (PARTITION BY {keys} ORDER BY block {_exactly_back(1)})"
         carried = f"{double(decay**block)} * coalesce({total} {last}, 0)"
         return f"fade * ({carried} + coalesce({total} {own}, 0))"
 
@@ -257,6 +258,10 @@ def _with_past(
     return _add(rows, {**sums, **also}, keep=series.columns)
 
 
+def _exactly_back(distance: int) -> str:
+    return f"RANGE BETWEEN {distance} PRECEDING AND {distance} PRECEDING"
+
+
 def _add(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ("*",)) -> DataFrame:
     return rows.selectExpr(*keep, *(f"{value} AS {name}" for name, value in columns.items()))
 

@@ -45,15 +45,11 @@ def daily_reach(revisions: DataFrame) -> DataFrame:
         )
     )
     so_far = "OVER (PARTITION BY trunc(event_date, 'month') ORDER BY event_date)"
-    return days.selectExpr(
-        "event_date",
-        "revisions",
-        *(f"theta_sketch_estimate({name}) AS day_{name}" for name in subjects),
-        *(
-            f"theta_sketch_estimate(theta_union_agg({name}, {_THETA_BITS}) {so_far}) AS month_{name}"
-            for name in subjects
-        ),
-    )
+    sketches = {f"day_{name}": name for name in subjects} | {
+        f"month_{name}": f"theta_union_agg({name}, {_THETA_BITS}) {so_far}" for name in subjects
+    }
+    estimates = (f"theta_sketch_estimate({sketch}) AS {name}" for name, sketch in sketches.items())
+    return days.selectExpr("event_date", "revisions", *estimates)
 
 
 def heavy_pages(revisions: DataFrame, share: float = 0.002) -> DataFrame:
@@ -84,6 +80,7 @@ def feature_quartiles(
     """Per feature: the exact count and extremes, and quartiles within ``rank_error``."""
     cells = ", ".join(f"'{name}', double({name})" for name in features)
     accuracy = math.ceil(1 / rank_error)
+    quartiles = (f"q[{n}] AS q{n + 1}" for n in range(3))
     return (
         rows.selectExpr(f"stack({len(features)}, {cells}) AS (feature, value)")
         .groupBy("feature")
@@ -93,7 +90,5 @@ def feature_quartiles(
             F.expr(f"approx_percentile(value, array(0.25, 0.5, 0.75), {accuracy}) AS q"),
             F.expr("max(value) AS max_value"),
         )
-        .selectExpr(
-            "feature", "row_count", "min_value", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3", "max_value"
-        )
+        .selectExpr("feature", "row_count", "min_value", *quartiles, "max_value")
     )

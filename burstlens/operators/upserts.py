@@ -41,8 +41,8 @@ def keep_first(
         rank = f"struct({', '.join(order)})"
         arrived = rows.groupBy(key).agg(F.expr(f"min({rank}) AS arrived"))
         stored = in_key_range(table.read(), rows, key).withColumn("part", table.partition)
-        rivals = lookup(stored, arrived, [key]).selectExpr(key, "part", f"arrived < {rank} AS loses")
-        rivals = materialize(rivals)
+        rivals = lookup(stored, arrived, [key])
+        rivals = materialize(rivals.selectExpr(key, "part", f"arrived < {rank} AS loses"))
         beaten = rivals.where("loses")
         displaced = {partition for (partition,) in beaten.select("part").distinct().collect()}
         winners = winners.join(rivals.where("NOT loses"), key, "left_anti")

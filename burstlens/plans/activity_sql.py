@@ -15,7 +15,9 @@ FROM edit_history
 WHERE event_entity = 'revision' AND page_namespace = 0 AND NOT {IS_JUNK_TITLE}
 """
 MONTH_REVISIONS = f"SELECT * FROM ({ALL_REVISIONS}) WHERE {IN_MONTH} AND page_title IS NOT NULL"
-LABELS = "SELECT * REPLACE (event_timestamp AT TIME ZONE 'UTC' AS event_timestamp) FROM burst_labels"
+LABELS = """
+SELECT * REPLACE (event_timestamp AT TIME ZONE 'UTC' AS event_timestamp) FROM burst_labels
+"""
 LATEST_SHEET = f"SELECT * FROM ({LABELS}) WHERE sheet_version = 3"
 
 
@@ -194,4 +196,6 @@ FROM (SELECT DISTINCT edit_date AS event_date FROM revisions)
 JOIN revisions ON edit_date <= event_date
 GROUP BY ALL
 """
-EXACT_PAGE_TOTALS = f"SELECT page_title, count(*) AS revisions FROM ({MONTH_REVISIONS}) GROUP BY ALL"
+EXACT_PAGE_TOTALS = f"""
+SELECT page_title, count(*) AS revisions FROM ({MONTH_REVISIONS}) GROUP BY ALL
+"""

@@ -43,7 +43,7 @@ def features_of(revisions: str, page_hours: str, start: str, hours: int) -> str:
             (rev_cnt - lag(rev_cnt, {k}) OVER series) / {k} AS count_{k}hr_slope"""
         for k in (1, 2, 3)
     )
-    moments = ", ".join(f"{sql} AS roll_count_{name}" for name, sql in moments_of("rev_cnt").items())
+    moments = ", ".join(f"{sql} AS roll_count_{key}" for key, sql in moments_of("rev_cnt").items())
     return f"""
     WITH described AS MATERIALIZED ({revisions}),
     wanted AS MATERIALIZED ({page_hours}),
@@ -125,7 +125,9 @@ SELECT *, row_number() OVER (ORDER BY event_timestamp, page_title, label_id) - 1
        count(*) OVER () AS n
 FROM ({TRAINING_FEATURES})
 """
-HELD_OUT_ROWS = f"SELECT *, if(row_pos < n - ceil(n / 5), 'train', 'test') AS split FROM ({_NUMBERED})"
+HELD_OUT_ROWS = f"""
+SELECT *, if(row_pos < n - ceil(n / 5), 'train', 'test') AS split FROM ({_NUMBERED})
+"""
 THREE_WAY_ROWS = f"""
 SELECT *, 0.2::DOUBLE + 0.1::DOUBLE AS share, ceil(n * share) AS held,
        CASE WHEN row_pos < n - held THEN 'train'
@@ -154,4 +156,6 @@ TIME_SERIES_FOLDS = time_series_folds_of(HELD_OUT_ROWS)
 COMPRESSED = ", ".join(f"{_compressed(name)} AS {name}" for name in FEATURES)
 COMPRESS_FEATURES = f"SELECT label_id, target, {COMPRESSED} FROM ({TRAINING_FEATURES})"
 STANDARD_SCALE_FEATURES = _scaled("avg({0})", "stddev_pop({0})")
-ROBUST_SCALE_FEATURES = _scaled("median({0})", "quantile_cont({0}, 0.75) - quantile_cont({0}, 0.25)")
+ROBUST_SCALE_FEATURES = _scaled(
+    "median({0})", "quantile_cont({0}, 0.75) - quantile_cont({0}, 0.25)"
+)

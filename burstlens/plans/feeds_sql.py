@@ -7,7 +7,7 @@ _PARENTS = ("meta", "performer", "prior_state", "length", "revision")
 _TYPES = {"string": "VARCHAR", "array<string>": "VARCHAR[]"}
 _ISO_SHAPE = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
 
-JUDGED_MESSAGES = """
+MESSAGE_OUTCOMES = """
 SELECT *, CASE
     WHEN event IS NULL THEN 'invalid'
     WHEN (event ->> '$.meta.domain') IS DISTINCT FROM 'en.wiki.example' THEN 'other_domain'
@@ -33,7 +33,7 @@ def landed(feed: str) -> str:
 def ingested(feed: str) -> str:
     fields = ", ".join(f'{_field(name, kind)} AS "{name}"' for name, kind in _COLUMNS[feed].items())
     return f"""
-    SELECT message_id, {fields} FROM ({JUDGED_MESSAGES}) WHERE feed = '{feed}' AND outcome = 'kept'
+    SELECT message_id, {fields} FROM ({MESSAGE_OUTCOMES}) WHERE feed = '{feed}' AND outcome = 'kept'
     """
 
 
@@ -78,7 +78,7 @@ def _json_text(strings: str) -> str:
 
 
 _REVISION = {"recentchange": "revision_new", "revisioncreate": "rev_id", "recenttags": "rev_id"}
-_TIME = {"recentchange": "meta_dt", "revisioncreate": "rev_timestamp", "recenttags": "rev_timestamp"}
+_TIME = dict.fromkeys(_REVISION, "rev_timestamp") | {"recentchange": "meta_dt"}
 
 INGEST_RECENTCHANGE = ingested("recentchange")
 INGEST_REVISIONCREATE = ingested("revisioncreate")
@@ -109,7 +109,7 @@ PURGE_LANDING_TABLES = " UNION ALL ".join(
 AUDIT_FEED_MESSAGES = f"""
 SELECT feed, outcome, count(*) AS messages,
        count(DISTINCT event ->> '$.meta.id') AS distinct_events, min(message_id) AS first_message_id
-FROM ({JUDGED_MESSAGES}) GROUP BY ALL
+FROM ({MESSAGE_OUTCOMES}) GROUP BY ALL
 """
 
 _FIRST_SEEN = {

@@ -36,7 +36,7 @@ def moments_of(measure: str) -> dict[str, str]:
 
 
 def weighted_past(rows: str) -> str:
-    """Each of ``rows`` beside every hour of its ``panel`` series so far, with that hour's weight."""
+    """Each of ``rows`` beside every hour of its ``panel`` series so far, with its weight."""
     return f"""
     SELECT now.event_timestamp, page_title, now.step, pow(5 / 7, now.step - past.step) AS w,
            {", ".join(f"past.{name}" for name in _MAIN)}
@@ -74,7 +74,7 @@ def _centred(measure: str) -> str:
 
 
 def _select(columns: dict[str, str], source: str, warm_up: int = 5) -> str:
-    shown = ", ".join(f"if(step < {warm_up}, NULL, {sql}) AS {name}" for name, sql in columns.items())
+    shown = ", ".join(f"if(step < {warm_up}, NULL, {columns[name]}) AS {name}" for name in columns)
     return f"""
     WITH stats AS (
         SELECT * FROM ({PAGE_HOURLY_STATS}) SEMI JOIN ({LATEST_SHEET}) USING (page_title)),

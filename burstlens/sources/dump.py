@@ -22,9 +22,15 @@ _PARSERS = {
 
 
 def read_dump(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read dump files as :func:`parse_lines` describes. Plain and bzip2 files split over tasks."""
+    """Read dump files as :func:`parse_lines` describes, with a ``line_id`` that rises in a file.
+
+    Plain and bzip2 files are split over tasks. A split has fewer lines than bytes, so counting
+    lines on from its first byte keeps the file's order without a shuffle.
+    """
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
-    return parse_lines(lines.selectExpr("value AS line_text"))
+    in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+    line_id = f"_metadata.file_block_start + {in_task} AS line_id"
+    return parse_lines(lines.selectExpr(line_id, "value AS line_text"))
 
 
 def write_dump(lines: DataFrame, folder: str, compression: str = "none") -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.config import DOMAIN
@@ -83,6 +83,20 @@ FEEDS = (RECENT_CHANGE, REVISION_CREATE, RECENT_TAGS)
 type FeedRows = Mapping[Feed, DataFrame]
 
 
+def stream_payload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw messages from text files with a payload per line, in a subfolder named for each feed.
+
+    A line has no id of its own, so its ``message_id`` is a hash that is the same on every read.
+    """
+    lines = spark.readStream.text(f"{folder}/{{{','.join(feed.name for feed in FEEDS)}}}/*")
+    return lines.selectExpr(
+        "xxhash64(_metadata.file_name, value) AS message_id",
+        "split_part(_metadata.file_path, '/', -2) AS feed",
+        "_metadata.file_modification_time AS received_at",
+        "value AS payload",
+    )
+
+
 def decode(
     messages: DataFrame, feed: Feed, domain: str = DOMAIN, carry: Sequence[str] = ("message_id",)
 ) -> DataFrame:

@@ -52,6 +52,15 @@ class VersionedTable:
         self._folders: list[str] = []
         self.refresh()
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> VersionedTable:
+        """Open any job's table for reading, with the columns that it was last written with."""
+        table = VersionedTable(spark, path, {}, F.lit(None))
+        if not table._version:
+            raise FileNotFoundError(f"there is no table at {path}")
+        table.columns = table._files.read_json(table._manifest(table._version))["columns"]
+        return table
+
     @property
     def partitions(self) -> set[str]:
         return {_partition_of(folder) for folder in self._folders}
@@ -83,6 +92,7 @@ class VersionedTable:
             if not retired <= set(self._folders):
                 raise ConcurrentChange(f"{self.path} was rewritten during this change")
             manifest = {
+                "columns": dict(self.columns),
                 "folders": [folder for folder in self._folders if folder not in retired] + added,
                 "notes": {**self.notes, **(notes or {})},
             }

@@ -19,7 +19,7 @@ from tests.rows import august, live
 TITLES = ["", "NaN", '"Q"_(a,b)\\', " Padded ", "case", "Case", "A/Sandbox", "Cup_2025", "Ｚ", "😀"]
 JUNK_TITLES = ["Sandbox", "User/sandbox/x", "Undefined/junk", "Wiki", None]
 EDITORS = ["Ann", "ann", "Bo", "", None, "Ｚ", "😀"]
-TAGS = ["mobile edit", "advanced mobile edit", "mobile web edit", "mw-undo", "mw-reverted", 'é"\\\n']
+TAGS = ["mobile edit", "new mobile edit", "mobile web edit", "mw-undo", "mw-reverted", 'é"\\\n']
 VERDICTS = ["EVENT"] * 6 + ["NONE", "VANDALISM", "EDIT_WAR"] * 2 + ["event", "EVENT ", "", None]
 COMMENTS = [None, "", " a ", "NA", 'say "hi", \\', "one\r\ntwo\nthree\r", "#x", '\0"']
 LATENESS = [timedelta(seconds=1)] * 20 + [
@@ -138,11 +138,13 @@ def _dump_lines(chance, history):
     events = [event for event in history if event["event_timestamp"] > august(200)]
     lines = []
     for dump_date in ("2025-10", "2025-08", "2025-09"):
+        source = {"dump_date": dump_date, "file_name": f"{dump_date}.tsv"}
         for event in chance.sample(events, len(events) * 9 // 10):
-            renamed = {"page_title": "nan"} if (dump_date, event["page_id"]) == ("2025-10", 3) else {}
-            text = rows.dump_line(event, **renamed, **chance.choice([{}] * 150 + damage))
+            if dump_date == "2025-10" and event["page_title"] == "NaN":
+                event = {**event, "page_title": "nan"}
+            text = rows.dump_line(event, **chance.choice([{}] * 150 + damage))
             text = chance.choice([text] * 80 + ["", f"{text}\t", f"\t{text}", text[:-40]])
-            lines.append({"dump_date": dump_date, "file_name": f"{dump_date}.tsv", "line_text": text})
+            lines.append({**source, "line_text": text})
     return [{"line_id": line_id, **line} for line_id, line in enumerate(lines)]
 
 

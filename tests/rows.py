@@ -148,7 +148,8 @@ class Inbox:
 
 
 def _event(kind, rev_id, emitted):
-    return {"meta_id": f"{kind}{rev_id}@{emitted:%d%H%M%S}", "meta_dt": emitted, "meta_domain": DOMAIN}
+    event_id = f"{kind}{rev_id}@{emitted:%d%H%M%S}"
+    return {"meta_id": event_id, "meta_dt": emitted, "meta_domain": DOMAIN}
 
 
 def _revision_event(kind, rev_id, time, title, late):

@@ -21,7 +21,7 @@ from burstlens.sources.tables import read_table
 from burstlens.streaming import monitor
 from burstlens.streaming.scoring import LookbackScorer
 from tests.compare import run_sql
-from tests.rows import tuples
+from tests.rows import august, dump_line, edit, frame, label, payload, tagged, tuples
 
 SMALL_GRID = """
 [random_forest]
@@ -95,6 +95,34 @@ def test_raw_messages_can_be_watched_and_scored_without_landing(spark, odd_dir,
     assert predictions.notes and predictions.read().isEmpty()
 
 
+def test_merged_dumps_counts_and_labels_can_be_exported(spark, tmp_path, set_conf):
+    def exported(table):
+        run(f"export --table {tmp_path}/{table} --out {tmp_path}/exported/{table}")
+        return spark.read.parquet(f"{tmp_path}/exported/{table}")
+
+    # So many splits that the last line wins only if its order survives them.
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = (dump_line(edit(august(), f"Title {99 - n}", revision_id=1)) for n in range(50))
+    (tmp_path / "dump.tsv").write_text("\n".join(lines))
+    for command in ("merge-dump", "extend-counts"):
+        run(f"{command} --dump {tmp_path}/dump.tsv --dump-date 2025-09 --out {tmp_path}")
+    assert tuples(exported("revisions"), "page_title") == [("Title 50",)]
+    assert exported("counts").count() == 50
+
+    write_sheet(frame(spark, "burst_labels", [label(1, august())]), f"{tmp_path}/sheet")
+    run(f"merge-labels --labels {tmp_path}/sheet --version 4 --out {tmp_path}/labels")
+    assert tuples(exported("labels"), "sheet_version", "label") == [(4, "EVENT")]
+
+
+def test_feeds_can_be_landed_from_json_lines(spark, tmp_path):
+    (tmp_path / "raw" / "recenttags").mkdir(parents=True)
+    event = payload("recenttags", tagged(7, august(), ["é"]))
+    (tmp_path / "raw" / "recenttags" / "1.jsonl").write_text(f"{event}\n:ok\n{event}\n")
+    run(f"listen --messages {tmp_path}/raw --lines --landing {tmp_path}/landing --merge")
+    landed = LandingZone(spark, f"{tmp_path}/landing").table(RECENT_TAGS).read()
+    assert tuples(landed, "rev_id", "tags") == [(7, ["é"])]
+
+
 def test_a_query_is_written_as_parquet(spark, odd_dir, folder):
     run(f"query validate_labels --data {odd_dir} --out {folder}/result")
     expected = run_sql(odd_dir, labeling_sql.VALIDATE_LABELS).num_rows

@@ -1,7 +1,7 @@
 """Every query with a fixed result equals its SQL on ordinary, awkward and empty tables."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
@@ -14,7 +14,7 @@ QUERIES = all_queries()
 
 def sql_of(name):
     module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if find_spec(module) else None
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 @pytest.fixture(scope="module")

@@ -37,10 +37,10 @@ def examples(spark):
     """300 rows whose target follows ``signal`` but for a little noise."""
     random = np.random.default_rng(0)
     keys = {"label_id": "bigint", "event_timestamp": "timestamp", "page_title": "string"}
-    values = {"target": "int", "signal": "double", "noise": "double", "flag": "boolean", "flat": "double"}
+    values = {"target": "int", **dict.fromkeys(FEATURES, "double"), "flag": "boolean"}
     rows = [
-        (n, august(n // 2), "Page", int(signal + blur / 5 > 0), 50 + 9 * signal, noise, n % 3 == 0, 1)
-        for n, (signal, blur, noise) in enumerate(random.normal(size=(300, 3)).tolist())
+        (n, august(n // 2), "Page", int(cause + blur / 5 > 0), 50 + 9 * cause, noise, n % 3 == 0, 1)
+        for n, (cause, blur, noise) in enumerate(random.normal(size=(300, 3)).tolist())
     ]
     return materialize(frame(spark, keys | values, rows))
 
@@ -110,7 +110,8 @@ def test_the_linear_fit_is_the_minimum_of_its_objective(numbered, c):
     signed = np.column_stack([scaled, np.ones(len(signs))]) * signs[:, None]
     weights = np.array([*model.weights, model.intercept])
     slack = np.maximum(0, 1 - signed @ weights)
-    objective, gradient = weights @ weights / 2 + c * slack @ slack, weights - 2 * c * slack @ signed
+    objective = weights @ weights / 2 + c * slack @ slack
+    gradient = weights - 2 * c * slack @ signed
     assert model.objective(numbered.rows, c) == pytest.approx(objective)
     assert gradient @ gradient / 2 <= 1e-8 * objective
 
@@ -200,7 +201,8 @@ def test_cut_down_forests_and_instalments_equal_a_walk_by_hand(numbered, monkeyp
 
     monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 62)
     ensembles = [F.expr("tree_id < 3"), F.expr("tree_id < 5")]
-    for row in forest.with_probabilities(numbered.rows, model.trees, ensembles, 31, [1, 4]).collect():
+    scored = forest.with_probabilities(numbered.rows, model.trees, ensembles, 31, [1, 4])
+    for row in scored.collect():
         by_hand = [
             np.mean([share(tree, row, depth) for tree in stored[:size]])
             for depth in (1, 4)

@@ -27,11 +27,12 @@ def sample_dir():
 @pytest.fixture(scope="module")
 def tables(spark, sample_dir):
     """Every open query's result. The two tree searches cover a corner of their grids, for speed."""
+    forest = replace(training.FOREST, max_depths=(2, 5), num_trees=(100,))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training, "FOREST", replace(training.FOREST, max_depths=(2, 5), num_trees=[100]))
+        patch.setattr(training, "FOREST", forest)
         patch.setattr(training, "BOOSTED", replace(training.BOOSTED, max_depths=(1, 3)))
-        results = concurrently(spark, lambda name: QUERIES[name](spark, sample_dir), OPEN_QUERIES, 6)
-    return dict(zip(OPEN_QUERIES, results))
+        found = concurrently(spark, lambda name: QUERIES[name](spark, sample_dir), OPEN_QUERIES, 6)
+    return dict(zip(OPEN_QUERIES, found))
 
 
 @pytest.fixture
@@ -101,7 +102,8 @@ def test_quartiles_are_within_one_percent_of_their_rank(result, exact):
 
 
 def test_folds_share_out_the_train_rows(result, exact):
-    folds, train = result("kfold_assignment"), exact(features_sql.HOLDOUT_SPLIT).query("split == 'train'")
+    folds = result("kfold_assignment")
+    train = exact(features_sql.HOLDOUT_SPLIT).query("split == 'train'")
     assert sorted(folds.label_id) == sorted(train.label_id)
     assert np.bincount(folds.fold).tolist() == [len(range(k, len(train), 5)) for k in range(5)]
 
@@ -115,7 +117,8 @@ def test_folds_share_out_the_train_rows(result, exact):
     ],
 )
 def test_searched_models_do_well_on_the_latest_labels(result, exact, family, score, boundary):
-    rows, test = result(f"train_{family}"), exact(features_sql.HOLDOUT_SPLIT).query("split == 'test'")
+    rows = result(f"train_{family}")
+    test = exact(features_sql.HOLDOUT_SPLIT).query("split == 'test'")
     assert sorted(zip(rows.label_id, rows.target)) == sorted(zip(test.label_id, test.target))
     assert (rows.prediction == (rows[score] > boundary)).all()
     assert f1(rows) >= 0.8
@@ -159,8 +162,9 @@ def test_the_search_table_marks_its_best_f1(result):
 
 def test_coefficients_minimize_the_objective_on_the_standardized_rows(result, exact):
     terms = result("linear_svc_coefficients").set_index("term")
-    train = exact(features_sql.STANDARD_SCALE_FEATURES).query("split == 'train'").assign(intercept=1)
-    signed, weights = train[terms.index].mul(2 * train.target - 1, axis=0), terms.coefficient
+    train = exact(features_sql.STANDARD_SCALE_FEATURES).query("split == 'train'")
+    signed = train.assign(intercept=1)[terms.index].mul(2 * train.target - 1, axis=0)
+    weights = terms.coefficient
     slack = (1 - signed @ weights).clip(lower=0)
     objective, gradient = weights @ weights / 2 + slack @ slack, weights - 2 * slack @ signed
     assert terms.objective.tolist() == pytest.approx([objective] * 34)

@@ -101,7 +101,8 @@ def test_a_lookup_broadcasts_only_within_the_bound(spark, set_conf):
 
 def test_rows_with_one_sort_key_are_numbered_by_many_tasks(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    numbered = number_rows(spark.range(8000).selectExpr("id div 9000 AS hour", "id"), ["hour", "id"])
+    rows = spark.range(8000).selectExpr("id div 9000 AS hour", "id")
+    numbered = number_rows(rows, ["hour", "id"])
     per_file = numbered.rows.groupBy(F.input_file_name()).count()
     assert per_file.agg(F.max("count")).first()[0] < 2000
 

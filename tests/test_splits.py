@@ -68,8 +68,9 @@ def test_shuffled_folds_are_even_repeatable_and_unrelated_to_time(spark, many_pa
 
 
 def test_expanding_folds_train_only_on_the_past(spark):
-    roles = tuples(splits.time_series_folds(numbered(spark, 7), 2).roles(), "fold", "row_pos", "fold_role")
-    assert [role for *_, role in roles] == ["train"] * 3 + ["test"] * 2 + ["train"] * 5 + ["test"] * 2
+    roles = splits.time_series_folds(numbered(spark, 7), 2).roles()
+    first, second = ["train"] * 3 + ["test"] * 2, ["train"] * 5 + ["test"] * 2
+    assert [role for *_, role in tuples(roles, "fold", "row_pos", "fold_role")] == first + second
     assert splits.time_series_folds(numbered(spark, 5), 5).roles().isEmpty()
 
 
@@ -79,7 +80,9 @@ def test_undefined_logarithms_become_zero(spark):
     assert found == pytest.approx([0, 0, 0, -0.693147], abs=1e-6)
 
 
-@pytest.mark.parametrize(("kind", "centre", "spread"), [("standard", 4, 12.5**0.5), ("robust", 2.5, 3)])
+@pytest.mark.parametrize(
+    ("kind", "centre", "spread"), [("standard", 4, 12.5**0.5), ("robust", 2.5, 3)]
+)
 def test_scalings_only_centre_a_constant_feature(spark, kind, centre, spread):
     columns = {"row_pos": "int", "x": "double", "flat": "double"}
     rows = frame(spark, columns, [(n, x, 0.1) for n, x in enumerate([1, 2, 3, 10])])

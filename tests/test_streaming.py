@@ -38,7 +38,9 @@ def creation(message_id, rev_id, hour=0, **more):
 
 
 def deliver_feeds(spark, folder, **batches):
-    return {feed: Inbox(spark, feed.name, folder).deliver(batches.get(feed.name, [])) for feed in FEEDS}
+    return {
+        feed: Inbox(spark, feed.name, folder).deliver(batches.get(feed.name, [])) for feed in FEEDS
+    }
 
 
 def test_a_listener_stopped_mid_batch_loses_and_doubles_nothing(spark, folder):
@@ -69,7 +71,7 @@ def test_a_merging_listener_lands_each_event_once_and_quarantines_the_unusable(s
 def test_a_fresh_start_replays_just_the_lookback_and_is_then_resumed(spark, folder):
     zone, inbox = LandingZone(spark, folder), Inbox(spark, "feed_messages", folder)
     listener = Listener(zone, [REVISION_CREATE])
-    listener.start(inbox.deliver([creation(hour, hour, hour) for hour in (3, 4)])).awaitTermination()
+    listener.start(inbox.deliver([creation(n, n, hour=n) for n in (3, 4)])).awaitTermination()
     for _ in range(2):
         listener.start(inbox.stream(), fresh_at=live(20)).awaitTermination()
         assert tuples(zone.table(REVISION_CREATE).read(), "rev_id") == [(4,)]
@@ -98,8 +100,8 @@ def test_a_running_monitor_moves_an_alert_when_late_rows_heat_an_earlier_hour(sp
 
 @pytest.mark.parametrize("last_table", ["ledger", "arrivals"])
 def test_a_batch_applied_twice_is_counted_once(spark, folder, last_table):
-    inbox, views = Inbox(spark, "revisioncreate", folder), [monitor.arrivals(), monitor.page_stats()]
-    job = monitor.Monitor(spark, folder, views)
+    views = [monitor.arrivals(), monitor.page_stats()]
+    inbox, job = Inbox(spark, "revisioncreate", folder), monitor.Monitor(spark, folder, views)
     too_late = created(2, live(), late=timedelta(hours=16, seconds=1))
     with stopped_after_commit_to(last_table):
         job.start(inbox.deliver([created(1, live())] * 2 + [too_late])).awaitTermination()
