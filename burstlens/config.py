@@ -79,3 +79,7 @@ class FeatureSettings:
             raise ValueError("slot_minutes must divide an hour")
         if self.peak_slots < 1:
             raise ValueError("peak_slots must be at least 1")
+
+    def warmed_up(self, period: Period) -> datetime:
+        """The first hour of a period that has a full window of hours behind it."""
+        return period.first_hour + (self.window_hours - 1) * HOUR

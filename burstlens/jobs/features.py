@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from operator import call
-
 from pyspark.sql import DataFrame
 
 from burstlens.config import FeatureSettings, Period
 from burstlens.operators import labels
 from burstlens.operators.features import FEATURES
-from burstlens.operators.revisions import titled_within
-from burstlens.session import concurrently, materialize
+from burstlens.operators.revisions import PAGE_HOUR, titled_within
+from burstlens.session import materialize
 from burstlens.sources.csv import write_csv
 from burstlens.sources.feature_table import FeatureTable
 
@@ -28,16 +26,13 @@ def write_feature_table(
     without revisions, so that people can correct the sheet.
     """
     revisions = titled_within(revisions, period)
-
-    def save_table() -> FeatureTable:
-        rows = materialize(labels.training_rows(revisions, sheet, period, settings))
-        table = FeatureTable(rows, FEATURES)
-        table.save(folder)
-        return table
-
-    def report_unused() -> None:
-        unused = labels.validate(revisions, sheet, period, settings).where("status != 'ok'")
-        write_csv(unused, f"{folder}/unused_labels")
-
-    table, _ = concurrently(sheet.sparkSession, call, [save_table, report_unused])
+    rows = materialize(labels.training_rows(revisions, sheet, period, settings))
+    table = FeatureTable(rows, FEATURES)
+    table.save(folder)
+
+    # The table shows which labelled hours had revisions, so only the warm-up is read again.
+    warm_up = revisions.where(Period(period.start, settings.warmed_up(period)).holds())
+    edited = labels.edited_page_hours(warm_up).unionByName(rows.select(*PAGE_HOUR).distinct())
+    unused = labels.validate(sheet, edited, period, settings).where("status != 'ok'")
+    write_csv(unused, f"{folder}/unused_labels")
     return table

@@ -34,6 +34,24 @@ _SAVED_NODES = """treeID int, nodeData struct<
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
+# PySpark wraps every tree of a new ensemble in a Python object, which takes longer than growing it.
+# Nothing here looks at single trees, so these subclasses go without.
+class _GrownForest(RandomForestClassificationModel):
+    trees = None
+
+
+class _GrownBooster(GBTClassificationModel):
+    trees = None
+
+
+class _ForestLearner(RandomForestClassifier):
+    _create_model = _GrownForest
+
+
+class _BoostingLearner(GBTClassifier):
+    _create_model = _GrownBooster
+
+
 @dataclass(frozen=True)
 class ForestModel:
     """A fitted forest as a table of trees, which is how the registry stores and serves it."""
@@ -108,7 +126,7 @@ class RandomForest:
     def grow(
         self, examples: DataFrame, max_depth: int, num_trees: int
     ) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
+        return _ForestLearner(
             labelCol="target",
             maxDepth=max_depth,
             numTrees=num_trees,
@@ -151,7 +169,7 @@ class BoostedTrees:
         return BoostedModel(features, booster.featureImportances.toArray().tolist(), booster)
 
     def grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
-        return GBTClassifier(
+        return _BoostingLearner(
             labelCol="target",
             maxDepth=max_depth,
             maxIter=self.num_trees,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.config import BurstRule, FeatureSettings, Period
-from burstlens.functions.time import HOUR, bin_start, instant
+from burstlens.functions.time import bin_start, instant
 from burstlens.operators import activity
 from burstlens.operators.features import FEATURES, Timeline, describe
 from burstlens.operators.keyed import lookup, union_all
@@ -65,28 +65,35 @@ def training_rows(
     return lookup(targets, features, PAGE_HOUR).selectExpr(*targets.columns, *FEATURES)
 
 
+def edited_page_hours(revisions: DataFrame) -> DataFrame:
+    """The page-hours that can have features: those with a revision by a known editor."""
+    return activity.hourly(by_known_editors(revisions)).selectExpr(*PAGE_HOUR).distinct()
+
+
 def validate(
-    revisions: DataFrame,
     sheet: DataFrame,
+    edited: DataFrame,
     period: Period,
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
-    """Give every label a ``status``: ``ok`` if :func:`training_rows` uses it, else why not."""
+    """Give every label a ``status``: ``ok`` if :func:`training_rows` uses it, else why not.
+
+    ``edited`` holds those of :func:`edited_page_hours` that the sheet names, and maybe others.
+    """
     key = list(PAGE_HOUR)
     uses = sheet.where(_HAS_KEY).groupBy(*key).agg(F.expr("count(*) AS uses"))
-    edited = activity.page_volumes(by_known_editors(revisions)).join(uses, key, "left_semi")
-    warmed_up = period.first_hour + (settings.window_hours - 1) * HOUR
+    found = edited.join(uses, key, "left_semi").selectExpr("*", "true AS found")
     status = (
         F.when(F.expr("coalesce(label, '') = ''"), "blank")
         .when(F.expr(f"NOT {_IS_VALID}"), "typo")
         .when(F.expr(f"NOT ({_HAS_KEY})"), "no_key")
         .when(~period.holds(), "out_of_range")
-        .when(F.expr("rev_cnt IS NULL"), "no_revisions")
-        .when(F.col("event_timestamp") < instant(warmed_up), "warm_up")
+        .when(F.expr("found IS NULL"), "no_revisions")
+        .when(F.col("event_timestamp") < instant(settings.warmed_up(period)), "warm_up")
         .otherwise("ok")
     )
     return (
-        lookup(sheet, uses.join(edited, key, "left"), key, "left")
+        lookup(sheet, uses.join(found, key, "left"), key, "left")
         .withColumn("status", status)
         .selectExpr(
             "label_id",

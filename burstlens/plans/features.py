@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from burstlens.jobs.features import write_feature_table
 from burstlens.models import scaling, splits
 from burstlens.models.trees import RandomForest
-from burstlens.operators import features, labels, sketches
+from burstlens.operators import features, sketches
 from burstlens.operators.features import FEATURES
 from burstlens.operators.ordering import Numbered
 from burstlens.plans import inputs
@@ -89,8 +89,7 @@ def robust_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _numbered_labels(spark: SparkSession, data_dir: str) -> Numbered:
     """The keys and targets of the training rows, found without computing any feature."""
-    revisions, sheet = month_revisions(spark, data_dir), inputs.sheet(spark, data_dir)
-    usable = labels.validate(revisions, sheet, MONTH).where("status = 'ok'")
+    usable = inputs.checked_labels(spark, data_dir).where("status = 'ok'")
     return splits.in_time_order(usable.selectExpr(*_LABEL_COLUMNS))
 
 

@@ -43,6 +43,11 @@ def sheet(spark: SparkSession, data_dir: str, version: int = LATEST_SHEET) -> Da
     return read_table(spark, data_dir, "burst_labels").where(f"sheet_version = {version:d}")
 
 
+def checked_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    edited = labels.edited_page_hours(month_revisions(spark, data_dir))
+    return labels.validate(sheet(spark, data_dir), edited, MONTH)
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.training_rows(month_revisions(spark, data_dir), sheet(spark, data_dir), MONTH)
 

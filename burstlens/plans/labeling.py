@@ -45,8 +45,7 @@ def label_sheet_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every row of the latest sheet whether it can be trained on, and if not, why."""
-    revisions = inputs.month_revisions(spark, data_dir)
-    return labels.validate(revisions, inputs.sheet(spark, data_dir), MONTH)
+    return inputs.checked_labels(spark, data_dir)
 
 
 def label_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
