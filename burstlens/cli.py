@@ -15,18 +15,20 @@ from burstlens.jobs.dumps import CountStore, DumpStore, RevisionTable
 from burstlens.jobs.features import write_feature_table
 from burstlens.jobs.labeling import LabelTable, write_worklist
 from burstlens.jobs.rebuild import rebuild as rebuild_models
+from burstlens.models.runlog import compare_runs, read_log
 from burstlens.models.store import Registry
 from burstlens.models.trees import RandomForest
 from burstlens.operators.revisions import REVISION_COLUMNS, article_events
 from burstlens.plans.catalog import all_queries
 from burstlens.session import build_session, materialize, small_frame
 from burstlens.settings import Settings, duration
-from burstlens.sources import schemas
 from burstlens.sources.dump import read_dump
 from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.feeds import REVISION_CREATE, kept_events, stream_payload_lines
 from burstlens.sources.landing import LandingZone
+from burstlens.sources.schemas import LABELS
 from burstlens.sources.sheets import read_sheet
+from burstlens.sources.tables import read_as, stream_as
 from burstlens.sources.versioned import VersionedTable
 from burstlens.streaming import monitor
 from burstlens.streaming.listener import Listener
@@ -50,7 +52,8 @@ _OPTIONS = {
     "--counts": {**_NEEDED, "help": "the folder for the counts of all pages"},
     "--features": {**_NEEDED, "help": "a folder written by the features command"},
     "--register": {"metavar": "PATH", "help": "a registry to add the trained forest to"},
-    "--registry": {**_NEEDED, "help": "the registry of forests"},
+    "--log": {**_NEEDED, "help": "the log folder of train or rebuild"},
+    "--registry": {**_NEEDED, "help": "a registry of forests, or a *.parquet table of trees"},
     "--messages": {**_NEEDED, "help": "a folder in which Parquet files of raw messages appear"},
     "--lines": {"action": "store_true", "help": "they are JSON lines in a subfolder per feed"},
     "--landing": {**_NEEDED, "help": "the folder of the landing tables"},
@@ -117,6 +120,11 @@ def rebuild(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     rebuild_models(_revisions(spark, args.dump), *sheets, period, args.out, settings).show()
 
 
+def runs(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """Show the chosen settings and test metrics of the latest training runs."""
+    compare_runs(read_log(spark, args.log)).orderBy("run_id", ascending=False).show(truncate=False)
+
+
 def listen(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Land the three feeds' raw messages."""
     zone = LandingZone(spark, args.landing)
@@ -132,8 +140,8 @@ def purge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def classify(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Purge, classify the hot pages with the latest forest and publish them as a JSON file."""
-    zone, trees = LandingZone(spark, args.landing), Registry(spark, args.registry).trees()
-    summaries = spark.read.schema(schemas.ddl(schemas.PAGE_SUMMARIES)).parquet(args.summaries)
+    zone, trees = LandingZone(spark, args.landing), _trees(spark, args.registry)
+    summaries = read_as(spark, "page_summaries", args.summaries)
     live.classify_and_publish(zone, trees, summaries, _now(args), args.out, settings)
 
 
@@ -153,7 +161,7 @@ def watch(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 def score(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Keep a table of predictions for the sliding lookback current as raw messages arrive."""
-    scorer = LookbackScorer(spark, args.out, Registry(spark, args.registry).trees, settings)
+    scorer = LookbackScorer(spark, args.out, lambda: _trees(spark, args.registry), settings)
     feeds = kept_events(_messages(spark, args), settings.domain)
     scorer.start(feeds, args.every).awaitTermination()
 
@@ -183,6 +191,7 @@ _COMMANDS: dict[Command, str] = {
     features: "--dump --labels --start --end --out",
     train: "family --features --out --register",
     rebuild: "--dump --previous --labels --start --end --out",
+    runs: "--log",
     listen: "--messages --lines --landing --fresh --now --merge --every",
     purge: "--landing --now",
     classify: "--landing --registry --summaries --now --out",
@@ -216,21 +225,31 @@ def _revisions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     Jobs read their revisions several times, so text is parsed once, into Parquet.
     """
-    if all(path.rstrip("/").endswith(".parquet") for path in paths):
-        return article_events(spark.read.schema(schemas.ddl(schemas.HISTORY)).parquet(*paths))
+    if all(map(_is_parquet, paths)):
+        return article_events(read_as(spark, "edit_history", *paths))
     if len(paths) == 1 and (dates := (store := DumpStore(spark, paths[0])).dump_dates):
         return store.revisions(dates[-1:])
     return materialize(article_events(read_dump(spark, paths)).selectExpr(*REVISION_COLUMNS))
 
 
+def _trees(spark: SparkSession, path: str) -> DataFrame:
+    if _is_parquet(path):
+        return read_as(spark, "model_trees", path)
+    return Registry(spark, path).trees()
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _sheet(spark: SparkSession, path: str | None) -> DataFrame:
-    return read_sheet(spark, path) if path else small_frame(spark, schemas.LABELS)
+    return read_sheet(spark, path) if path else small_frame(spark, LABELS)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.lines:
         return stream_payload_lines(spark, args.messages)
-    return spark.readStream.schema(schemas.ddl(schemas.FEED_MESSAGES)).parquet(args.messages)
+    return stream_as(spark, "feed_messages", args.messages)
 
 
 def _now(args: Namespace) -> datetime:

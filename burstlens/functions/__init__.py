@@ -1 +1,5 @@
-"""Column expressions. Arguments are column names or SQL expressions; everything runs in the JVM."""
+"""Column expressions, all of which run in the JVM. Arguments are column names or SQL expressions.
+
+Formulas are written as SQL text here and in the operators: PySpark sends text to the JVM in one
+call, whereas every operator on a ``Column`` costs several, which adds seconds to a wide plan.
+"""

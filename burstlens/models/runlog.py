@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burstlens.models.metrics import METRICS
 from burstlens.sources.files import Files
 from burstlens.sources.schemas import Columns, ddl
 
@@ -32,7 +33,7 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
         self.spark, self.folder = spark, folder
-        self.run_id = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{name}-{uuid.uuid4().hex[:8]}"
 
     def parameters(self, values: Mapping[str, Any]) -> None:
         texts = {name: json.dumps(value, default=list) for name, value in values.items()}
@@ -59,3 +60,12 @@ class RunLog:
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of all runs logged in a folder."""
     return spark.read.json(folder, schema=ddl(ENTRY), recursiveFileLookup=True)
+
+
+def compare_runs(log: DataFrame) -> DataFrame:
+    """One row per run: the setting that its search chose and its metrics on the test rows."""
+    tested = "kind = 'metric' AND split = 'test'"
+    return log.groupBy("run_id").agg(
+        F.expr("max(text) FILTER (WHERE name = 'chosen') AS chosen"),
+        *(F.expr(f"max(value) FILTER (WHERE {tested} AND name = '{m}') AS {m}") for m in METRICS),
+    )

@@ -17,16 +17,28 @@ TABLES = {
     **{feed.name: feed.columns for feed in FEEDS},
 }
 
+# A backlog is taken in batches of this size, so that a failure repeats only a bounded part of it.
+MAX_BATCH_BYTES = 2**39
+
+
+def read_as(spark: SparkSession, name: str, *paths: str) -> DataFrame:
+    """Read Parquet files under the schema of the table ``name``."""
+    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(*paths)
+
+
+def stream_as(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Follow a folder of Parquet files under the schema of the table ``name``."""
+    reader = spark.readStream.schema(schemas.ddl(TABLES[name]))
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return read_as(spark, name, f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream, in place."""
     # A file stream wants a folder or a pattern; this pattern matches a lone file as well.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schemas.ddl(TABLES[name])).parquet(pattern)
+    return stream_as(spark, name, f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> FeedRows:

@@ -63,6 +63,7 @@ class LookbackScorer:
             recent.expire(cutoff)
             current = batch.rows.where(F.col("event_time") >= instant(cutoff))
             recent.commit(current, notes={**batch.notes, _CLOCK: clock})
+            recent.compact()
         if batch.is_pending_in(table := self.predictions()):
             runs = live.Runs((from_micros(recent.notes[_CLOCK]),), self.settings.lookback)
             feeds = batches.demultiplex(recent.read())

@@ -1,6 +1,7 @@
 """The commands from files to files, the settings file, and resuming a rebuild."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -16,6 +17,7 @@ from burstlens.plans import inputs, labeling_sql, live_sql
 from burstlens.settings import Settings
 from burstlens.sources.dump import write_dump
 from burstlens.sources.feeds import RECENT_TAGS
+from burstlens.sources.landing import LandingZone
 from burstlens.sources.sheets import read_sheet, write_sheet
 from burstlens.sources.tables import read_table
 from burstlens.streaming import monitor
@@ -69,6 +71,8 @@ def test_from_labels_to_a_registered_forest_and_published_items(spark, sample_di
             --start 2025-08-01 --end 2025-09-01 --out {folder}/features""")
     run(f"""--settings {folder}/small.toml train random_forest --features {folder}/features
             --out {folder}/runs --register {registry}""")
+    run(f"runs --log {folder}/runs/log")
+    assert re.search(r'random_forest.*"num_trees": 5}\|0\.\d', capsys.readouterr().out)
     run(f"listen --messages {messages} --landing {folder}/unused --fresh --now 2025-10-07T16:00")
 
     zone = inputs.copied_zone(spark, sample_dir)

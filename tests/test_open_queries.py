@@ -145,11 +145,14 @@ def test_a_rebuild_agrees_with_each_family_trained_alone(result):
         assert (row.tp + row.fp, row.f1) == (alone.prediction.sum(), pytest.approx(f1(alone)))
 
 
-def test_importances_are_ranked_shares(result):
+def test_importances_are_ranked_shares_in_which_editors_outweigh_the_site(result):
     for _, family in result("tree_feature_importances").groupby("model_family"):
         ordered = family.sort_values(["importance", "feature"], ascending=[False, True])
         assert ordered.importance_rank.tolist() == list(range(1, 34))
         assert ordered.importance.sum() == pytest.approx(1) and ordered.importance.min() >= 0
+        shares = family.set_index("feature").importance
+        editors = ["user_count_cur", "user_ent_cur", "max_user_edits_cur"]
+        assert shares[editors].sum() > shares[list(FEATURES[:3])].sum()
 
 
 def test_the_search_table_marks_its_best_f1(result):
