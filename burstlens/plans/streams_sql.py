@@ -25,13 +25,15 @@ STREAM_SITE_STATS = site_stats_of(COUNTED_REVISIONS)
 
 STREAM_SETTLED_HOT_PAGES = f"""
 WITH prompt AS MATERIALIZED (
-    SELECT DISTINCT rev_id, rev_timestamp AS event_timestamp, page_title,
+    SELECT * FROM ({landed("revisioncreate")})
+    WHERE meta_dt BETWEEN rev_timestamp AND rev_timestamp + INTERVAL 30 MINUTE),
+revisions AS (
+    SELECT DISTINCT rev_id, date_trunc('hour', rev_timestamp) AS event_timestamp, page_title,
            performer_user_text AS event_user_text_historical
-    FROM ({landed("revisioncreate")})
-    WHERE meta_dt BETWEEN rev_timestamp AND rev_timestamp + INTERVAL 30 MINUTE)
-SELECT * FROM ({traffic_of("FROM prompt")})
+    FROM prompt)
+SELECT * FROM ({traffic_of("FROM revisions")})
 WHERE {IS_BURST}
-  AND event_timestamp + INTERVAL '90 minutes 1 second' <= (SELECT max(event_timestamp) FROM prompt)
+  AND event_timestamp + INTERVAL '90 minutes 1 second' <= (SELECT max(rev_timestamp) FROM prompt)
 """
 
 STREAM_FIRST_ALERT = f"""

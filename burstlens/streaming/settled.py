@@ -22,8 +22,9 @@ from burstlens.streaming.monitor import TRAFFIC
 class SettledHotPages:
     """Counts the revisions reported within ``grace`` of the edit; an hour is final after that.
 
-    Spark's own state store holds only the hours still open. Editors are counted by two chained
-    aggregations, so a busy page's state is spread over its editors instead of kept as one set.
+    Spark's own state store holds only the hours still open. Chained aggregations go from events to
+    revisions to editors to pages, so copies collapse before the shuffle and a busy page's state is
+    spread over many keys instead of kept as one set.
     """
 
     spark: SparkSession
@@ -38,14 +39,15 @@ class SettledHotPages:
             at_most_after("meta_dt", "rev_timestamp", self.grace)
             & F.expr("rev_timestamp <= meta_dt AND page_title IS NOT NULL")
         )
+        hour, page, editor = F.window("window", "1 hour"), "page_title", "performer_user_text"
         hot = (
-            prompt.select("rev_id", "rev_timestamp", "page_title", "performer_user_text")
-            .withWatermark("rev_timestamp", f"{int(self.grace.total_seconds()) + 1} seconds")
-            .dropDuplicates()
-            .groupBy(F.window("rev_timestamp", "1 hour"), "page_title", "performer_user_text")
+            prompt.withWatermark("rev_timestamp", f"{int(self.grace.total_seconds()) + 1} seconds")
+            .groupBy(F.window("rev_timestamp", "1 hour"), page, editor, "rev_id")
+            .agg(F.expr("count(*) AS copies"))
+            .groupBy(hour, page, editor)
             .agg(F.expr("count(*) AS revs"))
-            .groupBy(F.window("window", "1 hour"), "page_title")
-            .agg(F.expr("sum(revs) AS rev_cnt"), F.expr("count(performer_user_text) AS user_cnt"))
+            .groupBy(hour, page)
+            .agg(F.expr("sum(revs) AS rev_cnt"), F.expr(f"count({editor}) AS user_cnt"))
             .where(self.rule.holds())
             .selectExpr("window.start AS event_timestamp", "page_title", "rev_cnt", "user_cnt")
         )
