@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen moment, as the loss of the application would."""
+"""Failures at a chosen moment: the loss of the whole application, or of its executors."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -23,3 +23,12 @@ def stopped_after_commit_to(name):
         pytest.raises(Exception, match="stopped on purpose"),
     ):
         yield
+
+
+def lose_executors(spark):
+    """Drop everything that lives on the executors: shuffle output and cached partitions."""
+    context = spark.sparkContext._jsc
+    blocks = context.sc().env().blockManager()
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        blocks.master().removeRdd(cached, True)

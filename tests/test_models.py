@@ -20,6 +20,7 @@ from burstlens.models.trees import BoostedTrees, RandomForest
 from burstlens.session import concurrently, materialize
 from burstlens.sources.feature_table import FeatureTable
 from tests.compare import area_under_roc
+from tests.failures import lose_executors
 from tests.rows import august, frame, leaf, stump, tuples
 
 FEATURES = ("signal", "noise", "flag", "flat")
@@ -148,6 +149,12 @@ def test_network_gradients_equal_finite_differences():
     np.testing.assert_allclose(evaluate(parameters)[1] * len(batch), slopes, atol=1e-6)
 
 
+def test_a_fit_is_unchanged_by_losing_the_executors_after_every_epoch(spark, numbered):
+    network, split = replace(FAMILIES[-1], epochs=3), splits.train_val_test(numbered)
+    disturbed = network.fit(split, FEATURES, on_epoch=lambda _: lose_executors(spark))
+    assert disturbed == network.fit(split, FEATURES, print)
+
+
 def test_partial_sums_meet_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 20)
