@@ -204,6 +204,7 @@ _COMMANDS: dict[Command, str] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one."""
     parser = ArgumentParser(prog="burstlens", description="Find and classify bursts of wiki edits.")
     parser.add_argument("--settings", metavar="FILE", help="a TOML file of changed parameters")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

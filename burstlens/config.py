@@ -43,6 +43,7 @@ class Period:
         return math.ceil((self.end - self.first_hour) / HOUR)
 
     def holds(self, time: str = "event_timestamp") -> Column:
+        """Whether a time lies in the period, as a condition that reaches the scan."""
         moment = F.expr(time)
         return (moment >= instant(self.start)) & (moment < instant(self.end))
 
@@ -55,6 +56,7 @@ class BurstRule:
     min_editors: int = 2
 
     def holds(self, revs: str = "rev_cnt", editors: str = "user_cnt") -> Column:
+        """Whether the counts in two columns make a burst."""
         return F.expr(f"{revs} >= {self.min_revs:d} AND {editors} >= {self.min_editors:d}")
 
 

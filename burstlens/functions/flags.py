@@ -22,6 +22,7 @@ def is_junk_title(title: str = "page_title") -> Column:
 
 
 def is_revert(tags: str) -> Column:
+    """Whether a revision undoes another; being undone does not count."""
     return _has_tag(tags, *REVERT_TAGS)
 
 

@@ -34,6 +34,7 @@ def json_list(strings: str) -> Column:
 
 
 def article_url(title: str, domain: str) -> Column:
+    """The page's address, with the title as it is."""
     return F.concat(F.lit(f"https://{domain}/wiki/"), F.expr(title))
 
 

@@ -20,6 +20,7 @@ _ISO_TIME = rf"^{_DATE}T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def as_utc(moment: datetime) -> datetime:
+    """The same instant in UTC; a time without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
@@ -36,6 +37,7 @@ def from_micros(micros: int) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A timestamp literal that neither Python's nor the session's time zone can shift."""
     return F.expr(f"timestamp_micros({to_micros(moment)}L)")
 
 

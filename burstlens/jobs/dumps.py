@@ -115,10 +115,12 @@ class RevisionTable:
         combine_into(self._table, usable, snapshots.latest_statements)
 
     def revisions(self) -> DataFrame:
+        """Each revision with the dumps that last and first stated it."""
         columns = ("revision_id", "dump_date", "first_dump_date", *snapshots.RESTATED_COLUMNS)
         return self._table.read().selectExpr(*columns)
 
     def quarantined_lines(self) -> DataFrame:
+        """The article lines that could not be merged, with their dump and place in it."""
         return self._quarantine.read()
 
 

@@ -62,4 +62,5 @@ class LabelTable:
         combine_into(self._table, labels.verdicts(sheet), labels.latest_verdicts)
 
     def verdicts(self) -> DataFrame:
+        """One row per page-hour; ``disputed`` marks those on which valid labels ever differed."""
         return self._table.read()

@@ -54,6 +54,7 @@ def train(table: FeatureTable, family: Family | NeuralNet, folder: str) -> Train
 
 
 def check_learnable(split: Split) -> None:
+    """Raise :class:`TooFewLabels` unless the train rows are enough and hold both classes."""
     if split.sizes["train"] < MIN_TRAINING_ROWS:
         raise TooFewLabels(f"training needs at least {MIN_TRAINING_ROWS} rows")
     if not split.part("train").agg(F.expr("min(target) != max(target)")).first()[0]:

@@ -42,6 +42,7 @@ def score_models(rows: DataFrame, trees: DataFrame) -> DataFrame:
 
 
 def with_decision(scored: DataFrame) -> DataFrame:
+    """Add ``prediction``: 1 where an event is more likely than not."""
     return scored.selectExpr("*", "int(probability > 0.5D) AS prediction")
 
 

@@ -42,6 +42,8 @@ _RELATIVE_GAP = 1e-9
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A fitted linear classifier with its scaling; a positive ``margin`` means an event."""
+
     family: ClassVar[str] = "linear_svc"
     features: Sequence[str]
     scaling: Scaling

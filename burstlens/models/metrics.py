@@ -38,6 +38,7 @@ def confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_metrics(counts: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Add a column for each of ``metrics`` to rows of confusion counts."""
     return counts.selectExpr("*", *(f"{_FORMULAS[name]} AS {name}" for name in metrics))
 
 

@@ -42,6 +42,7 @@ class Layers:
     widths: Sequence[int]
 
     def initial(self, random: np.random.Generator) -> np.ndarray:
+        """Small random parameters, the smaller the more inputs a layer has."""
         shapes = pairwise(self.widths)
         return np.concatenate([random.uniform(-1, 1, (n + 1) * m) / np.sqrt(n) for n, m in shapes])
 
@@ -52,6 +53,7 @@ class Layers:
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
     def logits(self, parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The output for each row of ``inputs``, without dropout."""
         *hidden, output = self.unpack(parameters)
         for layer in hidden:
             inputs = np.maximum(inputs @ layer[:-1] + layer[-1], 0)
@@ -85,6 +87,8 @@ class Layers:
 
 @dataclass(frozen=True)
 class NetworkModel:
+    """A fitted network with its scaling; a ``logit`` of at least 0 means an event."""
+
     family: ClassVar[str] = "neural_net"
     features: Sequence[str]
     scaling: Scaling

@@ -36,6 +36,7 @@ class RunLog:
         self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{name}-{uuid.uuid4().hex[:8]}"
 
     def parameters(self, values: Mapping[str, Any]) -> None:
+        """Append named settings, each as JSON text."""
         texts = {name: json.dumps(value, default=list) for name, value in values.items()}
         self._append("parameter", ({"name": name, "text": text} for name, text in texts.items()))
 

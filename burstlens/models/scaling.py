@@ -61,6 +61,7 @@ class Scaling:
     spreads: Mapping[str, float]
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its distance from the centre, in spreads."""
         scaled = {
             name: f"({name} - {double(centre)}) * {double(1 / self.spreads[name])}"
             for name, centre in self.centres.items()

@@ -72,11 +72,14 @@ class Family(Protocol):
     search: Search
 
     @property
-    def settings(self) -> list[Setting]: ...
+    def settings(self) -> list[Setting]:
+        """The grid; a setting's position in it is its ``config_id``."""
 
-    def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]: ...
+    def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]:
+        """Fit every setting for every fold; give (config_id, fold, tp, fp, fn, tn) of each."""
 
-    def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> Classifier: ...
+    def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> Classifier:
+        """Fit one setting on all of ``train``."""
 
 
 @dataclass(frozen=True)

@@ -45,6 +45,7 @@ class Folds:
     expanding: bool
 
     def trains(self, fit: int | str) -> str:
+        """The SQL condition on ``fold`` that picks the training rows of a fit."""
         return f"fold {'<' if self.expanding else '!='} {fit}"
 
     def roles(self) -> DataFrame:

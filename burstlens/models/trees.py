@@ -70,6 +70,8 @@ class ForestModel:
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """Fitted boosted trees, with the features in the order that they expect."""
+
     family: ClassVar[str] = "boosted_trees"
     features: Sequence[str]
     importances: Sequence[float]
@@ -126,6 +128,7 @@ class RandomForest:
     def grow(
         self, examples: DataFrame, max_depth: int, num_trees: int
     ) -> RandomForestClassificationModel:
+        """Grow a forest on rows with a ``features`` vector and a ``target``."""
         return _ForestLearner(
             labelCol="target",
             maxDepth=max_depth,
@@ -169,6 +172,7 @@ class BoostedTrees:
         return BoostedModel(features, booster.featureImportances.toArray().tolist(), booster)
 
     def grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
+        """Boost trees on rows with a ``features`` vector and a ``target``."""
         return _BoostingLearner(
             labelCol="target",
             maxDepth=max_depth,

@@ -76,6 +76,7 @@ class Timeline:
 
     @classmethod
     def of(cls, period: Period) -> Timeline:
+        """One set of series, which all start with the period's first hour."""
         return cls(bin_number("event_timestamp", HOUR, period.first_hour), period.hours)
 
 

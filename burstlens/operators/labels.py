@@ -23,10 +23,12 @@ _HAS_KEY = "event_timestamp IS NOT NULL AND page_title IS NOT NULL"
 
 
 def sheet_versions(labels: DataFrame) -> list[int]:
+    """The sheets in a table of labels, oldest first."""
     return sorted(version for (version,) in labels.select("sheet_version").distinct().collect())
 
 
 def known_events(sheet: DataFrame) -> DataFrame:
+    """The labels that put a burst down to an outside event."""
     return sheet.where(_IS_EVENT)
 
 

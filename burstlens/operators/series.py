@@ -37,6 +37,7 @@ class Grid:
     dense: bool = False
 
     def over(self, frame: str = "") -> str:
+        """SQL for the window of a row's own series, in order of steps."""
         return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY step {frame})"
 
     def earlier(self, measure: str, steps: int) -> str:

@@ -44,11 +44,13 @@ def sheet(spark: SparkSession, data_dir: str, version: int = LATEST_SHEET) -> Da
 
 
 def checked_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest sheet's labels, each with its status."""
     edited = labels.edited_page_hours(month_revisions(spark, data_dir))
     return labels.validate(sheet(spark, data_dir), edited, MONTH)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest sheet's usable labels, each with its target and features."""
     return labels.training_rows(month_revisions(spark, data_dir), sheet(spark, data_dir), MONTH)
 
 

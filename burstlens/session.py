@@ -36,13 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     A local session without that setting gets a temporary folder; a cluster must name one.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="burstlens-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="burstlens-"))
+    return f"{(named or context.getCheckpointDir()).rstrip('/')}/{context.applicationId}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

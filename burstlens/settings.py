@@ -21,6 +21,8 @@ from burstlens.models.trees import BoostedTrees, RandomForest
 
 @dataclass(frozen=True)
 class Settings:
+    """The wiki, the bins of its sheets, the live lookback, and how to describe and learn."""
+
     domain: str = DOMAIN
     width: timedelta = HOUR
     lookback: timedelta = LOOKBACK

@@ -40,6 +40,7 @@ class Files:
         self.write_text(path, json.dumps(value, indent=1), replace)
 
     def write_text(self, path: str, text: str, replace: bool = True) -> None:
+        """Write a file; without ``replace``, one that exists is a ``FileExistsError``."""
         with self._create(path, replace) as stream:
             stream.write(text.encode())
 

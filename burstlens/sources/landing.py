@@ -25,10 +25,12 @@ class LandingZone:
         self.spark, self.folder = spark, folder
 
     def table(self, feed: Feed) -> TimeTable:
+        """A feed's table as of now, partitioned by the time that its retention goes by."""
         columns = {"message_id": "bigint", **feed.columns}
         return TimeTable(self.spark, f"{self.folder}/{feed.name}", columns, feed.time_column)
 
     def quarantine(self) -> TimeTable:
+        """Raw messages that a merging listener set aside, each with the ``reason``."""
         columns = {**FEED_MESSAGES, "reason": "string"}
         return TimeTable(self.spark, f"{self.folder}/quarantine", columns, "received_at", DAY)
 

@@ -179,4 +179,5 @@ MODEL_TREES: Columns = {
 
 
 def ddl(columns: Columns) -> str:
+    """The columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())

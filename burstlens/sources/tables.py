@@ -42,4 +42,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> FeedRows:
+    """The data folder's three landing tables."""
     return {feed: read_table(spark, data_dir, feed.name) for feed in FEEDS}

@@ -71,6 +71,7 @@ class VersionedTable:
         return {partition for (partition,) in rows.select(self.partition).distinct().collect()}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all. Later commits do not change the result."""
         folders = self._folders if partitions is None else self._folders_of(partitions)
         if not folders:
             return small_frame(self.spark, self.columns)

@@ -36,6 +36,7 @@ class Batch:
         return {f"batch:{self.query_id}": self.number}
 
     def is_pending_in(self, table: VersionedTable) -> bool:
+        """Whether the table still lacks this batch's changes."""
         return table.notes.get(f"batch:{self.query_id}", -1) < self.number
 
 
@@ -107,4 +108,5 @@ def multiplex(feeds: FeedRows) -> DataFrame:
 
 
 def demultiplex(rows: DataFrame) -> FeedRows:
+    """Each feed's rows among multiplexed ones."""
     return {feed: rows.where(f"feed = '{feed.name}'") for feed in REVISION_INPUTS}

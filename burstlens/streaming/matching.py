@@ -47,6 +47,7 @@ class FeedMatcher:
     disorder: timedelta = batches.DISORDER
 
     def start(self, feeds: FeedRows, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of flat events per feed, resuming where the last run stopped."""
         stream = batches.multiplex(feeds).where("rev_id IS NOT NULL")
         return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 

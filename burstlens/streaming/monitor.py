@@ -57,6 +57,7 @@ class Monitor:
         return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 
     def table(self, view: View) -> TimeTable:
+        """A view's table as of the last batch applied."""
         return self._table(view.name, view.columns)
 
     def _table(self, name: str, columns: Columns) -> TimeTable:
@@ -171,6 +172,8 @@ class Arrivals(View):
 
 
 def hot_pages(rule: BurstRule = BurstRule()) -> Summary:
+    """The page-hours that meet the rule; revisions by unknown editors count."""
+
     def summarize(revisions: DataFrame) -> DataFrame:
         return activity.page_traffic(revisions).where(rule.holds())
 
@@ -178,15 +181,18 @@ def hot_pages(rule: BurstRule = BurstRule()) -> Summary:
 
 
 def alerts(rule: BurstRule = BurstRule(), silence: timedelta = LOOKBACK) -> Alerts:
+    """One alert per page and ``silence``, which moves if late events heat an earlier hour."""
     return Alerts("alerts", TRAFFIC, hot_pages(rule), silence)
 
 
 def arrivals() -> Arrivals:
+    """What became of the events about each hour."""
     counts = dict.fromkeys(("counted", "counted_late", "repeats", "discarded"), "bigint")
     return Arrivals("arrivals", {**_HOUR, **counts})
 
 
 def site_stats() -> Summary:
+    """Each hour's pages edited, revisions made and their entropy over the pages."""
     columns = {**_HOUR, "num_pages": "bigint", "page_ent": "double", "rev_vol": "bigint"}
     return Summary("site_stats", columns, activity.site_stats)
 
@@ -208,6 +214,8 @@ def page_stats() -> Summary:
 
 
 def peaks(minutes: int = 10) -> Summary:
+    """Each page-hour's busiest run of ``minutes``, and the minute in which it first ends."""
+
     def summarize(revisions: DataFrame) -> DataFrame:
         found = activity.peaks(activity.slot_counts(revisions), minutes)
         return found.withColumnRenamed("peak_slot", "peak_minute")

@@ -45,10 +45,12 @@ class LookbackScorer:
     settings: Settings = Settings()
 
     def start(self, feeds: FeedRows, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of flat events per feed, resuming where the last run stopped."""
         stream = batches.multiplex(feeds).where("meta_dt IS NOT NULL")
         return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 
     def predictions(self) -> VersionedTable:
+        """The table that each batch replaces as a whole."""
         return VersionedTable(self.spark, f"{self.folder}/predictions", PREDICTIONS, F.lit("all"))
 
     def _apply(self, batch: Batch) -> None:

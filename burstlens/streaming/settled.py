@@ -55,6 +55,7 @@ class SettledHotPages:
         return batches.launch(writer, f"{self.folder}/progress", every)
 
     def read(self) -> DataFrame:
+        """The hot page-hours settled so far."""
         if not Files(self.spark).exists(f"{self.folder}/hot"):
             return small_frame(self.spark, TRAFFIC)
         return self.spark.read.schema(ddl(TRAFFIC)).parquet(f"{self.folder}/hot")
