@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,15 @@ from burstlens.operators.activity import PAGE_MEASURES
 from burstlens.plans import inputs
 from burstlens.plans.inputs import MONTH
 
+type Operator = Callable[..., DataFrame]
+type Subjects = Sequence[str] | series.Pairs
+
 WINDOW = FeatureSettings().window_hours
 MAIN_MEASURES = ("rev_cnt", "user_cnt", "user_ent", "revert_cnt")
 COUNT_MEASURES = ("rev_cnt", "user_cnt", "revert_cnt")
 MEASURE_PAIRS = {"rev_user": ("rev_cnt", "user_cnt"), "rev_revert": ("rev_cnt", "revert_cnt")}
 
-_GRID = series.Grid(("page_title",), MONTH.hours, dense=True)
+_GRID = series.Grid(("page_title",), MONTH.hours)
 _HOUR = f"timestamp_micros({to_micros(MONTH.first_hour)} + step * 3600000000) AS event_timestamp"
 
 
@@ -30,50 +34,54 @@ def dense_page_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_sums_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour rolling sums and means of all eleven measures."""
     columns = [f"{name}_{figure}" for name in PAGE_MEASURES for figure in ("sum", "mean")]
-    rolled = _statistics(spark, data_dir, series.with_rolling_sums, PAGE_MEASURES)
+    rolled = _rolling(spark, data_dir, series.with_rolling_sums, PAGE_MEASURES)
     return rolled.selectExpr("event_timestamp", "page_title", *columns)
 
 
 def rolling_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-hour rolling variance, skewness and kurtosis of revisions, editors and reverts."""
-    return _statistics(spark, data_dir, series.with_rolling_moments, COUNT_MEASURES)
+    return _rolling(spark, data_dir, series.with_rolling_moments, COUNT_MEASURES)
 
 
 def rolling_corr_cov(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revisions move with editors and with reverts over a rolling six hours."""
-    return _statistics(spark, data_dir, series.with_rolling_covariances, MEASURE_PAIRS)
+    return _rolling(spark, data_dir, series.with_rolling_covariances, MEASURE_PAIRS)
 
 
 def ewm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted means, variances and deviations with a span of six hours."""
-    return _statistics(spark, data_dir, series.with_ewm_stats, MAIN_MEASURES)
+    return _fading(spark, data_dir, series.with_ewm_stats, MAIN_MEASURES)
 
 
 def ewm_corr_cov(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revisions move with editors and with reverts, weighted exponentially."""
-    return _statistics(spark, data_dir, series.with_ewm_covariances, MEASURE_PAIRS)
+    return _fading(spark, data_dir, series.with_ewm_covariances, MEASURE_PAIRS)
 
 
 def lags_and_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of one to six hours ago, and the mean change per hour since each."""
-    return _statistics(spark, data_dir, series.with_lags, MAIN_MEASURES)
+    return _rolling(spark, data_dir, series.with_lags, MAIN_MEASURES)
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def _panel(spark: SparkSession, data_dir: str, padding: int | None = None) -> DataFrame:
     titles = inputs.sheet(spark, data_dir).select("page_title").distinct()
     stats = activity.page_stats(inputs.month_revisions(spark, data_dir))
     step = bin_number("event_timestamp", HOUR, MONTH.first_hour)
     labelled = stats.join(titles, "page_title", "left_semi").withColumn("step", step)
-    return series.fill_gaps(labelled, _GRID, PAGE_MEASURES)
-
-
-def _statistics(
-    spark: SparkSession,
-    data_dir: str,
-    add: Callable[..., DataFrame],
-    subjects: Sequence[str] | series.Pairs,
-) -> DataFrame:
-    """The panel's keys and just the columns that a window operator adds to it."""
-    panel = _panel(spark, data_dir)
-    extended = add(panel, _GRID, subjects, WINDOW)
-    return extended.selectExpr(_HOUR, "page_title", *extended.columns[len(panel.columns) :])
+    return series.fill_gaps(labelled, _GRID, PAGE_MEASURES, padding)
+
+
+def _rolling(spark: SparkSession, data_dir: str, add: Operator, subjects: Subjects) -> DataFrame:
+    grid = replace(_GRID, padding=WINDOW + 1)
+    padded = _panel(spark, data_dir, grid.padding)
+    return _added(padded, series.repeat_through_gaps(add(padded, grid, subjects, WINDOW), grid))
+
+
+def _fading(spark: SparkSession, data_dir: str, add: Operator, subjects: Subjects) -> DataFrame:
+    from_first_hour = _panel(spark, data_dir, padding=1)
+    return _added(from_first_hour, add(from_first_hour, _GRID, subjects, WINDOW, through_gaps=True))
+
+
+def _added(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The page-hour and just the columns that an operator has added."""
+    return after.selectExpr(_HOUR, "page_title", *after.columns[len(before.columns) :])

@@ -51,7 +51,9 @@ def test_plans_stay_distributed_and_in_the_jvm(
     assert plan.count("BroadcastExchange") <= most_broadcasts
 
 
-@pytest.mark.parametrize("name", ["rolling_moments", "training_rows", "standard_scale_features"])
+@pytest.mark.parametrize(
+    "name", ["rolling_moments", "ewm_stats", "training_rows", "standard_scale_features"]
+)
 def test_wide_formulas_stay_short_enough_for_the_jvm_to_compile(
     spark, sample_dir, set_conf, capsys, name
 ):

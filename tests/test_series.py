@@ -1,5 +1,7 @@
 """The window statistics against pandas, from sparse rows and from zero-filled panels alike."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -28,15 +30,27 @@ def panel():
     return pd.concat(frames, names=["page", "step"])
 
 
-@pytest.fixture(params=[False, True], ids=["sparse", "dense"])
+@pytest.fixture(params=["sparse", "filled", "padded"])
 def compute(request, spark, panel):
-    grid = series.Grid(("page",), LENGTH, dense=request.param)
-    rows = frame(spark, COLUMNS, panel[panel.x > 0].reset_index().values.tolist())
-    if grid.dense:
-        rows = series.fill_gaps(rows, grid, ["x", "y"])
-
-    def run(operator, *arguments):
-        return operator(rows, grid, *arguments).toArrow().to_pandas().set_index(["page", "step"])
+    """Apply an operator to the active steps, to all steps, or to padded rows that then repeat."""
+    grid = series.Grid(("page",), LENGTH)
+    active = frame(spark, COLUMNS, panel[panel.x > 0].reset_index().values.tolist())
+
+    def apply(operator, subjects, window):
+        if request.param == "sparse":
+            return operator(active, grid, subjects, window)
+        if request.param == "filled":
+            return operator(series.fill_gaps(active, grid, ["x", "y"]), grid, subjects, window)
+        padded = series.fill_gaps(active, grid, ["x", "y"], window + 1)
+        if operator in (series.with_ewm_stats, series.with_ewm_covariances):
+            return operator(padded, grid, subjects, window, through_gaps=True)
+        rolled = operator(padded, replace(grid, padding=window + 1), subjects, window)
+        return series.repeat_through_gaps(rolled, grid)
+
+    def run(*arguments):
+        found = apply(*arguments).toArrow().to_pandas().set_index(["page", "step"]).sort_index()
+        assert request.param == "sparse" or found.index.equals(panel.index)
+        return found
 
     return run
 
