@@ -87,6 +87,7 @@ def _fit_network(
     split: Split, features: Sequence[str], network: NeuralNet, folder: str
 ) -> TrainingRun:
     log, losses = _open_log(split, network, folder), []
+    log.parameters({"chosen": {"learning_rate": network.rate_for(split.sizes["train"])}})
 
     def record(loss: EpochLoss) -> None:
         losses.append(loss)

@@ -7,6 +7,7 @@ batches, and the results are averaged. An epoch is thus one Spark job, however m
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.models.scaling import Scaling, check_scaling, compress, fit_scaling, with_inputs
-from burstlens.models.shards import Measure, list_matrix, sharded
+from burstlens.models.shards import Measure, list_matrix, shard_count, sharded
 from burstlens.models.splits import Split
 
 ACTIVATIONS = ("relu",)
@@ -108,7 +109,11 @@ class NetworkModel:
 
 @dataclass(frozen=True)
 class NeuralNet:
-    """How to build and train the network. Few training rows need a higher ``learning_rate``."""
+    """How to build and train the network.
+
+    A step of Adam moves a weight by about the learning rate at most, so with few rows a low rate
+    learns nothing. It is raised until all steps together can cover ``min_travel``; 0 keeps it.
+    """
 
     name: ClassVar[str] = NetworkModel.family
     hidden_layers: int = 2
@@ -118,6 +123,7 @@ class NeuralNet:
     event_weight: float = 3.0
     epochs: int = 10
     learning_rate: float = 0.0001
+    min_travel: float = 0.6
     batch_size: int = 64
     scaling: str = "standard"
     val_share: float = 0.2
@@ -134,6 +140,11 @@ class NeuralNet:
         if not 0 <= self.dropout < 1:
             raise ValueError("dropout must be at least 0 and below 1")
 
+    def rate_for(self, train_rows: int) -> float:
+        """The learning rate that is used on this many training rows."""
+        batches = math.ceil(train_rows / shard_count(train_rows) / self.batch_size)
+        return max(self.learning_rate, self.min_travel / (self.epochs * batches))
+
     def fit(
         self, split: Split, features: Sequence[str], on_epoch: Callable[[EpochLoss], None]
     ) -> NetworkModel:
@@ -144,22 +155,24 @@ class NeuralNet:
         layers = Layers([len(features), *[self.hidden_size] * self.hidden_layers, 1])
         parameters = layers.initial(np.random.default_rng(self.seed))
         state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
-        steps, columns = 0.0, [*features, "target"]
+        steps, rate, columns = 0.0, self.rate_for(train_size), [*features, "target"]
         with (
             sharded(scaling.apply(train), train_size, columns) as train_shards,
             sharded(scaling.apply(val), val_size, columns) as val_shards,
         ):
             for epoch in range(self.epochs):
-                totals = train_shards.total(self._epoch(layers, state, steps, epoch))
+                totals = train_shards.total(self._epoch(layers, state, steps, rate, epoch))
                 train_loss, steps, *mixed = totals / train_size
                 state = np.reshape(mixed, state.shape)
                 (val_loss,) = val_shards.total(self._validation(layers, state[0])) / val_size
                 on_epoch(EpochLoss(epoch, float(train_loss), float(val_loss)))
         return NetworkModel(features, scaling, layers.widths, state[0].tolist())
 
-    def _epoch(self, layers: Layers, state: np.ndarray, steps: float, epoch: int) -> Measure:
+    def _epoch(
+        self, layers: Layers, state: np.ndarray, steps: float, rate: float, epoch: int
+    ) -> Measure:
         """One shard's pass: its summed loss, then its step count and state times its rows."""
-        seed, batch_size, rate = self.seed, self.batch_size, self.learning_rate
+        seed, batch_size = self.seed, self.batch_size
         event_weight, dropout = self.event_weight, self.dropout
 
         def measure(matrix: np.ndarray, shard: int) -> np.ndarray:

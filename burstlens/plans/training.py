@@ -29,9 +29,7 @@ from burstlens.sources.tables import read_feeds, read_table
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
-FOREST, BOOSTED, LINEAR = RandomForest(), BoostedTrees(), LinearSvc()
-# A month's labels make few batches per epoch, which a higher learning rate makes up for.
-NETWORK = NeuralNet(learning_rate=0.005)
+FOREST, BOOSTED, LINEAR, NETWORK = RandomForest(), BoostedTrees(), LinearSvc(), NeuralNet()
 REFRESHED_FOREST = {"max_depth": 5, "num_trees": 100}
 
 _LABEL = "label_id bigint, event_timestamp timestamp, page_title string, target int"
