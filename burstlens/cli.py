@@ -20,7 +20,7 @@ from burstlens.models.store import Registry
 from burstlens.models.trees import RandomForest
 from burstlens.operators.revisions import REVISION_COLUMNS, article_events
 from burstlens.plans.catalog import all_queries
-from burstlens.session import build_session, materialize, small_frame
+from burstlens.session import build_session, materialize, small_frame, temporary_work
 from burstlens.settings import Settings, duration
 from burstlens.sources.dump import read_dump
 from burstlens.sources.feature_table import FeatureTable
@@ -218,7 +218,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = Settings.load(args.settings) if args.settings else Settings()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("burstlens").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(), settings, args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_work(spark):
+        args.command(spark, settings, args)
 
 
 def _revisions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

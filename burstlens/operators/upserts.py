@@ -71,7 +71,8 @@ def replace_groups(
     """Replace the ``touched`` groups of a summary table by their rows in ``current``.
 
     ``touched`` holds just the columns that identify a group, and ``partitions`` is where those
-    groups are stored. A touched group that has no current row disappears.
+    groups are stored. A touched group that has no current row disappears. If those partitions are
+    still empty there is nothing to match, and all of ``current`` is written.
     """
     if table.partitions & set(partitions):
         groups = touched.distinct()

@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from burstlens.sources.files import Files
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +26,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_temporary: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs in any other session."""
@@ -46,7 +52,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's own work folders when it ends; its DataFrames must not outlive it."""
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        outer = _temporary.set(folder)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -83,7 +100,10 @@ def concurrently[Item, Result](
 ) -> list[Result]:
     """Submit independent Spark work from up to ``limit`` threads; results keep the items' order."""
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

@@ -62,6 +62,17 @@ class Files:
                     skip = 0
             target.write(tail.encode())
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new, uniquely named folder in ``parent``, and remove just that one afterwards."""
+        made = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, location = self._locate(made)
+        system.mkdirs(location)
+        try:
+            yield made
+        finally:
+            system.delete(location, True)
+
     @contextmanager
     def _create(self, path: str, replace: bool) -> Iterator[Any]:
         system, location = self._locate(path)

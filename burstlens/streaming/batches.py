@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from burstlens.functions.time import from_micros, to_micros
 from burstlens.operators.events import REVISION_INPUTS
 from burstlens.operators.keyed import union_all
+from burstlens.session import temporary_work
 from burstlens.sources.feeds import FeedRows
 from burstlens.sources.versioned import NULL_PARTITION, TimeTable, VersionedTable
 
@@ -47,7 +48,8 @@ def start(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, query_id, number))
+        with temporary_work(rows.sparkSession):
+            handle(Batch(rows, query_id, number))
 
     return launch(stream.writeStream.foreachBatch(on_batch), progress, every)
 

@@ -11,7 +11,8 @@ from burstlens.operators import keyed
 from burstlens.operators.ordering import number_rows
 from burstlens.plans import inputs
 from burstlens.plans.catalog import all_queries
-from burstlens.session import materialize, shared_folder
+from burstlens.session import concurrently, materialize, shared_folder, temporary_work
+from burstlens.sources.files import Files
 
 QUERIES = {**all_queries(), "training_rows": inputs.training_rows}
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -114,6 +115,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_work_removes_its_own_folders_and_no_others(spark):
+    exists, lasting = Files(spark).exists, materialize(spark.range(3)).inputFiles()
+    with temporary_work(spark):
+        (passing,) = concurrently(spark, lambda n: materialize(spark.range(n)).inputFiles(), [3])
+        assert all(map(exists, passing))
+    assert all(map(exists, lasting)) and not any(map(exists, passing))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
