@@ -25,9 +25,10 @@ def _order_free_sum(value: str) -> str:
     """A floating-point sum whose digits do not depend on how the rows are partitioned.
 
     Each term is cut into a coarse and a fine part on fixed binary grids, and sums on one grid are
-    exact. Equal groups thus get equal features, which keeps fitted trees the same between runs.
+    exact for millions of terms. Equal groups thus get equal features, which keeps fitted trees the
+    same between runs.
     """
-    coarse_grid, fine_grid = double(2**12), double(2**48)
+    coarse_grid, fine_grid = double(2**12), double(2**44)
     coarse = f"rint(({value}) * {coarse_grid}) / {coarse_grid}"
     fine = f"rint((({value}) - {coarse}) * {fine_grid}) / {fine_grid}"
     return f"(sum({coarse}) + sum({fine}))"

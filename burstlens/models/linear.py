@@ -15,8 +15,6 @@ from itertools import product
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +25,13 @@ from burstlens.models.search import FoldCounts, Search, Setting
 from burstlens.models.shards import Shards, sharded
 from burstlens.models.splits import Folds
 from burstlens.operators.ordering import Numbered
-from burstlens.session import concurrently
 
-LOSSES = ("squared_hinge", "hinge")
+# A loss is quadratic in the slack up to its bend and straight beyond. The hinge has no curved part,
+# so it is approached by narrowing the bend step by step (Chapelle, 2007).
+_FIRST_BEND = {"squared_hinge": np.inf, "hinge": 2.0}
+_LAST_BEND = 0.005
+
+LOSSES = tuple(_FIRST_BEND)
 
 # What a row can be to a fit.
 _UNUSED, _TRAINS, _SCORED = range(3)
@@ -96,7 +98,7 @@ class LinearSvc:
             for fit in range(folds.count)
         ]
         with _prepared(folds.rows, folds.size, features, self.scaling, roles) as fits:
-            counts = fits.confusion(fits.solve(self.settings, self.search.parallel_fits))
+            counts = fits.confusion(fits.solve(self.settings))
         return [
             (config_id, fold, *map(int, counts[fold, config_id]))
             for fold, config_id in np.ndindex(counts.shape[:2])
@@ -104,13 +106,13 @@ class LinearSvc:
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> LinearModel:
         with _prepared(train.rows, train.count, features, self.scaling) as fits:
-            return fits.model(fits.solve([setting], parallel_fits=1)[0, 0])
+            return fits.model(fits.solve([setting])[0, 0])
 
 
 def minimize_squared_hinge(train: Numbered, features: Sequence[str], c: float) -> LinearModel:
     """The model with the least :meth:`LinearModel.objective` on standardized features."""
     with _prepared(train.rows, train.count, features, "standard") as fits:
-        return fits.model(fits.newton([(0, c)])[0])
+        return fits.model(fits.newton([(0, {"c": c, "loss": "squared_hinge"})])[0])
 
 
 @contextmanager
@@ -144,6 +146,20 @@ def _design(
     return inputs, chosen[:, width]
 
 
+def _moments(signed: np.ndarray, weights: np.ndarray, bend: float) -> np.ndarray:
+    """Sums over the rows inside the margin, from which the loss and its derivatives follow.
+
+    They are the Gram matrix of (signed inputs, slack) where the loss is curved, and as a last row
+    the totals of (signed inputs, loss) where it is straight.
+    """
+    slack = 1 - signed @ weights
+    is_straight = slack >= bend
+    is_curved = (slack > 0) & ~is_straight
+    curved = np.column_stack([signed[is_curved], slack[is_curved]])
+    straight = np.append(signed[is_straight].sum(axis=0), (slack[is_straight] - bend / 2).sum())
+    return np.vstack([curved.T @ curved, straight])
+
+
 @dataclass(frozen=True)
 class _Fits:
     """Several fits over the same shards. A weight vector ends with the intercept."""
@@ -158,43 +174,28 @@ class _Fits:
         *weights, intercept = solution.tolist()
         return LinearModel(self.features, self.scalings[0], weights, intercept)
 
-    def solve(self, settings: Sequence[Setting], parallel_fits: int) -> np.ndarray:
+    def solve(self, settings: Sequence[Setting]) -> np.ndarray:
         """The weights of every fit and setting."""
-        spark = self.shards.rows.sparkSession
         weights = np.zeros((len(self.sizes), len(settings), len(self.features) + 1))
-        by_loss = {loss: [] for loss in LOSSES}
-        for fit, (n, setting) in product(sorted(self.sizes), enumerate(settings)):
-            if 0 < self.events[fit] < self.sizes[fit]:
-                by_loss[setting["loss"]].append((fit, n))
-            else:
-                weights[fit, n, -1] = 1 if self.events[fit] else -1
-        for loss, cells in by_loss.items():
-            problems = [(fit, settings[n]["c"]) for fit, n in cells]
-            if loss == "hinge":
-                solutions = concurrently(spark, self.hinge, problems, parallel_fits)
-            else:
-                solutions = self.newton(problems)
-            for cell, solution in zip(cells, solutions, strict=True):
-                weights[cell] = solution
+        for fit, events in self.events.items():
+            weights[fit, :, -1] = 1 if events else -1
+        mixed = [fit for fit, size in sorted(self.sizes.items()) if 0 < self.events[fit] < size]
+        solutions = self.newton(list(product(mixed, settings)))
+        weights[mixed] = np.reshape(solutions, weights[mixed].shape)
         return weights
 
-    def hinge(self, problem: tuple[int, float]) -> np.ndarray:
-        fit, c = problem
-        rows = self.scalings[fit].apply(self.shards.rows.where(f"role{fit} = {_TRAINS}"))
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        penalty = 1 / (c * self.sizes[fit])
-        learner = LinearSVC(labelCol="target", regParam=penalty, standardization=False)
-        fitted = learner.fit(assembler.transform(rows))
-        return np.append(fitted.coefficients.toArray(), fitted.intercept)
-
-    def newton(self, problems: Sequence[tuple[int, float]]) -> list[np.ndarray]:
-        """Minimize the squared hinge objective of each (fit, c), advancing all in every pass."""
-        descents = [_Descent(fit, c, np.zeros((1, len(self.features) + 1))) for fit, c in problems]
+    def newton(self, problems: Sequence[tuple[int, Setting]]) -> list[np.ndarray]:
+        """Minimize the objective of each fit and setting, advancing all of them in every pass."""
+        origin = np.zeros((1, len(self.features) + 1))
+        descents = [
+            _Descent(fit, setting["c"], _FIRST_BEND[setting["loss"]], origin)
+            for fit, setting in problems
+        ]
         for _ in range(_MAX_PASSES):
             moving = [descent for descent in descents if not descent.converged]
             if not moving:
                 return [descent.weights for descent in descents]
-            trials = [(descent.fit, point) for descent in moving for point in descent.trials]
+            trials = [(each.fit, each.bend, point) for each in moving for point in each.trials]
             moments = iter(self._violator_moments(trials))
             for descent in moving:
                 descent.advance([next(moments) for _ in descent.trials])
@@ -215,26 +216,22 @@ class _Fits:
 
         return self.shards.total(measure).reshape(*weights.shape[:2], len(CELLS))
 
-    def _violator_moments(self, trials: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
-        """Per trial point, the Gram matrix of (signed inputs, slack) over rows inside the margin.
-
-        Its blocks are the curvature, the gradient and the value of the loss at that point.
-        """
+    def _violator_moments(self, trials: Sequence[tuple[int, float, np.ndarray]]) -> np.ndarray:
+        """:func:`_moments` of each (fit, bend, weights), over all of the fit's training rows."""
         scalings, side = self._scaling_arrays(), len(self.features) + 2
+        shape = (len(trials), side + 1, side)
 
         def measure(matrix: np.ndarray, _shard: int) -> np.ndarray:
-            moments = np.zeros((len(trials), side, side))
-            for fit in {fit for fit, _ in trials}:
+            moments = np.zeros(shape)
+            for fit in {fit for fit, *_ in trials}:
                 inputs, targets = _design(matrix, fit, _TRAINS, scalings[fit])
                 signed = inputs * (2 * targets - 1)[:, None]
-                for n, (owner, point) in enumerate(trials):
+                for n, (owner, bend, point) in enumerate(trials):
                     if owner == fit:
-                        slack = 1 - signed @ point
-                        violators = np.column_stack([signed[slack > 0], slack[slack > 0]])
-                        moments[n] = violators.T @ violators
+                        moments[n] = _moments(signed, point, bend)
             return moments
 
-        return self.shards.total(measure).reshape(len(trials), side, side)
+        return self.shards.total(measure).reshape(shape)
 
     def _scaling_arrays(self) -> dict[int, np.ndarray]:
         return {
@@ -249,22 +246,29 @@ class _Descent:
 
     fit: int
     c: float
+    bend: float
     trials: np.ndarray
     weights: np.ndarray | None = None
     objective: float = np.inf
     converged: bool = False
 
     def advance(self, moments: Sequence[np.ndarray]) -> None:
-        objectives = [w @ w / 2 + self.c * gram[-1, -1] for w, gram in zip(self.trials, moments)]
+        """Move to the best trial if it is an improvement, and choose the next trials."""
+        steepness = 1 if np.isinf(self.bend) else 1 / (2 * self.bend)
+        losses = np.array([steepness * sums[-2, -1] + sums[-1, -1] for sums in moments])
+        objectives = (self.trials**2).sum(axis=1) / 2 + self.c * losses
         best = int(np.argmin(objectives))
         if objectives[best] < self.objective:
-            self.weights, self.objective, gram = self.trials[best], objectives[best], moments[best]
-            gradient = self.weights - 2 * self.c * gram[:-1, -1]
-            curvature = np.eye(len(gradient)) + 2 * self.c * gram[:-1, :-1]
-            step = -np.linalg.solve(curvature, gradient)
+            self.weights, self.objective = self.trials[best], objectives[best]
+            gram, pull = 2 * steepness * moments[best][:-2], moments[best][-1, :-1]
+            gradient = self.weights - self.c * (gram[:, -1] + pull)
+            step = -np.linalg.solve(np.eye(len(gradient)) + self.c * gram[:, :-1], gradient)
             # The objective curves by at least 1 everywhere, so the gradient bounds what is left.
             self.converged = gradient @ gradient / 2 <= _RELATIVE_GAP * self.objective
         else:
             step = (self.trials[-1] - self.weights) / 4
             self.converged = np.abs(step).max() <= _RELATIVE_GAP * np.abs(self.weights).max()
         self.trials = self.weights + np.outer(_STEP_SIZES, step)
+        if self.converged and _LAST_BEND < self.bend < np.inf:
+            self.bend, self.trials = self.bend / 5, self.weights[None]
+            self.objective, self.converged = np.inf, False

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from burstlens.jobs import training
 from burstlens.jobs.rebuild import rebuild
 from burstlens.models import forest, splits
-from burstlens.models.linear import LinearSvc, minimize_squared_hinge
+from burstlens.models.linear import LOSSES, LinearSvc, minimize_squared_hinge
 from burstlens.models.network import NeuralNet
 from burstlens.models.search import Family, value_range
 from burstlens.models.store import Registry
@@ -124,6 +124,12 @@ def time_series_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search_table(spark, data_dir, family)
 
 
+@_returns("config_id int, c double, loss string", _SEARCH_FIGURES)
+def linear_svc_loss_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the hinge loss, which wrong labels sway less, beats the squared hinge."""
+    return _search_table(spark, data_dir, replace(LINEAR, losses=LOSSES))
+
+
 @_returns("term string, coefficient double, objective double, train_rows bigint")
 def linear_svc_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the converged linear classifier, which show what marks an event."""

@@ -102,14 +102,18 @@ def test_a_fold_trained_on_one_class_predicts_that_class(numbered, family):
     assert first_fold == {(0, 0, 2, 0)}
 
 
-@pytest.mark.parametrize("c", [0.01, 100.0])
-def test_the_linear_fit_is_the_minimum_of_its_objective(numbered, c):
-    model = minimize_squared_hinge(numbered, FEATURES, c)
+def signed_inputs(numbered):
+    """Standardized features and a 1, negated for rows that are no event."""
     table = np.array(tuples(numbered.rows, "target", *FEATURES), float)
     signs, values = 2 * table[:, 0] - 1, table[:, 1:]
     scaled = (values - values.mean(0)) / np.where(values.std(0) > 0, values.std(0), 1)
-    signed = np.column_stack([scaled, np.ones(len(signs))]) * signs[:, None]
-    weights = np.array([*model.weights, model.intercept])
+    return np.column_stack([scaled, np.ones(len(signs))]) * signs[:, None]
+
+
+@pytest.mark.parametrize("c", [0.01, 100.0])
+def test_the_linear_fit_is_the_minimum_of_its_objective(numbered, c):
+    model = minimize_squared_hinge(numbered, FEATURES, c)
+    signed, weights = signed_inputs(numbered), np.array([*model.weights, model.intercept])
     slack = np.maximum(0, 1 - signed @ weights)
     objective = weights @ weights / 2 + c * slack @ slack
     gradient = weights - 2 * c * slack @ signed
@@ -117,11 +121,14 @@ def test_the_linear_fit_is_the_minimum_of_its_objective(numbered, c):
     assert gradient @ gradient / 2 <= 1e-8 * objective
 
 
-def test_both_losses_can_be_searched(numbered):
-    family = LinearSvc((1.0,), ("squared_hinge", "hinge"))
-    counts = family.cross_validate(SEARCH.make_folds(numbered), FEATURES)
-    assert [count[:2] for count in sorted(counts)] == [(0, 0), (0, 1), (1, 0), (1, 1)]
-    assert all(tp + tn >= 0.85 * 150 for *_, tp, _fp, _fn, tn in counts)
+def test_the_hinge_fit_nearly_closes_its_duality_gap(numbered):
+    model = LinearSvc().fit(numbered, FEATURES, {"c": 1.0, "loss": "hinge"})
+    signed, weights = signed_inputs(numbered), np.array([*model.weights, model.intercept])
+    slack = 1 - signed @ weights
+    # Any multipliers from 0 to c give a lower bound on the least objective.
+    multipliers = np.clip(slack / 0.0032, 0, 1)
+    bound = multipliers.sum() - ((multipliers @ signed) ** 2).sum() / 2
+    assert weights @ weights / 2 + slack.clip(0).sum() == pytest.approx(bound, rel=1e-3)
 
 
 def test_weighting_events_adds_alarms_but_keeps_the_ranking(numbered):

@@ -163,6 +163,13 @@ def test_the_search_table_marks_its_best_f1(result):
     assert scores.cv_mean.max() >= 0.78
 
 
+def test_both_losses_are_searched_and_do_about_as_well(result):
+    scores = result("linear_svc_loss_search").query("metric == 'f1'")
+    table = scores.pivot(index="c", columns="loss", values="cv_mean")
+    assert table.shape == (6, 2) and table.min(axis=None) >= 0.8
+    assert 0 < (table.hinge - table.squared_hinge).abs().max() < 0.05
+
+
 def test_coefficients_minimize_the_objective_on_the_standardized_rows(result, exact):
     terms = result("linear_svc_coefficients").set_index("term")
     train = exact(features_sql.STANDARD_SCALE_FEATURES).query("split == 'train'")
