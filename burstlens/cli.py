@@ -25,6 +25,7 @@ from burstlens.settings import Settings, duration
 from burstlens.sources.dump import read_dump
 from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.feeds import REVISION_CREATE, kept_events, stream_payload_lines
+from burstlens.sources.files import Files
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.schemas import LABELS
 from burstlens.sources.sheets import read_sheet
@@ -224,14 +225,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _revisions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The article revisions of history tables, of a loaded dump store, or of dump files.
+    """The article revisions of history tables, of a store's newest dump, or of dump files.
 
     Jobs read their revisions several times, so text is parsed once, into Parquet.
     """
     if all(map(_is_parquet, paths)):
         return article_events(read_as(spark, "edit_history", *paths))
-    if len(paths) == 1 and (dates := (store := DumpStore(spark, paths[0])).dump_dates):
-        return store.revisions(dates[-1:])
+    if len(paths) == 1 and Files(spark).is_folder(paths[0]):
+        store = DumpStore(spark, paths[0])
+        if store.dump_dates:
+            return store.revisions(store.dump_dates[-1:])
     return materialize(article_events(read_dump(spark, paths)).selectExpr(*REVISION_COLUMNS))
 
 

@@ -44,7 +44,9 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 def current_edition(spark: SparkSession, path: str) -> str:
     """Where the latest output of :func:`write_csv` in ``path`` is; any other path as it is."""
     files, pointer = Files(spark), f"{path}/{_CURRENT}"
-    return f"{path}/{files.read_json(pointer)}" if files.exists(pointer) else path
+    if files.is_folder(path) and files.exists(pointer):
+        return f"{path}/{files.read_json(pointer)}"
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, types: Columns, required: Iterable[str]) -> DataFrame:

@@ -23,6 +23,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        """Ask this before looking inside a path: HDFS raises an error for a child of a file."""
+        system, location = self._locate(path)
+        return system.exists(location) and system.getFileStatus(location).isDirectory()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         system, location = self._locate(folder)
