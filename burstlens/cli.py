@@ -42,6 +42,7 @@ _NEEDED = {"required": True, "metavar": "PATH"}
 _OPTIONS = {
     "family": {"choices": [family.name for family in Settings().families]},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "--files": {**_NEEDED, "nargs": "+", "help": "dump files, plain or compressed"},
     "--dump": {**_NEEDED, "nargs": "+", "help": "dump files, *.parquet tables or a loaded store"},
     "--dump-date": {"required": True, "help": "the dump's name, such as 2025-09"},
     "--previous": {"metavar": "PATH", "help": "the sheet whose verdicts are carried over"},
@@ -71,12 +72,12 @@ _OPTIONS = {
 
 def load_dump(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
     """Load dump files into a typed table, setting damaged lines aside."""
-    print(DumpStore(spark, args.out).load(read_dump(spark, args.dump), args.dump_date))
+    print(DumpStore(spark, args.out).load(read_dump(spark, args.files), args.dump_date))
 
 
 def merge_dump(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
     """Upsert dump files into a table with the newest statement of each revision."""
-    RevisionTable(spark, args.out).merge(read_dump(spark, args.dump), args.dump_date)
+    RevisionTable(spark, args.out).merge(read_dump(spark, args.files), args.dump_date)
 
 
 def extend_counts(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
@@ -184,8 +185,8 @@ def query(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Command, str] = {
-    load_dump: "--dump --dump-date --out",
-    merge_dump: "--dump --dump-date --out",
+    load_dump: "--files --dump-date --out",
+    merge_dump: "--files --dump-date --out",
     extend_counts: "--dump --dump-date --out",
     merge_labels: "--labels --version --out",
     worklist: "--dump --width --previous --out --counts",

@@ -67,12 +67,15 @@ class FeatureSettings:
     ``window_hours`` is both the rolling length and the exponential span. Peak intensity is the
     busiest run of ``peak_slots`` slots of ``slot_minutes`` each. ``title_year`` is the year looked
     for in titles; by default it is the year of the hour described, so reruns never change history.
+    With ``first_after_warm_up`` a live run describes a page that is hot too early to have a full
+    window at its next hot hour, instead of leaving it out.
     """
 
     window_hours: int = 6
     slot_minutes: int = 1
     peak_slots: int = 10
     title_year: int | None = None
+    first_after_warm_up: bool = False
 
     def __post_init__(self) -> None:
         if self.window_hours < 4:

@@ -79,13 +79,12 @@ def hot_page_features(
     runs: Runs,
     rule: BurstRule = BurstRule(),
     settings: FeatureSettings = FeatureSettings(),
-    first_after_warm_up: bool = False,
 ) -> DataFrame:
     """The features of each page's first hot hour in each run.
 
     A run's series start with the first hour in which any of its hot pages was edited. A page that
-    is hot before a full window has passed since then is left out, unless ``first_after_warm_up``
-    asks for its first hot hour that does have a full window.
+    is hot before a full window has passed since then is left out, unless the settings ask
+    for its first hot hour that does have a full window.
     """
     revisions = materialize(recent_revisions(feeds, runs).where("page_title IS NOT NULL"))
     page = ("as_of", "page_title")
@@ -100,7 +99,7 @@ def hot_page_features(
     )
     timeline = _timeline(pages, runs)
     hot = pages.selectExpr(*page, "explode(hot_hours) AS event_timestamp")
-    if first_after_warm_up:
+    if settings.first_after_warm_up:
         hot = hot.where(timeline.step >= settings.window_hours - 1)
     first = hot.groupBy(*page).agg(F.expr("min(event_timestamp) AS event_timestamp"))
     return describe(revisions, first, timeline, settings)

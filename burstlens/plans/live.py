@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from burstlens.config import FeatureSettings
 from burstlens.jobs import live as live_job
 from burstlens.models import forest, scaling
 from burstlens.operators import live
@@ -38,8 +39,8 @@ def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_features_after_warm_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``live_features``, but a page hot too early is described at a later hot hour, not lost."""
-    feeds = read_feeds(spark, data_dir)
-    return live.hot_page_features(feeds, _RUN, first_after_warm_up=True).drop("as_of")
+    feeds, settings = read_feeds(spark, data_dir), FeatureSettings(first_after_warm_up=True)
+    return live.hot_page_features(feeds, _RUN, settings=settings).drop("as_of")
 
 
 def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from burstlens.streaming.batches import Batch
 MISSING_KEY = "missing_key"
 
 _MESSAGE_ORDER = ("message_id",)
+_FIRST_STATE = {"progress": "progress", "since": None}
 
 
 @dataclass(frozen=True)
@@ -52,24 +53,27 @@ class Listener:
         Given the current time as ``fresh_at``, start over instead: empty the tables, forget all
         progress and land only the events of the lookback before that time and later ones.
         """
-        files, names = Files(self.zone.spark), sorted(feed.name for feed in self.feeds)
+        names = sorted(feed.name for feed in self.feeds)
         folder = f"{self.zone.folder}/listeners/{'-'.join(names)}"
-        state = {"progress": "progress", "since": None}
-        if fresh_at is not None:
-            for table in map(self.zone.table, self.feeds):
-                table.commit(replace=table.partitions)
-            since = (as_utc(fresh_at) - self.lookback).isoformat()
-            state = {"progress": f"progress-{uuid.uuid4().hex}", "since": since}
-            files.write_json(f"{folder}/state.json", state)
-        elif files.exists(f"{folder}/state.json"):
-            state = files.read_json(f"{folder}/state.json")
+        state = self._state(f"{folder}/state.json", fresh_at)
         wanted = F.col("outcome") == KEPT
         if state["since"]:
             wanted &= F.col("meta_dt") >= instant(datetime.fromisoformat(state["since"]))
         if self.merge:
             concurrently(self.zone.spark, self._collapse_repeats, self.feeds)
         land = partial(self._merge if self.merge else self._append, wanted)
-        return batches.start(messages, f"{folder}/{state['progress']}", land, every)
+        stream = messages.where(F.col("feed").isin(names))
+        return batches.start(stream, f"{folder}/{state['progress']}", land, every)
+
+    def _state(self, path: str, fresh_at: datetime | None) -> dict[str, str | None]:
+        """The progress folder and the earliest event time in force, after any fresh start."""
+        files = Files(self.zone.spark)
+        if fresh_at is not None:
+            for table in map(self.zone.table, self.feeds):
+                table.commit(replace=table.partitions)
+            since = (as_utc(fresh_at) - self.lookback).isoformat()
+            files.write_json(path, {"progress": f"progress-{uuid.uuid4().hex}", "since": since})
+        return files.read_json(path) if files.exists(path) else _FIRST_STATE
 
     def _append(self, wanted: Column, batch: Batch) -> None:
         def append_feed(feed: Feed) -> None:

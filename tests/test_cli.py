@@ -55,7 +55,7 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
 
 def test_dump_files_and_their_loaded_store_give_the_same_worklist(spark, odd_dir, folder):
     write_dump(read_table(spark, odd_dir, "dump_lines"), f"{folder}/dump", "bzip2")
-    run(f"load-dump --dump {folder}/dump --dump-date 2025-09 --out {folder}/store")
+    run(f"load-dump --files {folder}/dump --dump-date 2025-09 --out {folder}/store")
     sheets = []
     for source in ("dump", "store"):
         run(f"worklist --dump {folder}/{source} --width 7h --out {folder}/s --counts {folder}/c")
@@ -108,8 +108,8 @@ def test_merged_dumps_counts_and_labels_can_be_exported(spark, tmp_path, set_con
     set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = (dump_line(edit(august(), f"Title {99 - n}", revision_id=1)) for n in range(50))
     (tmp_path / "dump.tsv").write_text("\n".join(lines))
-    for command in ("merge-dump", "extend-counts"):
-        run(f"{command} --dump {tmp_path}/dump.tsv --dump-date 2025-09 --out {tmp_path}")
+    for command in ("merge-dump --files", "extend-counts --dump"):
+        run(f"{command} {tmp_path}/dump.tsv --dump-date 2025-09 --out {tmp_path}")
     assert tuples(exported("revisions"), "page_title") == [("Title 50",)]
     assert exported("counts").count() == 50
 
