@@ -25,7 +25,14 @@ _WRITING = {
     "emptyValue": "",
     "lineSep": "\n",
 }
-_READING = {"multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+_READING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "charToEscapeQuoteEscaping": '"',
+    # People edit sheets in place, which leaves the checksum files beside local ones out of date.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -84,15 +85,29 @@ class Files:
         draft = self._path(location.getParent(), f".draft-{uuid.uuid4().hex}")
         with closing(system.create(draft)) as stream:
             yield stream
-        if not system.exists(location) and system.rename(draft, location):
-            return
-        if not replace:
-            raise FileExistsError(path)
-        rename = self._class("fs.Options$Rename")
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._class("fs.FileContext").getFileContext(system.getUri(), self._conf)
-        context.rename(draft, location, options)
+        (self._move_over if replace else self._move_unless_taken)(system, draft, location)
+
+    def _move_over(self, system: Any, draft: Any, location: Any) -> None:
+        if system.exists(location) or not system.rename(draft, location):
+            rename = self._class("fs.Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._class("fs.FileContext").getFileContext(system.getUri(), self._conf)
+            context.rename(draft, location, options)
+
+    @staticmethod
+    def _move_unless_taken(system: Any, draft: Any, location: Any) -> None:
+        """Give a draft its name if no file has it, so that only one of racing writers succeeds."""
+        try:
+            if system.getUri().getScheme() == "file":
+                # A local rename overwrites silently; a hard link, if the disk has them, does not.
+                with suppress(OSError):
+                    os.link(draft.toUri().getPath(), location.toUri().getPath())
+                    return
+            if system.exists(location) or not system.rename(draft, location):
+                raise FileExistsError(location.toString())
+        finally:
+            system.delete(draft, False)
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         location = self._path(path)

@@ -3,7 +3,7 @@
 Overwriting Parquet partitions in place loses rows if a job stops halfway. Here every change is
 written to new folders and takes effect when a small numbered manifest naming the live folders
 appears. Nothing is deleted, so a reader is never cut off; see :meth:`VersionedTable.superseded`.
-Several writers may share a table where a rename cannot overwrite, as on HDFS.
+Several writers may share a table on HDFS or a mounted disk; object stores allow one at a time.
 """
 
 from __future__ import annotations

@@ -60,6 +60,13 @@ def test_a_sheet_saved_by_a_spreadsheet_is_read_by_its_headings(spark, tmp_path)
     assert tuples(read_sheet(spark, str(path))) == [(3, august(5), "NA", None, "NONE", None, None)]
 
 
+def test_a_sheet_can_be_filled_in_where_it_was_written(spark, tmp_path):
+    write_sheet(frame(spark, "burst_labels", [label(7, august(), verdict="?")]), str(tmp_path))
+    (part,) = tmp_path.glob("*/part-*.csv")
+    part.write_text(part.read_text().replace("?", "NONE"))
+    assert tuples(read_sheet(spark, str(tmp_path)), "label") == [("NONE",)]
+
+
 def test_a_sheet_without_the_class_column_is_rejected(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text(",event_timestamp,page_title,label\n")
     with pytest.raises(ValueError, match="EDIT_WAR"):

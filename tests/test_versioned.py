@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from burstlens.operators.upserts import DISPLACED, keep_first, replace_groups
+from burstlens.session import concurrently
 from burstlens.sources.versioned import ConcurrentChange, TimeTable, VersionedTable
 from tests.rows import frame, live, tuples
 
@@ -68,6 +69,16 @@ def test_a_rewrite_keeps_a_concurrent_append_but_not_a_concurrent_rewrite(open_t
     assert tuples(open_table().read(), "key") == [(2,), (3,)]
 
 
+def test_no_commit_is_lost_when_writers_race(spark, open_table):
+    def write(writer):
+        table = open_table()
+        for step in range(12):
+            table.commit(notes={f"{writer}:{step}": True})
+
+    concurrently(spark, write, range(8))
+    assert len(open_table().notes) == 96
+
+
 def test_keeping_first_rows_rewrites_a_partition_only_to_displace_one(open_table, rows):
     table = open_table()
     keep_first(table, rows(("a", 1, 5), ("a", 1, 6), ("a", 2, None), ("b", 3, 5)), "key", ["rank"])
