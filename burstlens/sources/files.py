@@ -37,10 +37,18 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on any machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def read_json(self, path: str) -> Any:
+        return json.loads(self.read_text(path))
+
+    def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         with closing(system.open(location)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
 
     def write_json(self, path: str, value: Any, replace: bool = True) -> None:
         self.write_text(path, json.dumps(value, indent=1), replace)
