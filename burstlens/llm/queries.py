@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burstlens.llm.jaccard import jaccard_join
+from burstlens.llm.language_model import LanguageModel
 from burstlens.llm.mixing import cyclic_weights, draw_mix
+from burstlens.llm.neighbours import nearest_neighbours
 from burstlens.llm.packing import pack_documents
+from burstlens.llm.pii import PATTERN_KINDS, find_personal_data
+from burstlens.llm.pii_patterns import Span
 from burstlens.llm.quality import judge_quality
 from burstlens.llm.token_counts import count_tokens
 from burstlens.llm.token_files import write_token_files
@@ -38,12 +43,41 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _leading(judged, "doc_id", *counts, "base_failed", "kept")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies and its number of links, at a Jaccard of 0.8."""
+    return jaccard_join(read_table(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings for every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, is_query=F.col("vec_id") % 20 == 0, k=20)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's bytes and tokens, and flag those that exceed the context."""
     counts = count_tokens(read_table(spark, data_dir), tokenizer_path(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of the kinds of fixed form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda each: F.concat_ws(":", *map(each.getField, Span._fields)))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(read_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweigh the sources 1, 2, 3 in turn, and say how many words each document contributes."""
     docs = read_table(spark, data_dir)
@@ -67,6 +101,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_pieces(read_table(spark, data_dir)).drop("ids")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a trigram model on six sevenths of the documents, and score all of them."""
+    docs, held_out = read_table(spark, data_dir), F.expr("crc32(string(doc_id)) % 7 = 2")
+    model = LanguageModel.train(docs.where(~held_out), work_folder(spark, "language-model"))
+    total = F.lit(model.unigrams.total).cast("long")
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": total})
+    return _leading(scores, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
+
+
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with its ids and their checksum."""
     pieces = pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), BYTE_END_ID)
