@@ -1,5 +1,6 @@
 """Running SQL over a data folder with DuckDB, and comparing results whatever their row order."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,9 +11,9 @@ import pyarrow.compute as pc
 from burstlens.sources.tables import TABLES
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
