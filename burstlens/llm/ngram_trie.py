@@ -103,8 +103,8 @@ def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _quantised(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
-    """Bins of equal width in the logarithm, each standing for the mean of its values."""
+    """Bins of the logarithm, finest for the largest values; each stands for its values' mean."""
     logs = np.log(values)
-    codes = np.rint(logs / logs.min(initial=-1e-9) * 255).astype(np.uint8)
+    codes = np.rint(np.sqrt(logs / logs.min(initial=-1e-9)) * 255).astype(np.uint8)
     means = np.bincount(codes, values) / np.maximum(np.bincount(codes), 1)
     return {f"{name}_codes": codes, f"{name}_values": means}
