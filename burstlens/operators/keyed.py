@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 250_000
 
+# How many tasks share a key in a salted join.
+SALTS = 64
+
+# The most 64-bit words in a Bloom filter. With ten million keys it lets 2% of other keys through.
+BLOOM_WORDS = 2**21
+
 
 def lookup(
     rows: DataFrame,
@@ -17,26 +23,49 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     max_rows: int | None = None,
+    salt_by: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
 
-    ``max_rows`` is a bound on a narrow table that holds whatever the data, such as the hours of a
-    period; a table proven small this way is broadcast. Otherwise Spark decides by measured size
-    and splits hot keys, which it does only if both sides come straight from a shuffle. Joining on
-    the keys' hash as well gives the table a shuffle of its own even if it was just grouped by them.
+    ``max_rows`` is a counted or proven bound on a narrow table, such as the hours of a period; a
+    table known to be small this way is broadcast. Otherwise Spark decides by measured size and
+    splits hot keys, which it does only if both sides come straight from a shuffle. Joining on the
+    keys' hash as well gives the table a shuffle of its own even if it was just grouped by them.
+
+    With ``salt_by``, something that varies among a key's rows, every key is split from the start.
+    That repeats the table, so it pays where the table is much the smaller side.
     """
     if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    key_hash = F.expr(f"hash({', '.join(keys)})")
-    joined = rows.withColumn("key_hash", key_hash).join(
-        table.withColumn("key_hash", key_hash), [*keys, "key_hash"], how
+    if salt_by is None:
+        of_row = of_table = F.hash(*keys)
+    else:
+        of_row = F.pmod(F.hash(salt_by), F.lit(SALTS))
+        of_table = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    joined = rows.withColumn("spread", of_row).join(
+        table.withColumn("spread", of_table), [*keys, "spread"], how
     )
-    return joined.drop("key_hash")
+    return joined.drop("spread")
+
+
+def roughly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted`` and a few others, without shuffling any of them.
+
+    The wanted keys become a Bloom filter: a table of at most :data:`BLOOM_WORDS` words, in one of
+    which each key sets four bits. So it can be broadcast however many keys there are.
+    """
+    word = F.pmod(F.hash(*keys), F.lit(BLOOM_WORDS))
+    places = (f"int(shiftright(xxhash64({', '.join(keys)}), {6 * n}) & 63)" for n in range(4))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    passes = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``; a key may be hot on either side."""
-    return lookup(rows, wanted.selectExpr(*keys).distinct(), keys, "left_semi")
+    """The rows whose key occurs in ``wanted``. Hardly any others are shuffled to find out."""
+    likely = roughly_matching(rows, wanted, keys)
+    return lookup(likely, wanted.selectExpr(*keys).distinct(), keys, "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
