@@ -9,9 +9,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from burstlens.functions.time import HOUR, as_utc, floor_hour, instant
+from burstlens.functions.time import EPOCH, HOUR, as_utc, bin_number, bin_start, floor_hour, instant
 
 DOMAIN = "en.wiki.example"
+ARTICLE_NAMESPACE = 0
 LOOKBACK = timedelta(hours=16)
 
 
@@ -48,6 +49,20 @@ class Period:
         return (moment >= instant(self.start)) & (moment < instant(self.end))
 
 
+@dataclass(frozen=True)
+class Bins:
+    """Spans of time of one ``width`` that follow each other from ``origin``; by default, hours."""
+
+    width: timedelta = HOUR
+    origin: datetime = EPOCH
+
+    def start(self, time: str = "event_timestamp") -> Column:
+        return bin_start(time, self.width, self.origin)
+
+    def number(self, time: str = "event_timestamp") -> Column:
+        return bin_number(time, self.width, self.origin)
+
+
 @dataclass(frozen=True)
 class BurstRule:
     """A page bursts in an hour with at least this many revisions by at least this many editors."""

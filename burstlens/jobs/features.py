@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from burstlens.config import FeatureSettings, Period
 from burstlens.operators import labels
-from burstlens.operators.features import FEATURES
-from burstlens.operators.revisions import PAGE_HOUR, titled_within
+from burstlens.operators.features import FEATURES, HAS_FULL_WINDOW
+from burstlens.operators.keyed import union_all
+from burstlens.operators.revisions import PAGE_HOUR, REVISION_COLUMNS, titled_within
 from burstlens.session import materialize
 from burstlens.sources.csv import write_csv
 from burstlens.sources.feature_table import FeatureTable
@@ -26,13 +27,40 @@ def write_feature_table(
     without revisions, so that people can correct the sheet.
     """
     revisions = titled_within(revisions, period)
-    rows = materialize(labels.training_rows(revisions, sheet, period, settings))
-    table = FeatureTable(rows, FEATURES)
-    table.save(folder)
+    rows = labels.training_rows(revisions, sheet, period, settings, with_warm_up=True)
+    return _save(rows, sheet, period, folder, settings)
+
 
-    # The table shows which labelled hours had revisions, so only the warm-up is read again.
-    warm_up = revisions.where(Period(period.start, settings.warmed_up(period)).holds())
-    edited = labels.edited_page_hours(warm_up).unionByName(rows.select(*PAGE_HOUR).distinct())
-    unused = labels.validate(sheet, edited, period, settings).where("status != 'ok'")
-    write_csv(unused, f"{folder}/unused_labels")
+def extend_feature_table(
+    known: DataFrame,
+    added: DataFrame,
+    sheet: DataFrame,
+    period: Period,
+    folder: str,
+    settings: FeatureSettings = FeatureSettings(),
+) -> FeatureTable:
+    """Bring the table that was made of the ``known`` revisions up to date with ``added`` ones.
+
+    The sheet may have grown and the period may end later. Only the labels that the table lacks,
+    and those whose features the added revisions change, are described again. The result equals a
+    table made from scratch, so applying the same revisions again changes nothing.
+    """
+    known = titled_within(known, period).select(*REVISION_COLUMNS)
+    added = materialize(titled_within(added, period).select(*REVISION_COLUMNS))
+    stored = FeatureTable.load(sheet.sparkSession, folder).rows
+    standing = materialize(labels.unaffected_by(stored, added))
+    pending = sheet.join(standing, "label_id", "left_anti")
+    rows = labels.training_rows(known.union(added), pending, period, settings, with_warm_up=True)
+    return _save(union_all([rows, standing]), sheet, period, folder, settings)
+
+
+def _save(
+    rows: DataFrame, sheet: DataFrame, period: Period, folder: str, settings: FeatureSettings
+) -> FeatureTable:
+    """``rows`` has every valid label whose hour was edited, so the history is not read again."""
+    rows = materialize(rows)
+    table = FeatureTable(rows.where(HAS_FULL_WINDOW), FEATURES)
+    table.save(folder)
+    checked = labels.validate(sheet, rows.select(*PAGE_HOUR).distinct(), period, settings)
+    write_csv(checked.where("status != 'ok'"), f"{folder}/unused_labels")
     return table

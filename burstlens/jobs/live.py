@@ -50,7 +50,7 @@ def classify_and_publish(
 ) -> DataFrame:
     """Purge, classify each page's first hot hour with the latest forest, and publish the items.
 
-    Both classes are published, and the items are returned with their ``page_title``.
+    Both classes are published. The items are returned with their page, probability and model.
     """
     purge(zone, as_of, settings.lookback)
     run = live.Runs((as_of,), settings.lookback)

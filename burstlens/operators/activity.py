@@ -2,22 +2,34 @@
 
 Every figure is built in stages of sums and counts, from editor to page to site, so a page with a
 third of all edits is reduced on the map side and then spread over its hours and editors. In the
-results ``event_timestamp`` is the start of the hour. ``by`` names extra columns that separate
-independent sets of revisions, such as the runs of a backtest.
+results ``event_timestamp`` is the start of the hour, or of one of the given ``bins``. ``by`` names
+extra columns that separate independent sets of revisions, such as the runs of a backtest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstlens.config import Bins
 from burstlens.functions.flags import is_mobile, is_mobile_web
 from burstlens.functions.stats import entropy
-from burstlens.functions.time import bin_start
 from burstlens.operators.revisions import EDITOR, PAGE_HOUR, by_known_editors
 
+# What is added up per editor, page and hour. Unknown sizes add nothing.
+_EDITOR_SUMS = {
+    "user_rev_cnt": "count(*)",
+    "user_perm_cnt": "count_if(event_user_is_permanent)",
+    "user_revert_cnt": "count_if(revision_is_identity_revert)",
+    "user_minor_rev_cnt": "count_if(revision_minor_edit)",
+    "user_rev_diff_bytes_tot": "sum(coalesce(revision_text_bytes_diff, 0))",
+    "user_rev_bytes_tot": "sum(coalesce(revision_text_bytes, 0))",
+    "user_mob_edit": "count_if(is_mobile)",
+    "user_web_mob_edit": "count_if(is_mobile_web)",
+}
+
 # Page measures that are plain totals, and the editor measure that each adds up.
 _TOTALS = {
     "perm_cnt": "user_perm_cnt",
@@ -31,9 +43,19 @@ _TOTALS = {
 PAGE_MEASURES = ("user_ent", "rev_cnt", "user_cnt", "max_cnt_user", *_TOTALS)
 
 
+def binned(revisions: DataFrame, bins: Bins) -> DataFrame:
+    """Move each revision to the start of its bin."""
+    return revisions.withColumn("event_timestamp", bins.start())
+
+
 def hourly(revisions: DataFrame) -> DataFrame:
-    """Move each revision to the start of its hour."""
-    return revisions.withColumn("event_timestamp", bin_start("event_timestamp"))
+    return binned(revisions, Bins())
+
+
+def in_slots(revisions: DataFrame, slot_minutes: int = 1) -> DataFrame:
+    """Move each revision to the start of its hour, and note the ``slot`` of the hour it was in."""
+    slot = F.expr(f"int(pmod(unix_seconds(event_timestamp), 3600) div {60 * slot_minutes})")
+    return hourly(revisions.withColumn("slot", slot))
 
 
 def page_hour_key(by: Sequence[str] = ()) -> list[str]:
@@ -41,9 +63,9 @@ def page_hour_key(by: Sequence[str] = ()) -> list[str]:
     return ["page_title", "event_timestamp", *by]
 
 
-def page_volumes(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def page_volumes(revisions: DataFrame, by: Sequence[str] = (), bins: Bins = Bins()) -> DataFrame:
     """``rev_cnt`` per page-hour, counting revisions by unknown editors too."""
-    return hourly(revisions).groupBy(*by, *PAGE_HOUR).agg(F.expr("count(*) AS rev_cnt"))
+    return binned(revisions, bins).groupBy(*by, *PAGE_HOUR).agg(F.expr("count(*) AS rev_cnt"))
 
 
 def page_traffic(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,10 +82,10 @@ def site_volumes(revisions: DataFrame) -> DataFrame:
     return hourly(revisions).groupBy("event_timestamp").agg(F.expr("count(*) AS rev_vol"))
 
 
-def site_stats(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def site_stats(revisions: DataFrame, by: Sequence[str] = (), bins: Bins = Bins()) -> DataFrame:
     """Per hour: the pages edited, how evenly the revisions spread over them, and their number."""
     return (
-        page_volumes(revisions, by)
+        page_volumes(revisions, by, bins)
         .groupBy(*by, "event_timestamp")
         .agg(
             F.expr("count(*) AS num_pages"),
@@ -73,47 +95,47 @@ def site_stats(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def editor_stats(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """What each known ``editor`` did on each page in each hour. Unknown sizes add nothing."""
-    return (
-        hourly(by_known_editors(revisions))
-        .groupBy(*by, *PAGE_HOUR, F.expr(f"{EDITOR} AS editor"))
-        .agg(
-            F.expr("count(*) AS user_rev_cnt"),
-            F.expr("count_if(event_user_is_permanent) AS user_perm_cnt"),
-            F.expr("count_if(revision_is_identity_revert) AS user_revert_cnt"),
-            F.expr("count_if(revision_minor_edit) AS user_minor_rev_cnt"),
-            F.expr("sum(coalesce(revision_text_bytes_diff, 0)) AS user_rev_diff_bytes_tot"),
-            F.expr("sum(coalesce(revision_text_bytes, 0)) AS user_rev_bytes_tot"),
-            F.count_if(is_mobile("revision_tags")).alias("user_mob_edit"),
-            F.count_if(is_mobile_web("revision_tags")).alias("user_web_mob_edit"),
-        )
-    )
+def editor_stats(revisions: DataFrame, by: Sequence[str] = (), bins: Bins = Bins()) -> DataFrame:
+    """What each known ``editor`` did on each page in each hour."""
+    edits = _as_edits(binned(by_known_editors(revisions), bins))
+    return edits.groupBy(*by, *PAGE_HOUR, "editor").agg(*_editor_sums())
 
 
-def page_stats(revisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def page_stats(revisions: DataFrame, by: Sequence[str] = (), bins: Bins = Bins()) -> DataFrame:
     """The eleven :data:`PAGE_MEASURES` per page-hour, over the revisions of known editors."""
-    return (
-        editor_stats(revisions, by)
-        .groupBy(*by, *PAGE_HOUR)
-        .agg(
-            entropy("user_rev_cnt").alias("user_ent"),
-            F.expr("sum(user_rev_cnt) AS rev_cnt"),
-            F.expr("count(*) AS user_cnt"),
-            F.expr("max(user_rev_cnt) AS max_cnt_user"),
-            *(F.expr(f"sum({part}) AS {total}") for total, part in _TOTALS.items()),
+    return editor_stats(revisions, by, bins).groupBy(*by, *PAGE_HOUR).agg(*_page_measures())
+
+
+def page_stats_with_slots(
+    revisions: DataFrame, slot_minutes: int = 1, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`page_stats` and, from the same pass, the list of :func:`slot_counts` as ``slots``."""
+    key = [*by, *PAGE_HOUR]
+    parts = (
+        _as_edits(in_slots(revisions, slot_minutes))
+        .groupingSets([[*key, "editor"], [*key, "slot"]], *key, "editor", "slot")
+        .agg(*_editor_sums())
+        .selectExpr(
+            *key,
+            *(f"if(editor IS NULL, NULL, {name}) AS {name}" for name in _EDITOR_SUMS),
+            "if(slot IS NULL, NULL, struct(slot, user_rev_cnt AS slot_cnt)) AS slot",
         )
     )
+    slots = F.collect_list("slot").alias("slots")
+    return parts.groupBy(*key).agg(*_page_measures(), slots).where("user_cnt > 0")
+
+
+def busiest_run(slots: str, length: int) -> Column:
+    """The most revisions in ``length`` consecutive slots, from a page-hour's list of ``slots``."""
+    within = f"if(latest.slot - other.slot BETWEEN 0 AND {length - 1:d}, other.slot_cnt, 0)"
+    trailing = f"aggregate({slots}, 0L, (total, other) -> total + {within})"
+    return F.expr(f"array_max(transform({slots}, latest -> {trailing}))")
 
 
 def slot_counts(revisions: DataFrame, slot_minutes: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """``slot_cnt`` revisions per page-hour and ``slot`` of the hour; quiet slots have no row."""
-    slot = F.expr(f"int(pmod(unix_seconds(event_timestamp), 3600) div {60 * slot_minutes})")
-    return (
-        hourly(revisions.withColumn("slot", slot))
-        .groupBy(*by, *PAGE_HOUR, "slot")
-        .agg(F.expr("count(*) AS slot_cnt"))
-    )
+    slotted = in_slots(revisions, slot_minutes)
+    return slotted.groupBy(*by, *PAGE_HOUR, "slot").agg(F.expr("count(*) AS slot_cnt"))
 
 
 def with_trailing_count(slots: DataFrame, length: int, by: Sequence[str] = ()) -> DataFrame:
@@ -136,3 +158,27 @@ def peaks(slots: DataFrame, length: int, by: Sequence[str] = ()) -> DataFrame:
             F.expr("max_by(slot, trailing_cnt * 60 - slot) AS peak_slot"),
         )
     )
+
+
+def _as_edits(revisions: DataFrame) -> DataFrame:
+    return revisions.withColumns(
+        {
+            "editor": F.col(EDITOR),
+            "is_mobile": is_mobile("revision_tags"),
+            "is_mobile_web": is_mobile_web("revision_tags"),
+        }
+    )
+
+
+def _editor_sums() -> list[Column]:
+    return [F.expr(f"{total} AS {name}") for name, total in _EDITOR_SUMS.items()]
+
+
+def _page_measures() -> list[Column]:
+    return [
+        entropy("user_rev_cnt").alias("user_ent"),
+        F.expr("sum(user_rev_cnt) AS rev_cnt"),
+        F.expr("count(user_rev_cnt) AS user_cnt"),
+        F.expr("max(user_rev_cnt) AS max_cnt_user"),
+        *(F.expr(f"sum({part}) AS {total}") for total, part in _TOTALS.items()),
+    ]

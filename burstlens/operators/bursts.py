@@ -12,7 +12,7 @@ from burstlens.config import BurstRule, FeatureSettings, Period
 from burstlens.functions.time import MICROSECOND
 from burstlens.operators import activity, series
 from burstlens.operators.keyed import lookup, union_all
-from burstlens.operators.revisions import EDITOR, PAGE_HOUR, by_known_editors
+from burstlens.operators.revisions import EDITOR, IS_BY_PERSON, PAGE_HOUR, by_known_editors
 from burstlens.session import small_frame
 
 
@@ -48,7 +48,7 @@ def without_bots(revisions: DataFrame, rule: BurstRule = BurstRule()) -> DataFra
         .groupBy(*PAGE_HOUR, EDITOR)
         .agg(
             F.expr("count(*) AS revs"),
-            F.expr("count_if(coalesce(event_user_is_bot_by_historical, '') = '') AS human_revs"),
+            F.expr(f"count_if({IS_BY_PERSON}) AS human_revs"),
         )
         .groupBy(*PAGE_HOUR)
         .agg(

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstlens.config import BurstRule, FeatureSettings, Period
+from burstlens.config import LOOKBACK, BurstRule, FeatureSettings, Period
 from burstlens.functions.time import HOUR, bin_number, utc_date
 from burstlens.operators import activity, series
-from burstlens.operators.keyed import lookup
+from burstlens.operators.keyed import lookup, roughly_matching
 from burstlens.operators.revisions import PAGE_HOUR
 from burstlens.session import materialize
 
@@ -60,6 +61,9 @@ PROFILE_FEATURES = (*_PROFILE, *_PEAK)
 TREND_FEATURES = tuple(_TREND)
 FEATURES = (*_PROFILE, *_TREND, *_PEAK)
 
+# Rolling statistics are null until a whole window of hours has passed.
+HAS_FULL_WINDOW = "roll_count_mean IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -85,14 +89,46 @@ def describe(
     page_hours: DataFrame,
     timeline: Timeline,
     settings: FeatureSettings = FeatureSettings(),
+    with_warm_up: bool = False,
 ) -> DataFrame:
-    """All features of distinct ``page_hours``, with site figures taken over all ``revisions``.
+    """Add all features to rows of ``page_hours``, with site figures taken over all ``revisions``.
+
+    A page-hour without a known editor gives no row. Neither does one without a full window of
+    hours behind it, unless ``with_warm_up`` asks for it with some features null.
 
-    A page-hour without a known editor, or without a full window of hours behind it, gives no row.
+    The revisions are scanned twice: for the site only their time and title, and for the rest only
+    the rows of the wanted pages go on to be shuffled.
     """
-    rows = _page_figures(revisions, page_hours, timeline, settings)
+    stats = _page_stats(revisions, page_hours, settings, timeline.by)
+    trends = _with_trend(stats, timeline, settings)
+    if not with_warm_up:
+        trends = trends.where(HAS_FULL_WINDOW)
+    rows = lookup(page_hours, trends, activity.page_hour_key(timeline.by))
     described = _with_profile(_with_site(rows, revisions, timeline), settings)
-    return described.selectExpr(*timeline.by, *PAGE_HOUR, *FEATURES)
+    return described.selectExpr(*page_hours.columns, *FEATURES)
+
+
+def describe_from_lookback(
+    revisions: DataFrame,
+    page_hours: DataFrame,
+    period: Period,
+    lookback: timedelta = LOOKBACK,
+    settings: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
+    """As :func:`describe`, but a page-hour's series holds just the ``lookback`` up to its end."""
+    hours, number = lookback // HOUR, Timeline.of(period).step
+    # A page-hour is part of the series of each of the following hours, if that is wanted.
+    stats = _page_stats(revisions, page_hours, settings).withColumn(
+        "last_hour", F.explode(F.sequence(number, number + hours - 1))
+    )
+    wanted = page_hours.withColumn("last_hour", number)
+    stats = roughly_matching(stats, wanted, ["page_title", "last_hour"])
+    step = number - F.greatest(F.col("last_hour") - (hours - 1), F.lit(0))
+    trends = _with_trend(stats, Timeline(step, hours, by=("last_hour",)), settings)
+    ends = trends.where(number == F.col("last_hour")).where(HAS_FULL_WINDOW)
+    rows = lookup(page_hours, ends, activity.page_hour_key())
+    described = _with_profile(_with_site(rows, revisions, Timeline.of(period)), settings)
+    return described.selectExpr(*page_hours.columns, *FEATURES)
 
 
 def describe_bursts(
@@ -103,9 +139,9 @@ def describe_bursts(
 ) -> DataFrame:
     """All features of every burst that has a full window of hours behind it."""
     busy = _busy_hours(revisions, period, rule)
-    bursts = _page_figures(revisions, busy, Timeline.of(period), settings).where(rule.holds())
-    described = _with_profile(bursts.join(busy, list(PAGE_HOUR)), settings)
-    return described.selectExpr(*PAGE_HOUR, *FEATURES)
+    trends = _with_trend(_page_stats(revisions, busy, settings), Timeline.of(period), settings)
+    bursts = trends.where(rule.holds()).where(HAS_FULL_WINDOW).join(busy, list(PAGE_HOUR))
+    return _with_profile(bursts, settings).selectExpr(*PAGE_HOUR, *FEATURES)
 
 
 def burst_profiles(
@@ -115,10 +151,9 @@ def burst_profiles(
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """The :data:`PROFILE_FEATURES` of every burst."""
-    busy, key = _busy_hours(revisions, period, rule), list(PAGE_HOUR)
-    bursts = activity.page_stats(revisions).join(busy, key, "left_semi").where(rule.holds())
-    rows = bursts.join(_peaks(revisions, busy, settings), key).join(busy, key)
-    return _with_profile(rows, settings).selectExpr(*key, *PROFILE_FEATURES)
+    busy = _busy_hours(revisions, period, rule)
+    bursts = _page_stats(revisions, busy, settings).where(rule.holds()).join(busy, list(PAGE_HOUR))
+    return _with_profile(bursts, settings).selectExpr(*PAGE_HOUR, *PROFILE_FEATURES)
 
 
 def burst_trends(
@@ -131,7 +166,7 @@ def burst_trends(
     ever_bursts = F.bool_or(rule.holds()).over(Window.partitionBy("page_title"))
     stats = activity.page_stats(revisions).withColumn("ever_bursts", ever_bursts)
     trends = _with_trend(stats.where("ever_bursts"), Timeline.of(period), settings)
-    return trends.where(rule.holds()).selectExpr(*PAGE_HOUR, *TREND_FEATURES)
+    return trends.where(rule.holds()).where(HAS_FULL_WINDOW).selectExpr(*PAGE_HOUR, *TREND_FEATURES)
 
 
 def _busy_hours(revisions: DataFrame, period: Period, rule: BurstRule) -> DataFrame:
@@ -148,28 +183,12 @@ def _with_site(rows: DataFrame, revisions: DataFrame, timeline: Timeline) -> Dat
     return lookup(rows, site, hour, max_rows=timeline.hours * timeline.runs)
 
 
-def _page_figures(
-    revisions: DataFrame, page_hours: DataFrame, timeline: Timeline, settings: FeatureSettings
-) -> DataFrame:
-    """The measures, trend features and peak of the wanted page-hours.
-
-    The semi-joins stand above the aggregations, where no key is hot; Spark moves them down to the
-    scan when the wanted keys are few enough to broadcast.
-    """
-    page = ["page_title", *timeline.by]
-    pages = page_hours.selectExpr(*page)
-    stats = activity.page_stats(revisions, timeline.by).join(pages, page, "left_semi")
-    peaks = _peaks(revisions, page_hours, settings, timeline.by)
-    return _with_trend(stats, timeline, settings).join(peaks, [*page, "event_timestamp"])
-
-
-def _peaks(
-    revisions: DataFrame, page_hours: DataFrame, settings: FeatureSettings, by: Sequence[str] = ()
+def _page_stats(
+    revisions: DataFrame, wanted: DataFrame, settings: FeatureSettings, by: Sequence[str] = ()
 ) -> DataFrame:
-    key = activity.page_hour_key(by)
-    slots = activity.slot_counts(revisions, settings.slot_minutes, by)
-    wanted = slots.join(page_hours, key, "left_semi")
-    return activity.peaks(wanted, settings.peak_slots, by).selectExpr(*key, "max_burst")
+    """The measures and slots of all hours of the wanted pages, and maybe of a few others."""
+    own = roughly_matching(revisions, wanted, ["page_title", *by])
+    return activity.page_stats_with_slots(own, settings.slot_minutes, by)
 
 
 def _with_trend(stats: DataFrame, timeline: Timeline, settings: FeatureSettings) -> DataFrame:
@@ -181,11 +200,12 @@ def _with_trend(stats: DataFrame, timeline: Timeline, settings: FeatureSettings)
     rows = series.with_rolling_sums(rows, grid, averaged, window)
     rows = series.with_rolling_moments(rows, grid, ["rev_cnt"], window)
     features = (f"{value} AS {name}" for name, value in _TREND.items())
-    return rows.where(f"step >= {window - 1}").selectExpr(*stats.columns, *features)
+    return rows.selectExpr(*stats.columns, *features)
 
 
 def _with_profile(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
     fixed_year = settings.title_year
     year = F.year(utc_date("event_timestamp")) if fixed_year is None else F.lit(fixed_year)
     features = (f"{value} AS {name}" for name, value in (_PROFILE | _PEAK).items())
-    return rows.withColumn("title_year", year).selectExpr("*", *features)
+    peak = activity.busiest_run("slots", settings.peak_slots)
+    return rows.withColumns({"title_year": year, "max_burst": peak}).selectExpr("*", *features)

@@ -11,7 +11,7 @@ from burstlens.config import BurstRule, FeatureSettings, Period
 from burstlens.functions.time import bin_start, instant
 from burstlens.operators import activity
 from burstlens.operators.features import FEATURES, Timeline, describe
-from burstlens.operators.keyed import lookup, union_all
+from burstlens.operators.keyed import lookup, roughly_matching, union_all
 from burstlens.operators.revisions import PAGE_HOUR, by_known_editors
 from burstlens.sources.sheets import CLASSES
 
@@ -57,14 +57,29 @@ def training_rows(
     sheet: DataFrame,
     period: Period,
     settings: FeatureSettings = FeatureSettings(),
+    with_warm_up: bool = False,
 ) -> DataFrame:
     """One row per usable label: its key, ``target`` (1 for an outside event) and the features."""
     targets = sheet.where(F.expr(f"{_IS_VALID} AND {_HAS_KEY}") & period.holds()).selectExpr(
         "label_id", *PAGE_HOUR, f"int({_IS_EVENT}) AS target"
     )
-    page_hours = targets.selectExpr(*PAGE_HOUR).distinct()
-    features = describe(revisions, page_hours, Timeline.of(period), settings)
-    return lookup(targets, features, PAGE_HOUR).selectExpr(*targets.columns, *FEATURES)
+    return describe(revisions, targets, Timeline.of(period), settings, with_warm_up)
+
+
+def unaffected_by(rows: DataFrame, added: DataFrame) -> DataFrame:
+    """The described page-hours whose features stay the same when revisions are ``added``.
+
+    A revision changes the site figures of its hour, and its page's series from that hour on.
+    """
+    added = activity.hourly(added)
+    since = added.groupBy("page_title").agg(F.expr("min(event_timestamp) AS changed_since"))
+    hours = added.select("event_timestamp").distinct()
+    same_site = lookup(rows, hours, ["event_timestamp"], "left_anti")
+    return (
+        lookup(same_site, since, ["page_title"], "left")
+        .where("changed_since IS NULL OR event_timestamp < changed_since")
+        .select(*rows.columns)
+    )
 
 
 def edited_page_hours(revisions: DataFrame) -> DataFrame:
@@ -111,15 +126,42 @@ def validate(
 def page_history(revisions: DataFrame, sheet: DataFrame, period: Period) -> DataFrame:
     """All revisions of the sheet's pages, with ``in_labeled_hour`` marking the labelled hours.
 
-    One join serves both purposes; a page's list of hours is no longer than the period.
+    One join serves both purposes; a page's list of hours is no longer than the period. If the
+    sheet is too long to broadcast, only its pages' revisions are shuffled, each page to many tasks.
     """
     hour = bin_start("event_timestamp")
     can_match = period.holds() & (hour == F.col("event_timestamp"))
     pages = sheet.groupBy("page_title").agg(F.collect_set(F.when(can_match, hour)).alias("hours"))
-    history = lookup(revisions, pages, ["page_title"])
+    own, varied = roughly_matching(revisions, sheet, ["page_title"]), F.struct(*revisions.columns)
+    history = lookup(own, pages, ["page_title"], max_rows=sheet.count(), salt_by=varied)
     return history.withColumn("in_labeled_hour", F.array_contains("hours", hour)).drop("hours")
 
 
+def relink(sheet: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Repair the titles of labels whose page was renamed; ``old_title`` keeps the sheet's own.
+
+    ``status`` is ``matched`` if the title was edited in the label's hour. Otherwise it is
+    ``relinked`` if the label's page id was, and the title becomes that of the first such revision.
+    Any other label is ``lost`` and stays as it is.
+    """
+    edits = revisions.where("page_title IS NOT NULL").withColumn(
+        "edit", F.struct("event_timestamp", "revision_id", "page_title")
+    )
+    edits, by_id = activity.hourly(edits), ["event_timestamp", "page_id"]
+    titles = roughly_matching(edits, sheet, PAGE_HOUR).selectExpr(*PAGE_HOUR, "true AS found")
+    first = F.expr("min(edit).page_title AS new_title")
+    renames = roughly_matching(edits, sheet, by_id).groupBy(*by_id).agg(first)
+    checked = lookup(lookup(sheet, titles.distinct(), PAGE_HOUR, "left"), renames, by_id, "left")
+    return checked.selectExpr(
+        "label_id",
+        *by_id,
+        "page_title AS old_title",
+        "if(found, page_title, coalesce(new_title, page_title)) AS page_title",
+        "if(found, 'matched', if(new_title IS NULL, 'lost', 'relinked')) AS status",
+        *VERDICT,
+    )
+
+
 def key_overlap(rows: DataFrame, labels: DataFrame, versions: Sequence[int]) -> DataFrame:
     """Per sheet, each page-hour as ``carried`` (in both), ``stale`` (sheet only) or ``new``."""
     every_sheet = f"explode(CAST(array({', '.join(map(str, versions))}) AS array<int>))"

@@ -19,6 +19,9 @@ from burstlens.session import materialize
 from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, Feed, FeedRows
 from burstlens.sources.items import ITEM_FIELDS
 
+# What is known of a prediction but not published.
+SCORE_DETAILS = ("probability", "model_version")
+
 _RUN = ("as_of",)
 
 
@@ -102,7 +105,7 @@ def hot_page_features(
     if settings.first_after_warm_up:
         hot = hot.where(timeline.step >= settings.window_hours - 1)
     first = hot.groupBy(*page).agg(F.expr("min(event_timestamp) AS event_timestamp"))
-    return describe(revisions, first, timeline, settings)
+    return describe(revisions, first.select(*_RUN, *PAGE_HOUR), timeline, settings)
 
 
 def with_summaries(rows: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -112,12 +115,12 @@ def with_summaries(rows: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def prediction_items(scored: DataFrame, summaries: DataFrame, domain: str = DOMAIN) -> DataFrame:
-    """Classified pages as the website shows them, with a link and the hot hour as text."""
+    """Classified pages as the website shows them, followed by their :data:`SCORE_DETAILS`."""
     return (
-        with_summaries(scored.selectExpr(*PAGE_HOUR, "prediction"), summaries)
+        with_summaries(scored.selectExpr(*PAGE_HOUR, "prediction", *SCORE_DETAILS), summaries)
         .withColumn("url", article_url("page_title", domain))
         .withColumn("event_timestamp", utc_text("event_timestamp", separator=" ", zone="+00:00"))
-        .selectExpr("page_title", *ITEM_FIELDS, "thumbnail")
+        .selectExpr("page_title", *ITEM_FIELDS, "thumbnail", *SCORE_DETAILS)
     )
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.config import Period
-from burstlens.functions.flags import is_junk_title
+from burstlens.functions.flags import is_junk_title, is_revert
 from burstlens.functions.text import split_tags
 
 EDITOR = "event_user_text_historical"
+BOT_REASON = "event_user_is_bot_by_historical"
+IS_BY_PERSON = f"coalesce({BOT_REASON}, '') = ''"
 PAGE_HOUR = ("event_timestamp", "page_title")
 
 # The history columns that the counting and feature jobs read.
@@ -38,6 +40,12 @@ def article_events(history: DataFrame, entity: str = "revision") -> DataFrame:
     )
 
 
+def as_the_feeds_report(history: DataFrame) -> DataFrame:
+    """The article revisions as the live path has them: no bots, all titles, reverts by tags."""
+    reported = history.where(f"event_entity = 'revision' AND page_namespace = 0 AND {IS_BY_PERSON}")
+    return reported.withColumn("revision_is_identity_revert", is_revert("revision_tags"))
+
+
 def event_outcome() -> Column:
     """``kept`` for the revisions that :func:`article_events` keeps, else why an event is not."""
     return (

@@ -21,32 +21,33 @@ SELECT * REPLACE (event_timestamp AT TIME ZONE 'UTC' AS event_timestamp) FROM bu
 LATEST_SHEET = f"SELECT * FROM ({LABELS}) WHERE sheet_version = 3"
 
 
-def by_hour(revisions: str) -> str:
+def by_hour(revisions: str, minutes: int = 60) -> str:
+    start = f"time_bucket(INTERVAL {minutes} MINUTE, event_timestamp, TIMESTAMP '2025-08-01')"
     return f"""
-    SELECT * REPLACE (date_trunc('hour', event_timestamp) AS event_timestamp),
+    SELECT * REPLACE ({start} AS event_timestamp),
            minute(event_timestamp) AS minute_of_hour, event_user_text_historical AS editor
     FROM ({revisions})
     """
 
 
-def traffic_of(revisions: str) -> str:
+def traffic_of(revisions: str, minutes: int = 60) -> str:
     return f"""
     SELECT event_timestamp, page_title, count(*) AS rev_cnt, count(DISTINCT editor) AS user_cnt
-    FROM ({by_hour(revisions)}) GROUP BY ALL
+    FROM ({by_hour(revisions, minutes)}) GROUP BY ALL
     """
 
 
-def site_stats_of(revisions: str) -> str:
+def site_stats_of(revisions: str, minutes: int = 60) -> str:
     return f"""
     SELECT event_timestamp, count(*) AS num_pages, abs(sum(p * ln(p))) AS page_ent,
            sum(rev_cnt)::BIGINT AS rev_vol
     FROM (SELECT *, rev_cnt / sum(rev_cnt) OVER (PARTITION BY event_timestamp) AS p
-          FROM ({traffic_of(revisions)}))
+          FROM ({traffic_of(revisions, minutes)}))
     GROUP BY ALL
     """
 
 
-def editor_stats_of(revisions: str) -> str:
+def editor_stats_of(revisions: str, minutes: int = 60) -> str:
     return f"""
     SELECT event_timestamp, page_title, editor,
            count(*) AS user_rev_cnt,
@@ -57,11 +58,11 @@ def editor_stats_of(revisions: str) -> str:
            coalesce(sum(revision_text_bytes), 0)::BIGINT AS user_rev_bytes_tot,
            count(*) FILTER (revision_tags::VARCHAR LIKE '%mobile edit%') AS user_mob_edit,
            count(*) FILTER (revision_tags::VARCHAR LIKE '%mobile web edit%') AS user_web_mob_edit
-    FROM ({by_hour(revisions)}) WHERE editor IS NOT NULL GROUP BY ALL
+    FROM ({by_hour(revisions, minutes)}) WHERE editor IS NOT NULL GROUP BY ALL
     """
 
 
-def page_stats_of(revisions: str) -> str:
+def page_stats_of(revisions: str, minutes: int = 60) -> str:
     return f"""
     SELECT event_timestamp, page_title,
            abs(sum(p * ln(p))) AS user_ent,
@@ -76,7 +77,7 @@ def page_stats_of(revisions: str) -> str:
            sum(user_mob_edit)::BIGINT AS mob_edits,
            sum(user_web_mob_edit)::BIGINT AS web_mob_edits
     FROM (SELECT *, user_rev_cnt / sum(user_rev_cnt) OVER page_hour AS p
-          FROM ({editor_stats_of(revisions)})
+          FROM ({editor_stats_of(revisions, minutes)})
           WINDOW page_hour AS (PARTITION BY event_timestamp, page_title))
     GROUP BY ALL
     """

@@ -74,4 +74,5 @@ def _publish(zone: LandingZone, data_dir: str, as_of: datetime) -> DataFrame:
     trees = read_table(zone.spark, data_dir, "model_trees")
     summaries = read_table(zone.spark, data_dir, "page_summaries")
     items_path = f"{work_folder(zone.spark, 'site')}/items.json"
-    return live_job.classify_and_publish(zone, trees, summaries, as_of, items_path)
+    items = live_job.classify_and_publish(zone, trees, summaries, as_of, items_path)
+    return items.drop(*live.SCORE_DETAILS)

@@ -8,9 +8,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from burstlens.config import FeatureSettings
-from burstlens.functions.time import HOUR, bin_number, to_micros
-from burstlens.operators import activity, series
+from burstlens.functions.time import MINUTE
+from burstlens.operators import series
 from burstlens.operators.activity import PAGE_MEASURES
+from burstlens.operators.keyed import union_all
+from burstlens.operators.panels import Panel
 from burstlens.plans import inputs
 from burstlens.plans.inputs import MONTH
 
@@ -21,14 +23,26 @@ WINDOW = FeatureSettings().window_hours
 MAIN_MEASURES = ("rev_cnt", "user_cnt", "user_ent", "revert_cnt")
 COUNT_MEASURES = ("rev_cnt", "user_cnt", "revert_cnt")
 MEASURE_PAIRS = {"rev_user": ("rev_cnt", "user_cnt"), "rev_revert": ("rev_cnt", "revert_cnt")}
+BIN_MINUTES = (30, 420, 1440)
 
-_GRID = series.Grid(("page_title",), MONTH.hours)
-_HOUR = f"timestamp_micros({to_micros(MONTH.first_hour)} + step * 3600000000) AS event_timestamp"
+_HOURLY = Panel(MONTH)
+_GRID = _HOURLY.grid
 
 
 def dense_page_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of the month for every labelled article, with quiet hours as zeros."""
-    return _panel(spark, data_dir).selectExpr(_HOUR, "page_title", *PAGE_MEASURES)
+    return _by_page_hour(_panel(spark, data_dir), PAGE_MEASURES)
+
+
+def activity_panel_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of the labelled articles, with the site's figures, in bins of three widths."""
+    revisions, sheet = inputs.all_revisions(spark, data_dir), inputs.sheet(spark, data_dir)
+    return union_all(
+        Panel(MONTH, minutes * MINUTE)
+        .with_site(revisions, sheet)
+        .selectExpr(f"{minutes} AS width_minutes", "*")
+        for minutes in BIN_MINUTES
+    )
 
 
 def rolling_sums_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +78,8 @@ def lags_and_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, data_dir: str, padding: int | None = None) -> DataFrame:
-    titles = inputs.sheet(spark, data_dir).select("page_title").distinct()
-    stats = activity.page_stats(inputs.month_revisions(spark, data_dir))
-    step = bin_number("event_timestamp", HOUR, MONTH.first_hour)
-    labelled = stats.join(titles, "page_title", "left_semi").withColumn("step", step)
-    return series.fill_gaps(labelled, _GRID, PAGE_MEASURES, padding)
+    revisions, sheet = inputs.all_revisions(spark, data_dir), inputs.sheet(spark, data_dir)
+    return _HOURLY.page_series(revisions, sheet, padding)
 
 
 def _rolling(spark: SparkSession, data_dir: str, add: Operator, subjects: Subjects) -> DataFrame:
@@ -84,4 +95,8 @@ def _fading(spark: SparkSession, data_dir: str, add: Operator, subjects: Subject
 
 def _added(before: DataFrame, after: DataFrame) -> DataFrame:
     """The page-hour and just the columns that an operator has added."""
-    return after.selectExpr(_HOUR, "page_title", *after.columns[len(before.columns) :])
+    return _by_page_hour(after, after.columns[len(before.columns) :])
+
+
+def _by_page_hour(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(_HOURLY.step_start.alias("event_timestamp"), "page_title", *columns)

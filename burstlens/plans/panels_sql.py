@@ -1,6 +1,12 @@
 """The panel queries in DuckDB's SQL, with every exponential weight spelled out."""
 
-from burstlens.plans.activity_sql import LATEST_SHEET, PAGE_HOURLY_STATS
+from burstlens.plans.activity_sql import (
+    LATEST_SHEET,
+    MONTH_REVISIONS,
+    PAGE_HOURLY_STATS,
+    page_stats_of,
+    site_stats_of,
+)
 
 _MEASURES = """
     user_ent rev_cnt user_cnt max_cnt_user perm_cnt revert_cnt minor_cnt rev_diff_bytes_total
@@ -15,13 +21,13 @@ WINDOW series AS (PARTITION BY page_title ORDER BY event_timestamp),
 """
 
 
-def panel_of(stats: str, start: str, hours: int) -> str:
-    """The zero-filled series of every page in ``stats``; ``step`` counts hours from ``start``."""
+def panel_of(stats: str, start: str, steps: int, minutes: int = 60) -> str:
+    """The zero-filled series of every page in ``stats``; ``step`` counts bins from ``start``."""
     filled = ", ".join(f"coalesce({name}, 0) AS {name}" for name in _MEASURES)
     return f"""
     SELECT event_timestamp, page_title, {filled}, step
-    FROM (SELECT {start} + to_hours(step) AS event_timestamp, page_title, step
-          FROM (SELECT DISTINCT page_title FROM {stats}), range({hours}) AS steps(step))
+    FROM (SELECT {start} + to_minutes(step * {minutes}) AS event_timestamp, page_title, step
+          FROM (SELECT DISTINCT page_title FROM {stats}), range({steps}) AS steps(step))
     LEFT JOIN {stats} USING (event_timestamp, page_title)
     """
 
@@ -35,17 +41,17 @@ def moments_of(measure: str) -> dict[str, str]:
     }
 
 
-def weighted_past(rows: str) -> str:
+def weighted_past(rows: str, memory: int | None) -> str:
     """Each of ``rows`` beside every hour of its ``panel`` series so far, with its weight."""
     return f"""
     SELECT now.event_timestamp, page_title, now.step, pow(5 / 7, now.step - past.step) AS w,
            {", ".join(f"past.{name}" for name in _MAIN)}
     FROM {rows} AS now JOIN panel AS past USING (page_title)
-    WHERE past.step <= now.step
+    WHERE past.step <= now.step {f"AND past.step > now.step - {memory}" if memory else ""}
     """
 
 
-def ewm_of(rows: str) -> str:
+def ewm_of(rows: str, memory: int | None = None) -> str:
     """Weighted means and variances of the main measures, and covariances with ``rev_cnt``."""
     means = ", ".join(f"sum(w * {name}) / sum(w) AS {name}_mean" for name in _MAIN)
     pairs = {f"{name}_var": (name, name) for name in _MAIN}
@@ -57,9 +63,9 @@ def ewm_of(rows: str) -> str:
     )
     return f"""
     SELECT means.*, {products}
-    FROM ({weighted_past(rows)})
+    FROM ({weighted_past(rows, memory)})
     JOIN (SELECT event_timestamp, page_title, step, {means}
-          FROM ({weighted_past(rows)}) GROUP BY ALL) AS means
+          FROM ({weighted_past(rows, memory)}) GROUP BY ALL) AS means
     USING (event_timestamp, page_title)
     GROUP BY ALL
     """
@@ -83,6 +89,21 @@ def _select(columns: dict[str, str], source: str, warm_up: int = 5) -> str:
     """
 
 
+def _panel_at(minutes: int, steps: int) -> str:
+    return f"""(
+    WITH stats AS (
+        SELECT * FROM ({page_stats_of(MONTH_REVISIONS, minutes)})
+        SEMI JOIN ({LATEST_SHEET}) USING (page_title))
+    SELECT {minutes} AS width_minutes, event_timestamp AS bin_start, page_title,
+           {", ".join(_MEASURES)}, coalesce(num_pages, 0) AS num_pages,
+           coalesce(page_ent, 0) AS page_ent, coalesce(rev_vol, 0) AS rev_vol
+    FROM ({panel_of("stats", "TIMESTAMP '2025-08-01'", steps, minutes)})
+    LEFT JOIN ({site_stats_of(MONTH_REVISIONS, minutes)}) USING (event_timestamp))
+    """
+
+
+ACTIVITY_PANEL_BY_WIDTH = " UNION ALL ".join(map(_panel_at, (30, 420, 1440), (1488, 107, 31)))
+
 _OVER_PANEL = f"panel {SERIES_WINDOWS}"
 
 DENSE_PAGE_PANEL = _select({name: name for name in _MEASURES}, "panel", warm_up=0)

@@ -7,12 +7,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from burstlens.operators import keyed
+from burstlens.operators import keyed, labels
 from burstlens.operators.ordering import number_rows
 from burstlens.plans import inputs
 from burstlens.plans.catalog import all_queries
 from burstlens.session import concurrently, materialize, shared_folder, temporary_work
 from burstlens.sources.files import Files
+from tests.rows import august, frame, label, tuples
 
 QUERIES = {**all_queries(), "training_rows": inputs.training_rows}
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,11 +36,11 @@ def plan_of(rows):
         ("feed_join_coverage", 2, 0),
         ("burst_traffic_share", 3, 1),
         ("burst_trend_features", 3, 0),
-        ("labeled_page_history", 3, 0),
+        ("labeled_page_history", 2, 2),
         ("live_revisions", 3, 0),
-        ("ewm_stats", 5, 0),
-        ("rolling_moments", 5, 0),
-        ("training_rows", 13, 1),
+        ("ewm_stats", 6, 1),
+        ("rolling_moments", 6, 1),
+        ("training_rows", 8, 2),
     ],
 )
 def test_plans_stay_distributed_and_in_the_jvm(
@@ -72,6 +73,34 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, set_conf):
     assert len(read.split(",")) == 4
 
 
+@pytest.mark.parametrize(("name", "scans"), [("training_rows", 2), ("rolling_moments", 1)])
+def test_other_pages_are_dropped_before_the_first_shuffle(spark, sample_dir, set_conf, name, scans):
+    set_conf(NO_AUTOMATIC_BROADCAST)
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert len(re.findall("FileScan.*event_entity", plan)) == scans
+    (wide_scan,) = re.finditer("FileScan.*event_user_text_historical", plan)
+    below_first_shuffle = plan[: wide_scan.start()].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_first_shuffle)
+
+
+def test_a_bloom_filter_keeps_all_wanted_keys_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "BLOOM_WORDS", 200)
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 20)
+    assert 1000 < keyed.roughly_matching(rows, wanted, ["id"]).count() < 1400
+    assert tuples(keyed.matching(rows, wanted, ["id"])) == tuples(wanted)
+
+
+def test_a_hot_pages_history_is_split_when_the_sheet_is_too_long(spark, set_conf, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
+    set_conf({**NO_AUTOMATIC_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    title, time = F.expr("if(id % 3 = 0, 'Hot', string(id))"), F.lit(august(0, 30))
+    revisions = spark.range(9000).withColumns({"page_title": title, "event_timestamp": time})
+    sheet = frame(spark, "burst_labels", [label(1, august(), "Hot"), label(2, august(1), "1")])
+    history = labels.page_history(revisions, sheet, inputs.MONTH)
+    assert tuples(history.groupBy("in_labeled_hour").count()) == [(False, 1), (True, 3000)]
+    assert max(tuples(history.groupBy(F.spark_partition_id()).count(), "count")) < (750,)
+
+
 def test_text_is_parsed_once_however_many_conditions_follow(spark, sample_dir):
     assert plan_of(QUERIES["audit_dump_lines"](spark, sample_dir)).count("split(") == 1
     plan = plan_of(QUERIES["audit_feed_messages"](spark, sample_dir))
