@@ -1,22 +1,76 @@
-"""Three ways to fold new rows into a versioned table, rewriting only the partitions they touch."""
+"""Ways to fold new rows into a versioned table.
+
+Batch jobs rewrite the partitions that their rows touch. Streams, whose small batches touch many
+partitions, append to an :class:`UpsertLog` instead.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burstlens.operators.keyed import first_per_key, lookup
+from burstlens.operators.keyed import first_per_key, lookup, matching, roughly_matching, union_all
 from burstlens.session import materialize
+from burstlens.sources.schemas import Columns
 from burstlens.sources.versioned import VersionedTable
 
 type Notes = Mapping[str, Any] | None
 type Transform = Callable[[DataFrame], DataFrame]
 
-# The note in which keep_first lists the partitions where its last change displaced rows.
-DISPLACED = "displaced"
+# The note in which an upsert log names its key, and the columns that it adds to every row.
+UPSERT_KEY = "upsert_key"
+LOG_COLUMNS: Columns = {"log_position": "bigint", "log_removed": "boolean"}
+
+
+@dataclass(frozen=True)
+class UpsertLog:
+    """A table with one row per ``key``, stored as a ``log`` of changes of which the last counts.
+
+    A change writes its own rows and nothing else. The log has the :data:`LOG_COLUMNS`, and all of
+    a key's rows must fall into one partition.
+    """
+
+    log: VersionedTable
+    key: Sequence[str]
+
+    def change(
+        self, rows: DataFrame, removed: DataFrame | None = None, notes: Notes = None
+    ) -> None:
+        """Take out the keys of ``removed`` and then put in ``rows``, in one commit."""
+        position = 2 * self.log.version
+        entries = [rows.selectExpr("*", f"{position + 1}L AS log_position", "false AS log_removed")]
+        if removed is not None:
+            marks = (f"{position}L AS log_position", "true AS log_removed")
+            entries.append(removed.selectExpr(*self.key, *marks))
+        self.log.commit(union_all(entries), notes={**(notes or {}), UPSERT_KEY: list(self.key)})
+        self.log.compact()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some partitions, or of all."""
+        latest = first_per_key(self.log.read(partitions), self.key, ["-log_position"])
+        columns = (name for name in self.log.columns if name not in LOG_COLUMNS)
+        return latest.where("NOT log_removed").select(*columns)
+
+
+def current_rows(table: VersionedTable) -> DataFrame:
+    """The rows of any job's table, whether or not it is an upsert log."""
+    key = table.notes.get(UPSERT_KEY)
+    return (UpsertLog(table, key) if key else table).read()
+
+
+def id_range(column: str) -> Column:
+    """A partition for ids that rise with time, so that new rows fall into only a few."""
+    return F.expr(f"pmod({column} div 10000000, 256)")
+
+
+def stored_for(table: VersionedTable, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows with the keys of ``rows``, from a table that is partitioned by that key."""
+    nearby = in_key_range(table.read(table.partitions_of(rows)), rows, key)
+    return matching(nearby, rows, [key])
 
 
 def combine_into(table: VersionedTable, changes: DataFrame, reduce: Transform) -> None:
@@ -40,15 +94,15 @@ def keep_first(
     if table.partitions:
         rank = f"struct({', '.join(order)})"
         arrived = rows.groupBy(key).agg(F.expr(f"min({rank}) AS arrived"))
-        stored = in_key_range(table.read(), rows, key).withColumn("part", table.partition)
-        rivals = lookup(stored, arrived, [key])
+        stored = roughly_matching(in_key_range(table.read(), rows, key), rows, [key])
+        rivals = lookup(stored.withColumn("part", table.partition), arrived, [key])
         rivals = materialize(rivals.selectExpr(key, "part", f"arrived < {rank} AS loses"))
         beaten = rivals.where("loses")
         displaced = {partition for (partition,) in beaten.select("part").distinct().collect()}
         winners = winners.join(rivals.where("NOT loses"), key, "left_anti")
         if displaced:
             winners = winners.unionByName(table.read(displaced).join(beaten, key, "left_anti"))
-    table.commit(winners, displaced, {**(notes or {}), DISPLACED: sorted(displaced)})
+    table.commit(winners, displaced, notes)
 
 
 def in_key_range(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -24,9 +24,10 @@ def stream_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_settled_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each hot page-hour once, for good, half an hour after the hour has ended."""
+    """Append each hot page-hour once, for good, half an hour after its end or the input's."""
     job = SettledHotPages(spark, work_folder(spark, "settled"))
     replay([_archive(spark, data_dir, REVISION_CREATE)], job.start, work_folder(spark, "inbox"))
+    job.finish()
     return job.read()
 
 

@@ -23,18 +23,9 @@ FROM ({first_creations(f"FROM ({landed('revisioncreate')}) WHERE {_IN_TIME}")})
 STREAM_HOT_PAGES = f"SELECT * FROM ({traffic_of(COUNTED_REVISIONS)}) WHERE {IS_BURST}"
 STREAM_SITE_STATS = site_stats_of(COUNTED_REVISIONS)
 
-STREAM_SETTLED_HOT_PAGES = f"""
-WITH prompt AS MATERIALIZED (
-    SELECT * FROM ({landed("revisioncreate")})
-    WHERE meta_dt BETWEEN rev_timestamp AND rev_timestamp + INTERVAL 30 MINUTE),
-revisions AS (
-    SELECT DISTINCT rev_id, date_trunc('hour', rev_timestamp) AS event_timestamp, page_title,
-           performer_user_text AS event_user_text_historical
-    FROM prompt)
-SELECT * FROM ({traffic_of("FROM revisions")})
-WHERE {IS_BURST}
-  AND event_timestamp + INTERVAL '90 minutes 1 second' <= (SELECT max(rev_timestamp) FROM prompt)
-"""
+_BEFORE_SETTLING = "meta_dt <= date_trunc('hour', rev_timestamp) + INTERVAL 90 MINUTE"
+_SETTLED_REVISIONS = first_creations(f"FROM ({landed('revisioncreate')}) WHERE {_BEFORE_SETTLING}")
+STREAM_SETTLED_HOT_PAGES = f"SELECT * FROM ({traffic_of(_SETTLED_REVISIONS)}) WHERE {IS_BURST}"
 
 STREAM_FIRST_ALERT = f"""
 WITH RECURSIVE hot AS MATERIALIZED ({STREAM_HOT_PAGES}),

@@ -9,7 +9,7 @@ Several writers may share a table on HDFS or a mounted disk; object stores allow
 from __future__ import annotations
 
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from typing import Any
@@ -25,7 +25,7 @@ from burstlens.sources.schemas import Columns, ddl
 
 NULL_PARTITION = "unknown"
 
-# How many appends a partition may consist of before compacting rewrites it.
+# How many pieces of one generation a partition may have before compacting merges them.
 MAX_PIECES = 16
 
 # Short enough that a purge or a late row rewrites a fraction of the lookback, and long enough
@@ -49,7 +49,7 @@ class VersionedTable:
         self.partition = F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
         self.notes: dict[str, Any] = {}
         self._files = Files(spark)
-        self._version = 0
+        self.version = 0
         self._folders: list[str] = []
         self.refresh()
 
@@ -57,9 +57,9 @@ class VersionedTable:
     def open(spark: SparkSession, path: str) -> VersionedTable:
         """Open any job's table for reading, with the columns that it was last written with."""
         table = VersionedTable(spark, path, {}, F.lit(None))
-        if not table._version:
+        if not table.version:
             raise FileNotFoundError(f"there is no table at {path}")
-        table.columns = table._files.read_json(table._manifest(table._version))["columns"]
+        table.columns = table._files.read_json(table._manifest(table.version))["columns"]
         return table
 
     @property
@@ -72,11 +72,7 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Later commits do not change the result."""
-        folders = self._folders if partitions is None else self._folders_of(partitions)
-        if not folders:
-            return small_frame(self.spark, self.columns)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(self.columns)).parquet(*paths, recursiveFileLookup=True)
+        return self._read(self._folders if partitions is None else self._folders_of(partitions))
 
     def commit(
         self,
@@ -89,55 +85,75 @@ class VersionedTable:
         Rows that another writer has added in the meantime are kept.
         """
         retired = set(self._folders_of(replace))
-        added = [] if rows is None else self._write(rows)
-        while True:
-            if not retired <= set(self._folders):
-                raise ConcurrentChange(f"{self.path} was rewritten during this change")
-            manifest = {
-                "columns": dict(self.columns),
-                "folders": [folder for folder in self._folders if folder not in retired] + added,
-                "notes": {**self.notes, **(notes or {})},
-            }
-            try:
-                self._files.write_json(self._manifest(self._version + 1), manifest, replace=False)
-            except FileExistsError:
-                self.refresh()
-            else:
-                self._adopt(self._version + 1, manifest)
-                return
+        self._publish(retired, [] if rows is None else self._write(rows), notes)
 
     def compact(self) -> None:
-        """Rewrite the partitions that many appends have left in many small pieces."""
-        pieces = Counter(map(_partition_of, self._folders))
-        if scattered := [partition for partition, count in pieces.items() if count > MAX_PIECES]:
-            self.commit(self.read(scattered), replace=scattered)
+        """Merge the many small pieces that appends leave in a partition.
+
+        Only pieces that were merged equally often are merged again, so a row is rewritten a
+        logarithmic number of times however long the table grows.
+        """
+        pieces = defaultdict(list)
+        for folder in self._folders:
+            pieces[_generation_of(folder), _partition_of(folder)].append(folder)
+        scattered = defaultdict(list)
+        for (generation, _), folders in pieces.items():
+            if len(folders) > MAX_PIECES:
+                scattered[generation] += folders
+        for generation, folders in scattered.items():
+            self._publish(set(folders), self._write(self._read(folders), generation + 1))
 
     def refresh(self) -> None:
         """Move on to the newest version, in strides that double so that nothing is listed."""
-        version, stride = self._version, 1
+        version, stride = self.version, 1
         while stride:
             if self._files.exists(self._manifest(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if version > self._version:
+        if version > self.version:
             self._adopt(version, self._files.read_json(self._manifest(version)))
 
     def superseded(self) -> list[str]:
         """Folders that only earlier versions use, for the storage's own clean-up to expire."""
-        earlier = (self._files.read_json(self._manifest(n)) for n in range(1, self._version))
+        earlier = (self._files.read_json(self._manifest(n)) for n in range(1, self.version))
         used = {folder for manifest in earlier for folder in manifest["folders"]}
         return [f"{self.path}/{folder}" for folder in sorted(used - set(self._folders))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        change = f"data/{uuid.uuid4().hex}"
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, self.columns)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(ddl(self.columns)).parquet(*paths, recursiveFileLookup=True)
+
+    def _publish(
+        self, retired: set[str], added: list[str], notes: Mapping[str, Any] | None = None
+    ) -> None:
+        while True:
+            if not retired <= set(self._folders):
+                raise ConcurrentChange(f"{self.path} was rewritten during this change")
+            manifest = {
+                "columns": dict(self.columns),
+                "folders": [folder for folder in self._folders if folder not in retired] + added,
+                "notes": {**self.notes, **(notes or {})},
+            }
+            try:
+                self._files.write_json(self._manifest(self.version + 1), manifest, replace=False)
+            except FileExistsError:
+                self.refresh()
+            else:
+                self._adopt(self.version + 1, manifest)
+                return
+
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
+        change = f"data/{uuid.uuid4().hex}-{generation}"
         ordered = rows.selectExpr(*(f"`{name}`" for name in self.columns))
         writer = ordered.withColumn("part", self.partition).write.partitionBy("part")
         writer.parquet(f"{self.path}/{change}")
         return [f"{change}/{name}" for name in self._files.children(f"{self.path}/{change}")]
 
     def _adopt(self, version: int, manifest: Mapping[str, Any]) -> None:
-        self._version, self._folders, self.notes = version, manifest["folders"], manifest["notes"]
+        self.version, self._folders, self.notes = version, manifest["folders"], manifest["notes"]
 
     def _folders_of(self, partitions: Iterable[str]) -> list[str]:
         wanted = set(partitions)
@@ -176,9 +192,12 @@ class TimeTable(VersionedTable):
     def expire(self, cutoff: datetime) -> None:
         """Drop the rows before ``cutoff``, and those without a time, which no run can use.
 
-        Only the partition that holds the cutoff is rewritten; earlier ones go unread.
+        Earlier partitions go unread, and the one that holds the cutoff is rewritten only if it
+        has such a row. If there is nothing to drop, nothing is written.
         """
         edge = self.partitions & {str(self._span_number(cutoff))}
+        if edge and self.read(edge).where(F.col(self.time) < instant(cutoff)).isEmpty():
+            edge = set()
         if stale := (self.partitions - self.partitions_since(cutoff)) | edge:
             kept = self.read(edge).where(F.col(self.time) >= instant(cutoff)) if edge else None
             self.commit(kept, replace=stale)
@@ -187,5 +206,9 @@ class TimeTable(VersionedTable):
         return (as_utc(moment) - EPOCH) // self.span
 
 
+def _generation_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[2] or 0)
+
+
 def _partition_of(folder: str) -> str:
     return unquote(folder.partition("/part=")[2])

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the live feeds.
 
 Each takes streaming DataFrames from any replayable source and returns the started query. Events may
-be a day late, sent twice or contradict each other. Jobs that must be both current and exact all the
-same keep what they remember in versioned tables; the one that only appends uses a watermark.
+be days late, sent twice or contradict each other. To be both current and exact all the same, the
+jobs keep what they remember in versioned tables, to which a batch only appends.
 """

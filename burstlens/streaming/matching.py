@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from burstlens.config import LOOKBACK
 from burstlens.functions.time import at_most_after
 from burstlens.operators import events
-from burstlens.operators.keyed import lookup, matching
+from burstlens.operators.keyed import lookup
 from burstlens.operators.revisions import EDITOR
-from burstlens.operators.upserts import in_key_range, replace_groups
+from burstlens.operators.upserts import LOG_COLUMNS, UpsertLog, id_range, stored_for
 from burstlens.session import materialize
 from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, FeedRows
 from burstlens.sources.schemas import Columns
-from burstlens.sources.versioned import TimeTable
+from burstlens.sources.versioned import VersionedTable
 from burstlens.streaming import batches
 from burstlens.streaming.batches import Batch
 
@@ -38,37 +38,38 @@ class FeedMatcher:
 
     A revision is delivered as soon as it arrives, matched or not, and rewritten when more about it
     does, so nothing waits for a timeout or for the streams to end. Events count if they were
-    emitted within ``horizon`` of the edit, and may arrive out of order by up to ``disorder``.
+    emitted within ``horizon`` of the edit. All are kept, by ranges of revision ids, so they may
+    arrive in any order and at any time; a batch reads only its own ranges and only appends.
     """
 
     spark: SparkSession
     folder: str
     horizon: timedelta = LOOKBACK
-    disorder: timedelta = batches.DISORDER
 
     def start(self, feeds: FeedRows, every: str | None = None) -> StreamingQuery:
         """Follow a stream of flat events per feed, resuming where the last run stopped."""
         stream = batches.multiplex(feeds).where("rev_id IS NOT NULL")
         return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 
-    def revisions(self) -> TimeTable:
-        return TimeTable(self.spark, f"{self.folder}/revisions", _MATCHED, "event_timestamp")
+    def revisions(self) -> UpsertLog:
+        return UpsertLog(self._table("revisions", _MATCHED | LOG_COLUMNS), ["rev_id"])
+
+    def _table(self, name: str, columns: Columns) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", columns, id_range("rev_id"))
 
     def _apply(self, batch: Batch) -> None:
         known = arrivals = batch.rows
-        seen = TimeTable(self.spark, f"{self.folder}/events", dict(arrivals.dtypes), "meta_dt")
-        if batch.is_pending_in(table := self.revisions()):
+        seen, table = self._table("events", dict(arrivals.dtypes)), self.revisions()
+        if batch.is_pending_in(table.log):
             if seen.partitions:
-                nearby = in_key_range(seen.read(), arrivals, "rev_id")
-                known = materialize(arrivals.unionByName(matching(nearby, arrivals, ["rev_id"])))
+                known = materialize(arrivals.unionByName(stored_for(seen, arrivals, "rev_id")))
             feeds = batches.demultiplex(known)
             created = feeds[REVISION_CREATE].where(self._soon_after("meta_dt", "rev_timestamp"))
-            partitions = table.partitions_of(created.selectExpr("rev_timestamp AS event_timestamp"))
             matched = self._match(created, feeds[RECENT_TAGS], feeds[RECENT_CHANGE])
-            replace_groups(table, matched, arrivals.select("rev_id"), partitions, batch.notes)
+            table.change(matched, notes=batch.notes)
         if batch.is_pending_in(seen):
             seen.commit(arrivals, notes=batch.notes)
-        batches.tidy(seen, batch, 2 * self.horizon + self.disorder)
+            seen.compact()
 
     def _match(self, created: DataFrame, tagged: DataFrame, changed: DataFrame) -> DataFrame:
         revisions = events.first_creations(created)

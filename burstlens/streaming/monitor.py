@@ -1,30 +1,34 @@
 """Hourly figures that stay current as new-revision events arrive.
 
-A ledger holds the first event of every revision. After each batch, every view recomputes the
-groups that the batch touched from the ledger's partitions for those hours, with the operators of
-the batch jobs. Figures are exact, open hours included, and do not depend on the order of events or
-on where batches begin and end.
+A *ledger* remembers the first event of every revision for good. A batch is compared with it, which
+tells the revisions that now count and those that an earlier event has displaced. Both become signed
+*tallies* per minute, page and editor. Each view then recomputes only the page-hours that the batch
+touched, from their tallies. Figures are exact, open hours included, and do not depend on the order
+of events or on where batches begin and end; a batch writes in proportion to its own rows.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstlens.config import LOOKBACK, BurstRule
-from burstlens.functions.time import at_most_after, instant
+from burstlens.functions.stats import entropy
+from burstlens.functions.time import HOUR, at_most_after, instant
 from burstlens.operators import activity, bursts, events
-from burstlens.operators.keyed import union_all
-from burstlens.operators.revisions import PAGE_HOUR
-from burstlens.operators.upserts import DISPLACED, keep_first, replace_groups
+from burstlens.operators.keyed import first_per_key, matching, union_all
+from burstlens.operators.revisions import EDITOR, PAGE_HOUR
+from burstlens.operators.upserts import LOG_COLUMNS, UpsertLog, id_range, stored_for
+from burstlens.session import materialize
 from burstlens.sources.schemas import Columns
-from burstlens.sources.versioned import TimeTable
+from burstlens.sources.versioned import TimeTable, VersionedTable
 from burstlens.streaming import batches
 from burstlens.streaming.batches import Batch
 
@@ -32,152 +36,191 @@ _HOUR: Columns = {"event_timestamp": "timestamp"}
 _PAGE_HOUR: Columns = {**_HOUR, "page_title": "string"}
 TRAFFIC: Columns = {**_PAGE_HOUR, "rev_cnt": "bigint", "user_cnt": "bigint"}
 
+# What a tally adds up over revisions, each of which has a ``sign``.
+_SUMS = {
+    "revs": "sign",
+    "perm_cnt": "if(event_user_is_permanent, sign, 0)",
+    "minor_cnt": "if(revision_minor_edit, sign, 0)",
+    "rev_bytes_total": "sign * coalesce(revision_text_bytes, 0)",
+}
+_TALLY_KEY: Columns = {**_PAGE_HOUR, "slot": "int", EDITOR: "string"}
+
 
 @dataclass(frozen=True)
 class Monitor:
-    """A folder with the ledger and a table per view.
+    """A folder with the ledger, the tallies and a table per view.
 
-    Events emitted more than ``horizon`` after their edit do not count. The ledger remembers hours
-    for another ``disorder``; should an event for a forgotten hour still turn up, it is discarded.
+    Events emitted more than ``horizon`` after their edit do not count; with ``from_hour_end`` the
+    horizon runs from the end of the edit's hour.
     """
 
     spark: SparkSession
     folder: str
     views: Sequence[View]
     horizon: timedelta = LOOKBACK
-    disorder: timedelta = batches.DISORDER
+    from_hour_end: bool = False
 
     def start(self, created: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of flat new-revision events, resuming where the last run stopped."""
         arrivals = events.creations(created).where(
             "rev_id IS NOT NULL AND event_timestamp IS NOT NULL AND page_title IS NOT NULL"
         )
-        in_time = at_most_after("meta_dt", "event_timestamp", self.horizon).eqNullSafe(True)
+        hour_end = "timestamp_seconds(floor(unix_seconds(event_timestamp) / 3600 + 1) * 3600)"
+        since = hour_end if self.from_hour_end else "event_timestamp"
+        in_time = at_most_after("meta_dt", since, self.horizon).eqNullSafe(True)
         stream = arrivals.withColumn("in_time", in_time)
         return batches.start(stream, f"{self.folder}/progress", batches.cached(self._apply), every)
 
-    def table(self, view: View) -> TimeTable:
+    def table(self, view: View) -> UpsertLog:
         """A view's table as of the last batch applied."""
-        return self._table(view.name, view.columns)
+        key = [name for name in PAGE_HOUR if name in view.columns]
+        return UpsertLog(self.hourly_table(view.name, view.columns | LOG_COLUMNS), key)
 
-    def _table(self, name: str, columns: Columns) -> TimeTable:
-        return TimeTable(self.spark, f"{self.folder}/{name}", columns, "event_timestamp")
+    def hourly_table(self, name: str, columns: Columns) -> TimeTable:
+        return TimeTable(self.spark, f"{self.folder}/{name}", columns, "event_timestamp", HOUR)
 
     def _apply(self, batch: Batch) -> None:
-        ledger = self._table("ledger", dict(batch.rows.drop("in_time").dtypes))
-        if forgotten := ledger.notes.get(batches.FORGOTTEN):
-            remembered = F.expr(f"in_time AND unix_micros(event_timestamp) >= {forgotten}")
-            batch = replace(batch, rows=batch.rows.withColumn("in_time", remembered))
         accepted = batch.rows.where("in_time").drop("in_time")
-        if batch.is_pending_in(ledger):
-            keep_first(ledger, accepted, "rev_id", events.ARRIVAL_ORDER, batch.notes)
-        displaced = set(ledger.notes[DISPLACED])
-        change = Change(self, batch, ledger, ledger.partitions_of(accepted) | displaced, displaced)
+        columns = dict(accepted.dtypes)
+        ledger = VersionedTable(self.spark, f"{self.folder}/ledger", columns, id_range("rev_id"))
+        if not batch.is_pending_in(ledger):
+            return
+        tallies = self.hourly_table("tallies", _TALLY_KEY | dict.fromkeys(_SUMS, "bigint"))
+        change = Change(self, batch, materialize(_signed_revisions(ledger, accepted)), tallies)
+        # What a table's change is computed from is committed after it, so a repeat finds the same.
         for view in self.views:
             change.bring_to(view)
-        batches.tidy(ledger, batch, self.horizon + self.disorder)
+        for table, rows in ((tallies, change.added), (ledger, change.revisions.where("sign > 0"))):
+            if batch.is_pending_in(table):
+                table.commit(rows, notes=batch.notes)
+                table.compact()
 
 
 @dataclass(frozen=True)
 class Change:
-    """A batch that the ledger has taken in.
-
-    ``partitions`` are where the ledger may have changed. In the ``displaced`` ones among them, a
-    stored revision gave way to an earlier event about it, which may name another page or hour.
-    """
+    """What a batch changes: ``revisions`` that now count have the ``sign`` 1, displaced ones -1."""
 
     monitor: Monitor
     batch: Batch
-    ledger: TimeTable
-    partitions: set[str]
-    displaced: set[str]
-
-    def bring_to(self, view: View) -> TimeTable:
+    revisions: DataFrame
+    tallies: TimeTable
+
+    @cached_property
+    def hours(self) -> set[str]:
+        """The hourly partitions that the revisions fall into."""
+        return self.tallies.partitions_of(self.revisions)
+
+    @cached_property
+    def added(self) -> DataFrame:
+        """The batch's own tallies."""
+        sums = (F.expr(f"sum({value}) AS {name}") for name, value in _SUMS.items())
+        return activity.in_slots(self.revisions).groupBy(*_TALLY_KEY).agg(*sums)
+
+    @cached_property
+    def touched(self) -> DataFrame:
+        """All tallies of the touched page-hours; ``is_new`` marks the batch's own."""
+        added = self.added.withColumn("is_new", F.lit(True))
+        if not (self.tallies.partitions and self.hours & self.tallies.partitions):
+            return added
+        stored = matching(self.tallies.read(self.hours), activity.hourly(self.revisions), PAGE_HOUR)
+        return added.unionByName(materialize(stored).withColumn("is_new", F.lit(False)))
+
+    def bring_to(self, view: View) -> UpsertLog:
         """Update a view's table unless it has this batch already."""
         table = self.monitor.table(view)
-        if self.batch.is_pending_in(table):
+        if self.batch.is_pending_in(table.log):
             view.update(table, self)
         return table
 
 
 @dataclass(frozen=True)
 class View(ABC):
-    """A table of figures by ``event_timestamp``, the start of an hour."""
+    """A table of figures by ``event_timestamp``, the start of an hour, and maybe by page."""
 
     name: str
     columns: Columns
 
     @abstractmethod
-    def update(self, table: TimeTable, change: Change) -> None:
+    def update(self, table: UpsertLog, change: Change) -> None:
         """Bring the table up to date in one commit that carries the batch's notes."""
 
 
 @dataclass(frozen=True)
-class Summary(View):
-    """Any aggregation of revisions to one row, at most, per hour or per page-hour."""
+class PageSummary(View):
+    """At most one row per page-hour, made of its tallies, that only a lost revision can remove."""
 
     summarize: Callable[[DataFrame], DataFrame]
 
-    def update(self, table: TimeTable, change: Change) -> None:
-        keys = [name for name in PAGE_HOUR if name in self.columns]
-        arrived = activity.hourly(change.batch.rows.where("in_time"))
-        touched = union_all(rows.select(*keys) for rows in (arrived, table.read(change.displaced)))
-        current = self.summarize(change.ledger.read(change.partitions)).selectExpr(*self.columns)
-        replace_groups(table, current, touched, change.partitions, change.batch.notes)
+    def update(self, table: UpsertLog, change: Change) -> None:
+        shrunk = activity.hourly(change.revisions.where("sign < 0"))
+        table.change(self.summarize(change.touched), shrunk, change.batch.notes)
+
+
+@dataclass(frozen=True)
+class HourTotals(View):
+    """Running sums per hour, to which each batch adds its ``increments``."""
+
+    increments: Callable[[Change], DataFrame]
+
+    def update(self, table: UpsertLog, change: Change) -> None:
+        def add_up(rows: DataFrame) -> DataFrame:
+            sums = (
+                F.expr(f"CAST(sum({name}) AS {kind}) AS {name}")
+                for name, kind in self.columns.items()
+                if name not in _HOUR
+            )
+            return rows.groupBy(*_HOUR).agg(*sums)
+
+        totals = add_up(self.increments(change))
+        if table.log.partitions:
+            totals = materialize(totals)
+            totals = add_up(totals.unionByName(table.read(table.log.partitions_of(totals))))
+        table.change(totals, notes=change.batch.notes)
+
+
+@dataclass(frozen=True)
+class SiteStats(View):
+    """The site's figures, read off running ``totals`` so that no hour's pages are counted again."""
+
+    totals: HourTotals
+
+    def update(self, table: UpsertLog, change: Change) -> None:
+        totals = change.bring_to(self.totals).read(change.hours)
+        spread = "if(num_pages = 1, 0D, ln(rev_vol) - double(log_sum) / rev_vol) AS page_ent"
+        current = totals.where("rev_vol > 0").selectExpr("*", spread)
+        table.change(current, totals.where("rev_vol = 0"), change.batch.notes)
 
 
 @dataclass(frozen=True)
 class Alerts(View):
     """The hot hours that raise an alert, which then silences the page for a while."""
 
-    hot: Summary
+    hot: PageSummary
     silence: timedelta
 
-    def update(self, table: TimeTable, change: Change) -> None:
+    def update(self, table: UpsertLog, change: Change) -> None:
         hot = change.bring_to(self.hot)
-        if not change.partitions:
+        if not change.hours:
             return
         # Alerts before the earliest touched hour stand; the last of them starts each page's chain.
-        since = min(map(table.start_of, change.partitions))
+        since = min(map(change.tallies.start_of, change.hours))
         is_open = F.col("event_timestamp") >= instant(since)
-        standing = table.read_since(since - self.silence).where(~is_open)
-        alerts = bursts.spaced_alerts(standing.unionByName(hot.read_since(since)), self.silence)
-        table.commit(alerts.where(is_open), table.partitions_since(since), change.batch.notes)
-
-
-@dataclass(frozen=True)
-class Arrivals(View):
-    """Each hour's events as counted (some after the hour), repeats, or discarded as too late."""
-
-    def update(self, table: TimeTable, change: Change) -> None:
-        arrived = activity.hourly(change.batch.rows)
-        partitions = table.partitions_of(arrived) | change.displaced
-        counted = activity.hourly(change.ledger.read(change.partitions))
-        late = "bigint(unix_seconds(meta_dt) - unix_seconds(event_timestamp) >= 3600)"
-        # Events add to the stored totals; which of them count is taken afresh where it may differ.
-        tallies = [
-            table.read(partitions).selectExpr(*_HOUR, "counted + repeats AS accepted", "discarded"),
-            arrived.selectExpr(*_HOUR, "int(in_time) AS accepted", "int(NOT in_time) AS discarded"),
-            table.read(partitions - change.partitions).select(*_HOUR, "counted", "counted_late"),
-            counted.selectExpr(*_HOUR, "1L AS counted", f"{late} AS counted_late"),
-        ]
-        figures = ("accepted", "discarded", "counted", "counted_late")
-        totals = (
-            union_all(tallies)
-            .groupBy(*_HOUR)
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
-            .selectExpr("*", "accepted - counted AS repeats")
+        stored, heated = (
+            matching(each.read(each.log.partitions_since(start)), change.revisions, ["page_title"])
+            for each, start in ((table, since - self.silence), (hot, since))
         )
-        table.commit(totals, partitions, change.batch.notes)
+        alerts = bursts.spaced_alerts(stored.where(~is_open).unionByName(heated), self.silence)
+        table.change(alerts.where(is_open), stored.where(is_open), change.batch.notes)
 
 
-def hot_pages(rule: BurstRule = BurstRule()) -> Summary:
+def hot_pages(rule: BurstRule = BurstRule()) -> PageSummary:
     """The page-hours that meet the rule; revisions by unknown editors count."""
 
-    def summarize(revisions: DataFrame) -> DataFrame:
-        return activity.page_traffic(revisions).where(rule.holds())
+    def summarize(tallies: DataFrame) -> DataFrame:
+        counts = F.expr("sum(revs) AS rev_cnt"), F.expr(f"count({EDITOR}) AS user_cnt")
+        return _net(tallies, EDITOR).groupBy(*PAGE_HOUR).agg(*counts).where(rule.holds())
 
-    return Summary(f"hot_pages_{rule.min_revs}_{rule.min_editors}", TRAFFIC, summarize)
+    return PageSummary(f"hot_pages_{rule.min_revs}_{rule.min_editors}", TRAFFIC, summarize)
 
 
 def alerts(rule: BurstRule = BurstRule(), silence: timedelta = LOOKBACK) -> Alerts:
@@ -185,40 +228,102 @@ def alerts(rule: BurstRule = BurstRule(), silence: timedelta = LOOKBACK) -> Aler
     return Alerts("alerts", TRAFFIC, hot_pages(rule), silence)
 
 
-def arrivals() -> Arrivals:
-    """What became of the events about each hour."""
-    counts = dict.fromkeys(("counted", "counted_late", "repeats", "discarded"), "bigint")
-    return Arrivals("arrivals", {**_HOUR, **counts})
+def arrivals() -> HourTotals:
+    """Each hour's events as counted (some after the hour), repeats, or discarded as too late."""
+    figures = ("counted", "counted_late", "repeats", "discarded")
+
+    def increments(change: Change) -> DataFrame:
+        late = "unix_seconds(meta_dt) - unix_seconds(event_timestamp) >= 3600"
+        # Every event in time is a repeat, but for as long as it is the one that counts.
+        sides = (
+            (change.batch.rows, ("0", "0", "int(in_time)", "int(NOT in_time)")),
+            (change.revisions, ("sign", f"if({late}, sign, 0)", "-sign", "0")),
+        )
+        return union_all(
+            activity.hourly(rows).selectExpr(*_HOUR, *map(" AS ".join, zip(values, figures)))
+            for rows, values in sides
+        )
+
+    return HourTotals("arrivals", {**_HOUR, **dict.fromkeys(figures, "bigint")}, increments)
 
 
-def site_stats() -> Summary:
+def site_stats() -> SiteStats:
     """Each hour's pages edited, revisions made and their entropy over the pages."""
+    # A page's term is taken off again when its count changes, which only a decimal does exactly.
+    exact = "decimal(30, 12)"
+
+    def increments(change: Change) -> DataFrame:
+        counts = F.expr("sum(revs) AS now"), F.expr("sum(if(is_new, 0, revs)) AS before")
+        term = "CAST({0} * ln(greatest({0}, 1)) AS {1})".format
+        return (
+            change.touched.groupBy(*PAGE_HOUR)
+            .agg(*counts)
+            .selectExpr(
+                *_HOUR,
+                "int(now > 0) - int(before > 0) AS num_pages",
+                "now - before AS rev_vol",
+                f"{term('now', exact)} - {term('before', exact)} AS log_sum",
+            )
+        )
+
+    sums = {**_HOUR, "num_pages": "bigint", "rev_vol": "bigint", "log_sum": exact}
     columns = {**_HOUR, "num_pages": "bigint", "page_ent": "double", "rev_vol": "bigint"}
-    return Summary("site_stats", columns, activity.site_stats)
+    return SiteStats("site_stats", columns, HourTotals("site_totals", sums, increments))
 
 
-def page_stats() -> Summary:
+def page_stats() -> PageSummary:
     """The page measures that need neither tags nor size changes, which other feeds carry."""
+    totals = dict.fromkeys(("perm_cnt", "minor_cnt", "rev_bytes_total"), "bigint")
 
-    def summarize(revisions: DataFrame) -> DataFrame:
-        unknown = (
-            "boolean(NULL) AS revision_is_identity_revert",
-            "bigint(NULL) AS revision_text_bytes_diff",
-            "string(NULL) AS revision_tags",
+    def summarize(tallies: DataFrame) -> DataFrame:
+        return (
+            _net(tallies.where(f"{EDITOR} IS NOT NULL"), EDITOR)
+            .groupBy(*PAGE_HOUR)
+            .agg(
+                F.expr("sum(revs) AS rev_cnt"),
+                F.expr("count(*) AS user_cnt"),
+                F.expr("max(revs) AS max_cnt_user"),
+                entropy("revs").alias("user_ent"),
+                *(F.sum(name).alias(name) for name in totals),
+            )
         )
-        return activity.page_stats(revisions.selectExpr("*", *unknown))
 
-    totals = dict.fromkeys(("perm_cnt", "minor_cnt", "rev_bytes_total"), "bigint")
     columns = {**TRAFFIC, "max_cnt_user": "bigint", "user_ent": "double", **totals}
-    return Summary("page_stats", columns, summarize)
+    return PageSummary("page_stats", columns, summarize)
 
 
-def peaks(minutes: int = 10) -> Summary:
+def peaks(minutes: int = 10) -> PageSummary:
     """Each page-hour's busiest run of ``minutes``, and the minute in which it first ends."""
 
-    def summarize(revisions: DataFrame) -> DataFrame:
-        found = activity.peaks(activity.slot_counts(revisions), minutes)
-        return found.withColumnRenamed("peak_slot", "peak_minute")
+    def summarize(tallies: DataFrame) -> DataFrame:
+        slots = _net(tallies, "slot").withColumnRenamed("revs", "slot_cnt")
+        return activity.peaks(slots, minutes).withColumnRenamed("peak_slot", "peak_minute")
 
     columns = {**_PAGE_HOUR, "rev_cnt": "bigint", "max_burst": "bigint", "peak_minute": "int"}
-    return Summary("peaks", columns, summarize)
+    return PageSummary("peaks", columns, summarize)
+
+
+def _signed_revisions(ledger: VersionedTable, accepted: DataFrame) -> DataFrame:
+    """Each revision's first event if the batch brings it, and the stored one that it displaces."""
+    order, key = events.ARRIVAL_ORDER, ["rev_id"]
+    if not ledger.partitions:
+        return first_per_key(accepted, key, order).withColumn("sign", F.lit(1))
+    new, old = (
+        first_per_key(rows, key, order).selectExpr(
+            "rev_id", f"struct(*) AS {name}", f"struct({', '.join(order)}) AS {name}_rank"
+        )
+        for name, rows in (("new", accepted), ("old", stored_for(ledger, accepted, "rev_id")))
+    )
+    return (
+        new.join(old, key, "left")
+        .where("old IS NULL OR new_rank < old_rank")
+        .selectExpr("stack(2, new, 1, old, -1) AS (event, sign)")
+        .where("event IS NOT NULL")
+        .select("event.*", "sign")
+    )
+
+
+def _net(tallies: DataFrame, part: str) -> DataFrame:
+    """The tallies added up per page-hour and ``part``, for the parts that still have a revision."""
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    return tallies.groupBy(*PAGE_HOUR, part).agg(*sums).where("revs > 0")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
@@ -13,31 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 from burstlens.operators.keyed import union_all
 from burstlens.session import concurrently
 
-ROWS_PER_INSTALMENT = 2_000_000_000
-
 
 def replay(
     archives: Sequence[DataFrame],
     start_job: Callable[..., StreamingQuery],
     inbox: str,
     clock: str = "meta_dt",
-    min_instalments: int = 2,
+    instalments: int = 2,
 ) -> None:
     """Deliver the archives to a job in equal spans of ``clock``, a time or integer without nulls.
 
     ``start_job`` gets one stream per archive and must end when it has caught up. It is started
-    again for each instalment, and so resumes from its saved progress. Larger archives come in more
-    instalments. ``inbox`` is a new folder.
+    again for each instalment, and so resumes from its saved progress. ``inbox`` is a new folder.
     """
     spark = archives[0].sparkSession
     ticks = union_all(rows.selectExpr(f"{clock} AS tick") for rows in archives)
     is_time = ticks.dtypes == [("tick", "timestamp")]
     to_number, to_tick = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
-    extent = ticks.selectExpr("count(*)", f"{to_number}(min(tick))", f"{to_number}(max(tick))")
-    size, first, last = extent.first()
-    if size == 0:
+    first, last = ticks.selectExpr(f"{to_number}(min(tick))", f"{to_number}(max(tick))").first()
+    if first is None:
         return
-    instalments = max(min_instalments, math.ceil(size / ROWS_PER_INSTALMENT))
     cuts = sorted({first + (last + 1 - first) * n // instalments for n in range(instalments + 1)})
 
     def deliver(span: str, archive: int) -> DataFrame:

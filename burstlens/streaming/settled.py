@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,21 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstlens.config import BurstRule
-from burstlens.functions.time import at_most_after
-from burstlens.session import small_frame
-from burstlens.sources.files import Files
-from burstlens.sources.schemas import ddl
-from burstlens.streaming import batches
-from burstlens.streaming.monitor import TRAFFIC
+from burstlens.functions.time import HOUR, MICROSECOND
+from burstlens.operators.upserts import UpsertLog
+from burstlens.streaming.monitor import TRAFFIC, Change, Monitor, PageSummary, View, hot_pages
+
+# The note that holds the number, from 1970, of the first hour that has not settled.
+_FIRST_OPEN = "first_open_hour"
 
 
 @dataclass(frozen=True)
 class SettledHotPages:
-    """Counts the revisions reported within ``grace`` of the edit; an hour is final after that.
+    """Appends an hour's hot pages once an event emitted over ``grace`` after its end has arrived.
 
-    Spark's own state store holds only the hours still open. Chained aggregations go from events to
-    revisions to editors to pages, so copies collapse before the shuffle and a busy page's state is
-    spread over many keys instead of kept as one set.
+    An event counts if it was emitted by then, and a revision counts once, by the first such event.
+    Events are expected in the order of their emission; one that comes after its hour was written
+    changes nothing. The hours still open are held back until :meth:`finish` is called.
     """
 
     spark: SparkSession
@@ -33,29 +34,44 @@ class SettledHotPages:
     rule: BurstRule = BurstRule()
 
     def start(self, created: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow flat new-revision events that arrive in the order of their emission."""
-        # An edit dated after its own event would push the watermark past hours that are still open.
-        prompt = created.where(
-            at_most_after("meta_dt", "rev_timestamp", self.grace)
-            & F.expr("rev_timestamp <= meta_dt AND page_title IS NOT NULL")
-        )
-        hour, page, editor = F.window("window", "1 hour"), "page_title", "performer_user_text"
-        hot = (
-            prompt.withWatermark("rev_timestamp", f"{int(self.grace.total_seconds()) + 1} seconds")
-            .groupBy(F.window("rev_timestamp", "1 hour"), page, editor, "rev_id")
-            .agg(F.expr("count(*) AS copies"))
-            .groupBy(hour, page, editor)
-            .agg(F.expr("count(*) AS revs"))
-            .groupBy(hour, page)
-            .agg(F.expr("sum(revs) AS rev_cnt"), F.expr(f"count({editor}) AS user_cnt"))
-            .where(self.rule.holds())
-            .selectExpr("window.start AS event_timestamp", "page_title", "rev_cnt", "user_cnt")
-        )
-        writer = hot.writeStream.format("parquet").option("path", f"{self.folder}/hot")
-        return batches.launch(writer, f"{self.folder}/progress", every)
+        """Follow a stream of flat new-revision events, resuming where the last run stopped."""
+        return self._monitor.start(created, every)
+
+    def finish(self) -> None:
+        """Settle the open hours as they stand, when the stream has stopped for good."""
+        table, hot = map(self._monitor.table, (self._view, self._view.hot))
+        if hours := hot.log.partitions:
+            _settle(table, hot, max(map(int, hours)) + 1, {})
 
     def read(self) -> DataFrame:
         """The hot page-hours settled so far."""
-        if not Files(self.spark).exists(f"{self.folder}/hot"):
-            return small_frame(self.spark, TRAFFIC)
-        return self.spark.read.schema(ddl(TRAFFIC)).parquet(f"{self.folder}/hot")
+        return self._monitor.table(self._view).log.read().select(*TRAFFIC)
+
+    @property
+    def _view(self) -> _Settled:
+        return _Settled("settled", TRAFFIC, hot_pages(self.rule), self.grace)
+
+    @property
+    def _monitor(self) -> Monitor:
+        return Monitor(self.spark, self.folder, [self._view], self.grace, from_hour_end=True)
+
+
+@dataclass(frozen=True)
+class _Settled(View):
+    hot: PageSummary
+    grace: timedelta
+
+    def update(self, table: UpsertLog, change: Change) -> None:
+        hot = change.bring_to(self.hot)
+        (clock,) = change.batch.rows.agg(F.expr("unix_micros(max(meta_dt))")).first()
+        if clock is not None:
+            first_open = ((clock - 1) * MICROSECOND - self.grace) // HOUR
+            _settle(table, hot, first_open, change.batch.notes)
+
+
+def _settle(table: UpsertLog, hot: UpsertLog, first_open: int, notes: Mapping[str, int]) -> None:
+    """Append the hot pages of the hours before ``first_open`` that were open until now."""
+    was_open = table.log.notes.get(_FIRST_OPEN, float("-inf"))
+    if first_open > was_open:
+        hours = [name for name in hot.log.partitions if was_open <= int(name) < first_open]
+        table.change(hot.read(hours), notes={**notes, _FIRST_OPEN: first_open})

@@ -1,9 +1,16 @@
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from burstlens.operators.upserts import DISPLACED, keep_first, replace_groups
+from burstlens.operators.upserts import (
+    LOG_COLUMNS,
+    UpsertLog,
+    current_rows,
+    keep_first,
+    replace_groups,
+)
 from burstlens.session import concurrently
 from burstlens.sources.versioned import ConcurrentChange, TimeTable, VersionedTable
 from tests.rows import frame, live, tuples
@@ -59,6 +66,24 @@ def test_only_scattered_partitions_are_compacted(open_table, rows, monkeypatch):
     assert (tuples(table.read()), len(table.superseded())) == (before, 3)
 
 
+def test_merged_pieces_are_not_rewritten_with_every_new_one(open_table, rows, monkeypatch):
+    monkeypatch.setattr("burstlens.sources.versioned.MAX_PIECES", 2)
+    table = open_table()
+    for key in range(8):
+        table.commit(rows(("a", key, 0)))
+        table.compact()
+    assert (table.read().count(), len(table.superseded())) == (8, 6)
+
+
+def test_an_upsert_log_only_appends_and_gives_each_keys_last_change(spark, folder, rows):
+    log = VersionedTable(spark, folder, COLUMNS | LOG_COLUMNS, F.col("shelf"))
+    table = UpsertLog(log, ["shelf", "key"])
+    table.change(rows(("a", 1, 0), ("a", 2, 0), ("b", 3, 0)))
+    table.change(rows(("a", 1, None)), removed=rows(("a", 1, 0), ("a", 2, 0), ("c", 9, 0)))
+    assert tuples(current_rows(VersionedTable.open(spark, folder))) == [("a", 1, None), ("b", 3, 0)]
+    assert log.superseded() == []
+
+
 def test_a_rewrite_keeps_a_concurrent_append_but_not_a_concurrent_rewrite(open_table, rows):
     open_table().commit(rows(("a", 1, 0)))
     rewriter, rival = open_table(), open_table()
@@ -85,7 +110,7 @@ def test_keeping_first_rows_rewrites_a_partition_only_to_displace_one(open_table
     keep_first(table, rows(("a", 1, 5), ("b", 2, 0), ("b", 4, 9)), "key", ["rank"])
     assert table.superseded() == []
     keep_first(table, rows(("c", 1, 4)), "key", ["rank"])
-    assert table.notes[DISPLACED] == ["a"]
+    assert [path[-6:] for path in table.superseded()] == ["part=a"]
     assert tuples(table.read()) == [("a", 2, None), ("b", 3, 5), ("b", 4, 9), ("c", 1, 4)]
 
 
@@ -105,3 +130,6 @@ def test_expiry_keeps_the_cutoff_and_rewrites_only_its_partition(spark, folder):
     table.expire(live(1, 30))
     assert tuples(table.read()) == [(live(1, 30),), (live(2),)]
     assert len(table.superseded()) == 3
+    files = set(Path(folder).rglob("*"))
+    table.expire(live(1, 30))
+    assert set(Path(folder).rglob("*")) == files
