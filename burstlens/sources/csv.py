@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,6 @@ logger = logging.getLogger(__name__)
 
 UNNAMED = "_c0"
 
-_CURRENT = "_current.json"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
 _WRITING = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -35,25 +35,24 @@ _READING = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> str:
-    """Replace the CSV output in ``folder`` and return the subfolder that holds the new parts.
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Make ``folder`` hold just these rows, as CSV parts that any tool can read.
 
-    Each run writes an edition of its own, which ``_current.json`` names once it is whole. Readers
-    thus never see half an output, and a rerun cannot wipe out a sheet that was filled in in place.
+    Earlier output is kept in ``<folder>.editions``, since people fill in sheets in place, and gives
+    way only once the new parts are whole. A folder with other files is a ``FileExistsError``.
     """
-    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    rows.write.options(**_DIALECT, **_WRITING).csv(f"{folder}/{edition}")
-    Files(rows.sparkSession).write_json(f"{folder}/{_CURRENT}", edition)
-    logger.info("wrote %s/%s", folder, edition)
-    return f"{folder}/{edition}"
-
-
-def current_edition(spark: SparkSession, path: str) -> str:
-    """Where the latest output of :func:`write_csv` in ``path`` is; any other path as it is."""
-    files, pointer = Files(spark), f"{path}/{_CURRENT}"
-    if files.is_folder(path) and files.exists(pointer):
-        return f"{path}/{files.read_json(pointer)}"
-    return path
+    files, writer = Files(rows.sparkSession), rows.write.options(**_DIALECT, **_WRITING)
+    folder = files.qualified(folder)
+    if not files.exists(folder):
+        writer.csv(folder)
+        return
+    if others := [name for name in files.children(folder) if not fnmatch(name, "part-*.csv")]:
+        raise FileExistsError(f"{folder} holds more than an earlier output: {others[:3]}")
+    edition = f"{folder}.editions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    writer.csv(f"{edition}-new")
+    files.move(folder, f"{edition}-replaced")
+    files.move(f"{edition}-new", folder)
+    logger.info("replaced %s; its earlier content is in %s-replaced", folder, edition)
 
 
 def read_csv(spark: SparkSession, path: str, types: Columns, required: Iterable[str]) -> DataFrame:
@@ -62,9 +61,8 @@ def read_csv(spark: SparkSession, path: str, types: Columns, required: Iterable[
     Columns without an entry in ``types`` are text, and a nameless first one is :data:`UNNAMED`.
     Empty fields are null. All files of a folder must share one header.
     """
-    source = current_edition(spark, path)
-    header = spark.read.options(**_DIALECT, **_READING).csv(source).columns
+    header = spark.read.options(**_DIALECT, **_READING).csv(path).columns
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"{path} lacks the columns {missing}")
     schema = ddl({"" if name == UNNAMED else name: types.get(name, "string") for name in header})
-    return spark.read.options(**_DIALECT, **_READING).csv(source, schema=schema).toDF(*header)
+    return spark.read.options(**_DIALECT, **_READING).csv(path, schema=schema).toDF(*header)

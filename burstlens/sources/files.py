@@ -37,6 +37,12 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, at which there is nothing yet."""
+        system, location = self._locate(source)
+        if self.exists(target) or not system.rename(location, self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and from the root, so that it means the same on any machine."""
         system, location = self._locate(path)
