@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.functions.time import bin_start
@@ -10,9 +10,9 @@ from burstlens.jobs.live import purge
 from burstlens.operators import events
 from burstlens.operators.keyed import union_all
 from burstlens.plans import inputs
-from burstlens.session import work_folder
+from burstlens.session import concurrently, work_folder
 from burstlens.sources.csv import write_csv
-from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, Feed
+from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, Feed, message_field
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.tables import read_feeds, read_table, stream_table
 from burstlens.streaming.listener import Listener
@@ -33,6 +33,24 @@ def ingest_recenttags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, RECENT_TAGS)
 
 
+def ingest_with_own_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a sister wiki, other namespaces, log entries and bots, each in a table of its own."""
+    filters = {
+        "sister_wiki": (REVISION_CREATE, F.expr("meta_domain = 'de.wiki.example'")),
+        "non_articles": (REVISION_CREATE, F.expr("page_namespace > 0")),
+        "logs_and_bots": (RECENT_CHANGE, F.expr("type = 'log' OR bot")),
+        "bot_tagging": (RECENT_TAGS, message_field("performer.user_is_bot", "boolean")),
+    }
+    shown = "message_id meta_id meta_dt meta_domain page_namespace page_title rev_id comment"
+    synonyms = {"namespace": "page_namespace", "title": "page_title", "revision_new": "rev_id"}
+
+    def landed(name: str) -> DataFrame:
+        rows = _ingest(spark, data_dir, *filters[name]).withColumnsRenamed(synonyms)
+        return rows.select(F.lit(name).alias("listener"), *shown.split())
+
+    return union_all(concurrently(spark, landed, filters))
+
+
 def resume_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting messages into the landing tables, and list the events then in them."""
     return union_all(
@@ -96,7 +114,10 @@ def export_landing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, feed: Feed, keep: Column | None = None
+) -> DataFrame:
     zone = LandingZone(spark, work_folder(spark, "landing"))
-    Listener(zone, [feed]).start(stream_table(spark, data_dir, "feed_messages")).awaitTermination()
+    messages = stream_table(spark, data_dir, "feed_messages")
+    Listener(zone, [feed], keep=keep).start(messages).awaitTermination()
     return zone.table(feed).read()

@@ -84,6 +84,26 @@ INGEST_RECENTCHANGE = ingested("recentchange")
 INGEST_REVISIONCREATE = ingested("revisioncreate")
 INGEST_RECENTTAGS = ingested("recenttags")
 
+
+def _own_listener(name: str, feed: str, condition: str) -> str:
+    page = ("namespace", "title") if feed == "recentchange" else ("page_namespace", "page_title")
+    sources = ("meta_id", "meta_dt", "meta_domain", *page, _REVISION[feed], "comment")
+    fields = ", ".join(f'{_field(each, _COLUMNS[feed][each])} AS "{each}"' for each in sources)
+    return f"""
+    SELECT '{name}' AS listener, message_id, {fields}
+    FROM ({MESSAGE_OUTCOMES}) WHERE feed = '{feed}' AND ({condition})
+    """
+
+
+_IS_LOG_OR_BOT = f"{_field('type', 'string')} = 'log' OR {_field('bot', 'boolean')}"
+_OWN_FILTERS = (
+    ("sister_wiki", "revisioncreate", f"{_field('meta_domain', 'string')} = 'de.wiki.example'"),
+    ("non_articles", "revisioncreate", f"{_field('page_namespace', 'int')} > 0"),
+    ("logs_and_bots", "recentchange", _IS_LOG_OR_BOT),
+    ("bot_tagging", "recenttags", _field("performer_user_is_bot", "boolean")),
+)
+INGEST_WITH_OWN_FILTERS = " UNION ALL ".join(_own_listener(*each) for each in _OWN_FILTERS)
+
 RESUME_FEED_INGEST = " UNION ALL ".join(
     f"""SELECT '{feed}' AS feed, meta_id, meta_dt, {revision} AS rev_id,
                message_id IS NOT NULL AS is_new

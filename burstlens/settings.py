@@ -11,7 +11,7 @@ from typing import Any
 
 import pandas as pd
 
-from burstlens.config import DOMAIN, LOOKBACK, BurstRule, FeatureSettings
+from burstlens.config import ARTICLE_NAMESPACE, DOMAIN, LOOKBACK, BurstRule, FeatureSettings
 from burstlens.functions.time import HOUR
 from burstlens.models.linear import LinearSvc
 from burstlens.models.network import NeuralNet
@@ -24,6 +24,7 @@ class Settings:
     """The wiki, the bins of its sheets, the live lookback, and how to describe and learn."""
 
     domain: str = DOMAIN
+    namespace: int = ARTICLE_NAMESPACE
     width: timedelta = HOUR
     lookback: timedelta = LOOKBACK
     rule: BurstRule = BurstRule()

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.config import DOMAIN
+from burstlens.config import ARTICLE_NAMESPACE, DOMAIN
 from burstlens.functions.time import parse_iso_time
 from burstlens.sources import schemas
 from burstlens.sources.schemas import Columns, NestedColumns
@@ -26,14 +27,15 @@ _STRICT_JSON = (
 class Feed:
     """One event feed and its landing table.
 
-    ``skip_rules`` maps a reason for skipping an event of the right wiki to a SQL condition on its
-    flat columns; the first that holds applies. Retention goes by ``time_column``. An event without
-    one of ``key_columns`` cannot be merged into the table.
+    ``skip_rules`` maps a reason for skipping an event of the right wiki and namespace to a SQL
+    condition on its flat columns; the first that holds applies. Retention goes by ``time_column``.
+    An event without one of ``key_columns`` cannot be merged into the table.
     """
 
     name: str
     event: NestedColumns
     skip_rules: Mapping[str, str]
+    namespace_column: str
     time_column: str
     revision_column: str
     key_columns: tuple[str, ...]
@@ -47,11 +49,8 @@ class Feed:
 RECENT_CHANGE = Feed(
     name="recentchange",
     event=schemas.RECENT_CHANGE_EVENT,
-    skip_rules={
-        "other_namespace": "namespace IS DISTINCT FROM 0",
-        "bot": "bot",
-        "other_type": "(type IN ('edit', 'new')) IS NOT TRUE",
-    },
+    skip_rules={"bot": "bot", "other_type": "(type IN ('edit', 'new')) IS NOT TRUE"},
+    namespace_column="namespace",
     time_column="meta_dt",
     revision_column="revision_new",
     key_columns=("meta_id", "meta_dt"),
@@ -60,10 +59,8 @@ RECENT_CHANGE = Feed(
 REVISION_CREATE = Feed(
     name="revisioncreate",
     event=schemas.REVISION_CREATE_EVENT,
-    skip_rules={
-        "other_namespace": "page_namespace IS DISTINCT FROM 0",
-        "bot": "performer_user_is_bot",
-    },
+    skip_rules={"bot": "performer_user_is_bot"},
+    namespace_column="page_namespace",
     time_column="rev_timestamp",
     revision_column="rev_id",
     key_columns=("meta_id", "meta_dt", "rev_id", "rev_timestamp", "page_title"),
@@ -72,7 +69,8 @@ REVISION_CREATE = Feed(
 RECENT_TAGS = Feed(
     name="recenttags",
     event=schemas.TAG_CHANGE_EVENT,
-    skip_rules={"other_namespace": "page_namespace IS DISTINCT FROM 0"},
+    skip_rules={},
+    namespace_column="page_namespace",
     time_column="rev_timestamp",
     revision_column="rev_id",
     key_columns=REVISION_CREATE.key_columns,
@@ -98,47 +96,67 @@ def stream_payload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode(
-    messages: DataFrame, feed: Feed, domain: str = DOMAIN, carry: Sequence[str] = ("message_id",)
+    messages: DataFrame,
+    feed: Feed,
+    domain: str = DOMAIN,
+    namespace: int = ARTICLE_NAMESPACE,
+    carry: Sequence[str] = ("message_id",),
 ) -> DataFrame:
     """Turn a feed's raw messages into its flat columns, with an ``outcome`` for each message.
 
     The outcome is ``invalid`` unless the payload is exactly one JSON object, ``other_domain`` for
-    another wiki, a reason among the feed's skip rules, or ``kept``. Unknown fields are dropped;
-    missing and wrongly typed ones are null.
+    another wiki, ``other_namespace``, a reason among the feed's skip rules, or ``kept``. Unknown
+    fields are dropped; missing and wrongly typed ones are null.
     """
     # The one-element explode keeps later filters from being rewritten into a parse per condition.
     events = messages.where(F.col("feed") == feed.name).selectExpr(
         *carry, f"explode(array({_parse_object('payload', feed.event)})) AS event"
     )
     fields = {"_".join(path): _read_field(path, kind) for path, kind in _leaves(feed.event)}
-    outcome = F.when(F.expr("event IS NULL"), INVALID).when(
-        ~F.col("meta_domain").eqNullSafe(domain), "other_domain"
+    outcome = (
+        F.when(F.expr("event IS NULL"), INVALID)
+        .when(~F.col("meta_domain").eqNullSafe(domain), "other_domain")
+        .when(~F.col(feed.namespace_column).eqNullSafe(namespace), "other_namespace")
     )
     for reason, condition in feed.skip_rules.items():
         outcome = outcome.when(F.expr(condition), reason)
     return events.withColumns(fields).withColumn("outcome", outcome.otherwise(KEPT)).drop("event")
 
 
-def kept_events(messages: DataFrame, domain: str = DOMAIN) -> FeedRows:
+def kept_events(
+    messages: DataFrame, domain: str = DOMAIN, namespace: int = ARTICLE_NAMESPACE
+) -> FeedRows:
     """Each feed's kept messages as flat rows. Streams stay streams, for jobs that skip landing."""
     return {
-        feed: decode(messages, feed, domain).where(f"outcome = '{KEPT}'").drop("outcome")
+        feed: decode(messages, feed, domain, namespace).where(f"outcome = '{KEPT}'").drop("outcome")
         for feed in FEEDS
     }
 
 
+def message_field(path: str, kind: str) -> Column:
+    """Any field of a message's ``payload``, landed or not, such as ``performer.user_is_bot``."""
+    names = tuple(path.split("."))
+    nested = reduce(lambda child, name: {name: child}, reversed(names), kind)
+    return _read_field(names, kind, f"from_json(payload, '{_wire_type(nested)}')")
+
+
 def _parse_object(payload: str, event: NestedColumns) -> str:
     """SQL for the payload as a struct, or null unless it is one complete JSON object.
 
     Spark's parser stops after the first value and salvages what it can from broken text. Inside an
     envelope, trailing text and cut-off objects become syntax errors. Only a payload with a flaw is
     read again, without its fields, to tell broken syntax from a wrongly typed value.
+
+    Trailing text could close the envelope's array by itself. But nothing can follow a value both
+    in an array of one and in an object, so the payload must also pass as a member's value.
     """
     envelope = f"""'{{"events":[' || {payload} || '],"closed":true}}'"""
     frame = "closed boolean, flaw string"
     parsed = f"from_json({envelope}, 'events array<{_wire_type(event)}>, {frame}', {_STRICT_JSON})"
     well_formed = f"from_json({envelope}, '{frame}', {_STRICT_JSON}).flaw IS NULL"
-    valid = f"it.closed AND size(it.events) = 1 AND (it.flaw IS NULL OR {well_formed})"
+    member = f"""'{{"event":' || {payload} || ',"closed":true}}'"""
+    alone = f"size(it.events) = 1 AND from_json({member}, 'closed boolean', {_STRICT_JSON}).closed"
+    valid = f"it.closed AND {alone} AND (it.flaw IS NULL OR {well_formed})"
     return f"transform(array({parsed}), it -> if({valid}, it.events[0], NULL))[0]"
 
 
@@ -148,8 +166,8 @@ def _wire_type(kind: str | NestedColumns) -> str:
     return f"struct<{', '.join(f'`{name}`: {_wire_type(child)}' for name, child in kind.items())}>"
 
 
-def _read_field(path: tuple[str, ...], kind: str) -> Column:
-    field = ".".join(f"`{name}`" for name in ("event", *path))
+def _read_field(path: tuple[str, ...], kind: str, event: str = "event") -> Column:
+    field = event + "".join(f".`{name}`" for name in path)
     return parse_iso_time(field) if kind == "timestamp" else F.expr(field)
 
 

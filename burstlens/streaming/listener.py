@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from burstlens.config import DOMAIN, LOOKBACK
+from burstlens.config import ARTICLE_NAMESPACE, DOMAIN, LOOKBACK
 from burstlens.functions.time import as_utc, instant
 from burstlens.operators.keyed import first_per_key, union_all
 from burstlens.operators.upserts import keep_first
@@ -37,13 +37,18 @@ class Listener:
     By default every kept message is appended, without a shuffle, and an event sent twice lands
     twice. With ``merge`` an event lands only once, from its lowest message id, and invalid payloads
     and events without their keys go to the zone's quarantine. Repeats landed before collapse too.
+
+    A ``keep`` condition takes the place of the domain, the namespace and the feeds' own rules. It
+    may use the flat columns and, through ``message_field``, any other field; null is false.
     """
 
     zone: LandingZone
     feeds: Sequence[Feed] = FEEDS
     merge: bool = False
     domain: str = DOMAIN
+    namespace: int = ARTICLE_NAMESPACE
     lookback: timedelta = LOOKBACK
+    keep: Column | None = None
 
     def start(
         self, messages: DataFrame, fresh_at: datetime | None = None, every: str | None = None
@@ -56,7 +61,8 @@ class Listener:
         names = sorted(feed.name for feed in self.feeds)
         folder = f"{self.zone.folder}/listeners/{'-'.join(names)}"
         state = self._state(f"{folder}/state.json", fresh_at)
-        wanted = F.col("outcome") == KEPT
+        outcome = F.col("outcome")
+        wanted = outcome == KEPT if self.keep is None else (outcome != INVALID) & self.keep
         if state["since"]:
             wanted &= F.col("meta_dt") >= instant(datetime.fromisoformat(state["since"]))
         if self.merge:
@@ -75,10 +81,13 @@ class Listener:
             files.write_json(path, {"progress": f"progress-{uuid.uuid4().hex}", "since": since})
         return files.read_json(path) if files.exists(path) else _FIRST_STATE
 
+    def _decode(self, messages: DataFrame, feed: Feed) -> DataFrame:
+        return decode(messages, feed, self.domain, self.namespace, carry=list(FEED_MESSAGES))
+
     def _append(self, wanted: Column, batch: Batch) -> None:
         def append_feed(feed: Feed) -> None:
             if batch.is_pending_in(table := self.zone.table(feed)):
-                events = decode(batch.rows, feed, self.domain).where(wanted)
+                events = self._decode(batch.rows, feed).where(wanted)
                 table.commit(events, notes={**batch.notes, HAS_REPEATS: True})
 
         concurrently(self.zone.spark, append_feed, self.feeds)
@@ -108,7 +117,7 @@ class Listener:
         keyless = " OR ".join(f"{name} IS NULL" for name in feed.key_columns)
         reason = f"CASE WHEN {invalid} THEN '{INVALID}' WHEN {keyless} THEN '{MISSING_KEY}' END"
         return (
-            decode(messages, feed, self.domain, carry=list(FEED_MESSAGES))
+            self._decode(messages, feed)
             .where(wanted | F.expr(invalid))
             .withColumn("reason", F.expr(reason))
             .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))

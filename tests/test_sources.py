@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from burstlens.sources.csv import current_edition, write_csv
+from burstlens.sources.csv import write_csv
 from burstlens.sources.dump import read_dump, write_dump
 from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, decode
@@ -21,8 +21,8 @@ from tests.rows import august, dump_line, edit, frame, label, live, message, tup
 CLASS_HEADING = "EVENT, EDIT_WAR, VANDALISM, NONE, MOVED_OR_DELETED"
 
 
-def csv_records(spark, folder):
-    parts = sorted(Path(current_edition(spark, folder)).glob("*.csv"))
+def csv_records(folder):
+    parts = sorted(Path(folder).glob("*.csv"))
     return [row for part in parts for row in csv.reader(part.open(encoding="utf-8", newline=""))]
 
 
@@ -45,7 +45,7 @@ def test_sheets_are_ordinary_csv(spark, folder):
     comment = ' say "no",\r\nthen \\ '
     sheet = frame(spark, "burst_labels", [label(7, august(5), label_comment=comment)])
     write_sheet(sheet.drop("sheet_version"), folder)
-    assert csv_records(spark, folder) == [
+    assert csv_records(folder) == [
         ["", "event_timestamp", "page_title", "page_id", CLASS_HEADING, "SECOND_CLASS", "COMMENT"],
         ["7", "2025-08-01 05:00:00.000000", "Page", "", "EVENT", "", comment],
     ]
@@ -62,7 +62,7 @@ def test_a_sheet_saved_by_a_spreadsheet_is_read_by_its_headings(spark, tmp_path)
 
 def test_a_sheet_can_be_filled_in_where_it_was_written(spark, tmp_path):
     write_sheet(frame(spark, "burst_labels", [label(7, august(), verdict="?")]), str(tmp_path))
-    (part,) = tmp_path.glob("*/part-*.csv")
+    (part,) = tmp_path.glob("part-*.csv")
     part.write_text(part.read_text().replace("?", "NONE"))
     assert tuples(read_sheet(spark, str(tmp_path)), "label") == [("NONE",)]
 
@@ -73,11 +73,19 @@ def test_a_sheet_without_the_class_column_is_rejected(spark, tmp_path):
         read_sheet(spark, str(tmp_path / "sheet.csv"))
 
 
-def test_a_rerun_replaces_the_output_but_destroys_nothing(spark, folder):
-    first = write_csv(frame(spark, {"n": "int"}, [(1,)]), folder)
-    write_csv(frame(spark, {"n": "int"}, [(2,)]), folder)
-    assert csv_records(spark, folder) == [["n"], ["2"]]
-    assert csv_records(spark, first) == [["n"], ["1"]]
+def test_a_rerun_replaces_the_output_for_any_reader_but_destroys_nothing(spark, tmp_path):
+    for n in (1, 2):
+        write_csv(frame(spark, {"n": "int"}, [(n,)]), f"{tmp_path}/out/")
+    for path in ("out", "out/*"):
+        assert tuples(spark.read.csv(f"{tmp_path}/{path}", header=True)) == [("2",)]
+    (earlier,) = (tmp_path / "out.editions").iterdir()
+    assert csv_records(earlier) == [["n"], ["1"]]
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
 
 
 def test_feature_order_follows_the_manifest_and_missing_columns_are_rejected(spark, folder):
@@ -131,6 +139,8 @@ def test_a_payload_is_valid_exactly_if_it_is_one_json_object(spark):
     whole = rows.payload("recenttags", rows.tagged(1, live(), ["a"], extra={"list": [1, True]}))
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [f"{whole},{whole}", f"[{whole}]", whole.replace('"', "'"), f" {whole}\n", "null"]
+    endings = ('],"x":[', '],"closed":true} junk', ',"closed":true} junk', f'],"events":[{whole}')
+    texts += [whole + ending for ending in (*endings, ',"x":1', ',"x"')]
     chance = random.Random(5)
     for _ in range(3000):
         at = chance.randrange(len(whole) + 1)

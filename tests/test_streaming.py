@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from burstlens.plans import streams_sql
-from burstlens.sources.feeds import FEEDS, RECENT_TAGS, REVISION_CREATE
+from burstlens.sources.feeds import FEEDS, RECENT_TAGS, REVISION_CREATE, message_field
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.tables import read_table
 from burstlens.streaming import monitor
@@ -79,6 +79,21 @@ def test_a_fresh_start_replays_just_the_lookback_and_is_then_resumed(spark, fold
     assert tuples(zone.table(REVISION_CREATE).read(), "rev_id") == [(4,), (5,)]
 
 
+def test_a_listener_takes_another_namespace_or_any_condition(spark, folder):
+    messages = [
+        message(1, "recenttags", tagged(1, live(), [], page_namespace=4)),
+        message(2, "recenttags", {"meta_domain": "other", "performer": {"user_is_bot": True}}),
+        message(3, "recenttags", tagged(3, live(), [], performer={"user_is_bot": None})),
+        message(4, "recenttags", '{"performer": {"user_is_bot": true}} and more'),
+    ]
+    stream = Inbox(spark, "feed_messages", folder).deliver(messages)
+    choices = {1: {"namespace": 4}, 2: {"keep": message_field("performer.user_is_bot", "boolean")}}
+    for wanted, choice in choices.items():
+        zone = LandingZone(spark, f"{folder}/{wanted}")
+        Listener(zone, [RECENT_TAGS], **choice).start(stream).awaitTermination()
+        assert tuples(zone.table(RECENT_TAGS).read(), "message_id") == [(wanted,)]
+
+
 def test_a_running_monitor_moves_an_alert_when_late_rows_heat_an_earlier_hour(spark, folder):
     inbox, view = Inbox(spark, "revisioncreate", folder), monitor.alerts()
     job = monitor.Monitor(spark, folder, [view])
@@ -110,13 +125,25 @@ def test_a_batch_applied_twice_is_counted_once(spark, folder, last_table):
     assert tuples(job.table(views[1]).read(), "rev_cnt") == [(2,)]
 
 
-def test_the_ledger_forgets_old_hours_and_their_figures_stand(spark, folder):
+def test_a_revision_that_returns_days_later_counts_once_and_old_hours_stay_open(spark, folder):
     inbox, view = Inbox(spark, "revisioncreate", folder), monitor.site_stats()
-    job = monitor.Monitor(spark, folder, [view, monitor.arrivals()], disorder=timedelta(hours=1))
-    for events in (hot_hour(0, 0), [created(50, live(30))], [created(51, live(0))]):
+    job = monitor.Monitor(spark, folder, [view])
+    for events in ([created(1, live(0))], [created(2, live(100))], [created(3, live(199))]):
         job.start(inbox.deliver(events)).awaitTermination()
-    assert tuples(job.table(view).read(), "rev_vol") == [(1,), (15,)]
-    assert tuples(job.table(monitor.arrivals()).read())[0] == (live(0), 15, 0, 0, 1)
+    job.start(inbox.deliver([created(1, live(200)), created(4, live(0))])).awaitTermination()
+    volumes = tuples(job.table(view).read(), "event_timestamp", "rev_vol")
+    assert volumes == [(live(0), 2), (live(100), 1), (live(199), 1)]
+
+
+def test_an_earlier_event_takes_its_revision_out_of_every_view(spark, folder):
+    views = [monitor.alerts(), monitor.site_stats(), monitor.peaks()]
+    inbox, job = Inbox(spark, "revisioncreate", folder), monitor.Monitor(spark, folder, views)
+    job.start(inbox.deliver([*hot_hour(0, 5), created(50, live(7))])).awaitTermination()
+    job.start(inbox.deliver([created(n, live(1), "Other") for n in (0, 50)])).awaitTermination()
+    alerts, site, peaks = (tuples(job.table(view).read()) for view in views)
+    assert alerts == []
+    assert site == [(live(1), 1, 0, 2), (live(5), 1, 0, 14)]
+    assert peaks == [(live(1), "Other", 2, 2, 0), (live(5), "Page", 14, 10, 10)]
 
 
 def test_every_view_is_exact_whatever_the_order_of_events(spark, folder, odd_dir):
@@ -158,6 +185,23 @@ def test_a_revision_is_delivered_at_once_and_completed_later(spark, folder):
     assert tuples(matcher.revisions().read(), *columns) == [(1, [], 3), (2, ["early"], None)]
 
 
+def test_events_that_are_resent_days_later_destroy_nothing(spark, folder):
+    matcher, columns = FeedMatcher(spark, folder), ("rev_id", "revision_tags", "bytes_diff")
+    deliveries = [
+        {
+            "revisioncreate": [created(1, live()), created(2, live())],
+            "recenttags": [tagged(1, live(), ["mw-undo"])],
+            "recentchange": [changed(1, live(), 5, 8)],
+        },
+        {"revisioncreate": [created(3, live(100))]},
+        {"revisioncreate": [created(1, live())], "recenttags": [tagged(2, live(), ["late"])]},
+    ]
+    for delivery in deliveries:
+        matcher.start(deliver_feeds(spark, folder, **delivery)).awaitTermination()
+    wanted = [(1, ["mw-undo"], 3), (2, ["late"], None), (3, [], None)]
+    assert tuples(matcher.revisions().read(), *columns) == wanted
+
+
 def test_the_scorer_forgets_old_hours_and_picks_up_a_new_model(spark, folder):
     trees = [stump(1, "rev_cnt_cur", 99.0, 0.2, 0.2)]
     scorer = LookbackScorer(spark, folder, lambda: frame(spark, "model_trees", trees))
@@ -172,11 +216,22 @@ def test_the_scorer_forgets_old_hours_and_picks_up_a_new_model(spark, folder):
     assert tuples(scorer.predictions().read()) == [(live(30, 15), live(30), "B", 15, 0.8, 1)]
 
 
-def test_a_settled_hour_is_written_once_when_its_grace_has_passed(spark, folder, set_conf):
-    set_conf({"spark.sql.shuffle.partitions": "2"})
+def test_a_settled_hour_is_written_once_when_its_grace_has_passed(spark, folder):
     inbox, job = Inbox(spark, "revisioncreate", folder), SettledHotPages(spark, folder)
-    job.start(inbox.deliver([*hot_hour(0, 5) * 2, created(50, live(6, 20))])).awaitTermination()
-    assert job.read().isEmpty()
-    stragglers = [created(n, live(5, 59), late=timedelta(minutes=n)) for n in (30, 31)]
-    job.start(inbox.deliver([*stragglers, created(51, live(6, 31))])).awaitTermination()
-    assert tuples(job.read()) == [(live(5), "Page", 16, 3)]
+
+    def settled_after(*events):
+        job.start(inbox.deliver(events)).awaitTermination()
+        return tuples(job.read())
+
+    def reported(rev_id, minutes, title="Page"):
+        return created(rev_id, live(5, 5), title, late=timedelta(minutes=minutes))
+
+    # Fourteen revisions and a twin of one of them, under another event id, are no burst.
+    calm = [*hot_hour(100, 5, "Calm", revisions=14), reported(100, 1, "Calm")]
+    assert settled_after(*hot_hour(0, 5) * 2, *calm, reported(20, 35), reported(21, 85)) == []
+    written = [(live(5), "Page", 17, 3)]
+    assert settled_after(reported(22, 86), *hot_hour(200, 7)) == written
+    assert settled_after(reported(23, 0)) == written
+    for _ in range(2):
+        job.finish()
+        assert tuples(job.read()) == [*written, (live(7), "Page", 15, 2)]
