@@ -3,28 +3,39 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.functions.time import DAY
+from burstlens.functions.time import DAY, instant
 from burstlens.operators import activity, snapshots
 from burstlens.operators.revisions import (
+    BOT_REASON,
     EDITOR,
     PAGE_HOUR,
     REVISION_COLUMNS,
     article_events,
     event_outcome,
 )
-from burstlens.operators.upserts import combine_into, replace_groups
+from burstlens.operators.upserts import combine_into, id_range, replace_groups
 from burstlens.session import materialize
-from burstlens.sources.schemas import HISTORY
+from burstlens.sources.dump import read_dumps
+from burstlens.sources.schemas import HISTORY, Columns
 from burstlens.sources.versioned import TimeTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
+ENTITIES = ("revision", "page", "user")
+
+# What the library's jobs read of a revision.
+STORED_COLUMNS = (*REVISION_COLUMNS, "event_comment", BOT_REASON)
+
+# What is kept of a damaged line, so that it can be found and repaired.
+_LINE: Columns = {"file_name": "string", "line_id": "bigint", "line_text": "string"}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -35,33 +46,76 @@ class LoadReport:
     ragged: int
 
 
+@dataclass(frozen=True)
+class Extract:
+    """The ``columns`` of one entity's events, if given only of some ``titles`` and a closed range.
+
+    Events of revisions and pages are those on articles other than test pages. An unknown entity or
+    column is a ``ValueError``.
+    """
+
+    entity: str
+    columns: Sequence[str]
+    titles: Collection[str] | None = None
+    first: datetime | None = None
+    last: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.entity not in ENTITIES:
+            raise ValueError(f"entity must be one of {ENTITIES}, not {self.entity!r}")
+        _typed(self.columns)
+
+    def write(
+        self, spark: SparkSession, dumps: Mapping[str, str | Sequence[str]], folder: str
+    ) -> LoadReport:
+        """Write the events of each named dump's files, with its ``dump_date``, as new Parquet.
+
+        The files are read once, and their damaged lines are counted on the way.
+        """
+        damage = Observation()
+        events = read_dumps(spark, dumps).observe(damage, *_damage_counts())
+        self._choose(events).select("dump_date", *self.columns).write.parquet(folder)
+        report = LoadReport(spark.read.parquet(folder).count(), **damage.get)
+        logger.info("extracted %s events: %s", self.entity, report)
+        return report
+
+    def _choose(self, events: DataFrame) -> DataFrame:
+        if self.entity == "user":
+            events = events.where("event_entity = 'user' AND event_timestamp IS NOT NULL")
+        else:
+            events = article_events(events, self.entity)
+        if self.first:
+            events = events.where(F.col("event_timestamp") >= instant(self.first))
+        if self.last:
+            events = events.where(F.col("event_timestamp") <= instant(self.last))
+        if self.titles is not None:
+            events = events.where(F.col("page_title").isin(list(self.titles)))
+        return events
+
+
 class DumpStore:
-    """The typed article revisions of each dump, and beside them its damaged lines."""
+    """Some ``columns`` of each dump's article revisions, and beside them its damaged lines."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        columns = {
-            "dump_date": "string",
-            **{name: HISTORY[name] for name in REVISION_COLUMNS},
-            "ragged": "boolean",
-            "outcome": "string",
-            "line_text": "string",
-        }
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Sequence[str] = STORED_COLUMNS
+    ) -> None:
+        stored = {"dump_date": "string", **_typed(["event_timestamp", *columns])}
+        stored |= {"ragged": "boolean", "outcome": "string", **_LINE}
         partition = F.expr("if(outcome = 'kept', 'kept-', 'rejected-') || dump_date")
-        self._table = VersionedTable(spark, folder, columns, partition)
+        self._table = VersionedTable(spark, folder, stored, partition)
 
     def load(self, events: DataFrame, dump_date: str) -> LoadReport:
         """Store a parsed dump in place of any earlier load of it, reading the files only once."""
-        damaged = "ragged OR outcome = 'bad_timestamp'"
+        damaged = "ragged OR event_timestamp IS NULL"
         rows = (
-            events.withColumns({"dump_date": F.lit(dump_date), "outcome": event_outcome()})
-            .where("ragged OR outcome IN ('kept', 'bad_timestamp')")
-            .withColumn("line_text", F.expr(f"if({damaged}, line_text, NULL)"))
+            events.withColumns({"dump_date": F.lit(dump_date), "outcome": snapshots.line_outcome()})
+            .where(f"{damaged} OR outcome = 'kept'")
+            .withColumns({name: F.expr(f"if({damaged}, {name}, NULL)") for name in _LINE})
         )
         partitions = [f"kept-{dump_date}", f"rejected-{dump_date}"]
         self._table.commit(rows, replace=partitions)
-        conditions = ("outcome = 'kept'", "outcome = 'bad_timestamp'", "ragged")
-        counts = self._table.read(partitions).selectExpr(*(f"count_if({c})" for c in conditions))
-        report = LoadReport(*counts.first())
+        counts = F.expr("count_if(outcome = 'kept')"), *_damage_counts()
+        report = LoadReport(*self._table.read(partitions).agg(*counts).first())
         logger.info("loaded dump %s: %s", dump_date, report)
         return report
 
@@ -73,12 +127,12 @@ class DumpStore:
     def revisions(self, dump_dates: Sequence[str] | None = None) -> DataFrame:
         """The revisions of some dumps, or of all; a newer dump repeats those of an older one."""
         kept = [f"kept-{date}" for date in (self.dump_dates if dump_dates is None else dump_dates)]
-        return self._table.read(kept).drop("outcome", "line_text")
+        return self._table.read(kept).drop("outcome", *_LINE)
 
     def damaged_lines(self) -> DataFrame:
         """Lines without a valid time, and ragged ones whether they were kept or not."""
         lines = self._table.read().where("line_text IS NOT NULL")
-        return lines.select("dump_date", "outcome", "ragged", "line_text")
+        return lines.select("dump_date", "file_name", "line_id", "outcome", "ragged", "line_text")
 
 
 class RevisionTable:
@@ -92,21 +146,20 @@ class RevisionTable:
             **source,
             **{name: HISTORY[name] for name in snapshots.RESTATED_COLUMNS},
         }
-        # Ids rise with time, so a month's dump touches few of these ranges.
-        id_range = F.expr("pmod(revision_id div 10000000, 256)")
-        self._table = VersionedTable(spark, f"{folder}/revisions", columns, id_range)
+        self._table = VersionedTable(spark, f"{folder}/revisions", columns, id_range("revision_id"))
         lines, dump = {**source, "line_text": "string"}, F.expr("'dump-' || dump_date")
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine", lines, dump)
 
     def merge(self, events: DataFrame, dump_date: str) -> None:
         """Upsert a parsed dump whose lines have a ``line_id``.
 
-        Ragged lines, whose fields may be shifted, and lines without a revision id are quarantined.
+        All ragged lines are quarantined, since their fields may be shifted and cannot tell whether
+        they are about an article. So are article revisions without an id.
         Dumps may come in any order, and a merge may be repeated, whether it had finished or not.
         """
         unusable = "ragged OR revision_id IS NULL"
         lines = materialize(
-            article_events(events)
+            events.where(F.col("ragged") | (event_outcome() == "kept"))
             .withColumns(dict.fromkeys(("dump_date", "first_dump_date"), F.lit(dump_date)))
             .selectExpr(*self._table.columns, f"if({unusable}, line_text, NULL) AS line_text")
         )
@@ -120,7 +173,7 @@ class RevisionTable:
         return self._table.read().selectExpr(*columns)
 
     def quarantined_lines(self) -> DataFrame:
-        """The article lines that could not be merged, with their dump and place in it."""
+        """The lines that could not be merged, with their dump and place in it."""
         return self._quarantine.read()
 
 
@@ -184,3 +237,14 @@ class CountStore:
             )
         )
         replace_groups(self._counts, current, touched, partitions, {"loads": loads})
+
+
+def _typed(columns: Sequence[str]) -> Columns:
+    if unknown := [name for name in columns if name not in HISTORY]:
+        raise ValueError(f"a dump has no columns {unknown}")
+    return {name: HISTORY[name] for name in columns}
+
+
+def _damage_counts() -> tuple[Column, Column]:
+    untimed = F.expr("count_if(event_timestamp IS NULL) AS quarantined")
+    return untimed, F.expr("count_if(ragged) AS ragged")

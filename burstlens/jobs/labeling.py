@@ -11,6 +11,7 @@ from burstlens.config import DOMAIN, BurstRule
 from burstlens.functions.time import DAY, HOUR
 from burstlens.operators import labels
 from burstlens.operators.counts import page_counts
+from burstlens.operators.revisions import PAGE_HOUR
 from burstlens.operators.upserts import combine_into
 from burstlens.session import materialize, small_frame
 from burstlens.sources.csv import write_csv
@@ -50,6 +51,14 @@ def write_worklist(
     return sheet.drop("label_id")
 
 
+def repair_sheet(sheet: DataFrame, revisions: DataFrame, folder: str) -> DataFrame:
+    """Write a sheet with its stale titles relinked, lost labels included; return what was done."""
+    relinked = materialize(labels.relink(sheet, revisions))
+    repaired = relinked.select("label_id", *PAGE_HOUR, "page_id", *labels.VERDICT)
+    write_sheet(repaired.orderBy("label_id"), folder)
+    return relinked
+
+
 class LabelTable:
     """The latest valid verdict for each page-hour over all sheets merged so far."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.operators.keyed import lookup
@@ -25,10 +25,14 @@ def dump_dates(lines: DataFrame) -> list[str]:
     return sorted(date for (date,) in lines.select("dump_date").distinct().collect())
 
 
+def line_outcome() -> Column:
+    """What becomes of a parsed line: ``blank``, or the outcome of its event."""
+    return F.when(F.expr("line_text = ''"), "blank").otherwise(event_outcome())
+
+
 def audit(events: DataFrame) -> DataFrame:
     """Count each file's parsed lines by what becomes of them, and the ragged ones among these."""
-    outcome = F.when(F.expr("line_text = ''"), "blank").otherwise(event_outcome())
-    return events.groupBy("file_name", outcome.alias("outcome")).agg(
+    return events.groupBy("file_name", line_outcome().alias("outcome")).agg(
         F.expr("count(*) AS line_count"),
         F.expr(f"count_if(field_count < {FIELD_COUNT}) AS short_lines"),
         F.expr(f"count_if(field_count > {FIELD_COUNT}) AS long_lines"),

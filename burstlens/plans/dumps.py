@@ -5,25 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.jobs.dumps import CountStore, DumpStore, RevisionTable
-from burstlens.jobs.labeling import write_worklist
+from burstlens.jobs.dumps import CountStore, DumpStore, Extract, RevisionTable
+from burstlens.jobs.labeling import repair_sheet, write_worklist
 from burstlens.operators import snapshots
-from burstlens.operators.revisions import article_events
+from burstlens.operators.keyed import union_all
+from burstlens.operators.revisions import BOT_REASON, EDITOR, REVISION_COLUMNS, article_events
 from burstlens.plans import inputs
-from burstlens.session import work_folder
-from burstlens.sources.dump import parse_lines, read_dump, write_dump
+from burstlens.session import concurrently, work_folder
+from burstlens.sources.dump import parse_lines, read_dump, write_dumps
 from burstlens.sources.sheets import read_sheet, write_sheet
 from burstlens.sources.tables import read_table
 
+_EVENT = ("event_entity", "event_type", "event_timestamp", "event_comment", EDITOR, BOT_REASON)
+_PAGE_EVENT = (*_EVENT, "page_id", "page_title")
+_REVISION = ("page_namespace", "revision_id", "revision_text_bytes_diff", "revision_tags")
+_USER = ("user_id", "user_text_historical", "user_groups_historical", "user_blocks_historical")
+EXTRACTS = (
+    Extract("revision", (*_PAGE_EVENT, *_REVISION)),
+    Extract("page", (*_PAGE_EVENT, "page_title_historical", "page_is_deleted")),
+    Extract("user", (*_EVENT, *_USER)),
+)
+
 
 def load_history_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore each archived dump as text files and load its article revisions into a table."""
-    return _loaded_dumps(spark, data_dir).revisions()
+    store = DumpStore(spark, work_folder(spark, "dumps"), REVISION_COLUMNS)
+    for dump_date, files in _restored_dumps(spark, data_dir).items():
+        store.load(read_dump(spark, files), dump_date)
+    return store.revisions()
+
+
+def extract_dump_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract chosen columns of revisions, page events and user events from the dump files."""
+    dumps, folder = _restored_dumps(spark, data_dir), work_folder(spark, "extracts")
+
+    def written(extract: Extract) -> DataFrame:
+        extract.write(spark, dumps, f"{folder}/{extract.entity}")
+        return spark.read.parquet(f"{folder}/{extract.entity}")
+
+    return union_all(concurrently(spark, written, EXTRACTS))
 
 
 def damaged_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ragged lines and those without a valid time that loading the dumps sets aside."""
-    return _loaded_dumps(spark, data_dir).damaged_lines()
+    """The file, id and text of the lines that a load sets aside: ragged or without a valid time."""
+    lines = read_table(spark, data_dir, "dump_lines")
+    store = DumpStore(spark, work_folder(spark, "dumps"), columns=())
+    for dump_date in snapshots.dump_dates(lines):
+        store.load(parse_lines(_lines_of(lines, [dump_date])), dump_date)
+    return store.damaged_lines()
 
 
 def audit_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,37 +77,35 @@ def renamed_pages_between_dumps(spark: SparkSession, data_dir: str) -> DataFrame
     return snapshots.renamed_pages(oldest, newest, inputs.sheet(spark, data_dir))
 
 
+def relink_stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the latest sheet again with the titles that its renamed pages have in the dumps."""
+    newest = article_events(parse_lines(inputs.newest_dump_lines(spark, data_dir)))
+    revisions = union_all([inputs.all_revisions(spark, data_dir), newest])
+    return repair_sheet(inputs.sheet(spark, data_dir), revisions, work_folder(spark, "sheet"))
+
+
 def extend_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's hourly counts, then add the newest dump to them."""
     store = CountStore(spark, work_folder(spark, "counts"))
     store.extend(inputs.all_revisions(spark, data_dir), "history")
-    store.extend(article_events(parse_lines(_newest_lines(spark, data_dir))), "newest dump")
+    newest = parse_lines(inputs.newest_dump_lines(spark, data_dir))
+    store.extend(article_events(newest), "newest dump")
     return store.counts()
 
 
 def worklist_from_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the newest dump's text files and the latest sheet's CSV to the next sheet."""
     folder = work_folder(spark, "worklist")
-    write_dump(_newest_lines(spark, data_dir), f"{folder}/dump")
     write_sheet(inputs.sheet(spark, data_dir).drop("sheet_version"), f"{folder}/previous")
-    revisions = article_events(read_dump(spark, f"{folder}/dump"))
+    revisions = inputs.revisions_from_newest_files(spark, data_dir)
     previous = read_sheet(spark, f"{folder}/previous")
     return write_worklist(revisions, previous, f"{folder}/sheet", f"{folder}/counts")
 
 
-def _loaded_dumps(spark: SparkSession, data_dir: str) -> DumpStore:
-    lines, folder = read_table(spark, data_dir, "dump_lines"), work_folder(spark, "dumps")
-    store = DumpStore(spark, f"{folder}/store")
-    for number, dump_date in enumerate(snapshots.dump_dates(lines)):
-        write_dump(_lines_of(lines, [dump_date]), f"{folder}/files/{number}")
-        store.load(read_dump(spark, f"{folder}/files/{number}"), dump_date)
-    return store
+def _restored_dumps(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    lines = read_table(spark, data_dir, "dump_lines")
+    return write_dumps(lines, snapshots.dump_dates(lines), work_folder(spark, "dump-files"))
 
 
 def _lines_of(lines: DataFrame, dump_dates: list[str]) -> DataFrame:
     return lines.where(F.col("dump_date").isin(dump_dates))
-
-
-def _newest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "dump_lines")
-    return _lines_of(lines, snapshots.dump_dates(lines)[-1:])

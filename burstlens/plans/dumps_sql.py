@@ -26,7 +26,7 @@ SELECT *, CASE WHEN line_text = '' THEN 'blank'
                WHEN {IS_JUNK_TITLE} THEN 'junk_title'
                ELSE 'kept' END AS outcome
 FROM (
-    SELECT line_id, dump_date, file_name, line_text, len(f) AS fields, len(f) != 74 AS ragged,
+    SELECT line_id, dump_date, file_name, line_text, f, len(f) AS fields, len(f) != 74 AS ragged,
            if(regexp_full_match(f[4], '{_TIME_SHAPE}') AND f[4] >= '0001',
               try_cast(f[4] AS TIMESTAMP), NULL) AS event_timestamp,
            {_text(2)} AS event_entity, {_text(7)} AS event_user_text_historical,
@@ -40,6 +40,9 @@ FROM (
 """
 KEPT_LINES = f"SELECT * FROM ({PARSED_LINES}) WHERE outcome = 'kept'"
 NEWEST_REVISIONS = f"{KEPT_LINES} AND dump_date = (SELECT max(dump_date) FROM dump_lines)"
+POOLED_REVISIONS = f"""
+FROM (({ALL_REVISIONS}) UNION ALL BY NAME ({NEWEST_REVISIONS})) WHERE page_title IS NOT NULL
+"""
 
 LOAD_HISTORY_DUMP = f"""
 SELECT dump_date, event_timestamp, revision_id, page_id, page_title, page_is_deleted,
@@ -49,8 +52,27 @@ SELECT dump_date, event_timestamp, revision_id, page_id, page_title, page_is_del
 FROM ({KEPT_LINES})
 """
 
+_EVENT = f"""
+dump_date, event_entity, {_text(3)} AS event_type, event_timestamp, {_text(5)} AS event_comment,
+event_user_text_historical, {_text(13)} AS event_user_is_bot_by_historical
+"""
+EXTRACT_DUMP_EVENTS = f"""
+WITH timed AS MATERIALIZED (FROM ({PARSED_LINES}) WHERE event_timestamp IS NOT NULL),
+on_articles AS (FROM timed WHERE page_namespace = 0 AND NOT {IS_JUNK_TITLE})
+SELECT {_EVENT}, page_id, page_title, page_namespace, revision_id, revision_text_bytes_diff,
+       revision_tags
+FROM on_articles WHERE event_entity = 'revision'
+UNION ALL BY NAME
+SELECT {_EVENT}, page_id, page_title, {_text(27)} AS page_title_historical, page_is_deleted
+FROM on_articles WHERE event_entity = 'page'
+UNION ALL BY NAME
+SELECT {_EVENT}, {_text(39)} AS user_id, {_text(40)} AS user_text_historical,
+       {_text(44)} AS user_groups_historical, {_text(42)} AS user_blocks_historical
+FROM timed WHERE event_entity = 'user'
+"""
+
 DAMAGED_DUMP_LINES = f"""
-SELECT dump_date, replace(outcome, 'blank', 'bad_timestamp') AS outcome, ragged, line_text
+SELECT dump_date, file_name, line_id, outcome, ragged, line_text
 FROM ({PARSED_LINES}) WHERE ragged OR event_timestamp IS NULL
 """
 
@@ -89,8 +111,26 @@ SELECT date_trunc('hour', event_timestamp) AS event_timestamp, page_title, count
        count(DISTINCT event_user_text_historical) AS user_cnt,
        CASE count(line_id) WHEN count(*) THEN 'inserted' WHEN 0 THEN 'unchanged' ELSE 'updated' END
            AS status
-FROM (({ALL_REVISIONS}) UNION ALL BY NAME ({NEWEST_REVISIONS}))
-WHERE page_title IS NOT NULL GROUP BY 1, 2
+FROM ({POOLED_REVISIONS}) GROUP BY 1, 2
+"""
+
+RELINK_STALE_LABELS = f"""
+WITH pooled AS MATERIALIZED (
+    SELECT date_trunc('hour', event_timestamp) AS hour_start, event_timestamp AS edited,
+           revision_id, page_id AS id, page_title AS title
+    FROM ({POOLED_REVISIONS})),
+checked AS (
+    SELECT *,
+           EXISTS (FROM pooled WHERE hour_start = event_timestamp AND title = page_title) AS found,
+           (SELECT first(title ORDER BY edited, revision_id NULLS FIRST, title)
+            FROM pooled WHERE hour_start = event_timestamp AND id = page_id) AS new_title
+    FROM ({LATEST_SHEET}))
+SELECT label_id, event_timestamp, page_id, page_title AS old_title,
+       if(found OR new_title IS NULL, page_title, new_title) AS page_title,
+       CASE WHEN found THEN 'matched' WHEN new_title IS NULL THEN 'lost' ELSE 'relinked' END
+           AS status,
+       label, second_class, label_comment
+FROM checked
 """
 
 WORKLIST_FROM_DUMP_FILES = worklist_of(NEWEST_REVISIONS, sheet_version=3)

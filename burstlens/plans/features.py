@@ -6,7 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burstlens.jobs.features import write_feature_table
+from burstlens.jobs.features import extend_feature_table, write_feature_table
 from burstlens.models import scaling, splits
 from burstlens.models.trees import RandomForest
 from burstlens.operators import features, sketches
@@ -43,6 +43,17 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_feature_table(revisions, sheet, MONTH, work_folder(spark, "features")).rows
 
 
+def extend_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the training table, then add the next dump's labelled hours and its corrections."""
+    known, sheet = inputs.all_revisions(spark, data_dir), inputs.sheet(spark, data_dir)
+    folder = work_folder(spark, "features")
+    before = write_feature_table(known, sheet, MONTH, folder).rows
+    added = inputs.revisions_from_newest_files(spark, data_dir)
+    after = extend_feature_table(known, added, sheet, inputs.TWO_MONTHS, folder).rows
+    stored = before.selectExpr("label_id", "false AS is_new")
+    return after.join(stored, "label_id", "left").fillna(True, ["is_new"])
+
+
 def reload_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the training table and load it back as ordered feature vectors and targets."""
     return inputs.saved_feature_table(spark, data_dir).vectors()

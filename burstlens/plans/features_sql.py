@@ -9,6 +9,7 @@ from burstlens.plans.activity_sql import (
     peaks_of,
     site_stats_of,
 )
+from burstlens.plans.dumps_sql import POOLED_REVISIONS
 from burstlens.plans.labeling_sql import IS_VALID_LABEL
 from burstlens.plans.panels_sql import SERIES_WINDOWS, ewm_of, moments_of, panel_of
 
@@ -36,8 +37,13 @@ def profiles_of(revisions: str, page_hours: str) -> str:
     """
 
 
-def features_of(revisions: str, page_hours: str, start: str, hours: int) -> str:
-    """All features of ``page_hours`` for series of some ``hours`` that begin at ``start``."""
+def features_of(
+    revisions: str, page_hours: str, start: str, hours: int, memory: int | None = None
+) -> str:
+    """All features of ``page_hours`` for series of some ``hours`` that begin at ``start``.
+
+    With a ``memory``, only so many hours up to a page-hour's own count in its weighted averages.
+    """
     lags = ", ".join(
         f"""(lag(rev_cnt, {k}) OVER series)::DOUBLE AS count_{k}hr_lag,
             (rev_cnt - lag(rev_cnt, {k}) OVER series) / {k} AS count_{k}hr_slope"""
@@ -63,7 +69,7 @@ def features_of(revisions: str, page_hours: str, start: str, hours: int) -> str:
     weighted AS (
         SELECT event_timestamp, page_title,
                rev_cnt_mean AS ema_count_mean, rev_cnt_var AS ema_count_var
-        FROM ({ewm_of("rolled")}))
+        FROM ({ewm_of("rolled", memory)}))
     SELECT event_timestamp, page_title, {FEATURE_LIST}
     FROM ({profiles_of("FROM described", "FROM wanted")})
     JOIN rolled USING (event_timestamp, page_title)
@@ -114,6 +120,18 @@ FROM ({LATEST_SHEET}) JOIN ({_month_features(LATEST_SHEET)}) USING (event_timest
 WHERE {IS_VALID_LABEL}
 """
 
+_TWO_MONTHS = f"""
+{POOLED_REVISIONS} AND event_timestamp >= '2025-08-01' AND event_timestamp < '2025-10-01'
+"""
+EXTEND_TRAINING_TABLE = f"""
+SELECT label_id, event_timestamp, page_title, (label = 'EVENT')::INTEGER AS target, {FEATURE_LIST},
+       label_id NOT IN (SELECT label_id FROM ({TRAINING_FEATURES})) AS is_new
+FROM ({LATEST_SHEET})
+JOIN ({features_of(_TWO_MONTHS, LATEST_SHEET, "TIMESTAMP '2025-08-01'", 1464)})
+USING (event_timestamp, page_title)
+WHERE {IS_VALID_LABEL}
+"""
+
 RELOAD_FEATURE_TABLE = f"""
 SELECT label_id, event_timestamp, page_title, target,
        [{", ".join(f"{name}::DOUBLE" for name in FEATURES)}] AS features

@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burstlens.config import Period
 from burstlens.models import splits
-from burstlens.operators import labels
+from burstlens.operators import labels, snapshots
 from burstlens.operators.features import FEATURES
 from burstlens.operators.ordering import Numbered
 from burstlens.operators.revisions import article_events, titled_within
 from burstlens.session import work_folder
+from burstlens.sources.dump import read_dump, write_dump
 from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.tables import read_feeds, read_table
@@ -20,6 +22,7 @@ from burstlens.streaming.listener import Listener
 from burstlens.streaming.replay import replay
 
 MONTH = Period.month(2025, 8)
+TWO_MONTHS = Period(MONTH.start, Period.month(2025, 9).end)
 PREVIOUS_SHEET, LATEST_SHEET = 2, 3
 
 # The scheduled live run, the run after the waiting messages have landed, and a later fresh start.
@@ -39,6 +42,18 @@ def month_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled_within(all_revisions(spark, data_dir), MONTH)
 
 
+def newest_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "dump_lines")
+    return lines.where(F.col("dump_date").isin(snapshots.dump_dates(lines)[-1:]))
+
+
+def revisions_from_newest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article revisions of the newest dump, restored as text files and read from those."""
+    folder = work_folder(spark, "dump")
+    write_dump(newest_dump_lines(spark, data_dir), folder)
+    return article_events(read_dump(spark, folder))
+
+
 def sheet(spark: SparkSession, data_dir: str, version: int = LATEST_SHEET) -> DataFrame:
     return read_table(spark, data_dir, "burst_labels").where(f"sheet_version = {version:d}")
 

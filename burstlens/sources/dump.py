@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.functions.text import parse_boolean, parse_integer, parse_text
 from burstlens.functions.time import parse_dump_time
-from burstlens.sources.schemas import HISTORY
+from burstlens.session import small_frame
+from burstlens.sources.schemas import DUMP_LINES, HISTORY
 
 FIELD_COUNT = len(HISTORY)
 
@@ -22,7 +24,7 @@ _PARSERS = {
 
 
 def read_dump(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read dump files as :func:`parse_lines` describes, with a ``line_id`` that rises in a file.
+    """Read dump files as :func:`parse_lines` describes, with each ``file_name`` and ``line_id``.
 
     Plain and bzip2 files are split over tasks. A split has fewer lines than bytes, so counting
     lines on from its first byte keeps the file's order without a shuffle.
@@ -30,7 +32,13 @@ def read_dump(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
     in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
     line_id = f"_metadata.file_block_start + {in_task} AS line_id"
-    return parse_lines(lines.selectExpr(line_id, "value AS line_text"))
+    return parse_lines(lines.selectExpr("_metadata.file_name", line_id, "value AS line_text"))
+
+
+def read_dumps(spark: SparkSession, dumps: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """Read the files of several dumps, given by name, with that name as ``dump_date``."""
+    named = (read_dump(spark, dumps[date]).withColumn("dump_date", F.lit(date)) for date in dumps)
+    return reduce(DataFrame.unionByName, named, parse_lines(small_frame(spark, DUMP_LINES)))
 
 
 def write_dump(lines: DataFrame, folder: str, compression: str = "none") -> None:
@@ -38,6 +46,14 @@ def write_dump(lines: DataFrame, folder: str, compression: str = "none") -> None
     lines.select("line_text").write.text(folder, compression=compression, lineSep="\n")
 
 
+def write_dumps(lines: DataFrame, dump_dates: Sequence[str], folder: str) -> dict[str, str]:
+    """Write the archived lines of all dumps in one pass, and return each dump's new folder."""
+    number = F.array_position(F.lit(list(dump_dates)).cast("array<string>"), F.col("dump_date"))
+    numbered = lines.select("line_text", number.alias("dump"))
+    numbered.write.partitionBy("dump").text(folder, lineSep="\n")
+    return {date: f"{folder}/dump={n}" for n, date in enumerate(dump_dates, 1)}
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed history columns of each ``line_text``, its ``field_count`` and ``ragged``.
 

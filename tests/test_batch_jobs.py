@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from burstlens.config import Period
-from burstlens.jobs.dumps import CountStore, DumpStore, LoadReport, RevisionTable
-from burstlens.jobs.features import write_feature_table
-from burstlens.jobs.labeling import LabelTable, write_worklist
+from burstlens.jobs.dumps import CountStore, DumpStore, Extract, LoadReport, RevisionTable
+from burstlens.jobs.features import extend_feature_table, write_feature_table
+from burstlens.jobs.labeling import LabelTable, repair_sheet, write_worklist
 from burstlens.jobs.live import classify_and_publish, purge
+from burstlens.operators import bursts
 from burstlens.sources.csv import read_csv
 from burstlens.sources.dump import parse_lines
+from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.feeds import RECENT_CHANGE, REVISION_CREATE
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.sheets import read_sheet
@@ -22,8 +24,11 @@ from tests.rows import august, burst, dump_line, edit, frame, label, live, tuple
 
 @pytest.fixture
 def dump(spark):
-    columns = {"line_id": "bigint", "line_text": "string"}
-    return lambda *lines: parse_lines(frame(spark, columns, enumerate(lines)))
+    def parsed(*lines):
+        numbered = [(n, None, "dump.tsv", text) for n, text in enumerate(lines)]
+        return parse_lines(frame(spark, "dump_lines", numbered))
+
+    return parsed
 
 
 def line(revision_id, title="Page", **raw_fields):
@@ -34,10 +39,13 @@ def test_loading_a_dump_again_replaces_only_that_dump(spark, folder, dump):
     store = DumpStore(spark, folder)
     # The damage to these lines is made up for the test.
     untimed, overlong = line(2, event_timestamp="unknown"), line(3) + "\t"
-    report = store.load(dump(line(1), untimed, overlong, line(4, "Sandbox")), "2025-09")
-    assert report == LoadReport(kept=2, quarantined=1, ragged=1)
-    damaged = tuples(store.damaged_lines(), "outcome", "line_text")
-    assert damaged == [("bad_timestamp", untimed), ("kept", overlong)]
+    report = store.load(dump(line(1), untimed, overlong, line(4, "Sandbox"), ""), "2025-09")
+    assert report == LoadReport(kept=2, quarantined=2, ragged=2)
+    assert tuples(store.damaged_lines(), "file_name", "line_id", "outcome", "line_text") == [
+        ("dump.tsv", 1, "bad_timestamp", untimed),
+        ("dump.tsv", 2, "kept", overlong),
+        ("dump.tsv", 4, "blank", ""),
+    ]
 
     store.load(dump(line(1)), "2025-10")
     store.load(dump(line(5)), "2025-09")
@@ -46,11 +54,39 @@ def test_loading_a_dump_again_replaces_only_that_dump(spark, folder, dump):
     assert store.load(dump(), "2025-09") == LoadReport(0, 0, 0)
 
 
+def test_a_loaded_dump_knows_comments_and_bots(spark, folder, dump):
+    store, events = DumpStore(spark, folder), burst(0, event_comment="hi")
+    events[0]["event_user_is_bot_by_historical"] = "name"
+    store.load(dump(*map(dump_line, events)), "2025-09")
+    assert set(tuples(store.revisions(), "event_comment")) == {("hi",)}
+    assert tuples(bursts.without_bots(store.revisions()), "human_rev_cnt") == [(14,)]
+
+
+def test_an_extract_has_the_chosen_entity_columns_titles_and_closed_range(spark, tmp_path):
+    events = [edit(august(hour), title) for hour in range(4) for title in ("A", "B", "Sandbox")]
+    events += [edit(august(), None, event_entity="user", page_namespace=None, user_id="7")]
+    (tmp_path / "dump.tsv").write_text("\n".join([*map(dump_line, events), "cut off"]))
+
+    def extracted(*arguments):
+        out = f"{tmp_path}/{arguments[0]}"
+        report = Extract(*arguments).write(spark, {"09": f"{tmp_path}/dump.tsv"}, out)
+        assert report == LoadReport(spark.read.parquet(out).count(), quarantined=1, ragged=1)
+        return spark.read.parquet(out)
+
+    chosen = extracted("revision", ["event_timestamp"], {"A", "Sandbox"}, august(1), august(2))
+    assert tuples(chosen) == [("09", august(1)), ("09", august(2))]
+    assert tuples(extracted("user", ["user_id"])) == [("09", "7")]
+    pages = extracted("page", ["page_id"])
+    assert (pages.dtypes, pages.count()) == ([("dump_date", "string"), ("page_id", "bigint")], 0)
+    with pytest.raises(ValueError, match="page_name"):
+        Extract("page", ["page_name"])
+
+
 @pytest.mark.parametrize("order", [("09", "10", "10"), ("10", "09")])
 def test_dumps_merge_to_the_same_table_in_any_order(spark, folder, dump, order):
     dumps = {
         "09": dump(line(1, "Old"), line(2, "Dropped")),
-        "10": dump(line(1, "Interim"), line(1, None), line(3, "New"), line(None)),
+        "10": dump(line(1, "Interim"), line(1, None), line(3, "New"), line(None), line(4)[:50]),
     }
     with stopped_after_commit_to("quarantine"):
         RevisionTable(spark, folder).merge(dumps["10"], "10")
@@ -59,7 +95,7 @@ def test_dumps_merge_to_the_same_table_in_any_order(spark, folder, dump, order):
         table.merge(dumps[date], date)
     found = tuples(table.revisions(), "revision_id", "first_dump_date", "dump_date", "page_title")
     assert found == [(1, "09", "10", None), (2, "09", "09", "Dropped"), (3, "10", "10", "New")]
-    assert tuples(table.quarantined_lines(), "line_text") == [(line(None),)]
+    assert tuples(table.quarantined_lines(), "line_text") == [(line(4)[:50],), (line(None),)]
 
 
 def test_counts_take_each_load_once_and_each_editor_once(spark, folder):
@@ -110,6 +146,45 @@ def test_unused_labels_are_reported_beside_the_feature_table(spark, folder):
     assert tuples(unused, "label_id", "status") == [(2, "no_revisions"), (3, "typo")]
 
 
+def test_an_extended_feature_table_equals_one_made_from_scratch(spark, folder):
+    known = [*burst(9, "A"), *burst(12, "A"), *burst(10, "B"), *burst(20, "C")]
+    added = [edit(august(10), "A"), *burst(750, "C")]
+    keys = [(9, "A"), (12, "A"), (10, "B"), (20, "C"), (750, "C")]
+    sheet = frame(spark, "burst_labels", [label(n, august(n), title) for n, title in keys])
+    known, added = frame(spark, "edit_history", known), frame(spark, "edit_history", added)
+    longer = Period(august(), august(1000))
+
+    before = tuples(write_feature_table(known, sheet, Period.month(2025, 8), f"{folder}/a").rows)
+    wanted = tuples(write_feature_table(known.union(added), sheet, longer, f"{folder}/b").rows)
+    for _ in range(2):
+        extend_feature_table(known, added, sheet, longer, f"{folder}/a")
+        assert tuples(FeatureTable.load(spark, f"{folder}/a").rows) == wanted
+    assert [row[0] for row in wanted if row not in before] == [10, 12, 750]
+
+
+def test_a_repaired_sheet_follows_renames_and_needs_no_second_repair(spark, folder):
+    events = [edit(august(0, 5), "Later", revision_id=1), edit(august(0, 1), None)]
+    events += [edit(august(0, 2), "New", revision_id=None), edit(august(0, 2), "A", revision_id=0)]
+    revisions = frame(spark, "edit_history", events)
+    sheet = [
+        label(1, august(), "Later", page_id=1),
+        label(2, august(), "Old", page_id=1),
+        label(3, august(), None, page_id=1),
+        label(4, august(), "Old"),
+        label(5, august(0, 2), "New", page_id=1),
+    ]
+    repaired = repair_sheet(frame(spark, "burst_labels", sheet), revisions, folder)
+    assert tuples(repaired, "label_id", "page_title", "status") == [
+        (1, "Later", "matched"),
+        (2, "New", "relinked"),
+        (3, "New", "relinked"),
+        (4, "Old", "lost"),
+        (5, "New", "lost"),
+    ]
+    again = repair_sheet(read_sheet(spark, folder), revisions, folder)
+    assert tuples(again, "status") == [("lost",)] * 2 + [("matched",)] * 3
+
+
 def test_a_stopped_purge_is_finished_by_the_next(spark, folder):
     zone, times = LandingZone(spark, folder), [live(1), live(6, 29), live(6, 30), live(23)]
     created = [rows.created(n, time) for n, time in enumerate(times)]
