@@ -18,6 +18,8 @@ from burstlens.jobs.labeling import write_worklist
 from burstlens.models import metrics
 from burstlens.models.network import NeuralNet
 from burstlens.models.search import Family
+from burstlens.models.store import Registry, load_model
+from burstlens.models.trees import RandomForest
 from burstlens.operators.revisions import REVISION_COLUMNS
 from burstlens.session import concurrently, small_frame
 from burstlens.settings import Settings
@@ -40,13 +42,15 @@ def rebuild(
     folder: str,
     settings: Settings = Settings(),
     revisions_version: str | None = None,
+    registry: Registry | None = None,
 ) -> DataFrame:
     """Write the counts, the next sheet, the feature table and the models; compare the models.
 
     Running again in the same ``folder`` skips each stage that finished with the same inputs and
     parameters. Inputs are recognized by a digest of their rows; ``revisions_version``, such as the
     dump's date, stands in for that of the revisions and saves a scan. The result has a row of test
-    counts for each family that had enough labels to train on.
+    counts for each family that had enough labels to train on. A newly trained forest becomes the
+    next version in the ``registry``, if one is given.
     """
     spark = revisions.sparkSession
     stage = partial(_run_once, Files(spark), f"{folder}/stages")
@@ -65,7 +69,12 @@ def rebuild(
 
     stage("worklist", (history, _digest(previous_sheet), counting), worklist)
     stage("features", feature_inputs, features)
-    outcomes = filter(None, concurrently(spark, model, settings.families))
+    outcomes = list(filter(None, concurrently(spark, model, settings.families)))
+    for outcome in outcomes:
+        if registry and outcome["model_family"] == RandomForest.name:
+            saved = outcome["model_folder"]
+            register = partial(registry.register, load_model(spark, saved))
+            stage("register", (saved, registry.folder), register)
     rows = [[outcome[name] for name in _OUTCOME] for outcome in outcomes]
     return metrics.with_metrics(small_frame(spark, _OUTCOME, rows), ["f1", "accuracy"])
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from burstlens.models.runlog import RunLog
 from burstlens.models.search import Classifier, Family, SearchResult, Setting, run_search
 from burstlens.models.splits import Split
 from burstlens.models.store import load_model, save_model
-from burstlens.session import materialize
+from burstlens.models.trees import RandomForest
+from burstlens.session import concurrently, materialize
 from burstlens.sources.feature_table import FeatureTable
 
 MIN_TRAINING_ROWS = 5
@@ -67,9 +70,15 @@ def tune(split: Split, features: Sequence[str], family: Family, folder: str) ->
     if folds.size < folds.count:
         raise TooFewLabels(f"{split.sizes['train']} rows are too few for {folds.count} folds")
     log = _open_log(split, family, folder)
-    result = run_search(family, folds, features)
+    search = partial(run_search, family, folds, features)
+    if isinstance(family, RandomForest):
+        steps = [search, partial(family.fit_full, split.train, features)]
+        result, full_forest = concurrently(split.rows.sparkSession, call, steps)
+        model = full_forest.cut(**result.best_setting)
+    else:
+        result = search()
+        model = family.fit(split.train, features, result.best_setting)
     _log_search(log, family, result)
-    model = family.fit(split.train, features, result.best_setting)
     return replace(_conclude(model, split, log, folder), search=result)
 
 
@@ -87,7 +96,7 @@ def _fit_network(
     split: Split, features: Sequence[str], network: NeuralNet, folder: str
 ) -> TrainingRun:
     log, losses = _open_log(split, network, folder), []
-    log.parameters({"chosen": {"learning_rate": network.rate_for(split.sizes["train"])}})
+    log.parameters({"chosen": {"learning_rate": network.learning_rate}})
 
     def record(loss: EpochLoss) -> None:
         losses.append(loss)

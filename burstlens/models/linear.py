@@ -97,7 +97,7 @@ class LinearSvc:
             f"if(fold = {fit}, {_SCORED}, if({folds.trains(fit)}, {_TRAINS}, {_UNUSED}))"
             for fit in range(folds.count)
         ]
-        with _prepared(folds.rows, folds.size, features, self.scaling, roles) as fits:
+        with _prepared(folds.rows, self.search, features, self.scaling, roles) as fits:
             counts = fits.confusion(fits.solve(self.settings))
         return [
             (config_id, fold, *map(int, counts[fold, config_id]))
@@ -105,20 +105,20 @@ class LinearSvc:
         ]
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> LinearModel:
-        with _prepared(train.rows, train.count, features, self.scaling) as fits:
+        with _prepared(train.rows, self.search, features, self.scaling) as fits:
             return fits.model(fits.solve([setting])[0, 0])
 
 
 def minimize_squared_hinge(train: Numbered, features: Sequence[str], c: float) -> LinearModel:
     """The model with the least :meth:`LinearModel.objective` on standardized features."""
-    with _prepared(train.rows, train.count, features, "standard") as fits:
+    with _prepared(train.rows, Search(), features, "standard") as fits:
         return fits.model(fits.newton([(0, {"c": c, "loss": "squared_hinge"})])[0])
 
 
 @contextmanager
 def _prepared(
     rows: DataFrame,
-    size: int,
+    search: Search,
     features: Sequence[str],
     scaling: str,
     roles: Sequence[str] = (f"{_TRAINS}",),
@@ -126,7 +126,8 @@ def _prepared(
     """Shard rows for several fits; each of ``roles`` says what a row is to one of them."""
     names = [f"role{fit}" for fit in range(len(roles))]
     columns = [*features, "target", *map(" AS ".join, zip(roles, names)), "row_pos"]
-    with sharded(compress(rows, features), size, columns) as shards:
+    count = search.shards_per_fit(rows.sparkSession)
+    with sharded(compress(rows, features), count, columns) as shards:
         per_fit = f"posexplode(array({', '.join(names)})) AS (fit, role)"
         training = shards.rows.selectExpr("*", per_fit).where(f"role = {_TRAINS}")
         tallies = training.groupBy("fit").agg(F.count("*"), F.sum("target")).collect()
@@ -205,7 +206,7 @@ class _Fits:
         """The confusion counts of every fit and setting on the rows that the fit is scored on."""
         scalings = self._scaling_arrays()
 
-        def measure(matrix: np.ndarray, _shard: int) -> np.ndarray:
+        def measure(matrix: np.ndarray) -> np.ndarray:
             counts = np.zeros((*weights.shape[:2], len(CELLS)))
             for fit, scaling in scalings.items():
                 inputs, targets = _design(matrix, fit, _SCORED, scaling)
@@ -221,7 +222,7 @@ class _Fits:
         scalings, side = self._scaling_arrays(), len(self.features) + 2
         shape = (len(trials), side + 1, side)
 
-        def measure(matrix: np.ndarray, _shard: int) -> np.ndarray:
+        def measure(matrix: np.ndarray) -> np.ndarray:
             moments = np.zeros(shape)
             for fit in {fit for fit, *_ in trials}:
                 inputs, targets = _design(matrix, fit, _TRAINS, scalings[fit])

@@ -1,14 +1,13 @@
 """A small feed-forward network with dropout and a class weight, which MLlib's perceptron lacks.
 
 Training is data-parallel by iterative parameter mixing (McDonald, Hall and Mann, 2010). In each
-epoch every shard starts from the same weights and takes Adam steps over its own rows in small
+epoch every replica starts from the same weights and takes Adam steps over its own rows in small
 batches, and the results are averaged. An epoch is thus one Spark job, however many batches it has.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import ClassVar, NamedTuple
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.models.scaling import Scaling, check_scaling, compress, fit_scaling, with_inputs
-from burstlens.models.shards import Measure, list_matrix, shard_count, sharded
+from burstlens.models.shards import Measure, ShardMeasure, list_matrix, sharded
 from burstlens.models.splits import Split
 
 ACTIVATIONS = ("relu",)
@@ -111,8 +110,8 @@ class NetworkModel:
 class NeuralNet:
     """How to build and train the network.
 
-    A step of Adam moves a weight by about the learning rate at most, so with few rows a low rate
-    learns nothing. It is raised until all steps together can cover ``min_travel``; 0 keeps it.
+    Each of the ``replicas`` is one task. A step of Adam moves a weight by about the learning rate
+    at most, so a replica with only some hundred rows needs a rate near 0.01 to learn anything.
     """
 
     name: ClassVar[str] = NetworkModel.family
@@ -123,8 +122,8 @@ class NeuralNet:
     event_weight: float = 3.0
     epochs: int = 10
     learning_rate: float = 0.0001
-    min_travel: float = 0.6
     batch_size: int = 64
+    replicas: int = 8
     scaling: str = "standard"
     val_share: float = 0.2
     test_share: float = 0.1
@@ -134,17 +133,12 @@ class NeuralNet:
         check_scaling(self.scaling)
         if self.activation.lower() not in ACTIVATIONS:
             raise ValueError(f"activation must be one of {ACTIVATIONS}, not {self.activation!r}")
-        for name in ("hidden_layers", "hidden_size", "epochs", "batch_size"):
+        for name in ("hidden_layers", "hidden_size", "epochs", "batch_size", "replicas"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
         if not 0 <= self.dropout < 1:
             raise ValueError("dropout must be at least 0 and below 1")
 
-    def rate_for(self, train_rows: int) -> float:
-        """The learning rate that is used on this many training rows."""
-        batches = math.ceil(train_rows / shard_count(train_rows) / self.batch_size)
-        return max(self.learning_rate, self.min_travel / (self.epochs * batches))
-
     def fit(
         self, split: Split, features: Sequence[str], on_epoch: Callable[[EpochLoss], None]
     ) -> NetworkModel:
@@ -155,54 +149,58 @@ class NeuralNet:
         layers = Layers([len(features), *[self.hidden_size] * self.hidden_layers, 1])
         parameters = layers.initial(np.random.default_rng(self.seed))
         state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
-        steps, rate, columns = 0.0, self.rate_for(train_size), [*features, "target"]
+        steps, columns = 0.0, [*features, "target"]
         with (
-            sharded(scaling.apply(train), train_size, columns) as train_shards,
-            sharded(scaling.apply(val), val_size, columns) as val_shards,
+            sharded(scaling.apply(train), self.replicas, columns) as train_shards,
+            sharded(scaling.apply(val), self.replicas, columns) as val_shards,
         ):
             for epoch in range(self.epochs):
-                totals = train_shards.total(self._epoch(layers, state, steps, rate, epoch))
+                totals = train_shards.total_by_shard(self._epoch(layers, state, steps, epoch))
                 train_loss, steps, *mixed = totals / train_size
                 state = np.reshape(mixed, state.shape)
                 (val_loss,) = val_shards.total(self._validation(layers, state[0])) / val_size
                 on_epoch(EpochLoss(epoch, float(train_loss), float(val_loss)))
         return NetworkModel(features, scaling, layers.widths, state[0].tolist())
 
-    def _epoch(
-        self, layers: Layers, state: np.ndarray, steps: float, rate: float, epoch: int
-    ) -> Measure:
-        """One shard's pass: its summed loss, then its step count and state times its rows."""
-        seed, batch_size = self.seed, self.batch_size
+    def _epoch(self, layers: Layers, state: np.ndarray, steps: float, epoch: int) -> ShardMeasure:
+        """One replica's pass: its summed loss, then its step count and state times its rows."""
+        seed, rate, batch_size = self.seed, self.learning_rate, self.batch_size
         event_weight, dropout = self.event_weight, self.dropout
 
-        def measure(matrix: np.ndarray, shard: int) -> np.ndarray:
+        def measure(blocks: Iterator[np.ndarray], shard: int) -> np.ndarray:
             random = np.random.default_rng([seed, epoch, shard])
-            (parameters, mean, square), step, total_loss = state, steps, 0.0
-            shuffled = random.permutation(matrix)
-            for batch in np.split(shuffled, range(batch_size, len(matrix), batch_size)):
+            (parameters, mean, square), step, total_loss, rows = state, steps, 0.0, 0
+            for batch in _shuffled_batches(blocks, batch_size, random):
                 loss, gradient = layers.loss_and_gradient(
                     parameters, batch, event_weight, dropout, random
                 )
-                step, total_loss = step + 1, total_loss + loss
+                step, total_loss, rows = step + 1, total_loss + loss, rows + len(batch)
                 mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
                 square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
                 spread = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _GUARD
                 parameters = parameters - rate * mean / (1 - _MEAN_DECAY**step) / spread
             outcome = np.concatenate([[step], parameters, mean, square])
-            return np.concatenate([[total_loss], len(matrix) * outcome])
+            return np.concatenate([[total_loss], rows * outcome])
 
         return measure
 
     def _validation(self, layers: Layers, parameters: np.ndarray) -> Measure:
         event_weight = self.event_weight
 
-        def measure(matrix: np.ndarray, _shard: int) -> np.ndarray:
+        def measure(matrix: np.ndarray) -> np.ndarray:
             logits = layers.logits(parameters, matrix[:, :-1])
             return np.array([_loss(logits, matrix[:, -1], event_weight)])
 
         return measure
 
 
+def _shuffled_batches(
+    blocks: Iterator[np.ndarray], size: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    for block in blocks:
+        yield from np.split(random.permutation(block), range(size, len(block), size))
+
+
 def _loss(logits: np.ndarray, targets: np.ndarray, event_weight: float) -> float:
     missed_event, false_alarm = np.logaddexp(0, -logits), np.logaddexp(0, logits)
     return np.where(targets == 1, event_weight * missed_event, false_alarm).sum()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from burstlens.models import metrics, splits
 from burstlens.models.splits import FOLD_TYPES, Folds
@@ -33,14 +34,19 @@ def value_range(first: float, last: float, count: int, spacing: str, kind: type
 
 @dataclass(frozen=True)
 class Search:
-    """How settings are compared. The ``seed`` serves the shuffle and the fits alike."""
+    """How settings are compared. The ``seed`` serves the shuffle and the fits alike.
+
+    ``parallel_fits`` run at a time, each over ``shards`` tasks; by default they fill the cluster's
+    cores. Trees draw their samples per shard, so fix ``shards`` to repeat them on any cluster.
+    """
 
     metric: str = "f1"
     seed: int = 4583
     folds: int = 5
     fold_type: str = "shuffled"
     test_share: float = 0.2
-    parallel_fits: int = 8
+    parallel_fits: int | None = None
+    shards: int | None = None
 
     def __post_init__(self) -> None:
         if self.metric not in metrics.METRICS:
@@ -50,6 +56,13 @@ class Search:
         if self.folds < 2:
             raise ValueError("cross-validation needs at least two folds")
 
+    def fits_at_once(self, spark: SparkSession, fits: int) -> int:
+        return min(fits, self.parallel_fits or spark.sparkContext.defaultParallelism)
+
+    def shards_per_fit(self, spark: SparkSession, fits: int = 1) -> int:
+        cores = spark.sparkContext.defaultParallelism
+        return self.shards or max(2, math.ceil(cores / self.fits_at_once(spark, fits)))
+
     def make_folds(self, train: Numbered) -> Folds:
         if self.fold_type == "time_series":
             return splits.time_series_folds(train, self.folds)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A shard is held in one task's memory as a matrix, so its size is bounded.
-MAX_SHARD_ROWS = 250_000
-
 # The most partial sums that any one process receives.
 FAN_IN = 32
 
 _PARTIAL = "shard bigint, total binary"
 
-type Measure = Callable[[np.ndarray, int], np.ndarray]
+type Measure = Callable[[np.ndarray], np.ndarray]
+type ShardMeasure = Callable[[Iterator[np.ndarray], int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -32,16 +31,21 @@ class Shards:
     count: int
 
     def total(self, measure: Measure) -> np.ndarray:
-        """Add up ``measure(matrix, shard number)`` over the shards, as a flat array.
+        """Add up ``measure(matrix)`` over blocks of all rows, as a flat array."""
+        return self.total_by_shard(lambda blocks, _shard: sum(map(measure, blocks)))
+
+    def total_by_shard(self, measure: ShardMeasure) -> np.ndarray:
+        """Add up ``measure(blocks, shard number)``; a task holds one block of rows at a time.
 
         Partial sums are added in a tree and in shard order, so the result is the same whichever
         tasks finish first or are retried. All columns of the rows must be numbers or flags.
         """
 
         def measure_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if blocks := [_matrix(batch) for batch in batches if batch.num_rows]:
+            blocks = (_matrix(batch) for batch in batches if batch.num_rows)
+            if (first := next(blocks, None)) is not None:
                 shard = TaskContext.get().partitionId()
-                yield from _partial(shard, measure(np.vstack(blocks), shard)).to_batches()
+                yield from _partial(shard, measure(chain([first], blocks), shard)).to_batches()
 
         def add_group(partials: pa.Table) -> pa.Table:
             return _partial(partials["parent"][0].as_py(), _add_up(partials))
@@ -54,26 +58,21 @@ class Shards:
         return _add_up(partials.toArrow())
 
 
-def shard_count(size: int) -> int:
-    """Shards and their sizes both grow with the data, until a shard reaches its bound."""
-    return max(2, math.ceil(math.sqrt(size / 1000)), math.ceil(size / MAX_SHARD_ROWS))
-
-
-def arrange(rows: DataFrame, size: int) -> DataFrame:
-    """Deal ``size`` numbered rows into their shards.
+def arrange(rows: DataFrame, count: int) -> DataFrame:
+    """Deal numbered rows into ``count`` shards, in shuffled order.
 
-    Which row lies where depends on ``row_pos`` and ``size`` alone, not on the cluster or the input
-    files. Seeded fits are therefore repeatable, and a lost shard is rebuilt exactly as it was.
+    Which row lies where depends on ``row_pos`` and ``count`` alone, not on the input files. Seeded
+    fits are therefore repeatable, and a lost shard is rebuilt exactly as it was.
     """
-    return rows.repartition(shard_count(size), "row_pos").sortWithinPartitions("row_pos")
+    return rows.repartition(count, "row_pos").sortWithinPartitions(F.xxhash64("row_pos"))
 
 
 @contextmanager
-def sharded(rows: DataFrame, size: int, columns: Sequence[str]) -> Iterator[Shards]:
+def sharded(rows: DataFrame, count: int, columns: Sequence[str]) -> Iterator[Shards]:
     """Cache ``columns`` of the arranged rows for as long as the block runs."""
-    cached = arrange(rows, size).selectExpr(*columns).persist()
+    cached = arrange(rows, count).selectExpr(*columns).persist()
     try:
-        yield Shards(cached, shard_count(size))
+        yield Shards(cached, count)
     finally:
         cached.unpersist()
 

@@ -57,6 +57,7 @@ class Registry:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
         self._table = VersionedTable(spark, folder, MODEL_TREES, F.col("model_name"))
 
     def trees(self) -> DataFrame:
@@ -67,7 +68,7 @@ class Registry:
     def import_trees(self, trees: DataFrame) -> None:
         """Start an empty registry from a table of stored trees."""
         if self._table.partitions:
-            raise ValueError(f"{self._table.path} already holds models")
+            raise ValueError(f"{self.folder} already holds models")
         self._table.commit(trees)
 
     def register(self, model: ForestModel, name: str = SERVED_MODEL) -> int:

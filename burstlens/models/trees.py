@@ -23,14 +23,14 @@ from burstlens.models.search import FoldCounts, Search, Setting
 from burstlens.models.shards import arrange
 from burstlens.models.splits import Folds
 from burstlens.operators.ordering import Numbered
-from burstlens.session import checkpoint, concurrently, work_folder
+from burstlens.session import checkpoint, concurrently, materialize, work_folder
 
 # Declaring both classes saves MLlib a pass, and keeps two-class output if a fold has only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # The part of MLlib's saved tree nodes that scoring needs.
 _SAVED_NODES = """treeID int, nodeData struct<
-    id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
+    id: int, impurityStats: array<double>, gain: double, leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
@@ -82,13 +82,58 @@ class BoostedModel:
         return scored.selectExpr(*rows.columns, "probability", "prediction")
 
 
+@dataclass(frozen=True)
+class FullForest:
+    """The deepest and largest forest of a grid, whose nodes also carry their split's ``gain``."""
+
+    features: Sequence[str]
+    trees: DataFrame
+
+    def cut(self, max_depth: int, num_trees: int) -> ForestModel:
+        """Its first trees down to a depth, with the importances of just the splits that remain."""
+
+        def children(nodes: str) -> str:
+            return f"flatten(transform({nodes}, n -> array(left_child[n], right_child[n])))"
+
+        # Nodes are renumbered level by level, so split k, from 1, has the children 2k - 1 and 2k.
+        deeper = f"filter(array(0) || {children('above')}, n -> left_child[n] >= 0)"
+        levels, none = f"array_repeat(0, {max_depth:d})", "CAST(array() AS array<int>)"
+        splits = f"aggregate({levels}, {none}, (above, _) -> {deeper})"
+        number = "int(nullif(array_position(splits, n), 0))"
+        lists = {
+            "split_feature": "if(array_contains(splits, n), split_feature[n], NULL)",
+            "threshold": "if(array_contains(splits, n), threshold[n], NULL)",
+            "left_child": f"coalesce(2 * {number} - 1, -1)",
+            "right_child": f"coalesce(2 * {number}, -1)",
+            "event_share": "event_share[n]",
+        }
+        trees = materialize(
+            self.trees.where(F.col("tree_id") < num_trees)
+            .selectExpr("*", f"{splits} AS splits")
+            .selectExpr("*", f"array(0) || {children('splits')} AS kept")
+            .selectExpr(
+                "tree_id",
+                *(f"transform(kept, n -> {value}) AS {name}" for name, value in lists.items()),
+                "transform(splits, n -> (split_feature[n] AS feature, gain[n] AS gain)) AS gains",
+            )
+        )
+        return ForestModel(self.features, self._importances(trees), max_depth, trees.drop("gains"))
+
+    def _importances(self, trees: DataFrame) -> list[float]:
+        """Each feature's share of a tree's gain, averaged over the trees that split at all."""
+        total = "aggregate(gains.gain, 0D, (total, gain) -> total + gain) AS total"
+        gains = trees.selectExpr(total, "gains").selectExpr("total", "inline(gains)")
+        shares = dict(gains.groupBy("feature").agg(F.expr("sum(gain / total)")).collect())
+        return [shares.get(name, 0.0) / (sum(shares.values()) or 1) for name in self.features]
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """Forests of every depth and size in a grid.
 
-    A forest's trees are independent and each grows from the top, so the first n trees of the
-    largest forest, cut off at depth d, are a forest of that size and depth. One fit and one scoring
-    pass per fold therefore cover the whole grid.
+    A forest's trees are independent and each grows from the top. So the forest of depth d and size
+    n is made by growing the grid's full forest and keeping its first n trees down to depth d, both
+    for scoring a fold and for the model that is saved. One fit per fold thus serves the whole grid.
     """
 
     name: ClassVar[str] = ForestModel.family
@@ -104,11 +149,11 @@ class RandomForest:
     def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]:
         spark = folds.rows.sparkSession
         depths, sizes = sorted(set(self.max_depths)), sorted(set(self.num_trees))
-        examples = _examples(folds.rows, folds.size, features, "fold")
+        examples = _examples(folds.rows, self._shards(spark), features, "fold")
         subforests = [F.expr(f"tree_id < {size:d}") for size in sizes]
 
         def score_fold(fold: int) -> list[FoldCounts]:
-            grown = self.grow(examples.where(folds.trains(fold)), depths[-1], sizes[-1])
+            grown = self.grow(examples.where(folds.trains(fold)))
             trees, rows = tree_table(spark, grown, features), folds.rows.where(f"fold = {fold}")
             scored = forest.with_probabilities(rows, trees, subforests, _nodes(depths[-1]), depths)
             scored = scored.selectExpr(
@@ -116,37 +161,46 @@ class RandomForest:
             )
             return metrics.confusion(forest.with_decision(scored), ["config_id", "fold"]).collect()
 
-        counts = concurrently(spark, score_fold, range(folds.count), self.search.parallel_fits)
-        return list(chain.from_iterable(counts))
+        at_once = self.search.fits_at_once(spark, folds.count)
+        return list(chain(*concurrently(spark, score_fold, range(folds.count), at_once)))
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> ForestModel:
-        grown = self.grow(_examples(train.rows, train.count, features), **setting)
-        trees = tree_table(train.rows.sparkSession, grown, features)
-        importances = grown.featureImportances.toArray().tolist()
-        return ForestModel(features, importances, setting["max_depth"], trees)
-
-    def grow(
-        self, examples: DataFrame, max_depth: int, num_trees: int
-    ) -> RandomForestClassificationModel:
-        """Grow a forest on rows with a ``features`` vector and a ``target``."""
+        return self.fit_full(train, features).cut(**setting)
+
+    def fit_full(self, train: Numbered, features: Sequence[str]) -> FullForest:
+        """The part of a fit that all settings share, which need not wait for a search."""
+        spark = train.rows.sparkSession
+        grown = self.grow(_examples(train.rows, self._shards(spark), features))
+        return FullForest(features, tree_table(spark, grown, features))
+
+    def grow(self, examples: DataFrame) -> RandomForestClassificationModel:
+        """Grow the grid's full forest on rows with a ``features`` vector and a ``target``."""
         return _ForestLearner(
             labelCol="target",
-            maxDepth=max_depth,
-            numTrees=num_trees,
+            maxDepth=max(self.max_depths),
+            numTrees=max(self.num_trees),
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             seed=self.search.seed,
         ).fit(examples)
 
+    def _shards(self, spark: SparkSession) -> int:
+        return self.search.shards_per_fit(spark, self.search.folds + 1)
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Boosted trees of every depth in a grid. Several fits share the cluster at a time."""
+    """Boosted trees of every depth in a grid. Several fits share the cluster at a time.
+
+    A fit adds up to ``num_trees`` trees. It sets one in ``validate_every`` of its training rows
+    aside and stops when their loss no longer falls; with 0 it always adds all trees.
+    """
 
     name: ClassVar[str] = BoostedModel.family
     max_depths: Sequence[int] = tuple(range(1, 11))
-    num_trees: int = 10
+    num_trees: int = 100
     learning_rate: float = 0.3
+    validate_every: int = 6
     search: Search = Search(metric="f1", seed=4583)
 
     @property
@@ -155,37 +209,59 @@ class BoostedTrees:
 
     def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]:
         spark, settings = folds.rows.sparkSession, self.settings
-        examples = _examples(folds.rows, folds.size, features, "fold")
+        fits = list(product(range(len(settings)), range(folds.count)))
+        shards = self.search.shards_per_fit(spark, len(fits))
+        examples = _examples(folds.rows, shards, features, "fold")
+        training = [self._with_roles(examples.where(folds.trains(n))) for n in range(folds.count)]
 
-        def score_fit(fit: tuple[int, int]) -> FoldCounts:
+        def grow(fit: tuple[int, int]) -> GBTClassificationModel:
             config_id, fold = fit
-            booster = self.grow(examples.where(folds.trains(fold)), **settings[config_id])
-            scored = _boosted_scores(booster, examples.where(f"fold = {fold}"))
-            (counts,) = metrics.confusion(scored, ["fold"]).collect()
-            return (config_id, *counts)
+            return self._grow(training[fold], **settings[config_id])
 
-        deepest_first = product(reversed(range(len(settings))), range(folds.count))
-        return concurrently(spark, score_fit, deepest_first, self.search.parallel_fits)
+        def score_fold(fold: int) -> list[FoldCounts]:
+            scored, names = examples.where(f"fold = {fold}"), []
+            for config_id in range(len(settings)):
+                names.append(f"prediction{config_id}")
+                booster = boosters[config_id, fold].setRawPredictionCol("").setProbabilityCol("")
+                scored = booster.setPredictionCol(names[-1]).transform(scored)
+            each = f"posexplode(array({', '.join(names)})) AS (config_id, prediction)"
+            return metrics.confusion(scored.selectExpr("*", each), ["config_id", "fold"]).collect()
+
+        at_once = self.search.fits_at_once(spark, len(fits))
+        boosters = dict(zip(fits, concurrently(spark, grow, fits, at_once)))
+        return list(chain(*concurrently(spark, score_fold, range(folds.count))))
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> BoostedModel:
-        booster = self.grow(_examples(train.rows, train.count, features), **setting)
+        shards = self.search.shards_per_fit(train.rows.sparkSession)
+        booster = self._grow(self._with_roles(_examples(train.rows, shards, features)), **setting)
         return BoostedModel(features, booster.featureImportances.toArray().tolist(), booster)
 
-    def grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
-        """Boost trees on rows with a ``features`` vector and a ``target``."""
+    def _with_roles(self, examples: DataFrame) -> DataFrame:
+        """Mark the rows that ``validate``. Rows too few to set any aside play both roles."""
+        if not self.validate_every:
+            return examples
+        marked = examples.withColumn("validate", (F.col("row_pos") + 1) % self.validate_every == 0)
+        if marked.agg(F.expr("any(validate) AND NOT every(validate)")).first()[0]:
+            return marked
+        return examples.withColumn("validate", F.explode(F.lit([False, True])))
+
+    def _grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
+        stop = {"validationIndicatorCol": "validate", "validationTol": 1e-4}
         return _BoostingLearner(
             labelCol="target",
             maxDepth=max_depth,
             maxIter=self.num_trees,
             stepSize=self.learning_rate,
             seed=self.search.seed,
+            **(stop if self.validate_every else {}),
         ).fit(examples)
 
 
-def _examples(rows: DataFrame, size: int, features: Sequence[str], *extra: str) -> DataFrame:
+def _examples(rows: DataFrame, shards: int, features: Sequence[str], *extra: str) -> DataFrame:
     """Rows as MLlib takes them, without the lineage that it would ship with each of its jobs."""
-    vectors = _with_vector(arrange(rows, size), features).select("features", "target", *extra)
-    return checkpoint(vectors).withMetadata("target", _TWO_CLASSES)
+    vectors = _with_vector(arrange(rows, shards), features)
+    narrow = vectors.select("features", "target", "row_pos", *extra)
+    return checkpoint(narrow).withMetadata("target", _TWO_CLASSES)
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -215,6 +291,7 @@ def tree_table(
         "left_child": "leftChild",
         "right_child": "rightChild",
         "event_share": f"coalesce({share}, 0.5D)",
+        "gain": "gain * (impurityStats[0] + impurityStats[1])",
     }
     node = ", ".join(f"{value} AS {name}" for name, value in lists.items())
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from burstlens.jobs.serving import serving_skew
 from burstlens.models import forest, metrics, splits
 from burstlens.models.forest import MODEL_KEY
 from burstlens.models.runlog import RunLog
@@ -28,6 +29,12 @@ def score_history_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(predictions.schema).parquet(folder)
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the live path would change each burst's features and prediction, on the same edits."""
+    history = read_table(spark, data_dir, "edit_history")
+    return serving_skew(history, inputs.MONTH, _trees(spark, data_dir))
+
+
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix and six metrics of every stored model on the held-out labels."""
     scored = forest.score_models(_test_rows(spark, data_dir), _trees(spark, data_dir))

@@ -1,10 +1,12 @@
 """The scoring and evaluation queries in DuckDB's SQL, walking the trees by a recursive join."""
 
 from burstlens.operators.features import FEATURES
+from burstlens.plans.activity_sql import BURSTS, IN_MONTH
 from burstlens.plans.features_sql import (
     BURST_FEATURES,
     HELD_OUT_ROWS,
     THREE_WAY_ROWS,
+    features_of,
     time_series_folds_of,
 )
 
@@ -115,3 +117,25 @@ SELECT metric, model_name, model_version, fold_mean, fold_std, holdout_value,
 FROM tied
 QUALIFY row_number() OVER (PARTITION BY metric ORDER BY model_name, model_version) = 1
 """
+
+_AS_REPORTED = f"""
+SELECT * REPLACE (
+    regexp_matches(revision_tags, 'mw-undo|mw-rollback|mw-manual-revert')
+        AS revision_is_identity_revert)
+FROM (SELECT * REPLACE (event_timestamp AT TIME ZONE 'UTC' AS event_timestamp) FROM edit_history)
+WHERE event_entity = 'revision' AND page_namespace = 0 AND page_title IS NOT NULL AND {IN_MONTH}
+  AND coalesce(event_user_is_bot_by_historical, '') = ''
+"""
+_STILL_HOT = f"""
+FROM ({features_of(_AS_REPORTED, BURSTS, "TIMESTAMP '2025-08-01'", 744, memory=16)})
+WHERE rev_cnt_cur >= 15 AND user_count_cur >= 2
+"""
+_VALUES = f"[{', '.join(f'{name}::DOUBLE' for name in FEATURES)}]"
+TRAINING_SERVING_SKEW = f"""
+SELECT event_timestamp, page_title, dump.probability, dump.prediction, dump_values,
+       live_values IS NOT NULL AS still_hot, live_values, live.probability AS live_probability,
+       live.prediction AS live_prediction
+FROM (SELECT *, {_VALUES} AS dump_values FROM ({scores_of(BURST_FEATURES)})) AS dump
+LEFT JOIN (SELECT *, {_VALUES} AS live_values FROM ({scores_of(_STILL_HOT)})) AS live
+USING (event_timestamp, page_title)
+"""

@@ -12,7 +12,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstlens.jobs import training
+from burstlens.jobs import serving, training
 from burstlens.jobs.rebuild import rebuild
 from burstlens.models import forest, splits
 from burstlens.models.linear import LOSSES, LinearSvc, minimize_squared_hinge
@@ -29,8 +29,11 @@ from burstlens.sources.tables import read_feeds, read_table
 
 type Query = Callable[[SparkSession, str], DataFrame]
 
-FOREST, BOOSTED, LINEAR, NETWORK = RandomForest(), BoostedTrees(), LinearSvc(), NeuralNet()
-REFRESHED_FOREST = {"max_depth": 5, "num_trees": 100}
+FOREST, BOOSTED, LINEAR = RandomForest(), BoostedTrees(), LinearSvc()
+REFRESHED_FOREST = RandomForest(max_depths=(5,), num_trees=(100,))
+
+# Hand-made labels give a replica few steps, which the default rate is too low for.
+NETWORK = NeuralNet(learning_rate=0.02)
 
 _LABEL = "label_id bigint, event_timestamp timestamp, page_title string, target int"
 _DECISION = "probability double, prediction int"
@@ -39,7 +42,7 @@ _SEARCH_FIGURES = "metric string, cv_mean double, cv_std double, is_best boolean
 
 def _returns(*schema: str) -> Callable[[Query], Query]:
     """Make a query return exactly these columns, with no rows if there is nothing to learn from."""
-    columns = dict(column.split() for column in ", ".join(schema).split(","))
+    columns = dict(column.split() for column in ", ".join(schema).split(", "))
 
     def decorate(query: Query) -> Query:
         @wraps(query)
@@ -104,13 +107,13 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features a forest and boosted trees of depth five rely on."""
     split = splits.holdout(inputs.numbered_training_rows(spark, data_dir))
     training.check_learnable(split)
-    settings = {FOREST: REFRESHED_FOREST, BOOSTED: {"max_depth": 5}}
+    families = (REFRESHED_FOREST, replace(BOOSTED, max_depths=(5,)))
 
     def shares(family: Family) -> list[tuple[str, str, float]]:
-        model = family.fit(split.train, FEATURES, settings[family])
+        model = family.fit(split.train, FEATURES, *family.settings)
         return [(family.name, *share) for share in zip(FEATURES, model.importances)]
 
-    rows = [row for found in concurrently(spark, shares, settings) for row in found]
+    rows = [row for found in concurrently(spark, shares, families) for row in found]
     columns = {"model_family": "string", "feature": "string", "importance": "double"}
     rank = "row_number() OVER (PARTITION BY model_family ORDER BY importance DESC, feature)"
     return small_frame(spark, columns, rows).selectExpr("*", f"{rank} AS importance_rank")
@@ -152,24 +155,54 @@ def retrain_register_and_classify(spark: SparkSession, data_dir: str) -> DataFra
     """Fit a new forest, register it as the next version, and classify the live hot pages."""
     folder = work_folder(spark, "retraining")
     split = splits.holdout(inputs.numbered_training_rows(spark, data_dir))
-    run = training.fit_setting(split, FEATURES, FOREST, REFRESHED_FOREST, folder)
-    registry = Registry(spark, f"{folder}/registry")
-    registry.import_trees(read_table(spark, data_dir, "model_trees"))
+    (setting,), registry = REFRESHED_FOREST.settings, _copied_registry(spark, data_dir)
+    run = training.fit_setting(split, FEATURES, REFRESHED_FOREST, setting, folder)
     registry.register(run.model)
     pages = live.hot_page_features(read_feeds(spark, data_dir), live.Runs((inputs.LIVE_RUN,)))
     return forest.classify(pages, registry.trees())
 
 
+@_returns(
+    "page_title string, prediction int, title string, description string, url string",
+    "event_timestamp string, thumbnail struct<mimetype:string,width:int,height:int,url:string>",
+    "probability double, model_version int, max_depth int, num_trees int, cv_accuracy double",
+)
+def search_register_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search for the best forest, register it as the next version, and publish its live items."""
+    run, items = serving.search_and_publish(
+        inputs.all_revisions(spark, data_dir),
+        inputs.sheet(spark, data_dir),
+        inputs.MONTH,
+        _copied_registry(spark, data_dir),
+        inputs.copied_zone(spark, data_dir),
+        read_table(spark, data_dir, "page_summaries"),
+        inputs.LIVE_RUN,
+        work_folder(spark, "serving"),
+        Settings(families=(FOREST,)),
+    )
+    return _with_winner(items, run, FOREST)
+
+
+def _copied_registry(spark: SparkSession, data_dir: str) -> Registry:
+    registry = Registry(spark, work_folder(spark, "registry"))
+    registry.import_trees(read_table(spark, data_dir, "model_trees"))
+    return registry
+
+
 def _train(spark: SparkSession, data_dir: str, family: Family | NeuralNet) -> training.TrainingRun:
     table = inputs.saved_feature_table(spark, data_dir)
     return training.train(table, family, work_folder(spark, "training"))
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
-    """A family's test predictions, each with the winning setting and its cross-validated score."""
     run = _train(spark, data_dir, family)
+    return _with_winner(run.predictions, run, family)
+
+
+def _with_winner(rows: DataFrame, run: training.TrainingRun, family: Family) -> DataFrame:
+    """Add the winning setting and its cross-validated score to every row."""
     winner = {**run.search.best_setting, f"cv_{family.search.metric}": run.search.best_score}
-    return run.predictions.withColumns({name: F.lit(value) for name, value in winner.items()})
+    return rows.withColumns({name: F.lit(value) for name, value in winner.items()})
 
 
 def _search_table(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:

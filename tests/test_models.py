@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,11 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from burstlens.jobs.training import TooFewLabels, train
-from burstlens.models import forest, shards, splits, trees
+from burstlens.models import forest, metrics, shards, splits, trees
 from burstlens.models.linear import LinearSvc, minimize_squared_hinge
 from burstlens.models.network import Layers, NeuralNet
 from burstlens.models.runlog import read_log
-from burstlens.models.search import Search, value_range
+from burstlens.models.search import Search, run_search, value_range
 from burstlens.models.store import Registry, load_model, save_model
 from burstlens.models.trees import BoostedTrees, RandomForest
 from burstlens.session import concurrently, materialize
@@ -29,7 +30,7 @@ FAMILIES = [
     RandomForest((1, 3), (5, 10), SEARCH),
     BoostedTrees((1, 2), num_trees=3, search=SEARCH),
     LinearSvc((0.01, 1.0), scaling="robust", search=replace(SEARCH, fold_type="time_series")),
-    NeuralNet(epochs=4, learning_rate=0.02, batch_size=16, event_weight=1.0),
+    NeuralNet(epochs=4, learning_rate=0.02, batch_size=16, event_weight=1.0, replicas=2),
 ]
 
 
@@ -162,12 +163,13 @@ def test_a_fit_is_unchanged_by_losing_the_executors_after_every_epoch(spark, num
     assert disturbed == network.fit(split, FEATURES, print)
 
 
-def test_partial_sums_meet_in_a_tree(spark, monkeypatch):
+def test_partial_sums_meet_in_a_tree(spark, monkeypatch, set_conf):
     monkeypatch.setattr(shards, "FAN_IN", 2)
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 20)
-    with shards.sharded(spark.range(100).toDF("row_pos"), 100, ["row_pos"]) as sharded:
-        total = sharded.total(lambda matrix, shard: np.array([matrix.sum(), 2**shard]))
-    assert total.tolist() == [4950, 31]
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    with shards.sharded(spark.range(100).toDF("row_pos"), 5, ["row_pos"]) as sharded:
+        total = sharded.total(lambda matrix: np.array([matrix.sum(), len(matrix) > 7]))
+        assert total.tolist() == [4950, 0]
+        assert sharded.total_by_shard(lambda _, shard: np.array([2**shard])).tolist() == [31]
 
 
 @pytest.mark.parametrize(
@@ -195,7 +197,7 @@ def test_ranges_include_both_ends():
 
 def test_a_stored_forest_scores_as_the_one_that_was_grown(spark, numbered):
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(numbered.rows)
-    grown = RandomForest().grow(vectors, max_depth=4, num_trees=7)
+    grown = RandomForest((4,), (7,)).grow(vectors)
     stored = trees.ForestModel(FEATURES, (), 4, trees.tree_table(spark, grown, FEATURES))
     wanted = grown.transform(vectors).select("label_id", vector_to_array("probability")[1])
     found = tuples(stored.predict(numbered.rows), "label_id", "probability")
@@ -203,7 +205,7 @@ def test_a_stored_forest_scores_as_the_one_that_was_grown(spark, numbered):
 
 
 def test_cut_down_forests_and_instalments_equal_a_walk_by_hand(numbered, monkeypatch):
-    model = RandomForest().fit(numbered, FEATURES, {"max_depth": 4, "num_trees": 5})
+    model = RandomForest((4,), (5,)).fit(numbered, FEATURES, {"max_depth": 4, "num_trees": 5})
     stored = model.trees.orderBy("tree_id").collect()
 
     def share(tree, row, depth):
@@ -225,6 +227,54 @@ def test_cut_down_forests_and_instalments_equal_a_walk_by_hand(numbered, monkeyp
         assert row.probabilities == pytest.approx(by_hand)
 
 
+def test_every_saved_forest_scores_as_the_one_that_was_cross_validated(numbered):
+    family, folds = RandomForest((1, 2, 6), (2, 9), SEARCH), SEARCH.make_folds(numbered)
+    searched = {row[0]: row[2:] for row in family.cross_validate(folds, FEATURES) if row[1] == 0}
+    full = family.fit_full(replace(numbered, rows=folds.rows.where("fold = 1")), FEATURES)
+    for config_id, setting in enumerate(family.settings):
+        scored = full.cut(**setting).predict(folds.rows.where("fold = 0"))
+        assert metrics.confusion(scored, []).first() == searched[config_id]
+
+
+def test_importances_come_from_the_splits_that_are_kept(spark, numbered):
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(numbered.rows)
+    grown = RandomForest((4,), (7,)).grow(vectors)
+    full = trees.FullForest(FEATURES, trees.tree_table(spark, grown, FEATURES))
+    assert full.cut(4, 7).importances == pytest.approx(grown.featureImportances.toArray())
+    stumps = full.cut(1, 7)
+    roots = [names[0] for (names,) in stumps.trees.select("split_feature").collect() if names[0]]
+    assert stumps.importances == pytest.approx([roots.count(f) / len(roots) for f in FEATURES])
+
+
+def test_boosting_goes_on_while_validation_rows_gain(numbered):
+    def trees_grown(**changes):
+        family = BoostedTrees(num_trees=25, search=Search(shards=2), **changes)
+        return family.fit(numbered, FEATURES, {"max_depth": 1}).booster.getNumTrees
+
+    assert trees_grown(learning_rate=0.01) == trees_grown(learning_rate=1, validate_every=0) == 25
+    assert trees_grown(learning_rate=1) < 25
+
+
+def test_the_best_mean_wins_and_a_tie_goes_to_the_simpler_setting(numbered):
+    # Of ten rows per fold, the four settings get 12, 16, 16 and 15 right.
+    right = [6, 6, 7, 9, 8, 8, 10, 5]
+    counts = [(*divmod(n, 2), tp, 10 - tp, 0, 0) for n, tp in enumerate(right)]
+    family = SimpleNamespace(
+        settings=RandomForest((5, 2), (200, 100)).settings,
+        search=Search(metric="accuracy"),
+        cross_validate=lambda *_: counts,
+    )
+    result = run_search(family, splits.time_series_folds(numbered, 2), FEATURES)
+    assert result.best_setting == {"max_depth": 2, "num_trees": 200}
+    assert result.best_score == pytest.approx(0.8)
+
+
+def test_fits_fill_the_cores_whatever_the_number_of_rows():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=4000))
+    assert (Search().fits_at_once(cluster, 50), Search().shards_per_fit(cluster, 50)) == (50, 80)
+    assert (Search().shards_per_fit(cluster), Search(shards=3).shards_per_fit(cluster)) == (4000, 3)
+
+
 def test_the_highest_version_is_served_and_only_values_up_to_the_threshold_go_left(spark):
     stored = [stump(1, "x", 2.0, 0.5, 0.6, version=10), leaf(2, 1.0, version=9)]
     stored = frame(spark, "model_trees", [*stored, leaf(3, 1.0, name="trial", version=12)])

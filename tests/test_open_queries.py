@@ -2,15 +2,19 @@
 
 import math
 import os
-from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from burstlens.models.linear import LinearSvc
+from burstlens.models.runlog import read_log
+from burstlens.models.trees import BoostedTrees, RandomForest
 from burstlens.operators import sketches
 from burstlens.operators.features import FEATURES
-from burstlens.plans import activity_sql, features_sql, live_sql, training
-from burstlens.session import concurrently
+from burstlens.plans import activity_sql, features_sql, live_sql
+from burstlens.session import concurrently, shared_folder
 from tests.compare import area_under_roc, run_sql
 from tests.rows import tuples
 from tests.test_exact_queries import QUERIES, sql_of
@@ -26,12 +30,8 @@ def sample_dir():
 
 @pytest.fixture(scope="module")
 def tables(spark, sample_dir):
-    """Every open query's result. The two tree searches cover a corner of their grids, for speed."""
-    forest = replace(training.FOREST, max_depths=(2, 5), num_trees=(100,))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(training, "FOREST", forest)
-        patch.setattr(training, "BOOSTED", replace(training.BOOSTED, max_depths=(1, 3)))
-        found = concurrently(spark, lambda name: QUERIES[name](spark, sample_dir), OPEN_QUERIES, 6)
+    """Every open query's result, with the searches over their whole grids."""
+    found = concurrently(spark, lambda name: QUERIES[name](spark, sample_dir), OPEN_QUERIES, 3)
     return dict(zip(OPEN_QUERIES, found))
 
 
@@ -45,6 +45,10 @@ def exact(sample_dir):
     return lambda sql: run_sql(sample_dir, sql).to_pandas()
 
 
+def accuracy(rows):
+    return (rows.target == rows.prediction).mean()
+
+
 def f1(rows):
     return 2 * (rows.target & rows.prediction).sum() / (rows.target.sum() + rows.prediction.sum())
 
@@ -109,26 +113,50 @@ def test_folds_share_out_the_train_rows(result, exact):
 
 
 @pytest.mark.parametrize(
-    ("family", "score", "boundary"),
+    ("family", "score", "boundary", "measure"),
     [
-        ("random_forest", "probability", 0.5),
-        ("boosted_trees", "probability", 0.5),
-        ("linear_svc", "margin", 0),
+        (RandomForest(), "probability", 0.5, accuracy),
+        (BoostedTrees(), "probability", 0.5, f1),
+        (LinearSvc(), "margin", 0, f1),
     ],
+    ids=["forest", "boosted", "linear"],
 )
-def test_searched_models_do_well_on_the_latest_labels(result, exact, family, score, boundary):
-    rows = result(f"train_{family}")
+def test_searched_models_do_well_on_the_latest_labels(
+    result, exact, family, score, boundary, measure
+):
+    rows = result(f"train_{family.name}")
     test = exact(features_sql.HOLDOUT_SPLIT).query("split == 'test'")
     assert sorted(zip(rows.label_id, rows.target)) == sorted(zip(test.label_id, test.target))
     assert (rows.prediction == (rows[score] > boundary)).all()
-    assert f1(rows) >= 0.8
+    assert measure(rows) >= 0.8
+
+
+@pytest.mark.parametrize(
+    ("family", "grid"),
+    [(RandomForest(), 50), (BoostedTrees(), 10), (LinearSvc(), 6)],
+    ids=["forest", "boosted", "linear"],
+)
+def test_the_returned_winner_is_the_simplest_with_the_best_logged_mean(spark, result, family, grid):
+    metric, names = family.search.metric, [name for name in family.settings[0] if name != "loss"]
+    (winner,) = result(f"train_{family.name}")[[*names, f"cv_{metric}"]].drop_duplicates().values
+    logs = Path(shared_folder(spark).removeprefix("file:")).glob("training-*/log")
+    logged = pd.concat(read_log(spark, str(folder)).toPandas() for folder in logs)
+    folds = logged.query("kind == 'fold_metric' and name == @metric").astype({"subject": int})
+    best = []
+    for _, run in folds.groupby("run_id"):
+        if len(run) == 5 * grid:
+            means = run.groupby("subject").value.mean().round(9)
+            tied = (family.settings[n] for n in means.index[means == means.max()])
+            best.append([*min([each[name] for name in names] for each in tied), means.max()])
+    assert pytest.approx(list(winner)) in best
 
 
 def test_the_network_ranks_held_out_labels_and_its_loss_falls(result, exact):
     rows, split = result("train_neural_net"), exact(features_sql.TRAIN_VAL_TEST_SPLIT)
     held_out, sizes = split.query("split != 'train'"), split.split.value_counts()
     assert sorted(zip(rows.label_id, rows.split)) == sorted(zip(held_out.label_id, held_out.split))
-    assert area_under_roc(rows.logit, rows.target) >= 0.8
+    test = rows.query("split == 'test'")
+    assert len(test) >= 150 and area_under_roc(test.logit, test.target) >= 0.8
     curve = result("neural_net_loss_curve").set_index("epoch")
     assert sorted(curve.index) == list(range(10))
     assert set(zip(curve.train_rows, curve.val_rows)) == {(sizes["train"], sizes["val"])}
@@ -186,3 +214,13 @@ def test_a_retrained_forest_mostly_agrees_with_the_served_one(result, exact):
     served = exact(live_sql.CLASSIFY_AND_PUBLISH).set_index("page_title").sort_index()
     assert set(rows.model_version) == {11}
     assert (rows.prediction == served.prediction).mean() >= 0.7
+
+
+def test_the_searched_forest_is_the_one_whose_items_are_published(result, exact):
+    rows = result("search_register_and_publish").set_index("page_title").sort_index()
+    served = exact(live_sql.CLASSIFY_AND_PUBLISH).set_index("page_title").sort_index()
+    winner = ["max_depth", "num_trees", "cv_accuracy"]
+    assert (rows[winner] == result("train_random_forest")[winner].iloc[0]).all(axis=None)
+    assert set(rows.model_version) == {11} and rows.url.equals(served.url)
+    assert (rows.prediction == (rows.probability > 0.5)).all()
+    assert (rows.prediction == served.prediction).mean() >= 0.7
