@@ -8,23 +8,26 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burstlens.config import Period
-from burstlens.jobs import live, training
-from burstlens.jobs.dumps import CountStore, DumpStore, RevisionTable
-from burstlens.jobs.features import write_feature_table
-from burstlens.jobs.labeling import LabelTable, write_worklist
+from burstlens.jobs import live, serving, training
+from burstlens.jobs.dumps import ENTITIES, CountStore, DumpStore, Extract, RevisionTable
+from burstlens.jobs.features import extend_feature_table, write_feature_table
+from burstlens.jobs.labeling import LabelTable, repair_sheet, write_worklist
 from burstlens.jobs.rebuild import rebuild as rebuild_models
 from burstlens.models.runlog import compare_runs, read_log
 from burstlens.models.store import Registry
 from burstlens.models.trees import RandomForest
+from burstlens.operators.panels import Panel
 from burstlens.operators.revisions import REVISION_COLUMNS, article_events
+from burstlens.operators.upserts import current_rows
 from burstlens.plans.catalog import all_queries
 from burstlens.session import build_session, materialize, small_frame, temporary_work
 from burstlens.settings import Settings, duration
 from burstlens.sources.dump import read_dump
 from burstlens.sources.feature_table import FeatureTable
-from burstlens.sources.feeds import REVISION_CREATE, kept_events, stream_payload_lines
+from burstlens.sources.feeds import FEEDS, REVISION_CREATE, kept_events, stream_payload_lines
 from burstlens.sources.files import Files
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.schemas import LABELS
@@ -44,6 +47,12 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "--files": {**_NEEDED, "nargs": "+", "help": "dump files, plain or compressed"},
     "--dump": {**_NEEDED, "nargs": "+", "help": "dump files, *.parquet tables or a loaded store"},
+    "--added": {**_NEEDED, "nargs": "+", "help": "the next dump, in any form that --dump takes"},
+    "--entity": {"choices": ENTITIES, "default": "revision", "help": "whose events to extract"},
+    "--columns": {"required": True, "nargs": "+", "help": "any of the dump's 74 columns"},
+    "--titles": {"nargs": "+", "help": "only the pages with these titles"},
+    "--first": {**_TIME, "help": "only events at or after this time"},
+    "--last": {**_TIME, "help": "only events at or before this time"},
     "--dump-date": {"required": True, "help": "the dump's name, such as 2025-09"},
     "--previous": {"metavar": "PATH", "help": "the sheet whose verdicts are carried over"},
     "--labels": {**_NEEDED, "help": "a filled-in sheet"},
@@ -58,6 +67,8 @@ _OPTIONS = {
     "--registry": {**_NEEDED, "help": "a registry of forests, or a *.parquet table of trees"},
     "--messages": {**_NEEDED, "help": "a folder in which Parquet files of raw messages appear"},
     "--lines": {"action": "store_true", "help": "they are JSON lines in a subfolder per feed"},
+    "--feeds": {"nargs": "+", "choices": [feed.name for feed in FEEDS], "help": "if not all"},
+    "--keep": {"metavar": "SQL", "help": "a condition on the flat columns, instead of the rules"},
     "--landing": {**_NEEDED, "help": "the folder of the landing tables"},
     "--summaries": {**_NEEDED, "help": "the Parquet table of page summaries"},
     "--now": {**_TIME, "help": "the current time, if not the clock's"},
@@ -75,6 +86,12 @@ def load_dump(spark: SparkSession, _settings: Settings, args: Namespace) -> None
     print(DumpStore(spark, args.out).load(read_dump(spark, args.files), args.dump_date))
 
 
+def extract(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """Write chosen columns of a dump's revisions, page events or user events as Parquet."""
+    chosen = Extract(args.entity, args.columns, args.titles, args.first, args.last)
+    print(chosen.write(spark, {args.dump_date: args.files}, args.out))
+
+
 def merge_dump(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
     """Upsert dump files into a table with the newest statement of each revision."""
     RevisionTable(spark, args.out).merge(read_dump(spark, args.files), args.dump_date)
@@ -104,6 +121,25 @@ def features(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     write_feature_table(revisions, sheet, Period(args.start, args.end), args.out, settings.features)
 
 
+def extend_features(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Bring a feature table up to date with the next dump."""
+    known, added = _revisions(spark, args.dump), _revisions(spark, args.added)
+    sheet, period = _sheet(spark, args.labels), Period(args.start, args.end)
+    extend_feature_table(known, added, sheet, period, args.features, settings.features)
+
+
+def relink(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
+    """Write a sheet again with the titles that its renamed pages have in a dump."""
+    repaired = repair_sheet(_sheet(spark, args.labels), _revisions(spark, args.dump), args.out)
+    repaired.groupBy("status").count().show()
+
+
+def panel(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Write the gap-free series of a sheet's pages, with the site's figures, as Parquet."""
+    bins = Panel(Period(args.start, args.end), args.width or settings.width)
+    bins.with_site(_revisions(spark, args.dump), _sheet(spark, args.labels)).write.parquet(args.out)
+
+
 def train(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Train, test, log and save one model family."""
     if args.register and args.family != RandomForest.name:
@@ -118,8 +154,25 @@ def train(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 def rebuild(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Run the worklist, features and all four trainings, skipping what is up to date."""
     sheets = (_sheet(spark, args.previous), _sheet(spark, args.labels))
-    period = Period(args.start, args.end)
-    rebuild_models(_revisions(spark, args.dump), *sheets, period, args.out, settings).show()
+    inputs = (_revisions(spark, args.dump), *sheets, Period(args.start, args.end))
+    registry = Registry(spark, args.register) if args.register else None
+    rebuild_models(*inputs, args.out, settings, registry=registry).show()
+
+
+def release(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Search for the best forest, register it, and publish the hot pages as it classifies them."""
+    run, _ = serving.search_and_publish(
+        _revisions(spark, args.dump),
+        _sheet(spark, args.labels),
+        Period(args.start, args.end),
+        Registry(spark, args.registry),
+        LandingZone(spark, args.landing),
+        read_as(spark, "page_summaries", args.summaries),
+        _now(args),
+        args.out,
+        settings,
+    )
+    print(f"released {run.search.best_setting}; on the test rows: {run.test_counts}")
 
 
 def runs(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
@@ -128,9 +181,16 @@ def runs(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
 
 
 def listen(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Land the three feeds' raw messages."""
-    zone = LandingZone(spark, args.landing)
-    listener = Listener(zone, merge=args.merge, domain=settings.domain, lookback=settings.lookback)
+    """Land the feeds' raw messages."""
+    listener = Listener(
+        LandingZone(spark, args.landing),
+        [feed for feed in FEEDS if not args.feeds or feed.name in args.feeds],
+        args.merge,
+        settings.domain,
+        settings.namespace,
+        settings.lookback,
+        keep=F.expr(args.keep) if args.keep else None,
+    )
     fresh_at = _now(args) if args.fresh else None
     listener.start(_messages(spark, args), fresh_at, args.every).awaitTermination()
 
@@ -156,21 +216,21 @@ def watch(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         monitor.page_stats(),
         monitor.peaks(settings.features.peak_slots * settings.features.slot_minutes),
     ]
-    created = kept_events(_messages(spark, args), settings.domain)[REVISION_CREATE]
+    feeds = kept_events(_messages(spark, args), settings.domain, settings.namespace)
     job = monitor.Monitor(spark, args.out, views, settings.lookback)
-    job.start(created, args.every).awaitTermination()
+    job.start(feeds[REVISION_CREATE], args.every).awaitTermination()
 
 
 def score(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Keep a table of predictions for the sliding lookback current as raw messages arrive."""
     scorer = LookbackScorer(spark, args.out, lambda: _trees(spark, args.registry), settings)
-    feeds = kept_events(_messages(spark, args), settings.domain)
+    feeds = kept_events(_messages(spark, args), settings.domain, settings.namespace)
     scorer.start(feeds, args.every).awaitTermination()
 
 
 def export(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
     """Write a versioned table's current rows to a new Parquet folder, for other tools."""
-    VersionedTable.open(spark, args.table).read().write.parquet(args.out)
+    current_rows(VersionedTable.open(spark, args.table)).write.parquet(args.out)
 
 
 def superseded(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
@@ -186,15 +246,20 @@ def query(spark: SparkSession, _settings: Settings, args: Namespace) -> None:
 
 _COMMANDS: dict[Command, str] = {
     load_dump: "--files --dump-date --out",
+    extract: "--files --dump-date --entity --columns --titles --first --last --out",
     merge_dump: "--files --dump-date --out",
     extend_counts: "--dump --dump-date --out",
     merge_labels: "--labels --version --out",
     worklist: "--dump --width --previous --out --counts",
     features: "--dump --labels --start --end --out",
+    extend_features: "--dump --added --labels --start --end --features",
+    relink: "--dump --labels --out",
+    panel: "--dump --labels --width --start --end --out",
     train: "family --features --out --register",
-    rebuild: "--dump --previous --labels --start --end --out",
+    rebuild: "--dump --previous --labels --start --end --out --register",
+    release: "--dump --labels --start --end --registry --landing --summaries --now --out",
     runs: "--log",
-    listen: "--messages --lines --landing --fresh --now --merge --every",
+    listen: "--messages --lines --feeds --keep --landing --fresh --now --merge --every",
     purge: "--landing --now",
     classify: "--landing --registry --summaries --now --out",
     watch: "--messages --lines --out --every",

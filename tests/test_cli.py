@@ -13,9 +13,13 @@ from burstlens.cli import main
 from burstlens.config import BurstRule
 from burstlens.jobs import rebuild as rebuild_job
 from burstlens.models.linear import LinearSvc
+from burstlens.models.search import Search
+from burstlens.models.store import Registry
+from burstlens.models.trees import RandomForest
 from burstlens.plans import inputs, labeling_sql, live_sql
 from burstlens.settings import Settings
 from burstlens.sources.dump import write_dump
+from burstlens.sources.feature_table import FeatureTable
 from burstlens.sources.feeds import RECENT_TAGS
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.sheets import read_sheet, write_sheet
@@ -23,7 +27,7 @@ from burstlens.sources.tables import read_table
 from burstlens.streaming import monitor
 from burstlens.streaming.scoring import LookbackScorer
 from tests.compare import run_sql
-from tests.rows import august, dump_line, edit, frame, label, payload, tagged, tuples
+from tests.rows import august, burst, dump_line, edit, frame, label, payload, tagged, tuples
 
 SMALL_GRID = """
 [random_forest]
@@ -84,6 +88,13 @@ def test_from_labels_to_a_registered_forest_and_published_items(spark, sample_di
     expected = run_sql(sample_dir, live_sql.FEEDS_TO_PUBLISHED_ITEMS)["url"].to_pylist()
     assert published == sorted(expected)
 
+    run(f"""--settings {folder}/small.toml release --dump {sample_dir}/edit_history.parquet
+            --labels {folder}/sheet --start 2025-08-01 --end 2025-09-01 --registry {registry}
+            --landing {zone.folder} --summaries {sample_dir}/page_summaries.parquet
+            --now 2025-10-07T02:00 --out {folder}/release""")
+    assert len(json.loads(Path(folder, "release", "items.json").read_text())) == len(published)
+    assert set(tuples(Registry(spark, registry).trees(), "model_version")) == {(1,), (2,)}
+
     capsys.readouterr()
     run(f"superseded --table {zone.folder}/recenttags")
     retired, in_use = capsys.readouterr().out.split(), zone.table(RECENT_TAGS).read().inputFiles()
@@ -93,7 +104,9 @@ def test_from_labels_to_a_registered_forest_and_published_items(spark, sample_di
 def test_raw_messages_can_be_watched_and_scored_without_landing(spark, odd_dir, folder):
     messages = f"{odd_dir}/feed_messages.parquet"
     run(f"watch --messages {messages} --out {folder}/watch")
-    assert monitor.Monitor(spark, f"{folder}/watch", []).table(monitor.alerts()).read().count()
+    run(f"export --table {folder}/watch/alerts --out {folder}/alerts")
+    alerts = monitor.Monitor(spark, f"{folder}/watch", []).table(monitor.alerts()).read()
+    assert tuples(spark.read.parquet(f"{folder}/alerts")) == tuples(alerts) != []
     run(f"score --messages {messages} --registry {folder}/no-models --out {folder}/score")
     predictions = LookbackScorer(spark, f"{folder}/score", list).predictions()
     assert predictions.notes and predictions.read().isEmpty()
@@ -118,6 +131,25 @@ def test_merged_dumps_counts_and_labels_can_be_exported(spark, tmp_path, set_con
     assert tuples(exported("labels"), "sheet_version", "label") == [(4, "EVENT")]
 
 
+def test_the_next_dump_is_extracted_and_repairs_and_extends_what_is_stored(spark, tmp_path):
+    for name, events in {"old": burst(9), "new": burst(30, "Renamed")}.items():
+        (tmp_path / f"{name}.tsv").write_text("\n".join(map(dump_line, events)))
+    sheet = [label(1, august(9), page_id=1), label(2, august(30), page_id=1)]
+    write_sheet(frame(spark, "burst_labels", sheet), f"{tmp_path}/sheet")
+    old, new, labels = f"{tmp_path}/old.tsv", f"{tmp_path}/new.tsv", f"--labels {tmp_path}/sheet"
+    period = "--start 2025-08-01 --end 2025-08-03"
+
+    run(f"extract --files {new} --dump-date 09 --columns page_title --out {tmp_path}/titles")
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/titles"))) == {("09", "Renamed")}
+    run(f"features --dump {old} {labels} {period} --out {tmp_path}/table")
+    run(f"relink --dump {old} {new} {labels} --out {tmp_path}/sheet")
+    run(f"extend-features --dump {old} --added {new} {labels} {period} --features {tmp_path}/table")
+    table = FeatureTable.load(spark, f"{tmp_path}/table")
+    assert tuples(table.rows, "label_id", "page_title") == [(1, "Page"), (2, "Renamed")]
+    run(f"panel --dump {old} {labels} --width 24h {period} --out {tmp_path}/panel")
+    assert tuples(spark.read.parquet(f"{tmp_path}/panel"), "rev_cnt") == [(0,), (15,)]
+
+
 def test_feeds_can_be_landed_from_json_lines(spark, tmp_path):
     (tmp_path / "raw" / "recenttags").mkdir(parents=True)
     event = payload("recenttags", tagged(7, august(), ["é"]))
@@ -125,6 +157,8 @@ def test_feeds_can_be_landed_from_json_lines(spark, tmp_path):
     run(f"listen --messages {tmp_path}/raw --lines --landing {tmp_path}/landing --merge")
     landed = LandingZone(spark, f"{tmp_path}/landing").table(RECENT_TAGS).read()
     assert tuples(landed, "rev_id", "tags") == [(7, ["é"])]
+    run(f"listen --messages {tmp_path}/raw --lines --landing {tmp_path}/own --keep rev_id>7")
+    assert LandingZone(spark, f"{tmp_path}/own").table(RECENT_TAGS).read().isEmpty()
 
 
 def test_a_query_is_written_as_parquet(spark, odd_dir, folder):
@@ -154,3 +188,12 @@ def test_a_rebuild_repeats_only_stages_that_stopped_or_changed(spark, odd_dir, f
     assert rebuild(sheet.repartition(3)) == (compared, [1, 1, 2])
     assert rebuild(settings=replace(settings, rule=BurstRule(5, 1))) == (compared, [2, 1, 2])
     assert rebuild(sheet.where("label_id > 9"))[1] == [3, 2, 3]
+
+
+def test_a_rebuild_registers_its_forest_once(spark, odd_dir, folder):
+    revisions, sheet = inputs.all_revisions(spark, odd_dir), inputs.sheet(spark, odd_dir)
+    settings = Settings(families=[RandomForest((2,), (3,), Search(folds=2))])
+    registry = Registry(spark, f"{folder}/registry")
+    for _ in range(2):
+        rebuild_job.rebuild(revisions, sheet, sheet, inputs.MONTH, folder, settings, "09", registry)
+    assert tuples(registry.trees(), "model_version") == [(1,)] * 3
