@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
+# The odd number nearest to 2 ** 64 over the golden ratio, the usual multiplier for mixing hashes.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -10,12 +10,7 @@ from functools import cached_property
 
 import numpy as np
 
-from burstlens.llm.arrays import bounds_of
-
 _HEADER_BYTES = 24
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_ONES_IN_BYTE = _BITS.sum(axis=1, dtype=np.uint8)
-_PLACE_OF_ONE = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8).ravel()
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -38,7 +33,11 @@ def encode(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A view of encoded bytes, which may be memory-mapped; the values are never unpacked whole."""
+    """A view of encoded bytes, which may be memory-mapped.
+
+    Low bits are read where they lie. The bit vector's select index is built on first use, which
+    pays because queries come in large batches.
+    """
 
     def __init__(self, encoded: np.ndarray) -> None:
         self.count, self._width, self.largest = encoded[:_HEADER_BYTES].view("<i8").tolist()
@@ -47,7 +46,7 @@ class EliasFano:
         self._high = encoded[_HEADER_BYTES + low_bytes + 8 :]
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        return ((self._ones.select(indices) - indices) << self._width) | self._low_bits(indices)
+        return ((self._ones[indices] - indices) << self._width) | self._low_bits(indices)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value not below each target, and whether it equals the target.
@@ -58,16 +57,17 @@ class EliasFano:
         inside = targets <= self.largest
         high = np.minimum(targets, self.largest) >> self._width
         low = targets & ((1 << self._width) - 1)
-        end = self._zeros.select(high) - high
-        first = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - high + 1, 0)
-        last = end.copy()
-        searching = np.flatnonzero(first < last)
+        first, end = self._bucket_bounds[high], self._bucket_bounds[high + 1]
+        searching = np.flatnonzero(first < end)
+        start, stop = first[searching], end[searching]
         while searching.size:
-            middle = (first[searching] + last[searching]) >> 1
+            middle = (start + stop) >> 1
             below = self._low_bits(middle) < low[searching]
-            first[searching[below]] = middle[below] + 1
-            last[searching[~below]] = middle[~below]
-            searching = searching[first[searching] < last[searching]]
+            start += below * (middle + 1 - start)
+            stop = middle + below * (stop - middle)
+            first[searching] = start
+            unsettled = np.flatnonzero(start < stop)
+            searching, start, stop = searching[unsettled], start[unsettled], stop[unsettled]
         equal = inside & (first < end) & (self._low_bits(first) == low)
         return np.where(inside, first, self.count), equal
 
@@ -76,21 +76,15 @@ class EliasFano:
         return (self._low[places >> 3] >> (places & 7)) & ((1 << self._width) - 1)
 
     @cached_property
-    def _ones(self) -> _SetBits:
-        return _SetBits(self._high)
+    def _ones(self) -> np.ndarray:
+        return _set_bits(self._high)
 
     @cached_property
-    def _zeros(self) -> _SetBits:
-        return _SetBits(~self._high)
-
-
-class _SetBits:
-    """Finds the k-th set bit of a vector through the running count of set bits per byte."""
+    def _bucket_bounds(self) -> np.ndarray:
+        """The index at which each high part starts: the number of ones before its zero."""
+        zeros = _set_bits(~self._high)
+        return np.append(0, zeros - np.arange(len(zeros)))
 
-    def __init__(self, octets: np.ndarray) -> None:
-        self._octets, self._before = octets, bounds_of(_ONES_IN_BYTE[octets])
 
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, "right") - 1
-        row = self._octets[byte].astype(np.intp) << 3
-        return (byte << 3) + _PLACE_OF_ONE[row + ranks - self._before[byte]]
+def _set_bits(octets: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(octets, bitorder="little").view(bool))

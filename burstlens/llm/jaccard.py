@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.llm.arrays import (
+    GOLDEN,
     bounds_of,
     from_binary,
     ranges,
@@ -37,11 +38,10 @@ from burstlens.llm.arrays import (
 )
 from burstlens.llm.components import component_roots
 from burstlens.llm.documents import join_side, map_texts, one_row_per_id, text_slices, texts_of
-from burstlens.llm.words import Words
+from burstlens.llm.words import word_hashes
 from burstlens.operators.keyed import lookup
 from burstlens.session import materialize
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_PRODUCT = 8192
 
 
@@ -97,15 +97,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def shingle_hashes(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every shingle in text order, and each text's bounds in them."""
     size = similarity.shingle_words
-    words = Words.split(pc.utf8_lower(texts) if similarity.fold_case else texts)
-    lengths = np.diff(words.bounds)
+    words, bounds = word_hashes(pc.utf8_lower(texts) if similarity.fold_case else texts)
+    lengths = np.diff(bounds)
     # Blanks between the texts complete the shingle of a short one.
-    starts = words.bounds[:-1] + size * np.arange(len(lengths))
-    spaced = np.zeros(len(words.codes) + size * (len(lengths) + 1), np.uint64)
-    spaced[ranges(starts, lengths)] = words.hashes()[words.codes]
+    starts = bounds[:-1] + size * np.arange(len(lengths))
+    spaced = np.zeros(len(words) + size * (len(lengths) + 1), np.uint64)
+    spaced[ranges(starts, lengths)] = words
     rolled = np.zeros(len(spaced) - size, np.uint64)
     for step in range(size):
-        rolled *= _ODD
+        rolled *= GOLDEN
         rolled += spaced[step : step + len(rolled)]
     counts = np.maximum(lengths - size + 1, lengths > 0)
     return scramble(rolled[ranges(starts, counts)]), bounds_of(counts)

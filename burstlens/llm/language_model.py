@@ -12,7 +12,8 @@ further by the word before. So a scoring task maps one file per order, however l
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -21,11 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.llm import ngram_trie, storage
-from burstlens.llm.arrays import bounds_of, row_of_each, run_bounds, scramble
+from burstlens.llm.arrays import GOLDEN, bounds_of, run_bounds
 from burstlens.llm.documents import map_texts, once_per_worker, one_row_per_id, texts_of
 from burstlens.llm.ngram_trie import NgramTrie, add_up
 from burstlens.llm.packets import PACKETS, Exchange
-from burstlens.llm.unigrams import BLOCK_BYTES, FrequentTokens, Tokens, Unigrams, count_unigrams
+from burstlens.llm.unigrams import (
+    BLOCK_BYTES,
+    FrequentTokens,
+    Unigrams,
+    count_unigrams,
+    token_hashes,
+)
 from burstlens.sources.files import Files
 
 MANIFEST = "manifest.json"
@@ -65,24 +72,26 @@ class Layout:
         self._first_part = bounds_of(self._parts)
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends in each token, and each text's bounds. End tokens pad the starts."""
-        tokens = Tokens.of(texts)
-        ids = self.frequent.ids(tokens.hashes)
-        grams = np.empty((self.order, len(tokens.codes)), np.int64)
-        grams[-1] = ids[tokens.codes]
-        for place in reversed(range(self.order - 1)):
-            grams[place, 1:] = grams[place + 1, :-1]
-            grams[place, tokens.bounds[:-1]] = ids[-1]
-        return grams, tokens.bounds
+        """Each token's context, latest first, and then the token; and each text's bounds.
+
+        End tokens stand in for the context before a text's start.
+        """
+        hashes, bounds = token_hashes(texts)
+        grams = np.empty((self.order, len(hashes)), np.int64)
+        grams[-1] = self.frequent.ids(hashes)
+        for place in range(self.order - 1):
+            grams[place, 1:] = grams[place - 1, :-1]
+            grams[place, bounds[:-1]] = grams[-1, -1]
+        return grams, bounds
 
     def shards(self, order: int) -> int:
         return self._homes if order == 2 else int(self._first_part[-1])
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        home = self._home(grams[-2])
+        home = self._home(grams[0])
         if len(grams) == 2:
             return home
-        return self._first_part[home] + _bucket(grams[-3], self._parts[home])
+        return self._first_part[home] + _bucket(grams[1], self._parts[home])
 
     def _home(self, ids: np.ndarray) -> np.ndarray:
         return _bucket(ids, self._homes)
@@ -104,9 +113,10 @@ class LanguageModel:
         spark, files = docs.sparkSession, Files(docs.sparkSession)
         if files.children(folder):
             raise FileExistsError(f"{folder} is not empty")
-        count_unigrams(docs).write.parquet(f"{folder}/unigrams")
-        model = cls._with_unigrams(spark, folder, settings)
-        model._build_tries(docs)
+        with _releasing_shuffles(spark):
+            count_unigrams(docs).write.parquet(f"{folder}/unigrams")
+            model = cls._with_unigrams(spark, folder, settings)
+            model._build_tries(docs)
         files.write_json(f"{folder}/{MANIFEST}", asdict(settings))
         return model
 
@@ -133,7 +143,7 @@ class LanguageModel:
 
         def ask(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             grams, bounds = layout().grams(texts)
-            owners = doc_ids.to_numpy()[row_of_each(bounds)]
+            owners = np.repeat(doc_ids.to_numpy(), np.diff(bounds))
             return lookups.send(layout().shard_of(grams), np.vstack([owners, grams]))
 
         def answer(_: int, records: np.ndarray) -> pa.RecordBatch:
@@ -180,7 +190,7 @@ class LanguageModel:
             grams, counts = counted[:-1], counted[-1]
             arrays = ngram_trie.build(grams, counts, settings.discount)
             storage.write_arrays(_trie_path(folder, len(grams), shard), arrays)
-            return send_once_each(grams[1:] if len(grams) > 2 else grams[:, :0])
+            return send_once_each(_shortened(grams, len(grams) - 1) if len(grams) > 2 else grams[:, :0])
 
         packets = map_texts(docs, count, PACKETS, BLOCK_BYTES)
         for exchange in exchanges.values():
@@ -192,15 +202,31 @@ def probabilities(folder: str, layout: Layout, grams: np.ndarray) -> np.ndarray:
     """The probability of each gram's last token after its others, for grams of one shard."""
     result = layout.frequent.probabilities(grams[-1])
     for order in range(2, len(grams) + 1):
-        suffixes = grams[-order:]
+        suffixes = _shortened(grams, order)
         path = _trie_path(folder, order, int(layout.shard_of(suffixes[:, :1])[0]))
         result = NgramTrie(storage.map_arrays(path)).interpolate(suffixes, result)
     return np.minimum(result, 1.0)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle space when it ends, not at a later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
+    return grams if order == len(grams) else grams[[*range(order - 1), -1]]
+
+
 def _trie_path(folder: str, order: int, shard: int) -> str:
     return f"{folder}/{order}-grams/{shard:08d}.trie"
 
 
 def _bucket(values: np.ndarray, count: int | np.ndarray) -> np.ndarray:
-    return (scramble(values) >> np.uint64(33)).view(np.int64) * count >> 31
+    return (values.view(np.uint64) * GOLDEN >> np.uint64(33)).view(np.int64) * count >> 31

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 
 from burstlens.llm import elias_fano
 from burstlens.llm.arrays import bounds_of, row_of_each, run_bounds
@@ -22,15 +21,17 @@ from burstlens.llm.elias_fano import EliasFano
 
 ABSENT = -1
 
+# Frequent words are small, dense numbers and the others are hashes, so they are coded apart.
+_SMALL = 2**20
+_VOCABULARY = ("small_words", "large_words")
+
+# How many grams walk down the trie together; few enough to stay in the processor's cache.
+_GRAMS_PER_WALK = 2**15
+
 
 def add_up(counted: np.ndarray) -> np.ndarray:
     """Sort n-grams, given as columns with their count in the last row, and merge equal ones."""
-    words, places = _numbered(counted[:-1])
-    keys = places[0]
-    for place in places[1:]:
-        if int(keys.max(initial=0)) >= 2**62 // max(len(words), 1):
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * len(words) + place
+    keys = _sort_keys(_numbered(counted[:-1])[1])
     order = np.argsort(keys)
     firsts = run_bounds(keys[order])[:-1]
     merged = counted.take(order[firsts], axis=1)
@@ -41,7 +42,7 @@ def add_up(counted: np.ndarray) -> np.ndarray:
 def build(grams: np.ndarray, counts: np.ndarray, discount: float) -> dict[str, np.ndarray]:
     """The arrays of a trie of sorted, distinct ``grams``: one row per place, one column each."""
     vocabulary, numbers = _numbered(grams)
-    arrays = {"vocabulary": elias_fano.encode(vocabulary)}
+    arrays = dict(zip(_VOCABULARY, map(elias_fano.encode, _by_size(vocabulary))))
     nodes = np.array([0, len(counts)])
     for level, words in enumerate(numbers):
         parents, nodes = nodes, run_bounds(*grams[: level + 1])
@@ -69,25 +70,33 @@ class NgramTrie:
         return self._values("probability", leaves, absent=0.0) + weight * lower
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each gram's context node and leaf, or ``ABSENT``. Equal steps are searched only once."""
+        """Each gram's context node and leaf, or ``ABSENT``.
+
+        Grams are sorted first, so a shared prefix is searched once and levels are read in order.
+        """
         words, places = _numbered(grams)
-        numbers, known = EliasFano(self._arrays["vocabulary"]).successor(words)
-        nodes = np.zeros(grams.shape[1], np.int64)
-        for level, place in enumerate(places):
-            parents, nodes = nodes, np.full_like(nodes, ABSENT)
-            alive = np.flatnonzero((parents != ABSENT) & known[place])
-            steps, step_of = np.unique(parents[alive] << 32 | place[alive], return_inverse=True)
-            nodes[alive] = self._children(level, steps >> 32, numbers[steps & 0xFFFFFFFF])[step_of]
-        return parents, nodes
-
-    def _children(self, level: int, parents: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        pointers, words = (EliasFano(self._arrays[f"{n}{level}"]) for n in ("pointers", "words"))
-        runs = run_bounds(parents)
-        distinct, parent = parents[runs[:-1]], row_of_each(runs)
-        # The level starts with a 0, so child i has the index i + 1 and its base the pointer's.
-        base, end = words[pointers[distinct]], pointers[distinct + 1]
-        index, equal = words.successor(base[parent] + numbers + 1)
-        return np.where(equal & (index <= end[parent]), index - 1, ABSENT)
+        numbers = self._numbers(words)
+        levels = [
+            (EliasFano(self._arrays[f"pointers{level}"]), EliasFano(self._arrays[f"words{level}"]))
+            for level in range(len(grams))
+        ]
+        order, found = np.argsort(_sort_keys(places)), np.empty((2, grams.shape[1]), np.int64)
+        for some in np.split(order, range(_GRAMS_PER_WALK, len(order), _GRAMS_PER_WALK)):
+            nodes = np.zeros(len(some), np.int64)
+            for level, place in zip(levels, places):
+                parents, nodes = nodes, _children(*level, nodes, numbers[place[some]])
+            found[0, some], found[1, some] = parents, nodes
+        return found[0], found[1]
+
+    def _numbers(self, words: np.ndarray) -> np.ndarray:
+        """The shard's own number for each of some sorted words, or ``ABSENT``."""
+        numbers, before = [], 0
+        for name, some in zip(_VOCABULARY, _by_size(words)):
+            vocabulary = EliasFano(self._arrays[name])
+            index, known = vocabulary.successor(some)
+            numbers.append(np.where(known, before + index, ABSENT))
+            before += vocabulary.count
+        return np.concatenate(numbers)
 
     def _values(self, name: str, nodes: np.ndarray, absent: float) -> np.ndarray:
         values, found = np.full(len(nodes), absent), np.flatnonzero(nodes != ABSENT)
@@ -95,11 +104,57 @@ class NgramTrie:
         return values
 
 
+def _children(
+    pointers: EliasFano, words: EliasFano, parents: np.ndarray, numbers: np.ndarray
+) -> np.ndarray:
+    """Each parent's child for a word. A run of equal questions is answered once."""
+    runs = run_bounds(parents, numbers)
+    parents, numbers = parents[runs[:-1]], numbers[runs[:-1]]
+    alive = np.flatnonzero((parents != ABSENT) & (numbers != ABSENT))
+    # The level starts with a 0, so child i has the index i + 1 and its base the pointer's.
+    base, end = words[pointers[parents[alive]]], pointers[parents[alive] + 1]
+    index, equal = words.successor(base + numbers[alive] + 1)
+    children = np.full(len(parents), ABSENT)
+    children[alive] = np.where(equal & (index <= end), index - 1, ABSENT)
+    return np.repeat(children, np.diff(runs))
+
+
+def _by_size(words: np.ndarray) -> list[np.ndarray]:
+    return np.split(words, [np.searchsorted(words, _SMALL)])
+
+
 def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct words, and the grams with each word replaced by its place among them."""
-    encoded = pa.array(grams.ravel()).dictionary_encode()
-    words, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return words, places[encoded.indices.to_numpy()].reshape(grams.shape)
+    """The sorted distinct words, and the grams with each word replaced by its place among them.
+
+    Most words are small numbers, which a table ranks without sorting them.
+    """
+    is_small = (grams >= 0) & (grams < _SMALL)
+    others, other_places = np.unique(grams[~is_small], return_inverse=True)
+    slots = grams.astype(np.int32)
+    slots[~is_small] = _SMALL + other_places
+    used = np.zeros(_SMALL + len(others), bool)
+    for row in slots:
+        used[row] = True
+    used = np.flatnonzero(used)
+    words = np.concatenate([used[: len(used) - len(others)], others])
+    order = np.argsort(words, kind="stable")
+    place_of = np.empty(_SMALL + len(others), np.int32)
+    place_of[used[order]] = np.arange(len(words))
+    for row in slots:
+        row[:] = place_of.take(row)
+    return words[order], slots
+
+
+def _sort_keys(places: np.ndarray) -> np.ndarray:
+    """One integer per gram that sorts as the gram does."""
+    keys = places[0].astype(np.int64)
+    for place in places[1:]:
+        base = int(place.max(initial=0)) + 1
+        if int(keys.max(initial=0)) >= 2**62 // base:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= base
+        keys += place
+    return keys
 
 
 def _quantised(name: str, values: np.ndarray) -> dict[str, np.ndarray]:

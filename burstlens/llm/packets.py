@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from io import BytesIO
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,6 +24,8 @@ from burstlens.llm.arrays import run_bounds
 
 PACKETS = "key long, packet binary"
 
+_LARGE = 2**24 - 1
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -110,7 +113,7 @@ class Exchange:
                 if count >= self.load:
                     yield key, _drained(waiting)
                     count = 0
-                waiting.append(_unpack(packet.as_py(), decompressor))
+                waiting.append(_unpack(packet.as_py(), self.fields + 1, decompressor))
                 count += waiting[-1].shape[1]
             yield key, _drained(waiting)
 
@@ -126,29 +129,40 @@ def _balanced(packets: DataFrame) -> DataFrame:
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Each field less its minimum, as planes of its first, second and further bytes.
+    """Each field as planes of its first, second and third bytes, and a list of larger values.
 
-    The planes differ greatly in their statistics, so each is a block of its own in the frame.
+    A rising field is stored as its steps. Planes differ greatly in their statistics, so each is a
+    block of its own in the compressed frame.
     """
-    least = records.min(axis=1, initial=np.iinfo(np.int64).max)
-    raised = (records - least[:, None]).astype("<u8")
-    widths = [-(-int(largest).bit_length() // 8) for largest in raised.max(axis=1, initial=0)]
-    frame = compressor.compressobj()
-    blocks = [frame.compress(np.array([*records.shape, *least, *widths], "<i8"))]
-    for field, width in zip(raised.view(np.uint8), widths):
-        for byte in range(width):
-            blocks.append(frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            blocks.append(frame.compress(field[byte::8].tobytes()))
-    return b"".join([*blocks, frame.flush()])
-
-
-def _unpack(packet: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    data = decompressor.decompressobj().decompress(packet)
-    fields, count = np.frombuffer(data, "<i8", 2).tolist()
-    least, widths = np.frombuffer(data, "<i8", 2 * fields, 16).reshape(2, fields)
-    planes = iter(np.frombuffer(data, np.uint8)[16 * (fields + 1) :].reshape(widths.sum(), count))
+    header, blocks = [records.shape[1]], []
+    for field in records.view(np.uint64):
+        rising = (field[1:] >= field[:-1]).all()
+        values = np.diff(field, prepend=np.uint64(0)) if rising else field.copy()
+        large = np.flatnonzero(values >= _LARGE)
+        blocks.append(values[large].astype("<u8"))
+        # A 0 marks the place of a large value.
+        values += 1
+        values[large] = 0
+        width = -(-int(values.max(initial=0)).bit_length() // 8)
+        blocks += [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
+        header += [rising, len(large), width]
+    frame, packed = compressor.compressobj(), []
+    for block in (np.array(header, "<i4"), *blocks):
+        packed += [frame.compress(block), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*packed, frame.flush()])
+
+
+def _unpack(packet: bytes, fields: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    data = BytesIO(decompressor.decompressobj().decompress(packet))
+    count, *header = np.frombuffer(data.read(4 + 12 * fields), "<i4").tolist()
     records = np.zeros((fields, count), "<i8")
-    for field, width in zip(records.view(np.uint8), widths):
+    for field, (rising, large, width) in zip(records, batched(header, 3)):
+        large_values = np.frombuffer(data.read(8 * large), "<i8")
         for byte in range(width):
-            field[byte::8] = next(planes)
-    return records + least[:, None]
+            field.view(np.uint8)[byte::8] = np.frombuffer(data.read(count), np.uint8)
+        field -= 1
+        if large:
+            field[field < 0] = large_values
+        if rising:
+            field.cumsum(out=field)
+    return records

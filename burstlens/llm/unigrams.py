@@ -7,6 +7,7 @@ tokens, which would be hot keys in a join, are also broadcast.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstlens.llm.arrays import bounds_of, row_of_each
+from burstlens.llm.arrays import bounds_of
 from burstlens.llm.documents import map_texts, once_per_worker
-from burstlens.llm.words import Words
+from burstlens.llm.words import word_hashes
 from burstlens.operators.keyed import lookup
 
 END = 2**63 - 1
@@ -26,44 +27,39 @@ END = 2**63 - 1
 BLOCK_BYTES = 2**22
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """Text i has the tokens ``hashes[codes[bounds[i]:bounds[i + 1]]]``; ``END`` is the last hash."""
-
-    hashes: np.ndarray
-    codes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Tokens:
-        words = Words.split(pc.ascii_lower(texts))
-        hashes = np.append((words.hashes() >> np.uint64(1)).astype(np.int64), END)
-        codes = np.insert(words.codes, words.bounds[1:], len(hashes) - 1)
-        return cls(hashes, codes, words.bounds + np.arange(len(words.bounds)))
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and each text's bounds in them."""
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    hashes >>= np.uint64(1)
+    return np.insert(hashes.view(np.int64), bounds[1:], END), bounds + np.arange(len(bounds))
 
 
 class FrequentTokens:
     """The most frequent tokens, given from the most frequent down, and the corpus's totals."""
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
-        self.counts, self.denominator = counts, total + distinct + 1
-        self._order = np.argsort(tokens)
-        self._sorted = tokens[self._order]
+        self.count, self.logs = len(counts), np.log10(np.append(counts, 0) + 1.0)
+        self._ranks = np.append(np.argsort(tokens), -1)
+        self._sorted = np.append(np.sort(tokens), END)
+        # Hashes are even, so their leading bits tell within a step or two where they sort.
+        self._shift = 62 - len(tokens).bit_length()
+        self._starts = bounds_of(np.bincount(self._sorted >> self._shift))
         rare = (total - int(counts.sum())) / (distinct + 1 - len(counts))
-        self._probabilities = (np.append(counts, rare) + 1) / self.denominator
+        self._probabilities = (np.append(counts, rare) + 1) / (total + distinct + 1)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """A frequent token's rank, which compresses well, and any other token's hash."""
-        ids = hashes.copy()
-        if len(self._sorted):
-            places = np.minimum(np.searchsorted(self._sorted, hashes), len(self._sorted) - 1)
-            frequent = self._sorted[places] == hashes
-            ids[frequent] = self._order[places[frequent]]
-        return ids
+        places = self._starts[hashes >> self._shift]
+        early = np.flatnonzero(self._sorted[places] < hashes)
+        while early.size:
+            places[early] += 1
+            early = early[self._sorted[places[early]] < hashes[early]]
+        frequent = (self._sorted[places] == hashes) & (places < self.count)
+        return np.where(frequent, self._ranks[places], hashes)
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Add-one estimates; the other tokens and the unknown one share the rest evenly."""
-        return self._probabilities[np.minimum(ids, len(self.counts))]
+        return self._probabilities.take(ids, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -89,22 +85,24 @@ class Unigrams:
     def total(self) -> int:
         return self.summary[2]
 
+    @property
+    def distinct(self) -> int:
+        return self.summary[3]
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, the ``n_known`` of them, and the log10 ``base_score``."""
         frequent = once_per_worker(docs.sparkSession, FrequentTokens, *self.summary)
 
         def score_frequent(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-            tokens, counts = Tokens.of(texts), frequent().counts
-            ids = frequent().ids(tokens.hashes)
-            logs = np.log10(np.append(counts, 0)[np.minimum(ids, len(counts))] + 1.0)
-            rare = (ids >= len(counts))[tokens.codes]
-            rare_tokens = tokens.hashes[tokens.codes[rare]]
+            hashes, bounds = token_hashes(texts)
+            ids = frequent().ids(hashes)
+            rare = np.flatnonzero(ids >= frequent().count)
             return pa.record_batch(
                 {
                     "doc_id": doc_ids,
-                    "n_tokens": np.diff(tokens.bounds),
-                    "logs": np.bincount(row_of_each(tokens.bounds), logs[tokens.codes]),
-                    "rare": pa.ListArray.from_arrays(bounds_of(rare)[tokens.bounds], rare_tokens),
+                    "n_tokens": np.diff(bounds),
+                    "logs": np.add.reduceat(frequent().logs.take(ids, mode="clip"), bounds[:-1]),
+                    "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), ids[rare]),
                 }
             )
 
@@ -115,7 +113,7 @@ class Unigrams:
         spread = F.coalesce("token", F.xxhash64("doc_id").bitwiseOR(-(2**63)))
         unknown = F.count_if((F.col("token") >= 0) & F.col("count").isNull())
         rare_logs = F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1))
-        scale = F.col("n_tokens") * F.log10(F.lit(FrequentTokens(*self.summary).denominator))
+        scale = F.col("n_tokens") * math.log10(self.total + self.distinct + 1)
         return (
             lookup(partial.withColumn("token", spread), self.counts, ["token"], "left")
             .groupBy("doc_id", "n_tokens")
@@ -130,8 +128,8 @@ def count_unigrams(docs: DataFrame) -> DataFrame:
     """Every ``token`` of the documents with its ``count``."""
 
     def count(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        tokens = Tokens.of(texts)
-        return pa.record_batch({"token": tokens.hashes, "count": np.bincount(tokens.codes)})
+        tokens, counts = np.unique(token_hashes(texts)[0], return_counts=True)
+        return pa.record_batch({"token": tokens, "count": counts})
 
     counted = map_texts(docs, count, "token long, count long", BLOCK_BYTES)
     return counted.groupBy("token").agg(F.sum("count").alias("count"))

@@ -1,4 +1,4 @@
-"""Texts as dictionary-encoded words, so that Python handles each distinct word only once."""
+"""The words of many texts at once: hashed, or encoded so that Python sees each only once."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.typing import DTypeLike
 
-from burstlens.llm.arrays import bounds_of, ranges
+from burstlens.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, scramble
+
+_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,32 @@ class Words:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls.encode(lists.flatten(), bounds_of(lengths))
 
-    def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of each distinct word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, self.distinct)), np.uint64)
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An unsigned 64-bit hash of every word, and each text's bounds in them.
+
+    Words are read in place, eight bytes at a time; only very long ones are hashed one by one.
+    """
+    data, bounds = from_binary(texts, np.uint8)
+    solid = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = solid[1:] & solid[:-1]
+    joined[bounds] = False
+    starts = np.flatnonzero(solid & ~joined[:-1])
+    lengths = np.flatnonzero(solid & ~joined[1:]) + 1 - starts
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def chunk(words: np.ndarray | slice, skip: int) -> np.ndarray:
+        return eight_from[starts[words] + skip] & _MASKS.take(lengths[words] - skip, mode="clip")
+
+    hashes = scramble(chunk(slice(None), 0) ^ (lengths.view(np.uint64) * GOLDEN))
+    longer = np.flatnonzero(lengths > 8)
+    for skip in range(8, 64, 8):
+        hashes[longer] = scramble(hashes[longer] ^ chunk(longer, skip))
+        longer = longer[lengths[longer] > skip + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, bounds)
 
 
 class WordMemo:
