@@ -198,7 +198,10 @@ def _word_memo(feature_ids: dict[str, int]) -> WordMemo:
     def describe(word: str) -> list[int]:
         return [_skip_key(word), *(feature_ids.get(feature, 0) for feature in _features(word))]
 
-    return WordMemo(lambda words: [describe(word) for word in words], np.uint32)
+    def describe_all(words: list[str]) -> tuple[list[int], int]:
+        return [number for word in words for number in describe(word)], 1 + _FEATURES_PER_WORD
+
+    return WordMemo(describe_all, np.uint32)
 
 
 def _graph(words: Words, memo: WordMemo) -> Graph:

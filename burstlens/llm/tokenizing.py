@@ -2,7 +2,7 @@
 
 Texts are cut only where the tokenizer itself is certain to cut. Each worker hands a distinct chunk
 to the tokenizer once and assembles the texts from what it remembers, which gives the same ids as
-encoding whole texts at about a tenth of the cost.
+encoding whole texts at a fraction of the cost.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     return tokenizer
 
 
@@ -83,19 +86,23 @@ class Chunker:
         chunks = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
         return Words.encode(chunks, np.searchsorted(offsets, bounds))
 
+    def joinable_runs(self, chunks: list[str], longest: int = 256) -> list[int]:
+        """The bounds of runs of chunks that, strung together, still come apart where they met."""
+
+        def may_follow(chunk: str) -> bool:
+            return self._may_cut and chunk[0] in " \n" and chunk[1:2].isalnum()
+
+        firsts = (n for n, chunk in enumerate(chunks) if n % longest == 0 or not may_follow(chunk))
+        return [*firsts, len(chunks)]
+
 
 class Encoder:
     """Turns texts into the tokenizer's ids, without special tokens, each followed by ``end_id``."""
 
     def __init__(self, definition: str, end_id: int) -> None:
-        tokenizer = load_tokenizer(definition)
-
-        def encode(chunks: list[str]) -> list[list[int]]:
-            return [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
-
-        self._end_id = end_id
+        self._tokenizer, self._end_id = load_tokenizer(definition), end_id
         self._chunker = Chunker(json.loads(definition))
-        self._memo = WordMemo(encode, id_type(definition, end_id))
+        self._memo = WordMemo(self._encode_chunks, id_type(definition, end_id))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and each text's bounds in them."""
@@ -106,6 +113,17 @@ class Encoder:
         bounds = bounds_of(lengths)[chunks.bounds]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
+    def _encode_chunks(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
+        """Encode many chunks per call, and share out the ids by where their tokens start."""
+        ids, starts, places = [], [], bounds_of(np.fromiter(map(len, chunks), np.int64))
+        for first, end in pairwise(self._chunker.joinable_runs(chunks)):
+            encoded = self._tokenizer.encode("".join(chunks[first:end]), add_special_tokens=False)
+            ids += encoded.ids
+            offsets = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+            starts.append(np.minimum(places[first] + offsets, places[end] - 1))
+        owners = np.searchsorted(places, np.concatenate(starts), "right") - 1
+        return ids, np.bincount(owners, minlength=len(chunks))
+
 
 def shared_encoder(
     spark: SparkSession, tokenizer: str, end_id: int

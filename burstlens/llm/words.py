@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from numpy.typing import DTypeLike
+from numpy.typing import ArrayLike, DTypeLike
 
 from burstlens.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, scramble
 
@@ -68,43 +68,57 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordMemo:
-    """Remembers the numbers that ``compute`` gives for each word; it starts over when full."""
+    """Remembers what ``compute`` gives for words: their flat numbers and how many each has.
+
+    Beyond ``max_words`` words or ``max_chars`` characters it keeps the half most often asked for.
+    """
 
     def __init__(
         self,
-        compute: Callable[[list[str]], Sequence[Sequence[int]]],
+        compute: Callable[[list[str]], tuple[ArrayLike, ArrayLike]],
         dtype: DTypeLike,
         max_words: int = 600_000,
         max_chars: int = 2**24,
     ) -> None:
-        self._compute, self._dtype = compute, dtype
-        self._max_words, self._max_chars = max_words, max_chars
-        self._forget()
+        self._compute, self._max_words, self._max_chars = compute, max_words, max_chars
+        self._slots: dict[str, int] = {}
+        self._values, self._bounds = np.zeros(0, dtype), np.zeros(1, np.int64)
+        self._uses, self._chars = np.zeros(0, np.int32), 0
+
+    def __len__(self) -> int:
+        return len(self._slots)
 
     def __call__(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The flat numbers and bounds of distinct ``words``."""
-        if len(self._slots) > self._max_words or self._chars > self._max_chars:
-            self._forget()
+        if len(self) > self._max_words or self._chars > self._max_chars:
+            self._shrink()
         slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
         if (new := np.flatnonzero(slots < 0)).size:
-            slots[new] = self._learn(words[new].tolist())
+            slots[new] = len(self) + np.arange(len(new))
+            self._learn(words[new].tolist())
+        self._uses[slots] += 1
+        return self._numbers(slots)
+
+    def _numbers(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = self._bounds[slots]
         lengths = self._bounds[slots + 1] - starts
         return self._values[ranges(starts, lengths)], bounds_of(lengths)
 
-    def _learn(self, words: list[str]) -> range:
-        results = self._compute(words)
-        slots = range(len(self._slots), len(self._slots) + len(words))
-        self._slots.update(zip(words, slots))
-        self._chars += sum(map(len, words))
-        ends = len(self._values) + np.cumsum(np.fromiter(map(len, results), np.int64))
-        values = np.fromiter(chain.from_iterable(results), self._dtype)
+    def _learn(self, words: list[str]) -> None:
+        values, lengths = self._compute(words)
+        ends = len(self._values) + np.cumsum(np.broadcast_to(lengths, len(words)))
         self._bounds = np.concatenate([self._bounds, ends])
-        self._values = np.concatenate([self._values, values])
-        return slots
+        self._values = np.concatenate([self._values, np.asarray(values, self._values.dtype)])
+        self._uses = np.pad(self._uses, (0, len(words)))
+        self._slots.update(zip(words, count(len(self))))
+        self._chars += sum(map(len, words))
 
-    def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._chars = 0
-        self._bounds = np.zeros(1, np.int64)
-        self._values = np.zeros(0, self._dtype)
+    def _shrink(self) -> None:
+        words = np.array(list(self._slots), object)
+        sizes = np.fromiter(map(len, words), np.int64)
+        kept = np.argsort(-self._uses, kind="stable")[: self._max_words // 2]
+        kept = np.sort(kept[np.cumsum(sizes[kept]) <= self._max_chars // 2])
+        self._values, self._bounds = self._numbers(kept)
+        self._slots.clear()
+        self._slots.update(zip(words[kept], count()))
+        self._uses, self._chars = self._uses[kept], int(sizes[kept].sum())

@@ -59,12 +59,14 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
 
 
 def test_a_full_memo_stays_bounded_and_right():
-    memo = WordMemo(lambda words: [range(len(word)) for word in words], np.int64, max_words=4)
+    def places(words):
+        return [n for word in words for n in range(len(word))], list(map(len, words))
+
+    memo = WordMemo(places, np.int64, max_words=4)
     for first in range(12):
         words = np.array(["often", *("x" * n for n in range(first, first + 3))], object)
         values, bounds = memo(words)
-        assert values.tolist() == [n for word in words for n in range(len(word))]
-        assert np.diff(bounds).tolist() == list(map(len, words))
+        assert (values.tolist(), np.diff(bounds).tolist()) == places(words)
         assert len(memo) <= 8
 
 
