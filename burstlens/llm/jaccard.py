@@ -208,7 +208,8 @@ def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
         return _verify_tile(tile, similarity.threshold)
 
     texts = texts_of(docs).withColumnRenamed("doc_id", "text_id")
-    texts = texts.join(join_side(candidates, candidates.count()), "text_id")
+    (size,) = candidates.agg(F.sum(F.size("partners"))).first()
+    texts = texts.join(join_side(candidates, size or 0), "text_id")
     schema = texts.drop("text").withColumn("shingles", F.lit(b"")).schema.toNullable()
     return (
         texts.mapInArrow(with_shingles, schema)
