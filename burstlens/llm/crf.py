@@ -158,7 +158,8 @@ class SkipChainCrf:
         right = np.delete(np.arange(len(graph.codes)), graph.firsts)
         before = (state.local * state.from_left)[:, right - 1]
         after = (state.local * state.from_right)[:, right]
-        transition = _pairs(before, self.transition, after) - truth[:, right - 1] @ truth[:, right].T
+        observed = truth[:, right - 1] @ truth[:, right].T
+        transition = _pairs(before, self.transition, after) - observed
 
         at_earlier, at_later = state.skip_ends(graph)
         observed = truth[:, graph.earlier] @ truth[:, graph.later].T

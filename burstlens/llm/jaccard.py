@@ -63,7 +63,7 @@ class Similarity:
     seed: int = 0
 
     def banding(self) -> tuple[int, int]:
-        """(bands, rows): the most rows, and so the fewest false candidates, that reach the recall."""
+        """(bands, rows): the most rows, for the fewest false candidates, that reach the recall."""
         if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError(f"settings out of range: {self}")
         for rows in range(self.max_hashes, 0, -1):
@@ -87,7 +87,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each class of :func:`jaccard_join` the document with the least id, with all its columns."""
+    """Of each class of :func:`jaccard_join` the whole row with the least id."""
     docs = one_row_per_id(docs)
     dropped = materialize(_join(docs, similarity).where("doc_id > class_id").select("doc_id"))
     dropped = join_side(dropped, dropped.count())
@@ -169,7 +169,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text that shares a bucket, with its ``home`` and the ``partners``: the homes it meets."""
+    """Each text that shares a bucket, with its ``home`` and ``partners``: the homes it meets."""
     entries = texts.select("text_id", "copies", "n_shingles", F.explode("bands").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
@@ -189,13 +189,13 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
         lookup(housed, homes, ["id"]).selectExpr("text_id", "copies", "struct(id, blocks) AS home")
     )
     entries = entries.select("bucket", "text_id")
-    met = entries.join(housed, "text_id").groupBy("bucket").agg(F.collect_set("home").alias("homes"))
-    partners = F.array_distinct(F.flatten(F.collect_list("homes"))).alias("partners")
+    met = entries.join(housed, "text_id").groupBy("bucket").agg(F.expr("collect_set(home) AS met"))
+    partners = F.array_distinct(F.flatten(F.collect_list("met"))).alias("partners")
     return lookup(entries, met, ["bucket"]).groupBy("text_id").agg(partners).join(housed, "text_id")
 
 
 def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per text and tile: its links there, counting copies, and the least text they connect it to."""
+    """Per text and tile: its links there, counting copies, and the least text they lead to."""
 
     def with_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

@@ -139,7 +139,8 @@ def _plan(drawn: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _where_budget_ends(rows: DataFrame, key_range: Column) -> DataFrame:
     """Prefix-sum each source's key ranges, and keep the last that starts within its budget."""
-    sums = rows.groupBy("plan", "budget", key_range.alias("range")).agg(F.sum("size").alias("words"))
+    ranges = rows.groupBy("plan", "budget", key_range.alias("range"))
+    sums = ranges.agg(F.sum("size").alias("words"))
     by_key = Window.partitionBy("plan.source").orderBy("range")
     left = F.col("budget") - (F.sum("words").over(by_key) - F.col("words"))
     is_last = F.lead("range").over(by_key).isNull()

@@ -2,7 +2,7 @@
 
 Each curve projects the vectors onto a few random directions, shifts them and orders them by their
 Hilbert key; Spark range-partitions the keys to number the places along it. A query is compared with
-the windows of places around its own on every curve, and the windows' best are merged by exact score.
+the windows of places around its own on every curve, and their best are merged by exact score.
 
 How far a query must look depends on the data. So a sample of queries is answered by a full scan,
 and the reach is set to the distance within which enough of their true neighbours lie on some curve.
@@ -36,7 +36,7 @@ class Curves:
     """``count`` curves, each through ``dimensions`` projected axes of ``bits`` bits.
 
     The grid is fitted on ``sample_size`` vectors. The reach is fitted on as many queries, so that
-    they find ``recall`` of their neighbours. A window holds ``min_window`` to ``max_window`` places.
+    they find ``recall`` of their neighbours. A window has ``min_window`` to ``max_window`` places.
     """
 
     count: int = 8

@@ -86,8 +86,9 @@ class Tagger:
     @classmethod
     def for_corpus(cls, docs: DataFrame, sample_size: int = 1000, seed: int = 0) -> Tagger:
         """Fit on invented mentions, set into passages of at most ``sample_size`` of the texts."""
-        rows, random = _sample(docs.select(text_or_empty().alias("text")), sample_size), Random(seed)
+        rows = _sample(docs.select(text_or_empty().alias("text")), sample_size)
         backgrounds = islice(cycle([row.text for row in rows] or [""]), sample_size)
+        random = Random(seed)
         return cls.from_examples([annotated_example(text, random) for text in backgrounds])
 
 
@@ -104,7 +105,7 @@ class Detector:
             own = marginals[:, words.bounds[row] : words.bounds[row + 1]]
             labels = np.where(own[0] <= 1 - CONFIDENCE, own[1:].argmax(axis=0) + 1, 0)
             spans[row] += _labelled_spans(texts[row].as_py(), labels)
-        return [sorted(each, key=lambda span: (span.start, KINDS.index(span.kind))) for each in spans]
+        return [sorted(each, key=_place) for each in spans]
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -164,6 +165,10 @@ def _sample(rows: DataFrame, size: int) -> list[Row]:
     return sorted(chosen.dropDuplicates(["hash"]).collect(), key=lambda row: row.hash)
 
 
+def _place(span: Span) -> tuple[int, int]:
+    return span.start, KINDS.index(span.kind)
+
+
 def _features(word: str) -> tuple[str, ...]:
     core = word.strip(_PUNCTUATION)
     classes = ("X" if each.isupper() else "x" if each.isalpha() else each for each in core)
@@ -213,7 +218,7 @@ def _graph(words: Words, memo: WordMemo) -> Graph:
 def _word_labels(text: str, spans: Sequence[Span]) -> Iterator[int]:
     tagged = [span for span in spans if span.kind in LABELS]
     for word in re.finditer(WORD, text):
-        kinds = (span.kind for span in tagged if span.start < word.end() and word.start() < span.end)
+        kinds = (kind for kind, start, end in tagged if start < word.end() and word.start() < end)
         yield LABELS.index(next(kinds, "other"))
 
 

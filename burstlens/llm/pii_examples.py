@@ -51,9 +51,8 @@ _SYLLABLES = "ba ber chi dal do fer gan ha ka ko lin ma mo na ner ov ra ri sen s
 PASSAGE_WORDS = 60
 
 # Real mentions in a passage would be taught as harmless, so the likely ones are taken out.
-_LIKELY_MENTION = re.compile(
-    rf"\b({'|'.join(LEXICON['title'] + LEXICON['credential'])})\b\S*(\s+\S+){{0,2}}", re.IGNORECASE
-)
+_STRONG_CUES = "|".join(LEXICON["title"] + LEXICON["credential"])
+_LIKELY_MENTION = re.compile(rf"\b({_STRONG_CUES})\b\S*(\s+\S+){{0,2}}", re.IGNORECASE)
 
 # Text, and the kind of personal data that it is, if any.
 type Phrase = list[tuple[str, str | None]]
