@@ -49,11 +49,15 @@ class Graph:
     def link(
         cls, features: np.ndarray, skip_keys: np.ndarray, codes: np.ndarray, bounds: np.ndarray
     ) -> Graph:
-        """Join each token to the next in its text whose type has the same nonzero skip key."""
+        """Join each token to the next in its text whose type has the same nonzero skip key.
+
+        Tokens close enough to be each other's context need no edge.
+        """
         tokens = np.flatnonzero((skip_keys != 0)[codes])
         tokens = tokens[np.argsort(skip_keys[codes[tokens]], kind="stable")]
         keys, texts = skip_keys[codes[tokens]], np.searchsorted(bounds, tokens, "right")
         alike = (keys[1:] == keys[:-1]) & (texts[1:] == texts[:-1])
+        alike &= np.diff(tokens) > max(OFFSETS)
         return cls(features, codes, bounds, tokens[:-1][alike], tokens[1:][alike])
 
     @cached_property

@@ -35,8 +35,9 @@ PATTERN_KINDS = tuple(pattern.kind for pattern in PATTERNS)
 LABELS = ("other", "name", "address", "secret")
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
 
-# A word is tagged if it is personal data with at least this probability.
-CONFIDENCE = 0.8
+# A span needs a word that is personal data with the first probability. It takes in the words around
+# it that reach the second, so that no name is left half redacted.
+CONFIDENCE, SUSPICION = 0.8, 0.3
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _PUNCTUATION = string.punctuation + string.whitespace + "“”„‘’«»¿¡…"
@@ -103,8 +104,7 @@ class Detector:
         marginals = self._crf.propagate(_graph(words, self._memo)).marginals()
         for row in np.unique(row_of_each(words.bounds)[marginals[0] <= 1 - CONFIDENCE]):
             own = marginals[:, words.bounds[row] : words.bounds[row + 1]]
-            labels = np.where(own[0] <= 1 - CONFIDENCE, own[1:].argmax(axis=0) + 1, 0)
-            spans[row] += _labelled_spans(texts[row].as_py(), labels)
+            spans[row] += _tagged_spans(texts[row].as_py(), own)
         return [sorted(each, key=_place) for each in spans]
 
 
@@ -185,7 +185,7 @@ def _features(word: str) -> tuple[str, ...]:
         f"word {core.lower()} {closes}",
         f"shape {shape}",
         f"size {shape} {len(core).bit_length()}",
-        f"marks {before[-1:]} {after[:1]}",
+        f"marks {before[-1:]} {after[:2]}",
         f"hint {hint} {shape[:1]} {closes}",
     )
 
@@ -222,11 +222,12 @@ def _word_labels(text: str, spans: Sequence[Span]) -> Iterator[int]:
         yield LABELS.index(next(kinds, "other"))
 
 
-def _labelled_spans(text: str, labels: np.ndarray) -> Iterator[Span]:
+def _tagged_spans(text: str, marginals: np.ndarray) -> Iterator[Span]:
     """Runs of words with one label, without the punctuation around them."""
+    labels = np.where(marginals[0] <= 1 - SUSPICION, marginals[1:].argmax(axis=0) + 1, 0)
     places = [word.span() for word in re.finditer(WORD, text)]
     for first, end in pairwise(run_bounds(labels)):
-        if labels[first]:
+        if marginals[0, first:end].min() <= 1 - CONFIDENCE:
             start, stop = places[first][0], places[end - 1][1]
             if core := text[start:stop].strip(_PUNCTUATION):
                 start = text.index(core, start)

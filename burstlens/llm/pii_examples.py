@@ -46,7 +46,7 @@ HARMLESS = (
     *("https://www.example.org/docs/index.html", "someone@example.org"),
 )
 _NUMBER_FORMS = ("99", "9999", "9.9", "+9 (999) 999-9999", "199.99.9.99", "9999999999999999")
-_SYLLABLES = "ba ber chi dal do fer gan ha ka ko lin ma mo na ner ov ra ri sen ski ta ton wa".split()
+_SYLLABLES = "ba ber chi dal do fer gan ha ka ko lin ma mo na ner ov ra ri sen ski ta ton".split()
 
 PASSAGE_WORDS = 60
 
