@@ -84,10 +84,8 @@ class CurveIndex:
             .groupBy("curve", "window")
             .applyInArrow(rerank, _FOUND)
         )
-        in_order = F.sort_array(F.flatten(F.collect_list("found")))
-        # A candidate is found at most once per curve.
-        leading = F.array_distinct(F.slice(in_order, 1, wanted * self.curves.count))
-        merged = found.groupBy("probe_id").agg(F.slice(leading, 1, wanted).alias("found"))
+        in_order = F.sort_array(F.collect_set(F.struct("cost", "vec_id")))
+        merged = _nearest_found(found, wanted).groupBy("probe_id").agg(in_order.alias("found"))
         probes = self.entries.where("is_probe").selectExpr("vec_id AS probe_id", "fingerprint")
         others = F.filter("found", lambda each: each["vec_id"] != F.col("query_id"))
         return (
@@ -112,16 +110,9 @@ class CurveIndex:
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_best(probes, batch, width, wanted) for batch in batches)
 
-        nearest_first = Window.partitionBy("probe_id").orderBy("cost", "vec_id")
-        truth = (
-            candidates.select("vec_id", "vector")
-            .mapInArrow(scan, _FOUND)
-            .select("probe_id", F.inline("found"))
-            .where("vec_id != probe_id")
-            .withColumn("rank", F.row_number().over(nearest_first))
-            .where(F.col("rank") <= self.k)
-        )
-        # At most sample_size * k rows.
+        found = candidates.select("vec_id", "vector").mapInArrow(scan, _FOUND)
+        truth = _nearest_found(found, wanted).where("vec_id != probe_id")
+        # At most sample_size * (k + 1) rows.
         pairs = candidates.join(F.broadcast(truth), "vec_id").select("probe_id", "places").collect()
         own = dict(zip(probes["vec_id"].to_pylist(), probes["places"].to_pylist()))
         return np.array([np.abs(np.subtract(places, own[probe])).min() for probe, places in pairs])
@@ -277,6 +268,13 @@ def _top(
     return costs[best], ids[point[best]]
 
 
+def _nearest_found(found: DataFrame, wanted: int) -> DataFrame:
+    """The finds of each probe's ``wanted`` best candidates; a task's others are not shuffled."""
+    rank = F.dense_rank().over(Window.partitionBy("probe_id").orderBy("cost", "vec_id"))
+    ranked = found.select("probe_id", F.inline("found")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= wanted)
+
+
 def _first_copies(rows: DataFrame, count: int) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
     return rows.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy")
