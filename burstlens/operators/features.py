@@ -207,5 +207,7 @@ def _with_profile(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
     fixed_year = settings.title_year
     year = F.year(utc_date("event_timestamp")) if fixed_year is None else F.lit(fixed_year)
     features = (f"{value} AS {name}" for name, value in (_PROFILE | _PEAK).items())
-    peak = activity.busiest_run("slots", settings.peak_slots)
+    # The one-element explode keeps the nested lambdas from being inlined into a model's Python
+    # function, which Spark cannot plan.
+    peak = F.explode(F.array(activity.busiest_run("slots", settings.peak_slots)))
     return rows.withColumns({"title_year": year, "max_burst": peak}).selectExpr("*", *features)

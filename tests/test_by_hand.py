@@ -217,6 +217,13 @@ def test_drift_is_measured_in_training_deviations(run):
     assert found["user_count_cur"] == [approx(log1p(2)), 0, approx(log1p(2)), None]
 
 
+def test_a_model_can_decide_by_the_ten_minute_peak(run):
+    history = [*burst(9, "Even"), *burst(9, "Peaked"), edit(august(9, 3), "Peaked", None)]
+    trees = [stump(1, "max_burst_cur", 10.0, 0.25, 0.8)]
+    found = run("score_history_bursts", edit_history=history, model_trees=trees)
+    assert tuples(found, "page_title", "prediction") == [("Even", 0), ("Peaked", 1)]
+
+
 def test_log_loss_weighs_events_threefold_and_stays_finite(run):
     tables = labelled_bursts(("EVENT", 15), ("NONE", 20), ("NONE", 15), ("EVENT", 20))
     found = run("stored_model_log_loss", model_trees=[*BY_SIZE, leaf(2, 0.0, version=2)], **tables)
