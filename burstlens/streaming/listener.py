@@ -39,7 +39,8 @@ class Listener:
     and events without their keys go to the zone's quarantine. Repeats landed before collapse too.
 
     A ``keep`` condition takes the place of the domain, the namespace and the feeds' own rules. It
-    may use the flat columns and, through ``message_field``, any other field; null is false.
+    may use the flat columns that all the ``feeds`` have and, through ``message_field``, any other
+    field. Null counts as false.
     """
 
     zone: LandingZone

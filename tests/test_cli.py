@@ -157,7 +157,8 @@ def test_feeds_can_be_landed_from_json_lines(spark, tmp_path):
     run(f"listen --messages {tmp_path}/raw --lines --landing {tmp_path}/landing --merge")
     landed = LandingZone(spark, f"{tmp_path}/landing").table(RECENT_TAGS).read()
     assert tuples(landed, "rev_id", "tags") == [(7, ["é"])]
-    run(f"listen --messages {tmp_path}/raw --lines --landing {tmp_path}/own --keep rev_id>7")
+    run(f"""listen --messages {tmp_path}/raw --lines --landing {tmp_path}/own
+            --feeds recenttags --keep rev_id>7""")
     assert LandingZone(spark, f"{tmp_path}/own").table(RECENT_TAGS).read().isEmpty()
 
 
