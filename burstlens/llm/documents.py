@@ -17,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tasks work on this much text at a time, which bounds their memory and suits the CPU's cache.
 SLICE_BYTES = 2**21
 
+# Spark holds each batch that it sends to Python several times over, outside its managed memory.
+BATCH_BYTES = 8_000_000
+
 # A table of a few numbers per row takes under 100 MB as a hash table of this many rows.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -25,8 +28,16 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python ``BATCH_BYTES`` at a time, unless the session names a size."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, a null text being empty."""
+    """Just ``doc_id`` and ``text``, a null text being empty, ready to be sent to Python."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

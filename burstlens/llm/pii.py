@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from burstlens.llm.arrays import row_of_each, run_bounds
 from burstlens.llm.crf import Graph, SkipChainCrf
-from burstlens.llm.documents import WORD, map_texts, once_per_worker, text_or_empty, text_slices
+from burstlens.llm.documents import (
+    WORD,
+    limit_batches,
+    map_texts,
+    once_per_worker,
+    text_or_empty,
+    text_slices,
+)
 from burstlens.llm.pii_examples import LEXICON, annotated_example
 from burstlens.llm.pii_patterns import PATTERNS, Span, pattern_spans
 from burstlens.llm.words import WordMemo, Words
@@ -145,6 +152,7 @@ def redact_personal_data(
         changed = [_redacted(text.as_py(), spans) if spans else None for text, spans in pairs]
         return pa.array(changed, pa.string())
 
+    limit_batches(docs.sparkSession)
     changed = redact(F.col("text").cast("string"))
     updates = {"text": F.coalesce(changed, "text")}
     if length_column in docs.columns:

@@ -83,7 +83,7 @@ class TokenCounter:
         }
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
-        self._chunker = Chunker(settings)
+        self._chunker = Chunker(tokenizer)
         self._memo = WordMemo(lambda chunks: (list(map(self._count, chunks)), 1), np.int64)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:

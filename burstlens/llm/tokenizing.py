@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from burstlens.llm.arrays import bounds_of, from_binary, ranges
 from burstlens.llm.documents import once_per_worker
@@ -57,15 +59,15 @@ class Chunker:
     comma or full stop. Texts stay whole for a tokenizer with steps that are not known to allow it.
     """
 
-    def __init__(self, settings: dict) -> None:
-        steps = _steps(settings["normalizer"]) + _steps(settings["pre_tokenizer"])
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        steps = _steps(tokenizer.normalizer) + _steps(tokenizer.pre_tokenizer)
         known = (len(steps) == 1 and _is(steps[0], _BYTE_LEVEL)) or (
             any(_is(step, _WORD_LEVEL) for step in steps)
             and all(_is(step, _WORD_LEVEL, *_LOCAL_STEPS) for step in steps)
         )
         self._may_cut = known and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
-            for token in settings["added_tokens"]
+            token.lstrip or token.rstrip or set(token.content) & set(" \n.,")
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
 
     def __call__(self, texts: pa.Array) -> Words:
@@ -101,8 +103,8 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._tokenizer, self._end_id = load_tokenizer(definition), end_id
-        self._chunker = Chunker(json.loads(definition))
-        self._memo = WordMemo(self._encode_chunks, id_type(definition, end_id))
+        self._chunker = Chunker(self._tokenizer)
+        self._memo = WordMemo(self._encode_chunks, id_type(self._tokenizer, end_id))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids and each text's bounds in them."""
@@ -130,21 +132,23 @@ def shared_encoder(
 ) -> tuple[Callable[[], Encoder], str]:
     """The encoder of a tokenizer file for tasks to ask for, and the NumPy type of its ids."""
     definition = Files(spark).read_text(tokenizer)
-    return once_per_worker(spark, Encoder, definition, end_id), id_type(definition, end_id)
+    dtype = id_type(load_tokenizer(definition), end_id)
+    return once_per_worker(spark, Encoder, definition, end_id), dtype
 
 
-def id_type(definition: str, end_id: int) -> str:
+def id_type(tokenizer: Tokenizer, end_id: int) -> str:
     """The narrower little-endian unsigned type that holds every id."""
     if not 0 <= end_id < 2**32:
         raise ValueError(f"the end id {end_id} is not an unsigned 32-bit integer")
-    largest = max(end_id, *load_tokenizer(definition).get_vocab().values())
+    largest = max(end_id, *tokenizer.get_vocab().values())
     return "<u2" if largest < 2**16 else "<u4"
 
 
-def _steps(stage: dict | None) -> list[dict]:
+def _steps(stage: Normalizer | PreTokenizer | None) -> list[dict]:
     if stage is None:
         return []
-    return stage.get("normalizers") or stage.get("pretokenizers") or [stage]
+    settings = json.loads(stage.__getstate__())
+    return settings.get("normalizers") or settings.get("pretokenizers") or [settings]
 
 
 def _is(step: dict, *kinds: dict) -> bool:

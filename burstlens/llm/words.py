@@ -77,7 +77,7 @@ class WordMemo:
         self,
         compute: Callable[[list[str]], tuple[ArrayLike, ArrayLike]],
         dtype: DTypeLike,
-        max_words: int = 600_000,
+        max_words: int = 400_000,
         max_chars: int = 2**24,
     ) -> None:
         self._compute, self._max_words, self._max_chars = compute, max_words, max_chars

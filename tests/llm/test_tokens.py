@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from burstlens.llm.token_counts import TokenCounter, count_merges, count_tokens
 from burstlens.llm.token_files import TokenFiles, write_token_files
-from burstlens.llm.tokenizing import Encoder, load_tokenizer, tokenizer_path
+from burstlens.llm.tokenizing import Chunker, Encoder, load_tokenizer, tokenizer_path
 from burstlens.llm.words import WordMemo
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, definition_of, documents, library_ids
 from tests.rows import tuples
@@ -41,6 +41,12 @@ def test_chunked_ids_and_counts_equal_the_librarys(tools, texts):
     assert count(pa.array(texts, pa.string())).tolist() == list(map(len, wanted))
 
 
+@pytest.mark.parametrize("name", [BYTE, WORD])
+def test_known_tokenizers_get_their_texts_in_chunks(name):
+    chunks = Chunker(load_tokenizer(definition_of(name)))(pa.array(["to be,  or be ", "\nto"]))
+    assert chunks.distinct.tolist() == ["to", " be", ", ", " or", " be ", "\nto"]
+
+
 def test_texts_stay_whole_for_a_tokenizer_that_looks_across_words():
     changed = json.loads(definition_of(BYTE))
     changed["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
