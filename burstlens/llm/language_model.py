@@ -14,18 +14,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from burstlens.llm import ngram_trie, storage
 from burstlens.llm.arrays import GOLDEN, bounds_of, run_bounds
 from burstlens.llm.documents import map_texts, once_per_worker, one_row_per_id, texts_of
 from burstlens.llm.ngram_trie import NgramTrie, add_up
-from burstlens.llm.packets import PACKETS, Exchange
+from burstlens.llm.packets import NO_PACKETS, PACKETS, Exchange
 from burstlens.llm.unigrams import (
     BLOCK_BYTES,
     FrequentTokens,
@@ -66,15 +65,18 @@ class Layout:
         self.order, self.frequent = order, FrequentTokens(*summary)
         _, counts, total, _ = summary
         self._homes = max(1, math.ceil(total / shard_tokens))
-        load = np.bincount(self._home(np.arange(len(counts))), counts, self._homes)
+        # Only the homes of frequent tokens can be busy; the last entry stands for all further ones.
+        load = np.append(np.bincount(np.arange(len(counts)) % self._homes, counts), 0)
         load = load + (total - counts.sum()) / self._homes
-        self._parts = np.maximum(np.ceil(load / shard_tokens), 1).astype(np.int64)
-        self._first_part = bounds_of(self._parts)
+        self._parts = np.clip(np.ceil(load / shard_tokens), 1, None if order > 2 else 1).astype(int)
+        self._extra_shards = self._homes + bounds_of(self._parts - 1)
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's context, latest first, and then the token; and each text's bounds.
+    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's shard and n-gram, and each text's bounds among them.
 
-        End tokens stand in for the context before a text's start.
+        An n-gram is the context, latest token first, and then the token. End tokens stand in before
+        a text's start. The remainder of the latest token's id is its home, so only the quotient is
+        kept.
         """
         hashes, bounds = token_hashes(texts)
         grams = np.empty((self.order, len(hashes)), np.int64)
@@ -82,19 +84,20 @@ class Layout:
         for place in range(self.order - 1):
             grams[place, 1:] = grams[place - 1, :-1]
             grams[place, bounds[:-1]] = grams[-1, -1]
-        return grams, bounds
+        grams[0], home = np.divmod(grams[0], self._homes)
+        part = _bucket(grams[1], self._parts.take(home, mode="clip"))
+        extra = self._extra_shards.take(home, mode="clip") + part - 1
+        return np.where(part == 0, home, extra), grams, bounds
 
     def shards(self, order: int) -> int:
-        return self._homes if order == 2 else int(self._first_part[-1])
+        """The first shards are the homes, and the rest are the further parts of busy homes."""
+        return self._homes if order == 2 else int(self._extra_shards[-1])
 
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        home = self._home(grams[0])
-        if len(grams) == 2:
-            return home
-        return self._first_part[home] + _bucket(grams[1], self._parts[home])
-
-    def _home(self, ids: np.ndarray) -> np.ndarray:
-        return _bucket(ids, self._homes)
+    def shard_at(self, order: int, shard: int) -> int:
+        """Where the n-grams of a shard of the highest order are once shortened to ``order``."""
+        if order > 2 or shard < self._homes:
+            return shard
+        return int(np.searchsorted(self._extra_shards, shard, "right")) - 1
 
 
 @dataclass(frozen=True)
@@ -142,16 +145,16 @@ class LanguageModel:
         sums = Exchange(int(spark.conf.get("spark.sql.shuffle.partitions")), 2, load, add_up)
 
         def ask(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-            grams, bounds = layout().grams(texts)
+            shards, grams, bounds = layout().grams(texts)
             owners = np.repeat(doc_ids.to_numpy(), np.diff(bounds))
-            return lookups.send(layout().shard_of(grams), np.vstack([owners, grams]))
+            return lookups.send(shards, np.vstack([owners, grams]))
 
-        def answer(_: int, records: np.ndarray) -> pa.RecordBatch:
+        def answer(shard: int, records: np.ndarray) -> pa.RecordBatch:
             owners, grams = records[0], records[1:]
-            units = np.rint(-np.log10(probabilities(folder, layout(), grams)) / _UNIT)
+            units = np.rint(-np.log10(_probabilities(folder, layout(), shard, grams)) / _UNIT)
             firsts = run_bounds(owners)[:-1]
             partial = np.vstack([owners[firsts], np.add.reduceat(units.astype(np.int64), firsts)])
-            return sums.send(_bucket(partial[0], sums.destinations), partial)
+            return replace(sums, combine=None).send(_bucket(partial[0], sums.destinations), partial)
 
         def total(_: int, records: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch({"doc_id": records[0], "score": 0.0 - records[1] * _UNIT})
@@ -179,18 +182,20 @@ class LanguageModel:
             for order in range(settings.order, 1, -1)
         }
 
-        def send_once_each(grams: np.ndarray) -> pa.RecordBatch:
-            counted = np.vstack([grams, np.ones_like(grams[0])])
-            return exchanges[len(grams)].send(layout().shard_of(grams), counted)
+        def send_once_each(shards: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
+            return exchanges[len(grams)].send(shards, np.vstack([grams, np.ones_like(shards)]))
 
         def count(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-            return send_once_each(layout().grams(texts)[0])
+            return send_once_each(*layout().grams(texts)[:2])
 
         def build(shard: int, counted: np.ndarray) -> pa.RecordBatch:
-            grams, counts = counted[:-1], counted[-1]
+            grams, counts, order = counted[:-1], counted[-1], len(counted) - 1
             arrays = ngram_trie.build(grams, counts, settings.discount)
-            storage.write_arrays(_trie_path(folder, len(grams), shard), arrays)
-            return send_once_each(_shortened(grams, len(grams) - 1) if len(grams) > 2 else grams[:, :0])
+            storage.write_arrays(_trie_path(folder, order, shard), arrays)
+            if order == 2:
+                return NO_PACKETS
+            below = np.full_like(counts, layout().shard_at(order - 1, shard))
+            return send_once_each(below, _shortened(grams, order - 1))
 
         packets = map_texts(docs, count, PACKETS, BLOCK_BYTES)
         for exchange in exchanges.values():
@@ -198,13 +203,12 @@ class LanguageModel:
         packets.write.format("noop").mode("append").save()
 
 
-def probabilities(folder: str, layout: Layout, grams: np.ndarray) -> np.ndarray:
-    """The probability of each gram's last token after its others, for grams of one shard."""
+def _probabilities(folder: str, layout: Layout, shard: int, grams: np.ndarray) -> np.ndarray:
+    """The probability of each gram's token after its context, for grams of one shard."""
     result = layout.frequent.probabilities(grams[-1])
     for order in range(2, len(grams) + 1):
-        suffixes = _shortened(grams, order)
-        path = _trie_path(folder, order, int(layout.shard_of(suffixes[:, :1])[0]))
-        result = NgramTrie(storage.map_arrays(path)).interpolate(suffixes, result)
+        arrays = storage.map_arrays(_trie_path(folder, order, layout.shard_at(order, shard)))
+        result = NgramTrie(arrays).interpolate(_shortened(grams, order), result)
     return np.minimum(result, 1.0)
 
 

@@ -48,9 +48,9 @@ def build(grams: np.ndarray, counts: np.ndarray, discount: float) -> dict[str, n
         parents, nodes = nodes, run_bounds(*grams[: level + 1])
         pointers = np.searchsorted(nodes, parents)
         ids = words[nodes[:-1]] + 1
-        bases = bounds_of(ids[pointers[1:-1] - 1])
+        bases = bounds_of(ids[pointers[1:-1] - 1])[row_of_each(pointers)]
         arrays[f"pointers{level}"] = elias_fano.encode(pointers)
-        arrays[f"words{level}"] = elias_fano.encode(np.append(0, ids + bases[row_of_each(pointers)]))
+        arrays[f"words{level}"] = elias_fano.encode(np.append(0, ids + bases))
     totals = np.add.reduceat(counts, parents[:-1])
     arrays |= _quantised("weight", discount * np.diff(parents) / totals)
     arrays |= _quantised("probability", (counts - discount) / totals[row_of_each(parents)])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from burstlens.llm.arrays import run_bounds
 
 PACKETS = "key long, packet binary"
+NO_PACKETS = pa.RecordBatch.from_pylist([], pa.schema({"key": pa.int64(), "packet": pa.binary()}))
 
 _LARGE = 2**24 - 1
 

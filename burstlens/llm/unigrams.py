@@ -64,7 +64,7 @@ class FrequentTokens:
 
 @dataclass(frozen=True)
 class Unigrams:
-    """``counts`` has the ``count`` of every ``token``. ``summary`` makes a :class:`FrequentTokens`."""
+    """A table of every ``token`` and its ``count``, and what a :class:`FrequentTokens` takes."""
 
     counts: DataFrame
     summary: tuple[np.ndarray, np.ndarray, int, int]
@@ -131,5 +131,5 @@ def count_unigrams(docs: DataFrame) -> DataFrame:
         tokens, counts = np.unique(token_hashes(texts)[0], return_counts=True)
         return pa.record_batch({"token": tokens, "count": counts})
 
-    counted = map_texts(docs, count, "token long, count long", BLOCK_BYTES)
+    counted = map_texts(docs, count, "token long, count long", 2 * BLOCK_BYTES)
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
