@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.functions.time import DAY, instant
@@ -17,8 +17,8 @@ from burstlens.operators.revisions import (
     EDITOR,
     PAGE_HOUR,
     REVISION_COLUMNS,
-    article_events,
     event_outcome,
+    is_article_event,
 )
 from burstlens.operators.upserts import combine_into, id_range, replace_groups
 from burstlens.session import materialize
@@ -33,6 +33,8 @@ ENTITIES = ("revision", "page", "user")
 # What the library's jobs read of a revision.
 STORED_COLUMNS = (*REVISION_COLUMNS, "event_comment", BOT_REASON)
 
+_IS_DAMAGED = "ragged OR event_timestamp IS NULL"
+
 # What is kept of a damaged line, so that it can be found and repaired.
 _LINE: Columns = {"file_name": "string", "line_id": "bigint", "line_text": "string"}
 
@@ -72,25 +74,29 @@ class Extract:
 
         The files are read once, and their damaged lines are counted on the way.
         """
-        damage = Observation()
-        events = read_dumps(spark, dumps).observe(damage, *_damage_counts())
-        self._choose(events).select("dump_date", *self.columns).write.parquet(folder)
-        report = LoadReport(spark.read.parquet(folder).count(), **damage.get)
+        lines = materialize(
+            read_dumps(spark, dumps)
+            .withColumn("event", F.when(self._is_chosen(), F.struct("dump_date", *self.columns)))
+            .where(f"event IS NOT NULL OR {_IS_DAMAGED}")
+            .select("event", "event_timestamp", "ragged")
+        )
+        lines.where("event IS NOT NULL").select("event.*").write.parquet(folder)
+        report = LoadReport(*lines.agg(F.count("event"), *_damage_counts()).first())
         logger.info("extracted %s events: %s", self.entity, report)
         return report
 
-    def _choose(self, events: DataFrame) -> DataFrame:
+    def _is_chosen(self) -> Column:
         if self.entity == "user":
-            events = events.where("event_entity = 'user' AND event_timestamp IS NOT NULL")
+            chosen = F.expr("event_entity = 'user' AND event_timestamp IS NOT NULL")
         else:
-            events = article_events(events, self.entity)
+            chosen = is_article_event(self.entity)
         if self.first:
-            events = events.where(F.col("event_timestamp") >= instant(self.first))
+            chosen &= F.col("event_timestamp") >= instant(self.first)
         if self.last:
-            events = events.where(F.col("event_timestamp") <= instant(self.last))
+            chosen &= F.col("event_timestamp") <= instant(self.last)
         if self.titles is not None:
-            events = events.where(F.col("page_title").isin(list(self.titles)))
-        return events
+            chosen &= F.col("page_title").isin(list(self.titles))
+        return chosen
 
 
 class DumpStore:
@@ -106,11 +112,10 @@ class DumpStore:
 
     def load(self, events: DataFrame, dump_date: str) -> LoadReport:
         """Store a parsed dump in place of any earlier load of it, reading the files only once."""
-        damaged = "ragged OR event_timestamp IS NULL"
         rows = (
             events.withColumns({"dump_date": F.lit(dump_date), "outcome": snapshots.line_outcome()})
-            .where(f"{damaged} OR outcome = 'kept'")
-            .withColumns({name: F.expr(f"if({damaged}, {name}, NULL)") for name in _LINE})
+            .where(f"{_IS_DAMAGED} OR outcome = 'kept'")
+            .withColumns({name: F.expr(f"if({_IS_DAMAGED}, {name}, NULL)") for name in _LINE})
         )
         partitions = [f"kept-{dump_date}", f"rejected-{dump_date}"]
         self._table.commit(rows, replace=partitions)

@@ -31,15 +31,19 @@ REVISION_COLUMNS = (
 )
 
 
-def article_events(history: DataFrame, entity: str = "revision") -> DataFrame:
+def is_article_event(entity: str = "revision") -> Column:
     """Events of one entity on articles, without test pages. An unknown title is no test page."""
-    return history.where(
+    return (
         F.expr("event_timestamp IS NOT NULL AND page_namespace = 0")
         & (F.col("event_entity") == entity)
         & ~is_junk_title()
     )
 
 
+def article_events(history: DataFrame, entity: str = "revision") -> DataFrame:
+    return history.where(is_article_event(entity))
+
+
 def as_the_feeds_report(history: DataFrame) -> DataFrame:
     """The article revisions as the live path has them: no bots, all titles, reverts by tags."""
     reported = history.where(f"event_entity = 'revision' AND page_namespace = 0 AND {IS_BY_PERSON}")
