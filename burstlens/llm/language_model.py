@@ -7,24 +7,28 @@ suffixes on as the continuation counts of the order below. Bigrams fall back on
 Scoring takes the n-grams to the model rather than the model to the texts. All contexts that end in
 the same word have one *home*, whose bigrams are one shard; a busy home's longer n-grams are split
 further by the word before. So a scoring task maps one file per order, however large the model is.
+A frequent token's unigram count is known to every task; any other token's is joined to its n-gram
+on the way, so the scores do not depend on how many tokens count as frequent.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burstlens.llm import ngram_trie, storage
-from burstlens.llm.arrays import GOLDEN, bounds_of, run_bounds
+from burstlens.llm.arrays import GOLDEN, bounds_of, from_binary, run_bounds, to_binary
 from burstlens.llm.documents import map_texts, once_per_worker, one_row_per_id, texts_of
 from burstlens.llm.ngram_trie import NgramTrie, add_up
-from burstlens.llm.packets import NO_PACKETS, PACKETS, Exchange
+from burstlens.llm.packets import NO_PACKETS, PACKETS, Exchange, balanced
 from burstlens.llm.unigrams import (
     BLOCK_BYTES,
     FrequentTokens,
@@ -32,6 +36,7 @@ from burstlens.llm.unigrams import (
     count_unigrams,
     token_hashes,
 )
+from burstlens.operators.keyed import lookup
 from burstlens.sources.files import Files
 
 MANIFEST = "manifest.json"
@@ -39,6 +44,8 @@ MANIFEST = "manifest.json"
 # Log probabilities are added up as multiples of this, so that the order of addition cannot matter.
 _UNIT = 2.0**-14
 
+_DOCUMENT = "doc_id long, n_tokens long, frequent_logs double"
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -138,30 +145,98 @@ class LanguageModel:
         A null or empty text is just the end token. Long texts are scored whole. Rows that share an
         id are one document, that with the least text, and a row without an id is left out.
         """
-        spark, docs = docs.sparkSession, one_row_per_id(texts_of(docs))
+        docs, layout = one_row_per_id(texts_of(docs)), self._layout(docs.sparkSession)
+        rare = self._score_rare(self._count_rare(docs, layout), layout)
+        per_document = rare.groupBy("doc_id", "n_tokens").agg(
+            F.count_if(F.col("count") == 0).alias("n_unknown"),
+            (F.max("frequent_logs") + F.expr("sum(log10(nvl(count, 0) + 1))")).alias("logs"),
+            F.sum("units").alias("rare_units"),
+        )
+        scale = math.log10(self.unigrams.total + self.unigrams.distinct + 1)
+        return per_document.join(self._score_frequent(docs, layout), "doc_id", "left").select(
+            "doc_id",
+            "n_tokens",
+            F.expr("n_tokens - n_unknown AS n_known"),
+            (F.col("logs") - F.col("n_tokens") * scale).alias("base_score"),
+            (F.expr("-(rare_units + nvl(units, 0))") * _UNIT).alias("score"),
+        )
+
+    def _score_frequent(self, docs: DataFrame, layout: Callable[[], Layout]) -> DataFrame:
+        """Per document, the ``units`` that its frequent tokens cost. They travel as packets."""
         folder, order, load = self.folder, self.settings.order, self.settings.shard_tokens
-        layout = self._layout(spark)
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         lookups = Exchange(layout().shards(order), order + 1, load)
-        sums = Exchange(int(spark.conf.get("spark.sql.shuffle.partitions")), 2, load, add_up)
+        sums = Exchange(partitions, 2, load, add_up)
 
         def ask(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             shards, grams, bounds = layout().grams(texts)
-            owners = np.repeat(doc_ids.to_numpy(), np.diff(bounds))
-            return lookups.send(shards, np.vstack([owners, grams]))
+            records = np.vstack([np.repeat(doc_ids.to_numpy(), np.diff(bounds)), grams])
+            frequent = grams[-1] < layout().frequent.count
+            shards, records = shards[frequent], records.compress(frequent, axis=1)
+            return lookups.send(shards, records)
 
         def answer(shard: int, records: np.ndarray) -> pa.RecordBatch:
             owners, grams = records[0], records[1:]
-            units = np.rint(-np.log10(_probabilities(folder, layout(), shard, grams)) / _UNIT)
+            units = _units(folder, layout(), shard, grams, layout().frequent.counts[grams[-1]])
             firsts = run_bounds(owners)[:-1]
-            partial = np.vstack([owners[firsts], np.add.reduceat(units.astype(np.int64), firsts)])
-            return replace(sums, combine=None).send(_bucket(partial[0], sums.destinations), partial)
+            partial = np.vstack([owners[firsts], np.add.reduceat(units, firsts)])
+            return replace(sums, combine=None).send(_bucket(partial[0], partitions), partial)
 
         def total(_: int, records: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"doc_id": records[0], "score": 0.0 - records[1] * _UNIT})
+            return pa.record_batch({"doc_id": records[0], "units": records[1]})
 
         answers = lookups.deliver_parts(map_texts(docs, ask, PACKETS, BLOCK_BYTES), answer, PACKETS)
-        scores = sums.deliver_combined(answers, total, "doc_id long, score double")
-        return self.unigrams.score(docs).join(scores, "doc_id")
+        return sums.deliver_combined(answers, total, "doc_id long, units long")
+
+    def _count_rare(self, docs: DataFrame, layout: Callable[[], Layout]) -> DataFrame:
+        """Every token that is not frequent, with its ``shard``, ``context`` and training ``count``.
+
+        A document without such tokens has one row, in which these are null.
+        """
+
+        def find(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+            frequent, (shards, grams, bounds) = layout().frequent, layout().grams(texts)
+            logs = frequent.logs.take(grams[-1], mode="clip")
+            rare = np.flatnonzero(grams[-1] >= frequent.count)
+            context_bounds = np.arange(len(rare) + 1) * (len(grams) - 1)
+            contexts = to_binary(grams[:-1, rare].T.ravel(), context_bounds)
+            found = pa.StructArray.from_arrays(
+                [shards[rare], contexts, grams[-1, rare]], ["shard", "context", "token"]
+            )
+            return pa.record_batch(
+                {
+                    "doc_id": doc_ids,
+                    "n_tokens": np.diff(bounds),
+                    "frequent_logs": np.add.reduceat(logs, bounds[:-1]),
+                    "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), found),
+                }
+            )
+
+        schema = f"{_DOCUMENT}, rare array<struct<shard: long, context: binary, token: long>>"
+        rare = map_texts(docs, find, schema, BLOCK_BYTES).select("*", F.inline_outer("rare"))
+        rare = rare.drop("rare").withColumn("token", _or_own_key("token"))
+        counted = lookup(rare, self.unigrams.counts, ["token"], "left")
+        return counted.withColumn("count", F.expr("nvl2(shard, nvl(count, 0), NULL)"))
+
+    def _score_rare(self, rare: DataFrame, layout: Callable[[], Layout]) -> DataFrame:
+        """Take the rows of :meth:`_count_rare` to their shards, and give each its ``units``."""
+        folder = self.folder
+
+        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                shards, units = batch["shard"].fill_null(-1).to_numpy(), np.zeros(len(batch), int)
+                for first, end in pairwise(run_bounds(shards)):
+                    if (shard := int(shards[first])) >= 0:
+                        rows = batch.slice(first, end - first)
+                        contexts = from_binary(rows["context"], np.int64)[0].reshape(len(rows), -1)
+                        grams = np.vstack([contexts.T, rows["token"].to_numpy()])
+                        counts = rows["count"].to_numpy()
+                        units[first:end] = _units(folder, layout(), shard, grams, counts)
+                kept = batch.select(["doc_id", "n_tokens", "frequent_logs", "count"])
+                yield kept.append_column("units", pa.array(units))
+
+        by_shard = balanced(rare.withColumn("key", _or_own_key("shard")))
+        return by_shard.mapInArrow(answer, f"{_DOCUMENT}, count long, units long")
 
     @classmethod
     def _with_unigrams(
@@ -203,13 +278,20 @@ class LanguageModel:
         packets.write.format("noop").mode("append").save()
 
 
-def _probabilities(folder: str, layout: Layout, shard: int, grams: np.ndarray) -> np.ndarray:
-    """The probability of each gram's token after its context, for grams of one shard."""
-    result = layout.frequent.probabilities(grams[-1])
+def _units(
+    folder: str, layout: Layout, shard: int, grams: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Minus the log10 probability, in units, of one shard's grams whose tokens have ``counts``."""
+    result = layout.frequent.add_one(counts)
     for order in range(2, len(grams) + 1):
         arrays = storage.map_arrays(_trie_path(folder, order, layout.shard_at(order, shard)))
         result = NgramTrie(arrays).interpolate(_shortened(grams, order), result)
-    return np.minimum(result, 1.0)
+    return np.rint(-np.log10(np.minimum(result, 1.0)) / _UNIT).astype(np.int64)
+
+
+def _or_own_key(name: str) -> Column:
+    """Where the column is null, a negative key of the document's own, so that nulls spread out."""
+    return F.coalesce(name, F.xxhash64("doc_id").bitwiseOR(-(2**63)))
 
 
 @contextmanager

@@ -58,7 +58,7 @@ class Exchange:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (receive(key, part[1:]) for key, part in self._parts(batches))
 
-        return _balanced(self._relayed(packets)).mapInArrow(run, schema)
+        return balanced(self._relayed(packets)).mapInArrow(run, schema)
 
     def deliver_combined(
         self, packets: DataFrame, receive: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
@@ -90,7 +90,7 @@ class Exchange:
             return (self._packets(part, span) for _, part in self._parts(batches))
 
         for span in self._spans()[1:]:
-            packets = _balanced(packets).mapInArrow(partial(relay, span), PACKETS)
+            packets = balanced(packets).mapInArrow(partial(relay, span), PACKETS)
         return packets
 
     def _packets(self, addressed: np.ndarray, span: int) -> pa.RecordBatch:
@@ -119,16 +119,17 @@ class Exchange:
             yield key, _drained(waiting)
 
 
+def balanced(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``key`` together, in several tasks if they are too many for one."""
+    return rows.hint("rebalance", "key").sortWithinPartitions("key")
+
+
 def _drained(waiting: list[np.ndarray]) -> np.ndarray:
     records = np.hstack(waiting)
     waiting.clear()
     return records
 
 
-def _balanced(packets: DataFrame) -> DataFrame:
-    return packets.hint("rebalance", "key").sortWithinPartitions("key")
-
-
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Each field as planes of its first, second and third bytes, and a list of larger values.
 

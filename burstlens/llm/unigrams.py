@@ -1,4 +1,4 @@
-"""The tokens of a language model, their counts over a corpus, and add-one unigram scores.
+"""The tokens of a language model, their counts over a corpus, and add-one unigram estimates.
 
 A text's tokens are its words with A to Z lower-cased, and then an end token. A token is identified
 by a 63-bit hash. All counts live in a table; only those of a bounded number of the most frequent
@@ -7,7 +7,6 @@ tokens, which would be hot keys in a join, are also broadcast.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstlens.llm.arrays import bounds_of
-from burstlens.llm.documents import map_texts, once_per_worker
+from burstlens.llm.documents import map_texts
 from burstlens.llm.words import word_hashes
-from burstlens.operators.keyed import lookup
 
 END = 2**63 - 1
 
@@ -38,14 +36,13 @@ class FrequentTokens:
     """The most frequent tokens, given from the most frequent down, and the corpus's totals."""
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
-        self.count, self.logs = len(counts), np.log10(np.append(counts, 0) + 1.0)
+        self.count, self.counts, self._denominator = len(counts), counts, total + distinct + 1
+        self.logs = np.log10(np.append(counts, 0) + 1.0)
         self._ranks = np.append(np.argsort(tokens), -1)
         self._sorted = np.append(np.sort(tokens), END)
         # Hashes are even, so their leading bits tell within a step or two where they sort.
         self._shift = 62 - len(tokens).bit_length()
         self._starts = bounds_of(np.bincount(self._sorted >> self._shift))
-        rare = (total - int(counts.sum())) / (distinct + 1 - len(counts))
-        self._probabilities = (np.append(counts, rare) + 1) / (total + distinct + 1)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """A frequent token's rank, which compresses well, and any other token's hash."""
@@ -57,9 +54,9 @@ class FrequentTokens:
         frequent = (self._sorted[places] == hashes) & (places < self.count)
         return np.where(frequent, self._ranks[places], hashes)
 
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        """Add-one estimates; the other tokens and the unknown one share the rest evenly."""
-        return self._probabilities.take(ids, mode="clip")
+    def add_one(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens, frequent or not, that occurred ``counts`` times."""
+        return (counts + 1) / self._denominator
 
 
 @dataclass(frozen=True)
@@ -89,40 +86,6 @@ class Unigrams:
     def distinct(self) -> int:
         return self.summary[3]
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Per ``doc_id``: ``n_tokens``, the ``n_known`` of them, and the log10 ``base_score``."""
-        frequent = once_per_worker(docs.sparkSession, FrequentTokens, *self.summary)
-
-        def score_frequent(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-            hashes, bounds = token_hashes(texts)
-            ids = frequent().ids(hashes)
-            rare = np.flatnonzero(ids >= frequent().count)
-            return pa.record_batch(
-                {
-                    "doc_id": doc_ids,
-                    "n_tokens": np.diff(bounds),
-                    "logs": np.add.reduceat(frequent().logs.take(ids, mode="clip"), bounds[:-1]),
-                    "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), ids[rare]),
-                }
-            )
-
-        schema = "doc_id long, n_tokens long, logs double, rare array<long>"
-        partial = map_texts(docs, score_frequent, schema, BLOCK_BYTES)
-        partial = partial.withColumn("token", F.explode_outer("rare")).drop("rare")
-        # A document without rare tokens gets a key of its own that matches nothing.
-        spread = F.coalesce("token", F.xxhash64("doc_id").bitwiseOR(-(2**63)))
-        unknown = F.count_if((F.col("token") >= 0) & F.col("count").isNull())
-        rare_logs = F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1))
-        scale = F.col("n_tokens") * math.log10(self.total + self.distinct + 1)
-        return (
-            lookup(partial.withColumn("token", spread), self.counts, ["token"], "left")
-            .groupBy("doc_id", "n_tokens")
-            .agg(
-                (F.col("n_tokens") - unknown).alias("n_known"),
-                (F.max("logs") + rare_logs - scale).alias("base_score"),
-            )
-        )
-
 
 def count_unigrams(docs: DataFrame) -> DataFrame:
     """Every ``token`` of the documents with its ``count``."""

@@ -134,6 +134,18 @@ def test_tokens_beyond_the_broadcast_keep_their_exact_counts(spark, folder):
     assert found[2][4] < -10 < -1 < found[1][4]
 
 
+def test_scores_do_not_depend_on_how_many_tokens_are_broadcast(spark, folder):
+    train = [*ODD_TEXTS, *map(prose, range(100))]
+    scored = [*train[:20], *map(prose, range(100, 110)), "unseen the unseen of unseen and"]
+    plain = PlainModel(train, 3)
+    for max_frequent in (0, 30):
+        chosen = ModelSettings(shard_tokens=2000, max_frequent=max_frequent)
+        model = LanguageModel.train(documents(spark, train), f"{folder}/{max_frequent}", chosen)
+        assert len(model.unigrams.summary[0]) <= max_frequent < model.unigrams.distinct
+        found = tuples(model.score(documents(spark, scored)))
+        assert found == [(n, *plain.row(text)) for n, text in enumerate(scored)]
+
+
 def test_an_untrained_model_repeated_rows_and_empty_tables(spark, folder):
     model = LanguageModel.train(documents(spark, []), folder)
     docs = documents(spark, [(1, "a b"), (1, "a b"), (2, "b"), (2, "a b c"), (None, "a")])
