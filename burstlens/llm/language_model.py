@@ -7,28 +7,27 @@ suffixes on as the continuation counts of the order below. Bigrams fall back on
 Scoring takes the n-grams to the model rather than the model to the texts. All contexts that end in
 the same word have one *home*, whose bigrams are one shard; a busy home's longer n-grams are split
 further by the word before. So a scoring task maps one file per order, however large the model is.
-A frequent token's unigram count is known to every task; any other token's is joined to its n-gram
-on the way, so the scores do not depend on how many tokens count as frequent.
+A frequent token's unigram count is known to every task. Any other token is first scored as unknown
+and then corrected by a join with all counts, so scores do not depend on how many are frequent.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from itertools import pairwise
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.llm import ngram_trie, storage
-from burstlens.llm.arrays import GOLDEN, bounds_of, from_binary, run_bounds, to_binary
+from burstlens.llm.arrays import GOLDEN, bounds_of, run_bounds
 from burstlens.llm.documents import map_texts, once_per_worker, one_row_per_id, texts_of
 from burstlens.llm.ngram_trie import NgramTrie, add_up
-from burstlens.llm.packets import NO_PACKETS, PACKETS, Exchange, balanced
+from burstlens.llm.packets import NO_PACKETS, PACKETS, Exchange
 from burstlens.llm.unigrams import (
     BLOCK_BYTES,
     FrequentTokens,
@@ -44,7 +43,9 @@ MANIFEST = "manifest.json"
 # Log probabilities are added up as multiples of this, so that the order of addition cannot matter.
 _UNIT = 2.0**-14
 
-_DOCUMENT = "doc_id long, n_tokens long, frequent_logs double"
+# A finding is a document, a subject and a value. Its subject is a rare token or one of these sums.
+_COST, _LENGTH, _FREQUENT_LOGS = _SUMS = range(3)
+_TALLIES = "doc_id long, token long, value long, n_tokens long, logs double"
 
 
 @dataclass(frozen=True)
@@ -145,98 +146,58 @@ class LanguageModel:
         A null or empty text is just the end token. Long texts are scored whole. Rows that share an
         id are one document, that with the least text, and a row without an id is left out.
         """
-        docs, layout = one_row_per_id(texts_of(docs)), self._layout(docs.sparkSession)
-        rare = self._score_rare(self._count_rare(docs, layout), layout)
-        per_document = rare.groupBy("doc_id", "n_tokens").agg(
-            F.count_if(F.col("count") == 0).alias("n_unknown"),
-            (F.max("frequent_logs") + F.expr("sum(log10(nvl(count, 0) + 1))")).alias("logs"),
-            F.sum("units").alias("rare_units"),
-        )
-        scale = math.log10(self.unigrams.total + self.unigrams.distinct + 1)
-        return per_document.join(self._score_frequent(docs, layout), "doc_id", "left").select(
-            "doc_id",
-            "n_tokens",
-            F.expr("n_tokens - n_unknown AS n_known"),
-            (F.col("logs") - F.col("n_tokens") * scale).alias("base_score"),
-            (F.expr("-(rare_units + nvl(units, 0))") * _UNIT).alias("score"),
+        tallies = self._tallies(one_row_per_id(texts_of(docs)))
+        # A row of sums gets a key of its own that matches nothing.
+        spread = F.coalesce("token", F.xxhash64("doc_id").bitwiseOR(-(2**63)))
+        tallies = tallies.withColumn("token", spread)
+        counted = lookup(tallies, self.unigrams.counts, ["token"], "left")
+        is_rare, count = F.col("token") >= 0, F.coalesce("count", F.lit(0))
+        gain = F.rint(F.log10(1 + count * F.pow(10, F.col("value") * -_UNIT)) / _UNIT)
+        n_tokens, scale = F.sum("n_tokens"), self.unigrams.total + self.unigrams.distinct + 1
+        logs = F.sum("logs") + F.sum(F.log10(count + 1))
+        return counted.groupBy("doc_id").agg(
+            n_tokens.alias("n_tokens"),
+            (n_tokens - F.count_if(is_rare & (count == 0))).alias("n_known"),
+            (logs - n_tokens * math.log10(scale)).alias("base_score"),
+            (F.sum(F.when(is_rare, gain).otherwise(-F.col("value"))) * _UNIT).alias("score"),
         )
 
-    def _score_frequent(self, docs: DataFrame, layout: Callable[[], Layout]) -> DataFrame:
-        """Per document, the ``units`` that its frequent tokens cost. They travel as packets."""
+    def _tallies(self, docs: DataFrame) -> DataFrame:
+        """Send the n-grams of one scan to their shards, and :func:`_tally` what these find."""
         folder, order, load = self.folder, self.settings.order, self.settings.shard_tokens
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lookups = Exchange(layout().shards(order), order + 1, load)
-        sums = Exchange(partitions, 2, load, add_up)
+        spark, layout = docs.sparkSession, self._layout(docs.sparkSession)
+        # What the scan knows about a whole text travels along, addressed to no real shard.
+        no_shard = layout().shards(order)
+        lookups = Exchange(no_shard + 1, order + 1, load)
+        findings = Exchange(int(spark.conf.get("spark.sql.shuffle.partitions")), 3, load)
 
         def ask(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             shards, grams, bounds = layout().grams(texts)
-            records = np.vstack([np.repeat(doc_ids.to_numpy(), np.diff(bounds)), grams])
-            frequent = grams[-1] < layout().frequent.count
-            shards, records = shards[frequent], records.compress(frequent, axis=1)
-            return lookups.send(shards, records)
+            logs = np.add.reduceat(layout().frequent.logs.take(grams[-1], mode="clip"), bounds[:-1])
+            known = np.zeros((order + 1, len(logs)), np.int64)
+            known[:3] = doc_ids.to_numpy(), np.diff(bounds), logs.view(np.int64)
+            questions = lookups.send(shards, [np.repeat(known[0], known[1]), *grams])
+            return pa.concat_batches([questions, lookups.send(np.full(len(logs), no_shard), known)])
+
+        def report(*found: tuple[np.ndarray, np.ndarray | int, np.ndarray]) -> pa.RecordBatch:
+            records = np.hstack([np.broadcast_arrays(*fields) for fields in found])
+            records = records.take(np.argsort(records[0], kind="stable"), axis=1)
+            return findings.send(_bucket(records[0], findings.destinations), records)
 
         def answer(shard: int, records: np.ndarray) -> pa.RecordBatch:
             owners, grams = records[0], records[1:]
-            units = _units(folder, layout(), shard, grams, layout().frequent.counts[grams[-1]])
+            if shard == no_shard:
+                return report((owners, _LENGTH, records[1]), (owners, _FREQUENT_LOGS, records[2]))
+            whole, from_unigram = _probabilities(folder, layout(), shard, grams)
             firsts = run_bounds(owners)[:-1]
-            partial = np.vstack([owners[firsts], np.add.reduceat(units, firsts)])
-            return replace(sums, combine=None).send(_bucket(partial[0], partitions), partial)
-
-        def total(_: int, records: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"doc_id": records[0], "units": records[1]})
-
-        answers = lookups.deliver_parts(map_texts(docs, ask, PACKETS, BLOCK_BYTES), answer, PACKETS)
-        return sums.deliver_combined(answers, total, "doc_id long, units long")
-
-    def _count_rare(self, docs: DataFrame, layout: Callable[[], Layout]) -> DataFrame:
-        """Every token that is not frequent, with its ``shard``, ``context`` and training ``count``.
-
-        A document without such tokens has one row, in which these are null.
-        """
-
-        def find(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-            frequent, (shards, grams, bounds) = layout().frequent, layout().grams(texts)
-            logs = frequent.logs.take(grams[-1], mode="clip")
-            rare = np.flatnonzero(grams[-1] >= frequent.count)
-            context_bounds = np.arange(len(rare) + 1) * (len(grams) - 1)
-            contexts = to_binary(grams[:-1, rare].T.ravel(), context_bounds)
-            found = pa.StructArray.from_arrays(
-                [shards[rare], contexts, grams[-1, rare]], ["shard", "context", "token"]
-            )
-            return pa.record_batch(
-                {
-                    "doc_id": doc_ids,
-                    "n_tokens": np.diff(bounds),
-                    "frequent_logs": np.add.reduceat(logs, bounds[:-1]),
-                    "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), found),
-                }
+            rare = np.flatnonzero(grams[-1] >= layout().frequent.count)
+            return report(
+                (owners[firsts], _COST, np.add.reduceat(_units(whole), firsts)),
+                (owners[rare], grams[-1, rare], _units(from_unigram[rare] / whole[rare])),
             )
 
-        schema = f"{_DOCUMENT}, rare array<struct<shard: long, context: binary, token: long>>"
-        rare = map_texts(docs, find, schema, BLOCK_BYTES).select("*", F.inline_outer("rare"))
-        rare = rare.drop("rare").withColumn("token", _or_own_key("token"))
-        counted = lookup(rare, self.unigrams.counts, ["token"], "left")
-        return counted.withColumn("count", F.expr("nvl2(shard, nvl(count, 0), NULL)"))
-
-    def _score_rare(self, rare: DataFrame, layout: Callable[[], Layout]) -> DataFrame:
-        """Take the rows of :meth:`_count_rare` to their shards, and give each its ``units``."""
-        folder = self.folder
-
-        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shards, units = batch["shard"].fill_null(-1).to_numpy(), np.zeros(len(batch), int)
-                for first, end in pairwise(run_bounds(shards)):
-                    if (shard := int(shards[first])) >= 0:
-                        rows = batch.slice(first, end - first)
-                        contexts = from_binary(rows["context"], np.int64)[0].reshape(len(rows), -1)
-                        grams = np.vstack([contexts.T, rows["token"].to_numpy()])
-                        counts = rows["count"].to_numpy()
-                        units[first:end] = _units(folder, layout(), shard, grams, counts)
-                kept = batch.select(["doc_id", "n_tokens", "frequent_logs", "count"])
-                yield kept.append_column("units", pa.array(units))
-
-        by_shard = balanced(rare.withColumn("key", _or_own_key("shard")))
-        return by_shard.mapInArrow(answer, f"{_DOCUMENT}, count long, units long")
+        answers = lookups.deliver_parts(map_texts(docs, ask, PACKETS, BLOCK_BYTES), answer, PACKETS)
+        return findings.deliver_parts(answers, lambda _, records: _tally(*records), _TALLIES)
 
     @classmethod
     def _with_unigrams(
@@ -258,7 +219,7 @@ class LanguageModel:
         }
 
         def send_once_each(shards: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
-            return exchanges[len(grams)].send(shards, np.vstack([grams, np.ones_like(shards)]))
+            return exchanges[len(grams)].send(shards, [*grams, np.ones_like(shards)])
 
         def count(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             return send_once_each(*layout().grams(texts)[:2])
@@ -278,20 +239,48 @@ class LanguageModel:
         packets.write.format("noop").mode("append").save()
 
 
-def _units(
-    folder: str, layout: Layout, shard: int, grams: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """Minus the log10 probability, in units, of one shard's grams whose tokens have ``counts``."""
-    result = layout.frequent.add_one(counts)
+def _probabilities(
+    folder: str, layout: Layout, shard: int, grams: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For grams of one shard, each token's probability and the part of it that its unigram gives.
+
+    A rare token is taken to be unknown. Each time that it did occur adds that part once more.
+    """
+    whole = from_unigram = layout.frequent.probabilities(grams[-1])
     for order in range(2, len(grams) + 1):
         arrays = storage.map_arrays(_trie_path(folder, order, layout.shard_at(order, shard)))
-        result = NgramTrie(arrays).interpolate(_shortened(grams, order), result)
-    return np.rint(-np.log10(np.minimum(result, 1.0)) / _UNIT).astype(np.int64)
+        own, weight = NgramTrie(arrays).terms(_shortened(grams, order))
+        whole, from_unigram = own + weight * whole, weight * from_unigram
+    return whole, from_unigram
+
 
+def _units(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(np.minimum(probabilities, 1.0)) / -_UNIT).astype(np.int64)
 
-def _or_own_key(name: str) -> Column:
-    """Where the column is null, a negative key of the document's own, so that nulls spread out."""
-    return F.coalesce(name, F.xxhash64("doc_id").bitwiseOR(-(2**63)))
+
+def _tally(owners: np.ndarray, subjects: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """A row of sums for each document, and a row for each rare ``token``.
+
+    The ``value`` is in units: of the text's probability, or of the unigram's share in the token's.
+    """
+    doc_ids, places = np.unique(owners, return_inverse=True)
+    rare = np.flatnonzero(subjects >= len(_SUMS))
+    zeros, nulls = np.zeros(len(rare), np.int64), pa.nulls(len(doc_ids), pa.int64())
+
+    def sums(subject: int, terms: np.ndarray) -> np.ndarray:
+        about, totals = subjects == subject, np.zeros(len(doc_ids), terms.dtype)
+        np.add.at(totals, places[about], terms[about])
+        return totals
+
+    return pa.record_batch(
+        {
+            "doc_id": np.append(doc_ids, owners[rare]),
+            "token": pa.concat_arrays([nulls, pa.array(subjects[rare])]),
+            "value": np.append(sums(_COST, values), values[rare]),
+            "n_tokens": np.append(sums(_LENGTH, values), zeros),
+            "logs": np.append(sums(_FREQUENT_LOGS, values.view(np.float64)), zeros),
+        }
+    )
 
 
 @contextmanager

@@ -63,11 +63,11 @@ class NgramTrie:
     def __init__(self, arrays: Mapping[str, np.ndarray]) -> None:
         self._arrays = arrays
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each gram's last word, given its probability at the order below."""
+    def terms(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's discounted probability, and its context's weight for the order below."""
         contexts, leaves = self.find(grams)
-        weight = self._values("weight", contexts, absent=1.0)
-        return self._values("probability", leaves, absent=0.0) + weight * lower
+        weights = self._values("weight", contexts, absent=1.0)
+        return self._values("probability", leaves, absent=0.0), weights
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each gram's context node and leaf, or ``ABSENT``.
@@ -80,13 +80,14 @@ class NgramTrie:
             (EliasFano(self._arrays[f"pointers{level}"]), EliasFano(self._arrays[f"words{level}"]))
             for level in range(len(grams))
         ]
-        order, found = np.argsort(_sort_keys(places)), np.empty((2, grams.shape[1]), np.int64)
+        order = np.argsort(_sort_keys(places))
+        contexts, leaves = np.empty((2, grams.shape[1]), np.int32)
         for some in np.split(order, range(_GRAMS_PER_WALK, len(order), _GRAMS_PER_WALK)):
             nodes = np.zeros(len(some), np.int64)
             for level, place in zip(levels, places):
-                parents, nodes = nodes, _children(*level, nodes, numbers[place[some]])
-            found[0, some], found[1, some] = parents, nodes
-        return found[0], found[1]
+                parents, nodes = nodes, _children(*level, nodes, numbers.take(place.take(some)))
+            contexts[some], leaves[some] = parents, nodes
+        return contexts, leaves
 
     def _numbers(self, words: np.ndarray) -> np.ndarray:
         """The shard's own number for each of some sorted words, or ``ABSENT``."""
@@ -99,9 +100,10 @@ class NgramTrie:
         return np.concatenate(numbers)
 
     def _values(self, name: str, nodes: np.ndarray, absent: float) -> np.ndarray:
-        values, found = np.full(len(nodes), absent), np.flatnonzero(nodes != ABSENT)
-        values[found] = self._arrays[f"{name}_values"][self._arrays[f"{name}_codes"][nodes[found]]]
-        return values
+        values, codes = self._arrays[f"{name}_values"], self._arrays[f"{name}_codes"]
+        if not len(codes):
+            return np.full(len(nodes), absent)
+        return np.where(nodes == ABSENT, absent, values.take(codes.take(nodes)))
 
 
 def _children(
@@ -111,8 +113,10 @@ def _children(
     runs = run_bounds(parents, numbers)
     parents, numbers = parents[runs[:-1]], numbers[runs[:-1]]
     alive = np.flatnonzero((parents != ABSENT) & (numbers != ABSENT))
+    families = run_bounds(parents[alive])
+    heads, sizes = parents[alive[families[:-1]]], np.diff(families)
     # The level starts with a 0, so child i has the index i + 1 and its base the pointer's.
-    base, end = words[pointers[parents[alive]]], pointers[parents[alive] + 1]
+    base, end = np.repeat(words[pointers[heads]], sizes), np.repeat(pointers[heads + 1], sizes)
     index, equal = words.successor(base + numbers[alive] + 1)
     children = np.full(len(parents), ABSENT)
     children[alive] = np.where(equal & (index <= end), index - 1, ABSENT)

@@ -7,12 +7,13 @@ the columns of a two-dimensional array of 64-bit integers, with one row per fiel
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from io import BytesIO
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,9 @@ class Exchange:
     combine: Callable[[np.ndarray], np.ndarray] | None = None
     fan_out: int = 1024
 
-    def send(self, destination: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    def send(self, destination: np.ndarray, records: Iterable[np.ndarray]) -> pa.RecordBatch:
         """Rows of the schema ``PACKETS`` that take each record towards its destination."""
-        return self._packets(np.vstack([destination, records]), self._spans()[0])
+        return self._packets([destination, *records], self._spans()[0])
 
     def deliver_parts(
         self, packets: DataFrame, receive: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
@@ -56,24 +57,24 @@ class Exchange:
         """
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (receive(key, part[1:]) for key, part in self._parts(batches))
+            return (receive(key, part) for key, part in self._parts(batches))
 
-        return balanced(self._relayed(packets)).mapInArrow(run, schema)
+        return _balanced(self._relayed(packets)).mapInArrow(run, schema)
 
     def deliver_combined(
         self, packets: DataFrame, receive: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """Call ``receive`` once for every destination, with all its records, if any, combined."""
-        nothing = np.zeros((self.fields + 1, 0), np.int64)
+        nothing = np.zeros((self.fields, 0), np.int64)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for key, parts in groupby(self._parts(batches), itemgetter(0)):
-                yield receive(key, reduce(absorb, parts, nothing[1:]))
+                yield receive(key, reduce(absorb, parts, nothing))
 
         def absorb(held: np.ndarray, part: tuple[int, np.ndarray]) -> np.ndarray:
-            return self.combine(np.hstack([held, part[1][1:]]))
+            return self.combine(np.hstack([held, part[1]]))
 
-        empty = F.lit(_pack(nothing, zstandard.ZstdCompressor()))
+        empty = F.lit(_frame([0], [], zstandard.ZstdCompressor()))
         to_all = packets.sparkSession.range(self.destinations).select("id", empty)
         gathered = self._relayed(packets).union(to_all).repartition("key")
         return gathered.sortWithinPartitions("key").mapInArrow(run, schema)
@@ -87,24 +88,27 @@ class Exchange:
 
     def _relayed(self, packets: DataFrame) -> DataFrame:
         def relay(span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self._packets(part, span) for _, part in self._parts(batches))
+            return (self._packets(part, span) for _, part in self._parts(batches, addressed=True))
 
         for span in self._spans()[1:]:
-            packets = balanced(packets).mapInArrow(partial(relay, span), PACKETS)
+            packets = _balanced(packets).mapInArrow(partial(relay, span), PACKETS)
         return packets
 
-    def _packets(self, addressed: np.ndarray, span: int) -> pa.RecordBatch:
+    def _packets(self, addressed: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+        """Records keep their destination, the first field, until the key alone tells it."""
         if self.combine:
-            addressed = self.combine(addressed)
-        keys = addressed[0] // span
-        order = np.argsort((keys % self.fan_out).astype(np.uint16), kind="stable")
-        runs, compressor = run_bounds(keys[order]), zstandard.ZstdCompressor(level=1)
-        packed = [_pack(addressed.take(order[a:b], axis=1), compressor) for a, b in pairwise(runs)]
-        return pa.record_batch(
-            {"key": keys[order[runs[:-1]]], "packet": pa.array(packed, pa.binary())}
-        )
-
-    def _parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+            addressed = self.combine(np.vstack(addressed))
+        keys, fields = addressed[0] // span, addressed if span > 1 else addressed[1:]
+        if (keys[1:] < keys[:-1]).any():
+            order = np.argsort((keys - keys.min()).astype(np.uint16), kind="stable")
+            keys, fields = keys.take(order), (field.take(order) for field in fields)
+        runs = run_bounds(keys)
+        packed = pa.array(_pack(fields, runs), pa.binary())
+        return pa.record_batch({"key": keys[runs[:-1]], "packet": packed})
+
+    def _parts(
+        self, batches: Iterable[pa.RecordBatch], addressed: bool = False
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """The records of packets sorted by key, about ``load`` of one key at a time."""
         rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["packet"]))
         decompressor = zstandard.ZstdDecompressor()
@@ -114,12 +118,12 @@ class Exchange:
                 if count >= self.load:
                     yield key, _drained(waiting)
                     count = 0
-                waiting.append(_unpack(packet.as_py(), self.fields + 1, decompressor))
+                waiting.append(_unpack(packet.as_py(), self.fields + addressed, decompressor))
                 count += waiting[-1].shape[1]
             yield key, _drained(waiting)
 
 
-def balanced(rows: DataFrame) -> DataFrame:
+def _balanced(rows: DataFrame) -> DataFrame:
     """Bring the rows of each ``key`` together, in several tasks if they are too many for one."""
     return rows.hint("rebalance", "key").sortWithinPartitions("key")
 
@@ -130,26 +134,57 @@ def _drained(waiting: list[np.ndarray]) -> np.ndarray:
     return records
 
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Each field as planes of its first, second and third bytes, and a list of larger values.
+def _pack(fields: Iterable[np.ndarray], runs: np.ndarray) -> list[bytes]:
+    """One packet for each run of the records."""
+    coded, compressor = [_Coded.of(field, runs) for field in fields], zstandard.ZstdCompressor(1)
+    packets = []
+    for run, (start, end) in enumerate(pairwise(runs.tolist())):
+        header, blocks = [end - start], []
+        for field in coded:
+            large = field.large[field.large_bounds[run] : field.large_bounds[run + 1]]
+            header += [field.rising, len(large), len(field.planes)]
+            blocks += [large, *(plane[start:end] for plane in field.planes)]
+        packets.append(_frame(header, blocks, compressor))
+    return packets
 
-    A rising field is stored as its steps. Planes differ greatly in their statistics, so each is a
-    block of its own in the compressed frame.
+
+class _Coded(NamedTuple):
+    """A field as planes of its first, second and third bytes, and each run's larger values.
+
+    A field that rises within every run is stored as its steps.
     """
-    header, blocks = [records.shape[1]], []
-    for field in records.view(np.uint64):
-        rising = (field[1:] >= field[:-1]).all()
-        values = np.diff(field, prepend=np.uint64(0)) if rising else field.copy()
-        large = np.flatnonzero(values >= _LARGE)
-        blocks.append(values[large].astype("<u8"))
+
+    rising: bool
+    planes: list[np.ndarray]
+    large: np.ndarray
+    large_bounds: list[int]
+
+    @classmethod
+    def of(cls, field: np.ndarray, runs: np.ndarray) -> _Coded:
+        field, firsts = field.view(np.uint64), runs[:-1]
+        falls = field[1:] < field[:-1]
+        falls[firsts[1:] - 1] = False
+        values = field
+        if rising := not falls.any():
+            values = np.ediff1d(field, to_begin=field[:1])
+            values[firsts] = field[firsts]
+        places = np.flatnonzero(values >= _LARGE)
         # A 0 marks the place of a large value.
-        values += 1
-        values[large] = 0
-        width = -(-int(values.max(initial=0)).bit_length() // 8)
-        blocks += [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
-        header += [rising, len(large), width]
+        small = values.astype(np.uint32)
+        small += 1
+        small[places] = 0
+        width = -(-int(small.max(initial=0)).bit_length() // 8)
+        planes = [(small >> 8 * byte).astype(np.uint8) for byte in range(width)]
+        large_bounds = np.searchsorted(places, runs).tolist()
+        return cls(rising, planes, values[places].astype("<u8"), large_bounds)
+
+
+def _frame(
+    header: list[int], blocks: list[np.ndarray], compressor: zstandard.ZstdCompressor
+) -> bytes:
+    """Planes differ greatly in their statistics, so each is a block of its own in the frame."""
     frame, packed = compressor.compressobj(), []
-    for block in (np.array(header, "<i4"), *blocks):
+    for block in filter(len, (np.array(header, "<i4"), *blocks)):
         packed += [frame.compress(block), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*packed, frame.flush()])
 

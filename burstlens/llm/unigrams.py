@@ -36,8 +36,8 @@ class FrequentTokens:
     """The most frequent tokens, given from the most frequent down, and the corpus's totals."""
 
     def __init__(self, tokens: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
-        self.count, self.counts, self._denominator = len(counts), counts, total + distinct + 1
-        self.logs = np.log10(np.append(counts, 0) + 1.0)
+        self.count, self.logs = len(counts), np.log10(np.append(counts, 0) + 1.0)
+        self._probabilities = (np.append(counts, 0) + 1) / (total + distinct + 1)
         self._ranks = np.append(np.argsort(tokens), -1)
         self._sorted = np.append(np.sort(tokens), END)
         # Hashes are even, so their leading bits tell within a step or two where they sort.
@@ -54,9 +54,9 @@ class FrequentTokens:
         frequent = (self._sorted[places] == hashes) & (places < self.count)
         return np.where(frequent, self._ranks[places], hashes)
 
-    def add_one(self, counts: np.ndarray) -> np.ndarray:
-        """The probabilities of tokens, frequent or not, that occurred ``counts`` times."""
-        return (counts + 1) / self._denominator
+    def probabilities(self, ids: np.ndarray) -> np.ndarray:
+        """Add-one estimates, in which any token that is not frequent is an unknown one."""
+        return self._probabilities.take(ids, mode="clip")
 
 
 @dataclass(frozen=True)

@@ -88,7 +88,8 @@ def test_a_mapped_trie_is_compact_finds_just_its_grams_and_sums_to_one(folder):
     assert trie.find(asked)[1].tolist() == [leaves.get(gram, -1) for gram in zip(*asked)]
     for context in ((1, 1), (3, 7), (5000, 1)):
         followed = np.array([(*context, word) for word in range(1000)]).T
-        assert trie.interpolate(followed, np.full(1000, 0.001)).sum() == pytest.approx(1, abs=0.02)
+        own, weight = trie.terms(followed)
+        assert (own + weight * 0.001).sum() == pytest.approx(1, abs=0.02)
 
 
 def test_records_reach_their_destinations_through_several_relays(spark):
