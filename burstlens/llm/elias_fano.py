@@ -46,45 +46,27 @@ class EliasFano:
         self._high = encoded[_HEADER_BYTES + low_bytes + 8 :]
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        return ((self._ones[indices] - indices) << self._width) | self._low_bits(indices)
+        places = indices * self._width
+        low = (self._low[places >> 3] >> (places & 7)) & ((1 << self._width) - 1)
+        return (self._high_parts.take(indices) << self._width) | low
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value not below each target, and whether it equals the target.
 
-        The values with one high part lie between two zeros of the bit vector, and are bisected by
-        their low bits. A target above all values gets the index ``count``.
+        The high parts tell which stretch of values the targets fall into. Only its low bits are
+        read, once for all targets, so targets should be asked for together with their neighbours.
+        A target above all values gets the index ``count``.
         """
-        inside = targets <= self.largest
-        high = np.minimum(targets, self.largest) >> self._width
-        low = targets & ((1 << self._width) - 1)
-        first, end = self._bucket_bounds[high], self._bucket_bounds[high + 1]
-        searching = np.flatnonzero(first < end)
-        start, stop = first[searching], end[searching]
-        while searching.size:
-            middle = (start + stop) >> 1
-            below = self._low_bits(middle) < low[searching]
-            start += below * (middle + 1 - start)
-            stop = middle + below * (stop - middle)
-            first[searching] = start
-            unsettled = np.flatnonzero(start < stop)
-            searching, start, stop = searching[unsettled], start[unsettled], stop[unsettled]
-        equal = inside & (first < end) & (self._low_bits(first) == low)
-        return np.where(inside, first, self.count), equal
-
-    def _low_bits(self, indices: np.ndarray) -> np.ndarray:
-        places = indices * self._width
-        return (self._low[places >> 3] >> (places & 7)) & ((1 << self._width) - 1)
+        least, greatest = targets.min(initial=self.largest), targets.max(initial=0)
+        first = np.searchsorted(self._high_parts, least >> self._width)
+        end = np.searchsorted(self._high_parts, greatest >> self._width, "right")
+        stretch = self[np.arange(first, end)]
+        places = np.searchsorted(stretch, targets)
+        return first + places, np.append(stretch, -1).take(places) == targets
 
     @cached_property
-    def _ones(self) -> np.ndarray:
-        return _set_bits(self._high)
-
-    @cached_property
-    def _bucket_bounds(self) -> np.ndarray:
-        """The index at which each high part starts: the number of ones before its zero."""
-        zeros = _set_bits(~self._high)
-        return np.append(0, zeros - np.arange(len(zeros)))
-
-
-def _set_bits(octets: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.unpackbits(octets, bitorder="little").view(bool))
+    def _high_parts(self) -> np.ndarray:
+        """For each value, the number of zeros before its one in the bit vector."""
+        ones = np.flatnonzero(np.unpackbits(self._high, bitorder="little").view(bool))
+        ones -= np.arange(self.count)
+        return ones

@@ -132,10 +132,10 @@ def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Most words are small numbers, which a table ranks without sorting them.
     """
-    is_small = (grams >= 0) & (grams < _SMALL)
-    others, other_places = np.unique(grams[~is_small], return_inverse=True)
+    large = np.flatnonzero(grams.view(np.uint64) >= _SMALL)
+    others, other_places = np.unique(grams.take(large), return_inverse=True)
     slots = grams.astype(np.int32)
-    slots[~is_small] = _SMALL + other_places
+    slots.put(large, _SMALL + other_places)
     used = np.zeros(_SMALL + len(others), bool)
     for row in slots:
         used[row] = True
