@@ -2,7 +2,9 @@
 
 Neighbouring tokens are tied by transition potentials. Skip edges tie distant tokens that look
 alike, all through one shared potential. They close loops, so marginals come from loopy sum-product
-message passing. Arrays over tokens have one row per label.
+message passing. Evidence fades along a row of skip edges, so all alike tokens of a text also share
+a hub, which hands a label found at any of them straight to the others. Arrays over tokens have one
+row per label.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from itertools import cycle
 
 import numpy as np
 
-from burstlens.llm.arrays import row_of_each
+from burstlens.llm.arrays import bounds_of, ranges, row_of_each, run_bounds
 
 # A token's label is scored on the features of the tokens at these offsets.
 OFFSETS = (-2, -1, 0, 1, 2)
@@ -37,6 +39,7 @@ class Graph:
 
     The last type stands for what lies beyond the ends of a text.
     Skip edge j joins the tokens ``earlier[j]`` and ``later[j]``; neither array repeats a token.
+    ``repeats`` are the tokens whose skip key recurs in their text, and ``hubs`` the hub of each.
     """
 
     features: np.ndarray
@@ -44,6 +47,8 @@ class Graph:
     bounds: np.ndarray
     earlier: np.ndarray
     later: np.ndarray
+    repeats: np.ndarray
+    hubs: np.ndarray
 
     @classmethod
     def link(
@@ -51,14 +56,33 @@ class Graph:
     ) -> Graph:
         """Join each token to the next in its text whose type has the same nonzero skip key.
 
-        Tokens close enough to be each other's context need no edge.
+        Tokens close enough to be each other's context need no edge. All of a text's tokens with
+        one key share a hub, however near or far apart they are.
         """
         tokens = np.flatnonzero((skip_keys != 0)[codes])
         tokens = tokens[np.argsort(skip_keys[codes[tokens]], kind="stable")]
         keys, texts = skip_keys[codes[tokens]], np.searchsorted(bounds, tokens, "right")
         alike = (keys[1:] == keys[:-1]) & (texts[1:] == texts[:-1])
         alike &= np.diff(tokens) > max(OFFSETS)
-        return cls(features, codes, bounds, tokens[:-1][alike], tokens[1:][alike])
+        sizes = np.diff(run_bounds(keys, texts))
+        repeats = tokens[np.repeat(sizes > 1, sizes)]
+        hubs = row_of_each(bounds_of(sizes[sizes > 1]))
+        return cls(features, codes, bounds, tokens[:-1][alike], tokens[1:][alike], repeats, hubs)
+
+    def untied(self, tokens: np.ndarray) -> tuple[Graph, np.ndarray]:
+        """The texts that hold ``tokens``, with these off their skip edges and hubs.
+
+        Also returns the number that each token of the new graph has in this one.
+        """
+        texts = np.unique(np.searchsorted(self.bounds, tokens, "right")) - 1
+        lengths = np.diff(self.bounds)[texts]
+        kept, places = ranges(self.bounds[texts], lengths), np.full(len(self.codes), -1)
+        places[kept] = np.arange(len(kept))
+        places[tokens] = -1
+        earlier, later, repeats = places[self.earlier], places[self.later], places[self.repeats]
+        joined, tied = (earlier >= 0) & (later >= 0), repeats >= 0
+        ties = earlier[joined], later[joined], repeats[tied], self.hubs[tied]
+        return Graph(self.features, self.codes[kept], bounds_of(lengths), *ties), kept
 
     @cached_property
     def contexts(self) -> list[np.ndarray]:
@@ -132,7 +156,32 @@ class SkipChainCrf:
 
     def propagate(self, graph: Graph, sweeps: int = SWEEPS) -> Messages:
         """Pass messages along all edges at once; each sweep carries evidence one edge further."""
-        evidence = self._evidence(graph)
+        return self._propagate(graph, self._evidence(graph), sweeps)
+
+    def consistent_marginals(
+        self, graph: Graph, confidence: float, binding: list[int]
+    ) -> np.ndarray:
+        """The marginals once every entity found with ``confidence`` has reached all its repeats.
+
+        A hub that has a label tells it to each of its tokens, in place of their skip edges. They
+        weigh it by the skip potential, but must take a ``binding`` label that the potential favours
+        in a repeat. Those texts are then judged again, until no further hub gets a label.
+        """
+        evidence, from_hub = self._evidence(graph), np.exp(self.skip)
+        binding = [label for label in binding if self.skip[label, label] > self.skip[label, 0]]
+        from_hub[binding] = np.eye(len(from_hub))[binding]
+        state = self._propagate(graph, evidence)
+        marginals, tokens = state.marginals(), np.arange(len(graph.codes))
+        while (labels := _hub_labels(graph, evidence, state, confidence)).any():
+            told = graph.repeats[labels > 0]
+            evidence[:, told] *= from_hub[labels[labels > 0]].T
+            graph, kept = graph.untied(told)
+            evidence, tokens = evidence.take(kept, axis=1), tokens[kept]
+            state = self._propagate(graph, evidence)
+            marginals[:, tokens] = state.marginals()
+        return marginals
+
+    def _propagate(self, graph: Graph, evidence: np.ndarray, sweeps: int = SWEEPS) -> Messages:
         transition, skip = np.exp(self.transition), np.exp(self.skip)
         from_left, from_right = np.ones_like(evidence), np.ones_like(evidence)
         silent = np.ones((len(skip), len(graph.later)), np.float32)
@@ -181,6 +230,23 @@ class SkipChainCrf:
         return np.exp(np.maximum(scores - scores.max(axis=0), _FLOOR))
 
 
+def _hub_labels(
+    graph: Graph, evidence: np.ndarray, state: Messages, confidence: float
+) -> np.ndarray:
+    """For each of the repeats, the label of its hub, or 0 if none of its tokens is an entity.
+
+    A hub sums the beliefs of its tokens that are entities with ``confidence``, with or without
+    their skip edges. The others abstain, so no number of them outvotes a cue or adds up to one.
+    """
+    context = state.from_left[:, graph.repeats] * state.from_right[:, graph.repeats]
+    sums = np.zeros((graph.hubs.max(initial=0) + 1, len(evidence)))
+    for local in (evidence, state.local):
+        beliefs = _normalized(local[:, graph.repeats] * context)
+        sure = beliefs[0] <= 1 - confidence
+        np.add.at(sums[:, 1:], graph.hubs[sure], beliefs[1:, sure].T)
+    return sums.argmax(axis=1)[graph.hubs]
+
+
 def _pairs(left: np.ndarray, log_potential: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The expected count of each pair of labels over edges whose ends have these beliefs."""
     left, potential, right = _normalized(left), np.exp(log_potential), _normalized(right)

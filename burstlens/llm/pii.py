@@ -3,7 +3,8 @@
 Data of a fixed form is found by :mod:`burstlens.llm.pii_patterns`. Names, street addresses and
 credentials depend on their context, and are tagged word by word with a skip-chain CRF. Its skip
 edges join a text's repeats of a capitalised or digit-bearing word, whatever their case, accents or
-possessive ending, so "Dr. Okafor" in the first line explains "OKAFOR'S" in the last.
+possessive ending, so "Dr. Okafor" in the first line explains "OKAFOR'S" in the last, however many
+repeats lie between them.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ KINDS = (*PATTERN_KINDS, *LABELS[1:])
 # it that reach the second, so that no name is left half redacted.
 CONFIDENCE, SUSPICION = 0.8, 0.3
 
+# A name is one wherever its text repeats it. The "12" or "Road" of an address is not.
+_BINDING = [LABELS.index("name")]
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _PUNCTUATION = string.punctuation + string.whitespace + "“”„‘’«»¿¡…"
 _HINTS = {word: hint for hint, words in LEXICON.items() for word in words}
@@ -108,7 +112,7 @@ class Detector:
 
     def __call__(self, texts: pa.Array) -> list[list[Span]]:
         spans, words = pattern_spans(texts), Words.split(texts)
-        marginals = self._crf.propagate(_graph(words, self._memo)).marginals()
+        marginals = self._crf.consistent_marginals(_graph(words, self._memo), CONFIDENCE, _BINDING)
         for row in np.unique(row_of_each(words.bounds)[marginals[0] <= 1 - CONFIDENCE]):
             own = marginals[:, words.bounds[row] : words.bounds[row + 1]]
             spans[row] += _tagged_spans(texts[row].as_py(), own)

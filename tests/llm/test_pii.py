@@ -90,6 +90,35 @@ def test_skip_edges_carry_a_name_to_its_distant_bare_mentions(tagger):
     assert found_in(text, chain_only) == [("name", "Okafor")]
 
 
+@pytest.mark.parametrize("repeats", [50, 2000])
+def test_one_cue_reaches_every_repeat_and_repeats_alone_make_no_name(tagger, repeats):
+    bare = " ".join(f"{prose(n, 12)} and Okafor left" for n in range(repeats))
+    for text in (f"we met Dr. Okafor at noon {bare}", f"{bare} so we met Dr. Okafor at noon"):
+        assert found_in(text, tagger) == [("name", "Okafor")] * (repeats + 1)
+    assert found_in(bare, tagger) == []
+
+
+def test_close_repeats_do_not_cut_off_later_ones(tagger):
+    text = f"we met Dr. Okafor at noon with Okafor and Okafor {prose(7, 40)} and Okafor left"
+    assert found_in(text, tagger) == [("name", "Okafor")] * 4
+
+
+def test_a_name_holds_in_any_context_but_a_part_of_an_address_does_not(tagger):
+    cues = "we met Dr. Okafor who lives at 12 Elm Road, they say"
+    found = found_in(f"{cues} {prose(3, 40)} in 1998 Okafor Policy had 12 of them", tagger)
+    assert sum(text.count("Okafor") for kind, text in found if kind == "name") == 2
+    assert [each for each in found if each[0] != "name"] == [("address", "12 Elm Road")]
+
+
+def test_all_repeats_are_redacted_but_only_in_texts_with_a_cue(spark, tagger):
+    bare = " ".join(f"{prose(n, 12)} and Okafor left" for n in range(50))
+    cued = f"we met Dr. Okafor at noon {bare}"
+    docs = documents(spark, [bare, cued, "", bare, cued]).coalesce(1)
+    clean = cued.replace("Okafor", "[NAME]")
+    redacted = redact_personal_data(docs, tagger)
+    assert tuples(redacted, "doc_id", "text") == list(enumerate([bare, clean, "", bare, clean]))
+
+
 def test_no_evidence_crosses_from_one_text_to_the_next(tagger):
     texts = ["ask Dr. Okafor and Dr.", "", "Okafor went there"]
     spans = Detector(tagger.feature_ids, vars(tagger.crf))(pa.array(texts))
