@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burstlens.session import materialize
+
 MAX_BROADCAST_ROWS = 250_000
 
-# How many tasks share a key in a salted join.
-SALTS = 64
+# A salted join cuts keys into pieces that each hold at most one in so many of all rows.
+SALTS = 1024
 
 # The most 64-bit words in a Bloom filter. With ten million keys it lets 2% of other keys through.
 BLOOM_WORDS = 2**21
@@ -32,20 +34,36 @@ def lookup(
     splits hot keys, which it does only if both sides come straight from a shuffle. Joining on the
     keys' hash as well gives the table a shuffle of its own even if it was just grouped by them.
 
-    With ``salt_by``, something that varies among a key's rows, every key is split from the start.
-    That repeats the table, so it pays where the table is much the smaller side.
+    With ``salt_by``, something that varies among a key's rows, hot keys are split from the start.
+    Finding them takes a scan of the rows' keys, and the table grows by :data:`SALTS` rows at most.
     """
     if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
     if salt_by is None:
-        of_row = of_table = F.hash(*keys)
+        rows, table = (side.withColumn("spread", F.hash(*keys)) for side in (rows, table))
     else:
-        of_row = F.pmod(F.hash(salt_by), F.lit(SALTS))
-        of_table = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    joined = rows.withColumn("spread", of_row).join(
-        table.withColumn("spread", of_table), [*keys, "spread"], how
+        rows, table = _salted(rows, table, keys, salt_by)
+    return rows.join(table, [*keys, "spread"], how).drop("spread")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``spread``: to a row one of its key's pieces, and to the table each of them."""
+    key = F.xxhash64(*keys)
+    sizes = materialize(rows.groupBy(key.alias("hot_key")).count())
+    piece_rows = max(1, (sizes.agg(F.sum("count")).first()[0] or 0) / SALTS)
+    hot = sizes.select("hot_key", F.ceil(F.col("count") / piece_rows).alias("hot_pieces"))
+    hot, pieces = F.broadcast(hot.where("hot_pieces > 1")), F.coalesce("hot_pieces", F.lit(1))
+
+    def with_spread(side: DataFrame, spread: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("hot_key"), "left")
+        return marked.withColumn("spread", spread).drop(*hot.columns)
+
+    return (
+        with_spread(rows, F.pmod(F.hash(salt_by), pieces)),
+        with_spread(table, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
-    return joined.drop("spread")
 
 
 def roughly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

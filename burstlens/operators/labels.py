@@ -127,7 +127,7 @@ def page_history(revisions: DataFrame, sheet: DataFrame, period: Period) -> Data
     """All revisions of the sheet's pages, with ``in_labeled_hour`` marking the labelled hours.
 
     One join serves both purposes; a page's list of hours is no longer than the period. If the
-    sheet is too long to broadcast, only its pages' revisions are shuffled, each page to many tasks.
+    sheet is too long to broadcast, only its pages' revisions are shuffled, hot pages to many tasks.
     """
     hour = bin_start("event_timestamp")
     can_match = period.holds() & (hour == F.col("event_timestamp"))

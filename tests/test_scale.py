@@ -1,6 +1,7 @@
 """The properties of plans that decide whether they hold up on a large cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -101,6 +102,21 @@ def test_a_hot_pages_history_is_split_when_the_sheet_is_too_long(spark, set_conf
     assert max(tuples(history.groupBy(F.spark_partition_id()).count(), "count")) < (750,)
 
 
+def test_a_salted_lookup_repeats_only_the_hot_keys_of_its_table(spark, set_conf):
+    set_conf({**NO_AUTOMATIC_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    table = spark.range(6000).selectExpr("id AS key", "-id AS value")
+    joined = keyed.lookup(rows, table, ["key"], "left", salt_by=F.col("id"))
+    assert Counter(joined.collect()) == Counter(rows.join(table, "key", "left").collect())
+
+    def most_shuffled(step):
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = [most_shuffled(children.apply(n)) for n in range(children.size())]
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    assert most_shuffled(joined._jdf.queryExecution().executedPlan()) == 9000
+
+
 def test_text_is_parsed_once_however_many_conditions_follow(spark, sample_dir):
     assert plan_of(QUERIES["audit_dump_lines"](spark, sample_dir)).count("split(") == 1
     plan = plan_of(QUERIES["audit_feed_messages"](spark, sample_dir))
