@@ -1,4 +1,4 @@
-"""Random forests and gradient-boosted trees, grown by MLlib on unscaled features."""
+"""Random forests and gradient-boosted trees on unscaled features."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstlens.models import forest, metrics
+from burstlens.models.bagging import grow_forest
 from burstlens.models.search import FoldCounts, Search, Setting
 from burstlens.models.shards import arrange
 from burstlens.models.splits import Folds
@@ -149,12 +150,11 @@ class RandomForest:
     def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]:
         spark = folds.rows.sparkSession
         depths, sizes = sorted(set(self.max_depths)), sorted(set(self.num_trees))
-        examples = _examples(folds.rows, self._shards(spark), features, "fold")
         subforests = [F.expr(f"tree_id < {size:d}") for size in sizes]
 
         def score_fold(fold: int) -> list[FoldCounts]:
-            grown = self.grow(examples.where(folds.trains(fold)))
-            trees, rows = tree_table(spark, grown, features), folds.rows.where(f"fold = {fold}")
+            train, rows = folds.rows.where(folds.trains(fold)), folds.rows.where(f"fold = {fold}")
+            trees = self._full_trees(train, features)
             scored = forest.with_probabilities(rows, trees, subforests, _nodes(depths[-1]), depths)
             scored = scored.selectExpr(
                 "fold", "target", "posexplode_outer(probabilities) AS (config_id, probability)"
@@ -169,12 +169,13 @@ class RandomForest:
 
     def fit_full(self, train: Numbered, features: Sequence[str]) -> FullForest:
         """The part of a fit that all settings share, which need not wait for a search."""
-        spark = train.rows.sparkSession
-        grown = self.grow(_examples(train.rows, self._shards(spark), features))
-        return FullForest(features, tree_table(spark, grown, features))
+        return FullForest(features, self._full_trees(train.rows, features))
 
     def grow(self, examples: DataFrame) -> RandomForestClassificationModel:
-        """Grow the grid's full forest on rows with a ``features`` vector and a ``target``."""
+        """The grid's full forest as an MLlib model, from a ``features`` vector and a ``target``.
+
+        MLlib keeps a number per row and tree and an object per node, so this suits small forests.
+        """
         return _ForestLearner(
             labelCol="target",
             maxDepth=max(self.max_depths),
@@ -184,8 +185,10 @@ class RandomForest:
             seed=self.search.seed,
         ).fit(examples)
 
-    def _shards(self, spark: SparkSession) -> int:
-        return self.search.shards_per_fit(spark, self.search.folds + 1)
+    def _full_trees(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        shards = self.search.shards_per_fit(rows.sparkSession, self.search.folds + 1)
+        depth, size = max(self.max_depths), max(self.num_trees)
+        return grow_forest(rows, features, depth, size, self.search.seed, shards)
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from burstlens.jobs.training import TooFewLabels, train
-from burstlens.models import forest, metrics, shards, splits, trees
+from burstlens.models import bagging, forest, metrics, shards, splits, trees
 from burstlens.models.linear import LinearSvc, minimize_squared_hinge
 from burstlens.models.network import Layers, NeuralNet
 from burstlens.models.runlog import read_log
@@ -204,6 +205,29 @@ def test_a_stored_forest_scores_as_the_one_that_was_grown(spark, numbered):
     np.testing.assert_allclose(found, tuples(wanted), atol=1e-12)
 
 
+def test_a_forest_is_the_same_however_its_rows_are_sharded(numbered, monkeypatch):
+    def nodes(count):
+        family = RandomForest((3,), (4,), Search(shards=count))
+        return family.fit_full(numbered, FEATURES).trees.orderBy("tree_id").collect()
+
+    whole = nodes(2)
+    monkeypatch.setattr(bagging, "_BLOCK_ROWS", 17)
+    assert nodes(5) == whole
+    assert len({tuple(tree.event_share) for tree in whole}) == 4
+
+
+def test_a_tree_that_draws_every_row_once_equals_mllibs_decision_tree(numbered, monkeypatch):
+    monkeypatch.setattr(bagging, "_POISSON", np.array([0.0, 1.0]))
+    features, setting = ["signal", "noise"], {"max_depth": 3, "num_trees": 1}
+    model = RandomForest((3,), (1,)).fit(numbered, features, setting)
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(numbered.rows)
+    tree = DecisionTreeClassifier(labelCol="target", maxDepth=3).fit(vectors)
+    found = tuples(model.predict(numbered.rows), "label_id", "probability")
+    wanted = tuples(tree.transform(vectors).select("label_id", vector_to_array("probability")[1]))
+    np.testing.assert_allclose(found, wanted, atol=1e-12)
+    assert model.importances == pytest.approx(tree.featureImportances.toArray())
+
+
 def test_cut_down_forests_and_instalments_equal_a_walk_by_hand(numbered, monkeypatch):
     model = RandomForest((4,), (5,)).fit(numbered, FEATURES, {"max_depth": 4, "num_trees": 5})
     stored = model.trees.orderBy("tree_id").collect()
