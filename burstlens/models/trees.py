@@ -100,21 +100,28 @@ class FullForest:
         deeper = f"filter(array(0) || {children('above')}, n -> left_child[n] >= 0)"
         levels, none = f"array_repeat(0, {max_depth:d})", "CAST(array() AS array<int>)"
         splits = f"aggregate({levels}, {none}, (above, _) -> {deeper})"
-        number = "int(nullif(array_position(splits, n), 0))"
+        # Of the kept nodes that have children, the first are the splits and the rest are cut off.
+        places = "sequence(0, size(kept) - 1)"
+        inner = f"filter({places}, p -> left_child[kept[p]] >= 0)"
+        leaves = f"filter({places}, p -> left_child[kept[p]] < 0)"
+        numbers = f"""sort_array(
+            transform({inner}, (p, k) -> (p AS place, if(k < size(splits), k + 1, 0) AS number))
+            || transform({leaves}, p -> (p AS place, 0 AS number))).number"""
         lists = {
-            "split_feature": "if(array_contains(splits, n), split_feature[n], NULL)",
-            "threshold": "if(array_contains(splits, n), threshold[n], NULL)",
-            "left_child": f"coalesce(2 * {number} - 1, -1)",
-            "right_child": f"coalesce(2 * {number}, -1)",
+            "split_feature": "if(numbers[p] > 0, split_feature[n], NULL)",
+            "threshold": "if(numbers[p] > 0, threshold[n], NULL)",
+            "left_child": "2 * numbers[p] - 1",
+            "right_child": "if(numbers[p] > 0, 2 * numbers[p], -1)",
             "event_share": "event_share[n]",
         }
         trees = materialize(
             self.trees.where(F.col("tree_id") < num_trees)
             .selectExpr("*", f"{splits} AS splits")
             .selectExpr("*", f"array(0) || {children('splits')} AS kept")
+            .selectExpr("*", f"{numbers} AS numbers")
             .selectExpr(
                 "tree_id",
-                *(f"transform(kept, n -> {value}) AS {name}" for name, value in lists.items()),
+                *(f"transform(kept, (n, p) -> {item}) AS {name}" for name, item in lists.items()),
                 "transform(splits, n -> (split_feature[n] AS feature, gain[n] AS gain)) AS gains",
             )
         )

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from threading import Timer
 from types import SimpleNamespace
 
 import numpy as np
@@ -251,6 +252,28 @@ def test_cut_down_forests_and_instalments_equal_a_walk_by_hand(numbered, monkeyp
         assert row.probabilities == pytest.approx(by_hand)
 
 
+def test_a_very_large_tree_is_cut_within_a_minute(spark):
+    def nodes(split, end):
+        return f"transform(sequence(0, {2**18 - 2}), n -> if(n < {2**17 - 1}, {split}, {end}))"
+
+    tree = spark.range(1).selectExpr(
+        "id AS tree_id",
+        f"{nodes(repr('signal'), 'NULL')} AS split_feature",
+        f"{nodes('double(n)', 'NULL')} AS threshold",
+        f"{nodes('2 * n + 1', -1)} AS left_child",
+        f"{nodes('2 * n + 2', -1)} AS right_child",
+        f"{nodes('0.5D', '1D')} AS event_share",
+        f"{nodes('1D', '0D')} AS gain",
+    )
+    deadline = Timer(60, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        cut = trees.FullForest(FEATURES, tree).cut(17, 1)
+    finally:
+        deadline.cancel()
+    assert cut.trees.collect() == tree.drop("gain").collect()
+
+
 def test_every_saved_forest_scores_as_the_one_that_was_cross_validated(numbered):
     family, folds = RandomForest((1, 2, 6), (2, 9), SEARCH), SEARCH.make_folds(numbered)
     searched = {row[0]: row[2:] for row in family.cross_validate(folds, FEATURES) if row[1] == 0}
