@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from burstlens.models import forest, metrics
 from burstlens.models.bagging import grow_forest
+from burstlens.models.boosting import VALIDATION_TOLERANCE, boost
 from burstlens.models.search import FoldCounts, Search, Setting
 from burstlens.models.shards import arrange
 from burstlens.models.splits import Folds
@@ -200,10 +201,13 @@ class RandomForest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Boosted trees of every depth in a grid. Several fits share the cluster at a time.
+    """Boosted trees of every depth in a grid.
 
     A fit adds up to ``num_trees`` trees. It sets one in ``validate_every`` of its training rows
     aside and stops when their loss no longer falls; with 0 it always adds all trees.
+
+    In a search, all depths of a fold share their passes over its rows. A single fit has nothing to
+    share, and is MLlib's, which follows the same method.
     """
 
     name: ClassVar[str] = BoostedModel.family
@@ -218,28 +222,21 @@ class BoostedTrees:
         return [{"max_depth": depth} for depth in sorted(set(self.max_depths))]
 
     def cross_validate(self, folds: Folds, features: Sequence[str]) -> list[FoldCounts]:
-        spark, settings = folds.rows.sparkSession, self.settings
-        fits = list(product(range(len(settings)), range(folds.count)))
-        shards = self.search.shards_per_fit(spark, len(fits))
-        examples = _examples(folds.rows, shards, features, "fold")
-        training = [self._with_roles(examples.where(folds.trains(n))) for n in range(folds.count)]
-
-        def grow(fit: tuple[int, int]) -> GBTClassificationModel:
-            config_id, fold = fit
-            return self._grow(training[fold], **settings[config_id])
+        spark, depths = folds.rows.sparkSession, sorted(set(self.max_depths))
+        seed, shards = self.search.seed, self.search.shards_per_fit(spark, folds.count)
 
         def score_fold(fold: int) -> list[FoldCounts]:
-            scored, names = examples.where(f"fold = {fold}"), []
-            for config_id in range(len(settings)):
-                names.append(f"prediction{config_id}")
-                booster = boosters[config_id, fold].setRawPredictionCol("").setProbabilityCol("")
-                scored = booster.setPredictionCol(names[-1]).transform(scored)
-            each = f"posexplode(array({', '.join(names)})) AS (config_id, prediction)"
-            return metrics.confusion(scored.selectExpr("*", each), ["config_id", "fold"]).collect()
-
-        at_once = self.search.fits_at_once(spark, len(fits))
-        boosters = dict(zip(fits, concurrently(spark, grow, fits, at_once)))
-        return list(chain(*concurrently(spark, score_fold, range(folds.count))))
+            train = self._with_roles(folds.rows.where(folds.trains(fold)))
+            fits = boost(train, features, depths, self.num_trees, self.learning_rate, seed, shards)
+            scored = (
+                fits.with_margins(folds.rows.where(f"fold = {fold}"))
+                .selectExpr("fold", "target", "posexplode_outer(margins) AS (config_id, margin)")
+                .selectExpr("*", "int(margin > 0) AS prediction")
+            )
+            return metrics.confusion(scored, ["config_id", "fold"]).collect()
+
+        at_once = self.search.fits_at_once(spark, folds.count)
+        return list(chain(*concurrently(spark, score_fold, range(folds.count), at_once)))
 
     def fit(self, train: Numbered, features: Sequence[str], setting: Setting) -> BoostedModel:
         shards = self.search.shards_per_fit(train.rows.sparkSession)
@@ -256,7 +253,7 @@ class BoostedTrees:
         return examples.withColumn("validate", F.explode(F.lit([False, True])))
 
     def _grow(self, examples: DataFrame, max_depth: int) -> GBTClassificationModel:
-        stop = {"validationIndicatorCol": "validate", "validationTol": 1e-4}
+        stop = {"validationIndicatorCol": "validate", "validationTol": VALIDATION_TOLERANCE}
         return _BoostingLearner(
             labelCol="target",
             maxDepth=max_depth,
@@ -267,10 +264,10 @@ class BoostedTrees:
         ).fit(examples)
 
 
-def _examples(rows: DataFrame, shards: int, features: Sequence[str], *extra: str) -> DataFrame:
+def _examples(rows: DataFrame, shards: int, features: Sequence[str]) -> DataFrame:
     """Rows as MLlib takes them, without the lineage that it would ship with each of its jobs."""
     vectors = _with_vector(arrange(rows, shards), features)
-    narrow = vectors.select("features", "target", "row_pos", *extra)
+    narrow = vectors.select("features", "target", "row_pos")
     return checkpoint(narrow).withMetadata("target", _TWO_CLASSES)
 
 

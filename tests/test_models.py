@@ -1,6 +1,7 @@
 """Fitting, saving and applying classifiers, on a planted signal and against brute force."""
 
 import json
+import uuid
 from dataclasses import replace
 from threading import Timer
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from burstlens.jobs.training import TooFewLabels, train
-from burstlens.models import bagging, forest, metrics, shards, splits, trees
+from burstlens.models import bagging, boosting, forest, metrics, shards, splits, trees
 from burstlens.models.linear import LinearSvc, minimize_squared_hinge
 from burstlens.models.network import Layers, NeuralNet
 from burstlens.models.runlog import read_log
@@ -302,6 +303,55 @@ def test_boosting_goes_on_while_validation_rows_gain(numbered):
     assert trees_grown(learning_rate=1) < 25
 
 
+def jobs_of_search(family, folds):
+    context, group = folds.rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        family.cross_validate(folds, FEATURES)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_shallower_boosters_share_the_jobs_of_the_deepest(numbered):
+    family = BoostedTrees((1, 2, 3, 4), num_trees=2, validate_every=0, search=SEARCH)
+    folds = SEARCH.make_folds(numbered)
+    alone = jobs_of_search(replace(family, max_depths=(4,)), folds)
+    assert 0 < jobs_of_search(family, folds) <= alone + 2
+
+
+@pytest.mark.parametrize(("depths", "validate_every"), [((1, 2, 3), 0), ((1, 2), 6)])
+def test_boosters_that_share_passes_equal_mllibs(numbered, monkeypatch, depths, validate_every):
+    monkeypatch.setattr(boosting, "_CACHE_EVERY", 3)
+    monkeypatch.setattr(boosting, "_RESTART_EVERY", 9)
+    family, rows = BoostedTrees(depths, 8, 0.3, validate_every, Search(shards=2)), numbered.rows
+    if validate_every:
+        rows = rows.withColumn("validate", (F.col("row_pos") + 1) % validate_every == 0)
+    scored = boosting.boost(rows, FEATURES, depths, 8, 0.3, 1, 2).with_margins(rows)
+    for n, setting in enumerate(family.settings):
+        found = scored.selectExpr("label_id", f"1 / (1 + exp(-2 * margins[{n}])) AS probability")
+        wanted = family.fit(numbered, FEATURES, setting).predict(rows).select(*found.columns)
+        np.testing.assert_allclose(tuples(found), tuples(wanted), atol=1e-6)
+
+
+def test_boosters_survive_other_shards_and_lost_executors(spark, numbered, monkeypatch, set_conf):
+    def nodes(count):
+        rows = numbered.rows.withColumn("validate", F.col("row_pos") % 6 == 0)
+        fits = boosting.boost(rows, FEATURES, (1, 4), 2, 0.3, 1, count)
+        return [[tree.tolist() for tree in grown] for grown in fits.ensembles.values()]
+
+    def disturbed(*arguments):
+        add_level(*arguments)
+        lose_executors(spark)
+
+    whole, add_level = nodes(2), boosting._add_level
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    for name in ("FAN_IN", "_CACHE_EVERY", "_BLOCK_NODES"):
+        monkeypatch.setattr(boosting, name, 3)
+    monkeypatch.setattr(boosting, "_add_level", disturbed)
+    assert nodes(5) == whole
+
+
 def test_the_best_mean_wins_and_a_tie_goes_to_the_simpler_setting(numbered):
     # Of ten rows per fold, the four settings get 12, 16, 16 and 15 right.
     right = [6, 6, 7, 9, 8, 8, 10, 5]
