@@ -320,6 +320,13 @@ def test_shallower_boosters_share_the_jobs_of_the_deepest(numbered):
     assert 0 < jobs_of_search(family, folds) <= alone + 2
 
 
+def test_a_further_round_of_a_search_costs_one_job_per_level_and_fold(numbered):
+    family = BoostedTrees((1, 2, 3), num_trees=1, validate_every=0, search=SEARCH)
+    folds = SEARCH.make_folds(numbered)
+    added = jobs_of_search(replace(family, num_trees=4), folds) - jobs_of_search(family, folds)
+    assert added == pytest.approx(3 * max(family.max_depths) * folds.count, abs=2)
+
+
 @pytest.mark.parametrize(("depths", "validate_every"), [((1, 2, 3), 0), ((1, 2), 6)])
 def test_boosters_that_share_passes_equal_mllibs(numbered, monkeypatch, depths, validate_every):
     monkeypatch.setattr(boosting, "_CACHE_EVERY", 3)
