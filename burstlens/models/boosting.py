@@ -8,6 +8,7 @@ since its sibling has the rest. Sums are whole numbers, so no sharding of the ro
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -37,6 +38,13 @@ _CACHE_EVERY, _RESTART_EVERY = 8, 64
 # How many Arrow batches are counted, and how many nodes split, together in the processor's cache.
 _BLOCK_BATCHES, _BLOCK_NODES = 4, 32
 
+# Features are counted two at a time, in a grid of both their bins, at levels with up to so many
+# counted nodes. It pays once a shard has so many rows for each.
+_PAIRED_NODES, _PAIRED_ROWS = 16, 4 * BINS**2
+
+# In a tree's top levels, testing all rows at each node is faster than looking up each row's test.
+_TOP_LEVELS = 4
+
 # A tree is an array of nodes. A right child follows its sibling, and a leaf is its own left child.
 _NODE = np.dtype(
     [("depth", "u1"), ("feature", "i4"), ("last_left", "u1"), ("left_child", "i4"), ("value", "f8")]
@@ -45,7 +53,7 @@ _NODE = np.dtype(
 # Trees by the depth of their fit.
 type Ensembles = Mapping[int, Sequence[np.ndarray]]
 
-# Whether the rows validate, their targets as -1 or 1, their bins, and their margins in each fit.
+# Whether the rows validate, their targets as -1 or 1, their bins by feature, and margins by fit.
 type Block = tuple[bool, np.ndarray, np.ndarray, Mapping[int, np.ndarray]]
 
 # Cells of a count and a sum: a bit for each that is not empty, and the counts and sums of those.
@@ -66,7 +74,7 @@ class Boosters:
 
         @F.arrow_udf("array<double>")
         def margins(inputs: pa.Array) -> pa.Array:
-            bins = to_bins(list_matrix(inputs, len(edges)), edges)
+            bins = to_bins(list_matrix(inputs, len(edges)), edges).T.copy()
             sums = np.column_stack([_margins(trees, bins) for trees in shared.value.values()])
             offsets = np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1]
             return pa.ListArray.from_arrays(offsets, sums.ravel())
@@ -101,11 +109,11 @@ def boost(
             if passes % _RESTART_EVERY == 0:
                 blocks, applied = binned, {}
             newest = {depth: fit.trees[applied.get(depth, 0) :] for depth, fit in active.items()}
-            blocks_now = blocks.map(partial(_with_trees, newest))
             if passes % _CACHE_EVERY == 0:
-                cached.append(blocks := blocks_now.persist(StorageLevel.MEMORY_AND_DISK))
-                applied = {depth: len(fit.trees) for depth, fit in active.items()}
-            _add_level(blocks_now, active, len(features))
+                blocks = blocks.map(partial(_with_trees, newest))
+                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                applied, newest = {depth: len(fit.trees) for depth, fit in active.items()}, {}
+            _add_level(blocks, newest, active, len(features))
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -164,11 +172,18 @@ class _Fit:
             self._plant()
 
 
-def _add_level(blocks: RDD[Block], fits: Mapping[int, _Fit], width: int) -> None:
-    """One pass. Its totals meet in a tree, and their size depends on the depths, not the rows."""
-    wanted = {depth: (fit.growing, fit.counted, not fit.trees) for depth, fit in fits.items()}
+def _add_level(blocks: RDD[Block], newest: Ensembles, fits: Mapping[int, _Fit], width: int) -> None:
+    """One pass. Its totals meet in a tree, and their size depends on the depths, not the rows.
+
+    The blocks' margins lack the ``newest`` trees, which are added for just the rows that count.
+    """
+    wanted = {
+        depth: (newest.get(depth, ()), fit.growing, fit.counted, not fit.trees)
+        for depth, fit in fits.items()
+    }
 
     def measure(shard: int, own: Iterable[Block]) -> Iterator[tuple[int, list[Packed]]]:
+        _freeze_imports()
         own = list(own)
         yield shard, [_pack(_totals(own, width, depth, *wanted[depth])) for depth in wanted]
 
@@ -185,32 +200,53 @@ def _add_level(blocks: RDD[Block], fits: Mapping[int, _Fit], width: int) -> None
         fit.advance(cells[:, BINS:].reshape(2, width, -1, BINS).swapaxes(1, 2), *cells[:, 0])
 
 
+def _freeze_imports() -> None:
+    """Once per worker, take its loaded modules out of the garbage collection after every task."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _totals(
     blocks: Sequence[Block],
     width: int,
     depth: int,
+    newest: Sequence[np.ndarray],
     tree: np.ndarray,
     counted: np.ndarray,
     is_first: bool,
 ) -> np.ndarray:
     """A shard's counts and sums: ``BINS`` cells led by its loss, then by feature, node and bin."""
+    size = sum(len(signs) for _, signs, _, _ in blocks)
+    paired = len(counted) <= min(_PAIRED_NODES, size // _PAIRED_ROWS)
+    columns, span = (math.ceil(width / 2), BINS**2) if paired else (width, BINS)
     # A complex cell takes a row's count and its residual in one addition.
-    cells = np.zeros((1 + width * len(counted)) * BINS, complex)
-    starts = np.full(len(tree), -1)
-    starts[counted] = np.arange(len(counted)) * BINS
+    end = len(counted) * span
+    lead, cells = np.zeros(BINS, complex), np.zeros((columns, end), complex)
+    starts = np.full(len(tree), end, np.min_scalar_type(end))
+    starts[counted] = np.arange(0, end, span)
     for validates, signs, bins, margins in blocks:
+        earlier, start = margins.get(depth), 0
         if not validates:
-            start = starts.take(_reached(tree, bins))
-            rows = np.flatnonzero(start >= 0)
-            start, sign, margin = start.take(rows), signs.take(rows), margins[depth].take(rows)
-            residuals = sign if is_first else 2 * (sign - np.tanh(margin))
-            amounts = 1 + 1j * np.rint(residuals / _UNIT)
-            for total, column in zip(cells[BINS:].reshape(width, -1), bins.take(rows, axis=0).T):
-                np.add.at(total, start + column, amounts)
+            if len(tree) > 1:
+                start = starts.take(_reached(tree, bins))
+                rows = np.flatnonzero(start < end)
+                start, signs, bins = start.take(rows), signs.take(rows), bins.take(rows, axis=1)
+                earlier = None if earlier is None else earlier.take(rows)
+            margin = _margins(newest, bins, earlier)
+            residuals = signs if is_first else 2 * (signs - np.tanh(margin))
+            amounts = np.ones(len(signs), complex)
+            np.rint(residuals / _UNIT, out=amounts.imag)
+            codes = bins[:columns].astype(np.uint16) * BINS + bins[-columns:] if paired else bins
+            for total, column in zip(cells, codes):
+                np.add.at(total, (start + column).astype(np.intp), amounts)
         elif len(tree) == 1 and not is_first:
-            losses = 2 * np.logaddexp(0, -2 * signs * margins[depth])
-            cells[0] += len(losses) + 1j * np.rint(losses / _UNIT).sum()
-    return cells.view(float).reshape(-1, 2).T
+            losses = 2 * np.logaddexp(0, -2 * signs * _margins(newest, bins, earlier))
+            lead[0] += len(losses) + 1j * np.rint(losses / _UNIT).sum()
+    if paired:
+        # Of an odd number of features, the middle one is in two pairs.
+        grids = cells.reshape(columns, -1, BINS, BINS)
+        cells = np.concatenate([grids.sum(axis=3), grids[width % 2 :].sum(axis=2)])
+    return np.append(lead, cells).view(float).reshape(-1, 2).T
 
 
 def _pack(cells: np.ndarray) -> Packed:
@@ -248,7 +284,7 @@ def _blocks(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> RDD[
             matrix = np.frombuffer(joined, np.uint8).reshape(-1, 2 + len(edges))
             for validates in np.unique(matrix[:, 0]):
                 own = matrix[matrix[:, 0] == validates]
-                yield bool(validates), 2 * own[:, 1].astype(np.int8) - 1, own[:, 2:].copy(), {}
+                yield bool(validates), 2 * own[:, 1].astype(np.int8) - 1, own[:, 2:].T.copy(), {}
 
     flags = ("tinyint(validate) AS validate", "tinyint(target) AS target")
     narrow = rows.selectExpr(*flags, f"{_inputs(features)} AS inputs")
@@ -266,16 +302,22 @@ def _margins(
     trees: Sequence[np.ndarray], bins: np.ndarray, earlier: np.ndarray | None = None
 ) -> np.ndarray:
     values = (tree["value"].take(_reached(tree, bins)) for tree in trees)
-    return sum(values, np.zeros(len(bins)) if earlier is None else earlier)
+    return sum(values, np.zeros(bins.shape[1]) if earlier is None else earlier)
 
 
 def _reached(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The leaf that each row of ``bins`` ends in."""
-    feature, left = tree["feature"].astype(np.intp), tree["left_child"].astype(np.intp)
-    last_left, offsets = tree["last_left"].copy(), np.arange(0, bins.size, bins.shape[1])
-    at = (bins[:, feature[0]] > last_left[0]) + left[:1]
-    for _ in range(1, tree["depth"][-1]):
-        at = left.take(at) + (bins.take(offsets + feature.take(at)) > last_left.take(at))
+    """The leaf that each row ends in, given ``bins`` by feature and row."""
+    size, top = bins.shape[1], tree[tree["depth"] < _TOP_LEVELS]
+    at = np.zeros(size, np.uint8)
+    for node, (_, feature, last_left, left, _) in enumerate(top.tolist()):
+        steps = (bins[feature] > last_left).view(np.uint8) + (left - node)
+        at += steps * (at == node).view(np.uint8)
+    if tree["depth"][-1] <= _TOP_LEVELS:
+        return at
+    offsets, left = tree["feature"].astype(np.intp) * size, tree["left_child"].astype(np.intp)
+    last_left, rows, at = tree["last_left"].copy(), np.arange(size), at.astype(np.intp)
+    for _ in range(_TOP_LEVELS, tree["depth"][-1]):
+        at = left.take(at) + (bins.take(rows + offsets.take(at)) > last_left.take(at))
     return at
 
 

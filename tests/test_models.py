@@ -5,6 +5,7 @@ import uuid
 from dataclasses import replace
 from threading import Timer
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -359,6 +360,56 @@ def test_boosters_survive_other_shards_and_lost_executors(spark, numbered, monke
     assert nodes(5) == whole
 
 
+def many_rows(spark, features):
+    """20,000 rows whose target follows the sum of their features but for some noise."""
+    values = (f"pmod(xxhash64(id, '{name}'), 100) AS {name}" for name in (*features, "blur"))
+    target = f"int({' + '.join(features)} + blur > {50 * len(features) + 50}) AS target"
+    return spark.range(20_000).selectExpr("id AS row_pos", *values).selectExpr("*", target)
+
+
+def test_a_large_shard_counts_two_features_in_one_addition(spark, monkeypatch):
+    additions, count = spark.sparkContext.accumulator(0), boosting._totals
+
+    def watched(*arguments):
+        with patch.object(np, "add", wraps=np.add) as add:
+            totals = count(*arguments)
+        additions.add(sum(len(call.args[1]) for call in add.at.call_args_list))
+        return totals
+
+    monkeypatch.setattr(boosting, "_totals", watched)
+    boosting.boost(many_rows(spark, FEATURES), FEATURES, (1,), 1, 0.3, 1, 2)
+    # One pass grows the tree, and a second finds that the fit has ended.
+    assert additions.value == 2 * 20_000 * (len(FEATURES) // 2)
+
+
+@pytest.mark.parametrize("width", [1, 3, 4])
+def test_counting_features_in_pairs_changes_no_tree(spark, width):
+    features = FEATURES[:width]
+    rows = many_rows(spark, features).withColumn("validate", F.col("row_pos") % 6 == 0)
+
+    def nodes(count):
+        fits = boosting.boost(rows, features, (1, 3), 2, 0.3, 1, count)
+        return [[tree.tolist() for tree in grown] for grown in fits.ensembles.values()]
+
+    # Only the single shard is large enough for pairs.
+    assert nodes(1) == nodes(6)
+
+
+def test_deep_boosters_score_as_a_walk_by_hand(spark):
+    rows = many_rows(spark, FEATURES)
+    fits = boosting.boost(rows, FEATURES, (4, 5, 8), 1, 0.3, 1, 2)
+
+    def value(tree, row):
+        node = 0
+        while tree[node]["left_child"] != node:
+            _, feature, last_left, left, _ = tree[node]
+            node = left + (row[FEATURES[feature]] > fits.edges[feature, last_left])
+        return tree[node]["value"]
+
+    for row in fits.with_margins(rows.where("row_pos < 500")).collect():
+        assert row.margins == [value(tree, row) for (tree,) in fits.ensembles.values()]
+
+
 def test_the_best_mean_wins_and_a_tie_goes_to_the_simpler_setting(numbered):
     # Of ten rows per fold, the four settings get 12, 16, 16 and 15 right.
     right = [6, 6, 7, 9, 8, 8, 10, 5]
