Shuffle fewer per-run copies in backtest_scheduled_runs

Symptom: backtest_scheduled_runs wrote and read 212 MB of shuffle for 30 MB of input.
Evidence: Events were copied for each of six runs before any shuffle: 441,181 events became 1,982,114 shuffled rows (97 MB). Page measures took 62 MB more, much of it for pages that are hot too early to get a row.
Fix: Shuffle events once, by revision, and copy them per run afterwards; revisions with very many events still collapse before their shuffle. Drop pages without a full window before describing them. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 582 -> 621 s, shuffle 2.54 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.50 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 277 -> 126 MB; at 6 GB of input CPU 1535 -> 1494 s, shuffle 15.80 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.67 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 734 -> 503 MB; with hot keys, at 1 GB of input CPU 550 -> 612 s, shuffle 2.54 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.50 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 277 -> 126 MB.

@@ -71,8 +71,8 @@ def complete_revisions(
 ) -> DataFrame:
     """Give distinct revisions every tag they ever had, a revert flag and their change in size.
 
-    Both feeds are reduced to a row per revision first, so repeated events never multiply rows and
-    all three sides meet in the partitions that their aggregations made.
+    Both feeds are reduced to a row per revision first, so repeated events never multiply rows.
+    Sides that are partitioned by revision meet where they are, whatever the ``by`` columns.
     """
     key = ["rev_id", *by]
     tags = (
@@ -85,8 +85,8 @@ def complete_revisions(
         F.expr(f"{growth} AS revision_text_bytes_diff")
     )
     return (
-        revisions.join(tags, key, "left")
-        .join(sizes, key, "left")
+        revisions.transform(_with_details, tags, by)
+        .transform(_with_details, sizes, by)
         .withColumn("revision_is_identity_revert", flags.is_revert("tags"))
         .selectExpr(
             *by,
@@ -174,3 +174,15 @@ def audit_messages(messages: DataFrame, domain: str = DOMAIN) -> DataFrame:
         F.expr("count(DISTINCT meta_id) AS distinct_events"),
         F.expr("min(message_id) AS first_message_id"),
     )
+
+
+def _with_details(revisions: DataFrame, details: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A left join on ``rev_id`` and ``by`` that needs its sides partitioned by ``rev_id`` only.
+
+    Spark shuffles by all columns that a join tests for equality, so ``by`` is tested as a range.
+    """
+    renamed = {name: f"details_{name}" for name in ("rev_id", *by)}
+    same = ["rev_id = details_rev_id"]
+    same += [f"{name} BETWEEN {renamed[name]} AND {renamed[name]}" for name in by]
+    joined = revisions.join(details.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), "left")
+    return joined.drop(*renamed.values())

@@ -15,6 +15,9 @@ MAX_BROADCAST_ROWS = 250_000
 # A salted join cuts keys into pieces that each hold at most one in so many of all rows.
 SALTS = 1024
 
+# A key with no more rows than this is never hot: any task takes that many in its stride.
+FEW_ROWS = 1000
+
 # The most 64-bit words in a Bloom filter. With ten million keys it lets 2% of other keys through.
 BLOOM_WORDS = 2**21
 
@@ -66,6 +69,15 @@ def _salted(
     )
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The non-null values of ``key`` that have more than :data:`FEW_ROWS` rows.
+
+    Only the :data:`SALTS` most frequent are listed; no other holds one in so many of all rows.
+    """
+    sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {FEW_ROWS:d}")
+    return [row[key] for row in sizes.orderBy(F.desc("count")).limit(SALTS).collect()]
+
+
 def roughly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted`` and a few others, without shuffling any of them.
 

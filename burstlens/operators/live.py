@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,6 +15,7 @@ from burstlens.functions.text import article_url
 from burstlens.functions.time import HOUR, as_utc, at_most_after, bin_start, instant, utc_text
 from burstlens.operators import activity, events
 from burstlens.operators.features import Timeline, describe
+from burstlens.operators.keyed import hot_keys, union_all
 from burstlens.operators.revisions import EDITOR, PAGE_HOUR, by_known_editors
 from burstlens.session import materialize
 from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, Feed, FeedRows
@@ -51,11 +53,27 @@ class Runs:
 
 
 def recent_revisions(feeds: FeedRows, runs: Runs) -> DataFrame:
-    """One canonical row per run and revision of its lookback, with tags, flags and size change."""
-    created, tagged, changed = (
-        runs.view(feeds[feed], feed) for feed in (REVISION_CREATE, RECENT_TAGS, RECENT_CHANGE)
+    """One canonical row per run and revision of its lookback, with tags, flags and size change.
+
+    Runs share most of their events, so these are shuffled once, by revision, and only then copied
+    for each run. A revision with very many events would swamp a task that way; its events are
+    copied where they are read, and collapse before their shuffle.
+    """
+    if len(runs.times) == 1:
+        return _revisions(feeds, runs, by=()).select(instant(runs.times[0]).alias("as_of"), "*")
+    ids = union_all(
+        runs.view(rows, feed).selectExpr(f"{feed.revision_column} AS rev_id")
+        for feed, rows in feeds.items()
     )
-    return events.complete_revisions(events.first_creations(created, _RUN), tagged, changed, _RUN)
+    hot_ids = hot_keys(ids, "rev_id")
+    # Left to itself, Spark would size the partitions by the events, not by their many copies.
+    partitions = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual, hot = {}, {}
+    for feed, rows in feeds.items():
+        revision = F.col(feed.revision_column)
+        usual[feed] = rows.where(~revision.isin(hot_ids)).repartition(partitions, revision)
+        hot[feed] = rows.where(revision.isin(hot_ids))
+    return union_all(_revisions(part, runs, _RUN) for part in (usual, hot))
 
 
 def hot_hours(created: DataFrame, runs: Runs, rule: BurstRule = BurstRule()) -> DataFrame:
@@ -102,10 +120,13 @@ def hot_page_features(
     )
     timeline = _timeline(pages, runs)
     hot = pages.selectExpr(*page, "explode(hot_hours) AS event_timestamp")
+    warmed_up = timeline.step >= settings.window_hours - 1
     if settings.first_after_warm_up:
-        hot = hot.where(timeline.step >= settings.window_hours - 1)
+        hot = hot.where(warmed_up)
     first = hot.groupBy(*page).agg(F.expr("min(event_timestamp) AS event_timestamp"))
-    return describe(revisions, first.select(*_RUN, *PAGE_HOUR), timeline, settings)
+    # Pages that are hot from the start have the most revisions and get no row, so they go now.
+    wanted = first.where(warmed_up).select(*_RUN, *PAGE_HOUR)
+    return describe(revisions, wanted, timeline, settings)
 
 
 def with_summaries(rows: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -124,6 +145,13 @@ def prediction_items(scored: DataFrame, summaries: DataFrame, domain: str = DOMA
     )
 
 
+def _revisions(feeds: FeedRows, runs: Runs, by: Sequence[str]) -> DataFrame:
+    created, tagged, changed = (
+        runs.view(feeds[feed], feed) for feed in (REVISION_CREATE, RECENT_TAGS, RECENT_CHANGE)
+    )
+    return events.complete_revisions(events.first_creations(created, by), tagged, changed, by)
+
+
 def _timeline(pages: DataFrame, runs: Runs) -> Timeline:
     """Count hours from each run's start. The starts, one number per run, become a literal."""
     starts = (
