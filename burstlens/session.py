@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from burstlens.sources.files import Files
@@ -82,6 +82,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors' disks, partitioned as they are, while the block uses them.
+
+    They are computed up front, since each branch of a plan would otherwise start on them itself.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def small_frame(
     spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from burstlens.operators import events
 from burstlens.operators.keyed import lookup
 from burstlens.operators.revisions import EDITOR
 from burstlens.operators.upserts import LOG_COLUMNS, UpsertLog, id_range, stored_for
-from burstlens.session import materialize
+from burstlens.session import computed_once, materialize
 from burstlens.sources.feeds import RECENT_CHANGE, RECENT_TAGS, REVISION_CREATE, FeedRows
 from burstlens.sources.schemas import Columns
 from burstlens.sources.versioned import VersionedTable
@@ -60,19 +60,22 @@ class FeedMatcher:
     def _apply(self, batch: Batch) -> None:
         known = arrivals = batch.rows
         seen, table = self._table("events", dict(arrivals.dtypes)), self.revisions()
-        if batch.is_pending_in(table.log):
-            if seen.partitions:
-                known = materialize(arrivals.unionByName(stored_for(seen, arrivals, "rev_id")))
-            feeds = batches.demultiplex(known)
-            created = feeds[REVISION_CREATE].where(self._soon_after("meta_dt", "rev_timestamp"))
-            matched = self._match(created, feeds[RECENT_TAGS], feeds[RECENT_CHANGE])
-            table.change(matched, notes=batch.notes)
+        earlier = self._table("events", seen.columns)
+        # Storing the arrivals comes first, so that a single scan fills the batch's cache. If the
+        # job stops here, they are among the earlier events too on the next try; copies do no harm.
         if batch.is_pending_in(seen):
             seen.commit(arrivals, notes=batch.notes)
             seen.compact()
+        if batch.is_pending_in(table.log):
+            if earlier.partitions:
+                known = arrivals.unionByName(materialize(stored_for(earlier, arrivals, "rev_id")))
+            feeds = batches.demultiplex(known)
+            created = feeds[REVISION_CREATE].where(self._soon_after("meta_dt", "rev_timestamp"))
+            with computed_once(events.first_creations(created)) as revisions:
+                matched = self._match(revisions, feeds[RECENT_TAGS], feeds[RECENT_CHANGE])
+                table.change(matched, notes=batch.notes)
 
-    def _match(self, created: DataFrame, tagged: DataFrame, changed: DataFrame) -> DataFrame:
-        revisions = events.first_creations(created)
+    def _match(self, revisions: DataFrame, tagged: DataFrame, changed: DataFrame) -> DataFrame:
         edit_times = revisions.selectExpr("rev_id", "event_timestamp AS edited")
         near = self._soon_after("meta_dt", "edited") & self._soon_after("edited", "meta_dt")
         timely = (lookup(rows, edit_times, ["rev_id"]).where(near) for rows in (tagged, changed))

@@ -1,10 +1,14 @@
 """Streaming jobs across batches, restarts and failures. Invalid payloads here are made up."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from burstlens.operators.events import first_creations
 from burstlens.plans import streams_sql
+from burstlens.session import materialize
 from burstlens.sources.feeds import FEEDS, RECENT_TAGS, REVISION_CREATE, message_field
 from burstlens.sources.landing import LandingZone
 from burstlens.sources.tables import read_table
@@ -202,6 +206,56 @@ def test_events_that_are_resent_days_later_destroy_nothing(spark, folder):
     assert tuples(matcher.revisions().read(), *columns) == wanted
 
 
+def test_a_batch_picks_its_revisions_once_and_copies_only_earlier_events(spark, folder):
+    matcher, picked, copied = FeedMatcher(spark, folder), spark.sparkContext.accumulator(0), []
+    tally = F.udf(lambda _: picked.add(1) or True, "boolean").asNondeterministic()
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def pick(rows):
+        return first_creations(rows).where(tally("rev_id"))
+
+    def copy(rows):
+        copied.append(rows.count())
+        return materialize(rows)
+
+    with (
+        patch("burstlens.operators.events.first_creations", pick),
+        patch("burstlens.streaming.matching.materialize", copy),
+    ):
+        for ids in ([1, 2, 3], [3, 4, 5]):
+            feeds = deliver_feeds(
+                spark,
+                folder,
+                revisioncreate=[created(n, live()) for n in ids],
+                recenttags=[tagged(n, live(), ["a"]) for n in ids],
+                recentchange=[changed(n, live(), 5, 8) for n in ids],
+            )
+            matcher.start(feeds).awaitTermination()
+    assert (picked.value, copied) == (6, [3])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_odd_events_are_matched_after_a_stop_between_the_matchers_two_commits(spark, folder):
+    matcher = FeedMatcher(spark, folder)
+    odd = {
+        "revisioncreate": [
+            *[created(1, live())] * 2,
+            created(2, live(), None, None),
+            created(3, live(), meta_dt=None),
+            created(None, live()),
+        ],
+        "recenttags": [*[tagged(1, live(), ["a", None])] * 2, tagged(2, live(), None)],
+        "recentchange": [*[changed(1, live(), 5, 8)] * 2, changed(None, live(), 1, 2)],
+    }
+    with stopped_after_commit_to("events"):
+        matcher.start(deliver_feeds(spark, folder, **odd)).awaitTermination()
+    for _ in range(2):
+        matcher.start(deliver_feeds(spark, folder)).awaitTermination()
+    columns = ("rev_id", "page_title", "revision_tags", "bytes_diff")
+    for rows in (matcher.revisions().read(), matcher.revisions().log.read()):
+        assert tuples(rows, *columns) == [(1, "Page", ["a"], 3), (2, None, [], None)]
+
+
 def test_the_scorer_forgets_old_hours_and_picks_up_a_new_model(spark, folder):
     trees = [stump(1, "rev_cnt_cur", 99.0, 0.2, 0.2)]
     scorer = LookbackScorer(spark, folder, lambda: frame(spark, "model_trees", trees))
