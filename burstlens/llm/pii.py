Describe unknown words by their outline in personal_data

Symptom: The personal_data query used 466 CPU s/GB, 433 of them in Python.
Evidence: In a profile of 18,101 documents, 57 of 76 s went into taking 1,028,779 new words apart one by one, more than the word memo holds.
Fix: A word that the tagger does not know has the features of its outline (Xxxxxx-9), so describe and remember only outlines and known words, and compute skip keys per batch. Features, keys and the CRF are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 434 -> 196 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2962 -> 1585 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 63 -> 34 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 191 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -22,6 +22,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -82,11 +83,11 @@ class Tagger:
         )
         common = sorted(feature for feature, count in holders.items() if count >= 3)
         feature_ids = {feature: number for number, feature in enumerate(common, 1)}
-        memo, batches = _word_memo(feature_ids), []
+        vocabulary, batches = _Vocabulary(feature_ids), []
         for batch in batched(examples, _EXAMPLES_PER_STEP):
             words = Words.split(pa.array([text for text, _ in batch], pa.string()))
             labels = [label for text, spans in batch for label in _word_labels(text, spans)]
-            batches.append((_graph(words, memo), np.array(labels, int)))
+            batches.append((_graph(words, vocabulary), np.array(labels, int)))
         return cls(feature_ids, SkipChainCrf.fit(batches, len(common) + 1, len(LABELS)))
 
     @classmethod
@@ -108,11 +109,12 @@ class Detector:
     """Finds the spans of all kinds in a batch of texts."""
 
     def __init__(self, feature_ids: dict[str, int], weights: dict[str, np.ndarray]) -> None:
-        self._memo, self._crf = _word_memo(feature_ids), SkipChainCrf(**weights)
+        self._vocabulary, self._crf = _Vocabulary(feature_ids), SkipChainCrf(**weights)
 
     def __call__(self, texts: pa.Array) -> list[list[Span]]:
         spans, words = pattern_spans(texts), Words.split(texts)
-        marginals = self._crf.consistent_marginals(_graph(words, self._memo), CONFIDENCE, _BINDING)
+        graph = _graph(words, self._vocabulary)
+        marginals = self._crf.consistent_marginals(graph, CONFIDENCE, _BINDING)
         for row in np.unique(row_of_each(words.bounds)[marginals[0] <= 1 - CONFIDENCE]):
             own = marginals[:, words.bounds[row] : words.bounds[row + 1]]
             spans[row] += _tagged_spans(texts[row].as_py(), own)
@@ -181,10 +183,13 @@ def _place(span: Span) -> tuple[int, int]:
     return span.start, KINDS.index(span.kind)
 
 
+def _class_of(char: str) -> str:
+    return "X" if char.isupper() else "x" if char.isalpha() else "9" if char.isdecimal() else char
+
+
 def _features(word: str) -> tuple[str, ...]:
     core = word.strip(_PUNCTUATION)
-    classes = ("X" if each.isupper() else "x" if each.isalpha() else each for each in core)
-    shape = re.sub(r"(.)\1+", r"\1", re.sub(r"\d", "9", "".join(classes)))
+    shape = re.sub(r"(.)\1+", r"\1", "".join(map(_class_of, core)))
     if len(shape) > 3 and "9" in shape and shape.isalnum():
         shape = "mixed"
     before, _, after = word.partition(core) if core else (word, "", "")
@@ -202,18 +207,31 @@ def _features(word: str) -> tuple[str, ...]:
     )
 
 
-def _skip_key(word: str) -> int:
-    """The same number for words that are alike, and 0 for a word that gets no skip edges."""
+def _gets_skip_edges(word: str) -> bool:
     core = word.strip(_PUNCTUATION)
-    if not (core[:1].isupper() or re.search(r"\d", core)):
-        return 0
-    letters = unicodedata.normalize("NFKD", re.sub("['’]s$", "", core.casefold()))
-    return zlib.crc32("".join(each for each in letters if each.isalnum()).encode()) | 1
+    return core[:1].isupper() or any(map(str.isdecimal, core))
+
+
+def _skip_keys(cores: pa.Array) -> np.ndarray:
+    """For words without their outer punctuation: the same nonzero number for those alike."""
+
+    def plain_letters(lines: str) -> str:
+        stems = re.sub("['’]s$", "", lines.casefold(), flags=re.MULTILINE)
+        return re.sub(r"[^\w\n]", "", unicodedata.normalize("NFKD", stems)).replace("_", "")
+
+    letters = _as_lines(cores, plain_letters).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, letters), np.uint32) | 1
+
+
+def _as_lines(words: pa.Array, change: Callable[[str], str]) -> pa.Array:
+    """Change all words in a single call, as the lines of one text."""
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py()
+    return pc.split_pattern(pa.array([change(lines)]), "\n").flatten()[: len(words)]
 
 
 def _word_memo(feature_ids: dict[str, int]) -> WordMemo:
     def describe(word: str) -> list[int]:
-        return [_skip_key(word), *(feature_ids.get(feature, 0) for feature in _features(word))]
+        return [_gets_skip_edges(word), *(feature_ids.get(each, 0) for each in _features(word))]
 
     def describe_all(words: list[str]) -> tuple[list[int], int]:
         return [number for word in words for number in describe(word)], 1 + _FEATURES_PER_WORD
@@ -221,10 +239,41 @@ def _word_memo(feature_ids: dict[str, int]) -> WordMemo:
     return WordMemo(describe_all, np.uint32)
 
 
-def _graph(words: Words, memo: WordMemo) -> Graph:
-    described, _ = memo(np.append(words.distinct, _BEYOND_THE_TEXT))
-    described = described.reshape(-1, 1 + _FEATURES_PER_WORD).astype(np.intp)
-    return Graph.link(described[:, 1:], described[:, 0], words.codes, words.bounds)
+class _Vocabulary:
+    """Gives words their feature ids and skip keys, without taking each apart in Python.
+
+    A corpus never runs out of new words, but they have few outlines, like "Xxxxxx-9" for
+    "Okafór-2". A word that neither the tagger nor the lexicon knows has the features of its
+    outline, so only that is described and remembered.
+    """
+
+    def __init__(self, feature_ids: dict[str, int]) -> None:
+        learned = (feature.split(" ")[1] for feature in feature_ids if feature.startswith("word "))
+        self._known = pa.array([*learned, *_HINTS], pa.string())
+        # The rare characters beyond Unicode's basic plane stand for themselves in an outline.
+        self._classes = [_class_of(chr(code)) for code in range(2**16)]
+        self._memo = _word_memo(feature_ids)
+
+    def describe(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's row of feature ids, and its skip key or 0 if it gets no skip edges."""
+        cores = pc.utf8_trim(words, _PUNCTUATION)
+        is_known = pc.is_in(_as_lines(cores, str.lower), self._known)
+        outlines = _as_lines(words, lambda lines: lines.translate(self._classes))
+        stand_ins = pc.if_else(is_known, words, outlines).dictionary_encode()
+        described, _ = self._memo(stand_ins.dictionary.to_numpy(zero_copy_only=False))
+        described = described.reshape(-1, 1 + _FEATURES_PER_WORD).astype(np.intp)
+        described = described.take(stand_ins.indices.to_numpy(), axis=0)
+        features, skip_keys = described[:, 1:], described[:, 0]
+        # The first feature names the word, and an outline such as "99" may be a known word itself.
+        features[~np.asarray(is_known), 0] = 0
+        linked = np.flatnonzero(skip_keys)
+        skip_keys[linked] = _skip_keys(cores.take(linked))
+        return features, skip_keys
+
+
+def _graph(words: Words, vocabulary: _Vocabulary) -> Graph:
+    types = pa.array(np.append(words.distinct, _BEYOND_THE_TEXT), pa.string())
+    return Graph.link(*vocabulary.describe(types), words.codes, words.bounds)
 
 
 def _word_labels(text: str, spans: Sequence[Span]) -> Iterator[int]:

@@ -1,9 +1,12 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import re
+import unicodedata
+import zlib
 from dataclasses import replace
 from itertools import product
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from burstlens.llm import pii
 from burstlens.llm.crf import Graph, SkipChainCrf
+from burstlens.llm.documents import WORD
 from burstlens.llm.pii import Detector, Tagger, find_personal_data, redact_personal_data
 from burstlens.llm.pii_examples import annotated_example
 from burstlens.llm.pii_patterns import PATTERNS, pattern_spans
@@ -119,6 +124,39 @@ def test_all_repeats_are_redacted_but_only_in_texts_with_a_cue(spark, tagger):
     assert tuples(redacted, "doc_id", "text") == list(enumerate([bare, clean, "", bare, clean]))
 
 
+def test_words_described_together_get_what_each_gets_alone():
+    pieces = [*"aX9_.'(«-İΣßǅⒶﬁ²٣中𝐀😀\0\x1c\x85\xa0\u0301\u2028", "", "'s", "’S", "Dr", "ΟΣ", "99"]
+    words = re.findall(WORD, " ".join(map("".join, product(pieces, repeat=3))))
+    features = {feature for word in words for feature in pii._features(word)[1:]}
+    features |= {pii._features(word)[0] for word in ("99", "x", "xx.", "ΟΣ", "İ", "ßa", ".")}
+    ids = {feature: number for number, feature in enumerate(sorted(features), 1)}
+
+    def skip_key(word):
+        core = word.strip(pii._PUNCTUATION)
+        letters = unicodedata.normalize("NFKD", re.sub("['’]s$", "", core.casefold()))
+        key = zlib.crc32("".join(filter(str.isalnum, letters)).encode()) | 1
+        return key if core[:1].isupper() or re.search(r"\d", core) else 0
+
+    for batch in (words, ["plain"], ["..."]):
+        found, keys = pii._Vocabulary(ids).describe(pa.array(batch))
+        assert found.tolist() == [[ids.get(each, 0) for each in pii._features(w)] for w in batch]
+        assert keys.tolist() == list(map(skip_key, batch))
+
+
+def test_new_words_are_not_taken_apart_one_by_one(tagger):
+    text = " ".join(map("".join, product("QЖ", *["zqжé"] * 5)))
+    with patch.object(pii, "_features", wraps=pii._features) as spy:
+        found_in(text, tagger)
+    assert spy.call_count <= 2
+
+
+def test_null_empty_and_repeated_texts_keep_their_own_spans(tagger):
+    detect, named = Detector(tagger.feature_ids, vars(tagger.crf)), "ask Dr. Okafor now"
+    for blank in ([], [None], ["", " \n"]):
+        assert detect(pa.array(blank, pa.string())) == [[]] * len(blank)
+    assert detect(pa.array([named, None, named, "..."])) == [[("name", 8, 14)], []] * 2
+
+
 def test_no_evidence_crosses_from_one_text_to_the_next(tagger):
     texts = ["ask Dr. Okafor and Dr.", "", "Okafor went there"]
     spans = Detector(tagger.feature_ids, vars(tagger.crf))(pa.array(texts))
